@@ -12,6 +12,17 @@ from turnwise.sources.schemas import TABLES
 from turnwise.specs import spec_sql
 
 
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """Some or all columns as a sorted list of tuples, nulls first."""
+    found = map(tuple, rows.select(*columns or "*").collect())
+    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+
+def values(rows: DataFrame, column: str) -> list:
+    """One column as a sorted list, nulls first."""
+    return [value for (value,) in tuples(rows, column)]
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the input tables in a folder."""
     with duckdb.connect(config={"threads": 2}) as connection:

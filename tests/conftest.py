@@ -1,11 +1,13 @@
 """The Spark session, warehouse and input folders that the tests share."""
 
 import os
+from pathlib import Path
 
 import pytest
 
 from tests.inputs import write_tables
 from tests.odd_rows import odd_tables
+from turnwise.operators import skew
 from turnwise.session import build_session
 from turnwise.storage.warehouse import Warehouse
 
@@ -13,13 +15,20 @@ from turnwise.storage.warehouse import Warehouse
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone far from UTC, on which no result may depend."""
+    folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         "local[*]",
         {
             "spark.driver.memory": "8g",
+            # Tiny jobs are over before the optimising compiler would pay off.
+            "spark.driver.extraJavaOptions": (
+                f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={folder}"
+            ),
+            "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "Pacific/Chatham",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.sql.warehouse.dir": str(folder),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "FATAL",
         },
@@ -33,6 +42,13 @@ def warehouse(spark):
     return Warehouse.scratch(spark)
 
 
+@pytest.fixture
+def small_slices(monkeypatch):
+    """Make a key hot from about ten rows on."""
+    monkeypatch.setattr(skew, "SLICE_ROWS", 10)
+    monkeypatch.setattr(skew, "SAMPLES_PER_SLICE", 5)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """Three months of a small help desk's traffic."""

@@ -1,7 +1,7 @@
 """Building small input tables from rows written out in a test."""
 
 import json
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from itertools import count
 from pathlib import Path
 
@@ -20,6 +20,11 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(f"2024-{text}").replace(tzinfo=UTC)
 
 
+def on(text: str) -> date:
+    """A date of 2024, written like ``02-10``."""
+    return at(text).date()
+
+
 FIRST_RUN, SECOND_RUN, THIRD_RUN = at("03-01 09:00"), at("03-02 09:00"), at("03-03 09:00")
 
 

@@ -1,7 +1,10 @@
-"""Accepting a column or its name, as Spark's own functions do."""
+"""Making columns of names and of Python values."""
+
+import json
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 ColumnOrName = Column | str
 
@@ -9,3 +12,8 @@ ColumnOrName = Column | str
 def as_column(column: ColumnOrName) -> Column:
     """Return ``column`` itself, or the column of that name."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def constant(value: list | dict, kind: DataType | str) -> Column:
+    """A nested value as one literal, where ``lit`` would build an expression per element."""
+    return F.from_json(F.lit(json.dumps(value)), kind)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from turnwise.functions.columns import ColumnOrName
+from turnwise.functions.columns import ColumnOrName, as_column
 
 _OPEN_TAG = r"<[^>\n\r\u0085\u2028\u2029]*+"
 
@@ -14,7 +14,9 @@ def strip_markup(text: ColumnOrName) -> Column:
     A stretch that is never closed is matched too and put back whole. That keeps the work linear
     on pasted logs, where searching afresh from each of many ``<`` would be quadratic.
     """
-    return F.regexp_replace(text, f"{_OPEN_TAG}>|({_OPEN_TAG})", "$1")
+    text = as_column(text)
+    stripped = F.regexp_replace(text, f"{_OPEN_TAG}>|({_OPEN_TAG})", "$1")
+    return F.when(text.contains("<"), stripped).otherwise(text)
 
 
 def phrase(text: ColumnOrName) -> Column:

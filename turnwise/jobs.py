@@ -1,17 +1,54 @@
-"""Finding the jobs that can be run on a folder of input tables."""
+"""The jobs that can be started by name."""
 
 import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from turnwise import plans, streaming
+from turnwise.sources.tables import read_table, stream_table
+from turnwise.streaming import budgets, ingest, reports, tags, visits
+from turnwise.streaming.runner import StreamTarget
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 
+class Stream(NamedTuple):
+    """A streaming job, the input tables that it follows, and whether it needs the tag names."""
+
+    job: Callable[..., StreamingQuery]
+    tables: tuple[str, ...]
+    needs_catalog: bool = False
+
+    def start(
+        self, data_dir: str, target: StreamTarget, files_per_batch: int | None = None
+    ) -> StreamingQuery:
+        """Follow the files that are added to the tables in a folder."""
+        spark = target.warehouse.spark
+        streams = [stream_table(spark, data_dir, table, files_per_batch) for table in self.tables]
+        catalog = [read_table(spark, data_dir, "tag_catalog")] if self.needs_catalog else []
+        return self.job(*streams, target, *catalog)
+
+
+STREAMS = {
+    "interactions": Stream(ingest.start_interaction_cleaning, ("user_interaction",)),
+    "details": Stream(ingest.start_detail_ingest, ("conversation_details",)),
+    "answers": Stream(ingest.start_answer_feed, ("message_pages",)),
+    "billing": Stream(reports.start_billing, ("user_interaction", "genai_requests_usage")),
+    "call-flow": Stream(reports.start_call_flow, ("conversation_list",)),
+    "visits": Stream(visits.start_visits, ("user_interaction",)),
+    "budgets": Stream(budgets.start_budget_alerts, ("genai_requests_usage",)),
+    "tag-counts": Stream(tags.start_tag_counts, ("tag_use",), needs_catalog=True),
+    "tag-context": Stream(
+        tags.start_tag_context, ("tag_use", "user_interaction"), needs_catalog=True
+    ),
+}
+
+
 def folder_jobs() -> dict[str, Job]:
     """By name, every function that takes ``(spark, data_dir)`` and returns a DataFrame."""
     jobs = {}

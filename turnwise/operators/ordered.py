@@ -1,12 +1,13 @@
 """Window functions over groups of any size.
 
 A plain window sorts each group in one task. Here a hot group is cut into consecutive slices of its
-order, the window runs within each slice, and a summary of the earlier slices is carried in. The
-cuts come from a sample, so slices stay even when many rows share one timestamp. Other groups stay
-whole, and without hot groups the plan is a plain window.
+order, the window runs within each slice, and what it needs of the other slices is carried in. The
+cuts are rows drawn from a sample, so slices stay even when many rows share one timestamp. Other
+groups stay whole, and without hot groups the plan is a plain window.
 
-``order`` always names non-null integer columns that together identify a row within its group.
-``rows`` is read more than once, so it should be a scan rather than the result of a shuffle.
+``keys`` and ``carry`` name text or integer columns. ``order`` names non-null integer columns that
+together identify a row within its group. ``rows`` is read more than once, so it should be a scan
+rather than the result of a shuffle.
 """
 
 import json
@@ -14,14 +15,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from turnwise.operators.skew import (
-    SAMPLES_PER_SLICE,
-    has_key_hash,
-    join_groups,
-    key_hash,
-    slice_sample,
-)
+from turnwise.functions.columns import constant
+from turnwise.operators import skew
 
 
 def with_position(
@@ -46,10 +43,10 @@ def with_next_row(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str], name: str
 ) -> DataFrame:
     """Add the ``order`` and ``carry`` columns of the group's next row, as a struct or null."""
-    backwards = {f"_back_{column}": F.bitwise_not(column) for column in order}
-    neighbour = F.struct(*backwards, F.struct(*order, *carry).alias("row"))
-    marked = with_earlier_max(rows.withColumns(backwards), keys, list(backwards), neighbour, name)
-    return marked.select(*rows.columns, F.col(name)["row"].alias(name))
+    cuts = _Cuts(rows, keys, [*order, *carry])
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    following = F.coalesce(F.lead(F.struct(*order, *carry)).over(in_slice), cuts.row_after_slice())
+    return cuts.with_slice(rows).select(*rows.columns, following.alias(name))
 
 
 def _over_earlier_rows(
@@ -62,22 +59,22 @@ def _over_earlier_rows(
     merge: Callable[[Column, Column], Column],
 ) -> DataFrame:
     """Aggregate ``value`` over each row's predecessors; ``merge`` joins two partial results."""
-    cuts = _cuts(rows, keys, order)
-    if not cuts:
+    cuts = _Cuts(rows, keys, order)
+    if not cuts.hot.hashes:
         within = aggregate(value).over(_earlier(keys, order))
         return rows.withColumn(name, merge(within, F.lit(None)))
 
     parts = [*keys, "_slice"]
-    sliced = rows.withColumn("_slice", _slice_number(cuts, keys, order))
     # One row per slice of a hot group, which bounds the broadcast by twice the number of cuts.
     carried = (
-        sliced.where(F.col("_slice") > 0)
+        cuts.with_slice(rows.where(cuts.hot.contains_row()))
         .groupBy(*parts)
         .agg(aggregate(value).alias("_summary"))
         .select(*parts, aggregate("_summary").over(_earlier(keys, ["_slice"])).alias("_carried"))
     )
-    local = sliced.withColumn("_within", aggregate(value).over(_earlier(parts, order)))
-    return join_groups(local, F.broadcast(carried), parts, "left").select(
+    within = aggregate(value).over(_earlier(parts, order))
+    local = cuts.with_slice(rows).withColumn("_within", within)
+    return skew.join_groups(local, F.broadcast(carried), parts, "left").select(
         *rows.columns, merge(F.col("_within"), F.col("_carried")).alias(name)
     )
 
@@ -86,28 +83,42 @@ def _earlier(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[dict[str, int]]:
-    """The places, as key hash and order values, at which hot groups start a new slice."""
-    sample = slice_sample(rows.select(key_hash(keys).alias("_key"), *order))
-    if sample is None:
-        return []
-    seen = F.row_number().over(Window.partitionBy("_key").orderBy(*order))
-    cuts = sample.withColumn("_seen", seen).where(F.col("_seen") % SAMPLES_PER_SLICE == 0)
-    return [cut.asDict() for cut in sorted(cuts.drop("_seen").collect())]
-
-
-def _slice_number(cuts: list[dict[str, int]], keys: Sequence[str], order: Sequence[str]) -> Column:
-    """0 in an uncut group; otherwise 1 plus the cuts at or before the row, by binary search."""
-    fields = ", ".join(f"{column}: bigint" for column in ["_key", *order])
-    places = F.from_json(F.lit(json.dumps(cuts)), f"array<struct<{fields}>>")
-    place = F.struct(
-        key_hash(keys).alias("_key"),
-        *[F.col(column).cast("long").alias(column) for column in order],
-    )
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(places, passed + step - 1) <= place, passed + step).otherwise(passed)
-
-    steps = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
-    is_cut = has_key_hash(keys, sorted({cut["_key"] for cut in cuts}))
-    return F.when(is_cut, F.aggregate(steps, F.lit(0), advance) + 1).otherwise(0)
+class _Cuts:
+    """The rows, in ascending order, at which the hot groups of a table start a new slice."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+        self._group = F.struct(*keys)
+        self._place = F.struct(
+            skew.key_hash(keys).alias("hash"),
+            self._group.alias("group"),
+            F.struct(*order).alias("row"),
+        )
+        places = rows.select(self._place.alias("place"))
+        self._type = ArrayType(places.schema["place"].dataType).toNullable()
+        found = skew.inspect_sample(places, self._choose)
+        self._cuts = json.loads(found[0][0]) if found else []
+        self.hot = skew.HotKeys(keys, sorted({cut["hash"] for cut in self._cuts}))
+
+    @staticmethod
+    def _choose(sample: DataFrame) -> DataFrame:
+        seen = F.row_number().over(Window.partitionBy("place.hash").orderBy("place"))
+        cuts = sample.withColumn("seen", seen).where(F.col("seen") % skew.SAMPLES_PER_SLICE == 0)
+        return cuts.agg(F.to_json(F.sort_array(F.collect_list("place"))))
+
+    def with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``: in a hot group the number of cuts at or before the row, otherwise 0.
+
+        It is found bit by bit in a binary search, of which each step is one generated comparison.
+        """
+        place = F.when(self.hot.contains_row(), self._place.cast(self._type.elementType))
+        rows = rows.withColumns({"_place": place, "_slice": F.lit(0)})
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            pivots = constant(self._cuts[2**bit - 1 :: 2 ** (bit + 1)], self._type)
+            passed = (F.get(pivots, "_slice") <= F.col("_place")).eqNullSafe(True)
+            rows = rows.withColumn("_slice", 2 * F.col("_slice") + passed.cast("int"))
+        return rows.drop("_place")
+
+    def row_after_slice(self) -> Column:
+        """The row with which a row's group goes on after its slice; null if it ends there."""
+        cut = F.get(constant(self._cuts, self._type), "_slice")
+        return F.when(cut["group"].eqNullSafe(self._group), cut["row"])

@@ -5,12 +5,14 @@ more as keep their number within ``MAX_SLICES``. Hot keys are found from a sampl
 The sample only decides where rows are processed and has no bearing on any result.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from turnwise.session import cached
+
 SLICE_ROWS = 20_000
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 32
@@ -22,18 +24,16 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
-def has_key_hash(keys: Sequence[str], hashes: Iterable[int]) -> Column:
-    """Whether a row's key has one of these hashes."""
-    return key_hash(keys).isin(*hashes)
-
+def inspect_sample(rows: DataFrame, summarise: Callable[[DataFrame], DataFrame]) -> list[Row]:
+    """Summarise about ``SAMPLES_PER_SLICE`` rows per slice; nothing if all rows fit into one.
 
-def slice_sample(rows: DataFrame, row_count: int | None = None) -> DataFrame | None:
-    """About ``SAMPLES_PER_SLICE`` rows for each slice, or None if all rows fit into one."""
-    row_count = rows.count() if row_count is None else row_count
-    slice_rows = max(SLICE_ROWS, row_count / MAX_SLICES)
-    if row_count <= slice_rows:
-        return None
-    return rows.sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=0)
+    ``rows`` is read once. The sample of a very large table is thinned out a second time.
+    """
+    with cached(rows.sample(SAMPLES_PER_SLICE / SLICE_ROWS, seed=0)) as sample:
+        slices = sample.count() / SAMPLES_PER_SLICE
+        if slices <= 1:
+            return []
+        return summarise(sample.sample(min(MAX_SLICES / slices, 1.0), seed=1)).collect()
 
 
 @dataclass(frozen=True)
@@ -44,6 +44,10 @@ class HotKeys:
     hashes: Sequence[int] = ()
     ways: int = 1
 
+    def contains_row(self) -> Column:
+        """Whether a row's key is one of the hot ones."""
+        return key_hash(self.keys).isin(*self.hashes)
+
     def salt(self, row_id: str) -> Column:
         """The part of its key that a row goes to; always 0 unless the key is hot."""
         return F.pmod(F.xxhash64(row_id), self._parts()).cast("int")
@@ -53,15 +57,16 @@ class HotKeys:
         return F.explode(F.sequence(F.lit(0), self._parts() - 1))
 
     def _parts(self) -> Column:
-        return F.when(has_key_hash(self.keys, self.hashes), self.ways).otherwise(1)
+        return F.when(self.contains_row(), self.ways).otherwise(1)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> HotKeys:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Find the values of ``keys`` that fill more than one slice: ``MAX_SLICES`` of them at most."""
-    sample = slice_sample(rows.select(key_hash(keys).alias("key")), row_count)
-    if sample is None:
-        return HotKeys(keys)
-    sizes = dict(sample.groupBy("key").count().where(F.col("count") > SAMPLES_PER_SLICE).collect())
+
+    def crowded(sample: DataFrame) -> DataFrame:
+        return sample.groupBy("key").count().where(F.col("count") > SAMPLES_PER_SLICE)
+
+    sizes = dict(inspect_sample(rows.select(key_hash(keys).alias("key")), crowded))
     ways = max(sizes.values(), default=0) // SAMPLES_PER_SLICE + 1
     return HotKeys(keys, sorted(sizes), min(ways, MAX_SALTS))
 
@@ -83,14 +88,16 @@ def lookup_join(
     lookup: DataFrame,
     keys: Sequence[str],
     row_id: str,
-    row_count: int | None = None,
+    max_facts: int | None = None,
 ) -> DataFrame:
     """Left-join one ``lookup`` row per key onto ``facts``; a null key matches a null key.
 
     Facts of a hot key are spread by ``row_id``, and only such keys' lookup rows are repeated.
     Adaptive execution cannot do this when the lookup comes from an aggregation on the same key.
+    No hot keys are sought if ``max_facts`` says that all facts fit into one slice.
     """
-    hot = find_hot_keys(facts, keys, row_count)
+    few = max_facts is not None and max_facts <= SLICE_ROWS
+    hot = HotKeys(keys) if few else find_hot_keys(facts, keys)
     if not hot.hashes:
         return join_groups(facts, lookup, keys, "left")
     spread = facts.withColumn("_salt", hot.salt(row_id))

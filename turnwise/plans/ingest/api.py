@@ -32,14 +32,16 @@ from turnwise.plans.ingest.conversations import (
     usable_fetches,
 )
 from turnwise.plans.ingest.runs import (
+    Expand,
     Run,
+    Weighting,
     apply_runs,
     dated_items,
     landed_runs,
     of_runs,
     unfinished_runs,
 )
-from turnwise.plans.ingest.tags import TAGS_TABLE, tag_rows
+from turnwise.plans.ingest.tags import PIECE_WEIGHTING, TAGS_TABLE, item_pieces, tag_rows
 from turnwise.session import cached, in_parallel
 from turnwise.sources.tables import ParquetSource, Source
 from turnwise.storage.journal import Journal, Step
@@ -113,7 +115,8 @@ class _Load:
 
     def add_items(self) -> None:
         items = of_runs(self.landed["conversation_list"], self._due([TAGS_TABLE], ["items"]))
-        self._add_table(TAGS_TABLE, dated_items(items), lambda rows, _: tag_rows(rows))
+        pieces = item_pieces(dated_items(items))
+        self._add_table(TAGS_TABLE, pieces, lambda rows, _: tag_rows(rows), PIECE_WEIGHTING)
         self.rejects["items"] = checks.rejected_items(items)
 
     def add_pages(self) -> None:
@@ -147,12 +150,12 @@ class _Load:
         ]
 
     def _add_table(
-        self, table: str, dated: DataFrame, expand: Callable[[DataFrame, Run], DataFrame]
+        self, table: str, dated: DataFrame, expand: Expand, weighting: Weighting | None = None
     ) -> None:
         runs = unfinished_runs(self.journal, table, self.runs)
         if runs or not self.warehouse.exists(table):
-            write = partial(apply_runs, self.warehouse, self.journal, table, dated, runs, expand)
-            self.writes.append(write)
+            apply = partial(apply_runs, self.warehouse, self.journal)
+            self.writes.append(partial(apply, table, dated, runs, expand, weighting))
 
     def _add_findings(self, table: str, findings: Mapping[str, DataFrame]) -> None:
         due = {name: self._unchecked([name]) for name in findings}

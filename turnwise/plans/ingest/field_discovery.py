@@ -18,11 +18,13 @@ def discover_fields(responses: DataFrame) -> DataFrame:
     A path whose values are of several JSON kinds is a ``string`` and has nothing below it.
 
     Documents of the same shape have the same fields. Spark reduces them to one example per shape,
-    and only those few examples are taken apart.
+    and only those few examples are taken apart. A document whose shape leaves something open, as
+    an array of mixed kinds does, is its own example.
     """
     readable = with_document(responses, StructType()).where(F.col("doc").isNotNull())
-    shape = F.coalesce(F.schema_of_variant(F.try_parse_json("body")), "body").alias("shape")
-    examples = readable.groupBy("run_at", shape).agg(F.min("body").alias("body"))
+    shaped = readable.withColumn("shape", F.schema_of_variant(F.try_parse_json("body")))
+    shape = F.when(~F.col("shape").contains("VARIANT"), F.col("shape")).otherwise(F.col("body"))
+    examples = shaped.groupBy("run_at", shape).agg(F.min("body").alias("body"))
     sightings = examples.select("run_at", F.inline(_fields_in("body")))
     fields = materialize(sightings.distinct())
 

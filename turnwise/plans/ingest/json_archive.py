@@ -17,9 +17,8 @@ _FORMAT = {
 
 
 def archive_runs(rows: DataFrame, folder: str) -> None:
-    """Write each run's rows to ``folder/run=<label>``, leaving other runs' folders alone."""
-    writer = rows.withColumn("run", run_label()).write.mode("overwrite").partitionBy("run")
-    writer.options(partitionOverwriteMode="dynamic", **_FORMAT).json(folder)
+    """Write each run's rows to ``folder/run=<label>``. The folder must not exist yet."""
+    rows.withColumn("run", run_label()).write.partitionBy("run").options(**_FORMAT).json(folder)
 
 
 def read_archive(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from turnwise.plans.ingest.runs import Run, dated_items, landed_runs, of_runs, rows_per_date
+from turnwise.operators.writers import gather_dates
+from turnwise.plans.ingest.runs import Run, date_sizes, dated_items, landed_runs, of_runs
 from turnwise.sources.tables import read_table
 from turnwise.storage.warehouse import Warehouse
 
@@ -24,12 +25,12 @@ def load_items_logged(items: DataFrame, warehouse: Warehouse) -> None:
     dated = dated_items(items)
     warehouse.prepare(ITEMS_TABLE, dated.schema, ["date"])
     warehouse.prepare(LOG_TABLE, StructType.fromDDL(_LOG_SCHEMA), ["run"])
-    sizes = rows_per_date(dated)
+    sizes_by_run = date_sizes(dated)
     for run in landed_runs([dated]):
-        rows = of_runs(dated, [run])
-        entries = _entries(warehouse.read(ITEMS_TABLE), rows, run, sorted(sizes[run.label]))
+        rows, sizes = of_runs(dated, [run]), sizes_by_run[run.label]
+        entries = _entries(warehouse.read(ITEMS_TABLE), rows, run, sorted(sizes))
         warehouse.replace_partitions(LOG_TABLE, entries, ["run"])
-        warehouse.replace_date_range(ITEMS_TABLE, rows, "date", sizes[run.label])
+        warehouse.replace_date_range(ITEMS_TABLE, gather_dates(rows, "date", sizes), "date", sizes)
 
 
 def _entries(stored: DataFrame, incoming: DataFrame, run: Run, days: list[date]) -> DataFrame:

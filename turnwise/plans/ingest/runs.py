@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnwise.functions.times import LOCAL_ZONE, local_date, text_date
+from turnwise.operators.writers import gather_dates, spread_dates
 from turnwise.sources.tables import read_table
 from turnwise.storage.journal import Journal, Step
 from turnwise.storage.warehouse import Warehouse
@@ -26,6 +27,16 @@ class Run(NamedTuple):
     label: str
 
 
+class Weighting(NamedTuple):
+    """For records that expand very unevenly: the columns of their weight and of a unique key."""
+
+    weight: str
+    key: str
+
+
+Expand = Callable[[DataFrame, Run], DataFrame]
+
+
 def run_label() -> Column:
     """A row's ``run_at`` written like ``20240207T090000Z``, with a fraction if it has one."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
@@ -63,12 +74,13 @@ def unfinished_runs(journal: Journal, table: str, runs: Sequence[Run]) -> Sequen
     return []
 
 
-def rows_per_date(dated: DataFrame) -> defaultdict[str, dict[date, int]]:
-    """For each run's label, its number of rows on each ``date``."""
+def date_sizes(dated: DataFrame, weight: str | None = None) -> defaultdict[str, dict[date, int]]:
+    """For each run's label and each ``date``, the number of rows or the sum of their ``weight``."""
+    size = (F.sum(weight) if weight else F.count("*")).alias("size")
+    totals = dated.groupBy("run_at", "date").agg(size).select(run_label(), "date", "size")
     sizes = defaultdict(dict)
-    counts = dated.groupBy("run_at", "date").count().select(run_label(), "date", "count")
-    for label, day, count in counts.collect():
-        sizes[label][day] = count
+    for label, day, total in totals.collect():
+        sizes[label][day] = total
     return sizes
 
 
@@ -78,20 +90,26 @@ def apply_runs(
     table: str,
     dated: DataFrame,
     runs: Sequence[Run],
-    expand: Callable[[DataFrame, Run], DataFrame],
+    expand: Expand,
+    weighting: Weighting | None = None,
 ) -> None:
     """Let each run in turn replace its own date range of ``table``.
 
-    ``dated`` holds the usable records of the runs; ``expand`` makes stored rows of one run's.
+    ``dated`` holds the usable records of the runs. ``expand`` makes stored rows of one run's; it
+    comes after the shuffle, so that only the compact records are moved.
     """
     if not runs:
         warehouse.prepare(table, expand(dated, Run(_EPOCH, "")).schema, ["date"])
         return
-    sizes = rows_per_date(of_runs(dated, runs))
+    sizes_by_run = date_sizes(of_runs(dated, runs), weighting and weighting.weight)
 
     def write(run: Run) -> None:
-        rows, shape = of_runs(dated, [run]), lambda records: expand(records, run)
-        warehouse.replace_date_range(table, rows, "date", sizes[run.label], shape)
+        records, sizes = of_runs(dated, [run]), sizes_by_run[run.label]
+        if weighting:
+            records = spread_dates(records, "date", sizes, weighting.key)
+        else:
+            records = gather_dates(records, "date", sizes)
+        warehouse.replace_date_range(table, expand(records, run), "date", sizes)
 
     for run in runs:
         journal.perform_together([Step(run.label, table)], partial(write, run))
@@ -116,30 +134,30 @@ def surviving(dated: DataFrame) -> DataFrame:
     return dated.join(F.broadcast(owners), ["run_at", "date"], "left_semi")
 
 
-def within_lookback(
-    items: DataFrame, days: int = LOOKBACK_DAYS, zone: str = LOCAL_ZONE
-) -> DataFrame:
-    """The list items dated in the ``days`` before their run's calendar date in ``zone``.
+def lookback(days: int = LOOKBACK_DAYS, zone: str = LOCAL_ZONE) -> tuple[Column, Column]:
+    """The first of the ``days`` before a run's calendar date in ``zone``, and that date itself."""
+    today = local_date("run_at", zone)
+    return F.date_sub(today, days), today
 
-    The bounds come back as the API is sent them: the start is included, the end is not.
-    """
-    end = local_date("run_at", zone)
-    start = F.date_sub(end, days)
+
+def window_bounds(start: Column, end: Column) -> tuple[Column, Column]:
+    """Two dates as the API is sent them: ``window_start`` and ``window_end``."""
     midnight = F.lit("T00:00:00.000Z")
     return (
-        dated_items(items)
-        .where((F.col("date") >= start) & (F.col("date") < end))
-        .select(
-            "item_id",
-            "run_at",
-            "session_code",
-            "date",
-            F.concat(start.cast("string"), midnight).alias("window_start"),
-            F.concat(end.cast("string"), midnight).alias("window_end"),
-        )
+        F.concat(start.cast("string"), midnight).alias("window_start"),
+        F.concat(end.cast("string"), midnight).alias("window_end"),
     )
 
 
+def within_lookback(
+    items: DataFrame, days: int = LOOKBACK_DAYS, zone: str = LOCAL_ZONE
+) -> DataFrame:
+    """The list items dated within their own run's look-back, of which the end is not a part."""
+    start, end = lookback(days, zone)
+    inside = dated_items(items).where((F.col("date") >= start) & (F.col("date") < end))
+    return inside.select("item_id", "run_at", "session_code", "date", *window_bounds(start, end))
+
+
 def lookback_window_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run cut down to the 30 days before its Canada/Eastern date."""
     return within_lookback(read_table(spark, data_dir, "conversation_list"))

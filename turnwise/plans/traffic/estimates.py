@@ -65,7 +65,7 @@ def distinct_by_period(sketches: DataFrame) -> DataFrame:
 
 
 def duration_quantiles(
-    interactions: DataFrame, percents: Sequence[int] = (50, 90, 95, 99), accuracy: int = 10_000
+    interactions: DataFrame, percents: Sequence[int] = (50, 90, 95, 99), accuracy: int = 1_000
 ) -> DataFrame:
     """Percentiles of session duration per channel, each within ``1 / accuracy`` of its rank."""
     sessions = (

@@ -65,6 +65,19 @@ API_TABLES = {
 
 TABLES = DATABASE_TABLES | API_TABLES
 
+LIST_ITEM = record(
+    sessionCode=TEXT,
+    conversationStartedAt=TEXT,
+    durationInSeconds=LONG,
+    flowsTravelled=TEXT,
+    flowsTravelledNames=ArrayType(TEXT),
+    satisfaction=TEXT,
+    userMessage=TEXT,
+    userMessages=TEXT,
+    tags=ArrayType(record(name=TEXT, uuid=TEXT)),
+    channel=record(botUuid=TEXT, name=TEXT, uuid=TEXT),
+)
+
 MESSAGE = record(
     messageId=TEXT,
     type=TEXT,

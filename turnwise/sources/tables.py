@@ -15,19 +15,24 @@ class Source(Protocol):
         """Return all rows of the named input table."""
 
 
+def table_path(data_dir: str, table: str) -> str:
+    """Where a folder keeps the named input table."""
+    return f"{data_dir}/{table}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read the declared columns of an input table."""
-    return spark.read.schema(TABLES[table]).parquet(f"{data_dir}/{table}.parquet")
+    return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
 
 
 def stream_table(
-    spark: SparkSession, inbox: str, table: str, batch_bytes: int | None = None
+    spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read the Parquet files that arrive in ``inbox`` as a stream of an input table's rows."""
+    """Read an input table as a stream of the files that are added to its folder."""
     reader = spark.readStream.schema(TABLES[table])
-    if batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(inbox)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(table_path(data_dir, table))
 
 
 @dataclass(frozen=True)
@@ -45,4 +50,4 @@ class ParquetSource:
         """Return all rows of the named input table."""
         if table in API_TABLES:
             return read_table(self.spark, self.data_dir, table)
-        return self.spark.read.parquet(f"{self.data_dir}/{table}.parquet")
+        return self.spark.read.parquet(table_path(self.data_dir, table))

@@ -1,9 +1,11 @@
 """Upserts into a Parquet table, applied exactly once."""
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnwise.operators.skew import join_groups
@@ -11,10 +13,18 @@ from turnwise.session import cached
 from turnwise.storage.warehouse import Warehouse
 
 Combine = Callable[[DataFrame, Sequence[str]], DataFrame]
+Partitions = set[tuple[int, int]]
+
+FOLD_EVERY = 16
 
 _LAYOUT = ("cohort", "version")
-_VERSION = "turnwise.version"
-_POSITION = "turnwise.position"
+_PROPERTY = "turnwise.last_merge"
+
+
+class _LastMerge(NamedTuple):
+    version: int
+    position: int | None
+    partitions: Partitions
 
 
 @dataclass(frozen=True)
@@ -24,10 +34,10 @@ class MergeTable:
     ``combine(rows, keys)`` folds stored and new rows of the same key into the rows to keep. It
     must accept its own output.
 
-    A key stays in the partition, its cohort, of the merge that first brought it. Conversations are
+    A key lies in the partition, its cohort, of the merge that last changed it. Conversations are
     short, so a merge rewrites a few recent cohorts rather than the whole history. It writes them
-    beside the old ones under the next version number and then records that number as a table
-    property. A merge that stops halfway is therefore invisible to ``read`` and can be run again.
+    beside the old ones under the next version number and then names the current partitions in a
+    table property. A merge that stops halfway is invisible to ``read`` and can be run again.
     """
 
     warehouse: Warehouse
@@ -37,89 +47,86 @@ class MergeTable:
 
     def position(self) -> int | None:
         """The position given with the last merge, such as a batch number or a highest id."""
-        position = self.warehouse.properties(self.name).get(_POSITION)
-        return None if position is None else int(position)
+        return self._last_merge().position
 
     def read(self) -> DataFrame:
         """The rows as of the last finished merge."""
-        return self._rows(self._current()).drop(*_LAYOUT)
+        return self._rows(self._last_merge().partitions).drop(*_LAYOUT)
 
     def merge(self, changes: DataFrame, position: int | None = None) -> None:
         """Insert new keys and update known ones, unless ``position`` has been reached before."""
-        properties = self.warehouse.properties(self.name)
-        if position is not None and int(properties.get(_POSITION, position - 1)) >= position:
+        last = self._last_merge()
+        if None not in (position, last.position) and position <= last.position:
             return
-        version = int(properties.get(_VERSION, 0)) + 1
+        version = last.version + 1
+        self._drop(self.name, self._held(self.name) - last.partitions)
         changes = self.combine(changes, self.keys)
-        self.warehouse.prepare(self.name, _versioned(changes, version).schema, _LAYOUT)
-        current = self._keep_only(version - 1)
-        if current:
+        if last.partitions:
             with cached(changes):
-                self._write(self._merged(self._rows(current), changes, version), version)
+                superseded = self._rewrite(last.partitions, changes, version)
         else:
-            self._write(changes, version)
-        progress = {} if position is None else {_POSITION: position}
-        self.warehouse.set_properties(self.name, {_VERSION: version, **progress})
-        self._keep_only(version)
+            superseded = set()
+            self._write(changes.withColumn("cohort", F.lit(version)), version)
+        finished = [version, position, sorted(self._held(self.name) - superseded)]
+        self.warehouse.set_properties(self.name, {_PROPERTY: json.dumps(finished)})
+        self._drop(self.name, superseded)
 
     def subtotals(self, table: str, summarise: Combine) -> DataFrame:
-        """Keep ``summarise(rows, ["cohort"])`` in ``table`` and return all of it.
+        """Keep a summary of each cohort in ``table`` and return all of it.
 
         Only cohorts that changed since the last call are summarised again, so a report that adds
         up the subtotals follows every merge without reading the whole history.
         """
-        current = self._current()
-        held = self._held(table) if self.warehouse.exists(table) else set()
+        current, held = self._last_merge().partitions, self._held(table)
         changed = summarise(self._rows(current - held), _LAYOUT)
         self.warehouse.replace_partitions(table, changed, _LAYOUT)
         self._drop(table, held - current)
         return self.warehouse.read(table).drop(*_LAYOUT)
 
-    def _merged(self, stored: DataFrame, changes: DataFrame, version: int) -> DataFrame:
-        """The new contents of the cohorts that hold a changed key, and of the new cohort."""
-        known = join_groups(stored, changes.select(*self.keys), self.keys, "left_semi")
-        touched = [row.cohort for row in known.select("cohort").distinct().collect()]
-        rows = stored.where(F.col("cohort").isin(touched)).unionByName(_versioned(changes, version))
-        first_seen = F.min("cohort").over(Window.partitionBy(*self.keys))
-        placed = rows.withColumn("cohort", first_seen).drop("version")
-        return self.combine(placed, [*self.keys, "cohort"])
+    def _rewrite(self, current: Partitions, changes: DataFrame, version: int) -> Partitions:
+        """Write the new cohort and the rest of those that it takes keys from; return the latter."""
+        changed_keys = changes.select(*self.keys)
+        known = join_groups(self._rows(current), changed_keys, self.keys, "left_semi")
+        touched = {tuple(row) for row in known.select(*_LAYOUT).distinct().collect()}
+        first_folded = _first_folded_cohort(version)
+        superseded = touched | {part for part in current if part[0] >= first_folded}
+
+        stored, cohort = self._rows(superseded).drop("version"), F.col("cohort")
+        moving = join_groups(stored, changed_keys, self.keys, "left_semi").drop("cohort")
+        updated = self.combine(moving.unionByName(changes), self.keys)
+        staying = join_groups(stored, changed_keys, self.keys, "left_anti")
+        rows = staying.unionByName(updated.withColumn("cohort", F.lit(version)))
+        new_cohort = F.when(cohort >= first_folded, version).otherwise(cohort)
+        self._write(rows.withColumn("cohort", new_cohort), version)
+        return superseded
 
     def _write(self, rows: DataFrame, version: int) -> None:
-        self.warehouse.replace_partitions(self.name, _versioned(rows, version), _LAYOUT)
+        stamped = rows.withColumn("version", F.lit(version))
+        self.warehouse.replace_partitions(self.name, stamped, _LAYOUT)
 
-    def _rows(self, partitions: set[tuple[int, int]]) -> DataFrame:
-        return self.warehouse.read(self.name).where(_within(partitions))
+    def _last_merge(self) -> _LastMerge:
+        noted = self.warehouse.properties(self.name).get(_PROPERTY)
+        version, position, partitions = json.loads(noted) if noted else (0, None, [])
+        return _LastMerge(version, position, set(map(tuple, partitions)))
 
-    def _held(self, table: str) -> set[tuple[int, int]]:
+    def _rows(self, partitions: Partitions) -> DataFrame:
+        labels = [f"{cohort}/{version}" for cohort, version in sorted(partitions)]
+        return self.warehouse.read(self.name).where(F.concat_ws("/", *_LAYOUT).isin(labels))
+
+    def _held(self, table: str) -> Partitions:
         partitions = self.warehouse.partitions(table)
         return {(int(part["cohort"]), int(part["version"])) for part in partitions}
 
-    def _current(self) -> set[tuple[int, int]]:
-        version = int(self.warehouse.properties(self.name).get(_VERSION, 0))
-        return _as_of(self._held(self.name), version)
-
-    def _keep_only(self, version: int) -> set[tuple[int, int]]:
-        """Drop what ``version`` superseded and what an unfinished merge left; return the rest."""
-        held = self._held(self.name)
-        current = _as_of(held, version)
-        self._drop(self.name, held - current)
-        return current
-
-    def _drop(self, table: str, partitions: set[tuple[int, int]]) -> None:
+    def _drop(self, table: str, partitions: Partitions) -> None:
         self.warehouse.drop_partitions(table, [dict(zip(_LAYOUT, part)) for part in partitions])
 
 
-def _versioned(rows: DataFrame, version: int) -> DataFrame:
-    """Stamp rows with ``version``; rows that have no cohort yet found a new one."""
-    missing = [column for column in _LAYOUT if column not in rows.columns]
-    return rows.withColumns(dict.fromkeys(missing, F.lit(version)))
-
-
-def _as_of(held: set[tuple[int, int]], version: int) -> set[tuple[int, int]]:
-    """Each cohort's newest partition up to ``version``."""
-    return set({cohort: made for cohort, made in sorted(held) if made <= version}.items())
+def _first_folded_cohort(version: int) -> int:
+    """Every 16th merge takes in the last 16 cohorts, every 256th the last 256, and so on.
 
-
-def _within(partitions: set[tuple[int, int]]) -> Column:
-    labels = [f"{cohort}/{version}" for cohort, version in sorted(partitions)]
-    return F.concat_ws("/", *_LAYOUT).isin(labels)
+    The number of cohorts then grows with the logarithm of the number of merges.
+    """
+    span = 1
+    while version % (span * FOLD_EVERY) == 0:
+        span *= FOLD_EVERY
+    return version - span + 1

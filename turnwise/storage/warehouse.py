@@ -1,7 +1,7 @@
 """A database of Parquet tables in the Spark catalog."""
 
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date
 from urllib.parse import unquote
 
@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from turnwise.operators.writers import gather_dates
 from turnwise.session import cached
 from turnwise.storage.scratch import scratch_folder
 
 Partition = Mapping[str, object]
 
-ROWS_PER_WRITER = 100_000
+_DYNAMIC_OVERWRITE = "'partitionOverwriteMode' = 'dynamic'"
 
 
 class Warehouse:
@@ -47,6 +48,13 @@ class Warehouse:
         """All rows of a stored table."""
         return self.spark.table(self.full_name(table))
 
+    def attach(self, table: str, path: str, schema: StructType) -> None:
+        """Make existing Parquet files readable as a table. They are neither copied nor owned."""
+        self.spark.sql(
+            f"CREATE TABLE {self.full_name(table)} ({_definition(schema)}) USING parquet "
+            f"LOCATION {_literal(path)}"
+        )
+
     def replace_table(self, table: str, rows: DataFrame) -> None:
         """Replace a table's rows and schema. The old copy stays until the new one is whole."""
         target, incoming = self.full_name(table), self.full_name(f"{table}__incoming")
@@ -61,10 +69,12 @@ class Warehouse:
         name = self.full_name(table)
         if not self.exists(table):
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {name} ({_definition(schema)}) USING parquet "
-                "OPTIONS (partitionOverwriteMode 'dynamic') "
+                f"CREATE TABLE {name} ({_definition(schema)}) USING parquet "
+                f"OPTIONS ({_DYNAMIC_OVERWRITE}) "
                 f"PARTITIONED BY ({', '.join(map(_identifier, partition_by))})"
             )
+        elif _DYNAMIC_OVERWRITE not in self.spark.sql(f"SHOW CREATE TABLE {name}").collect()[0][0]:
+            raise ValueError(f"{name} lacks {_DYNAMIC_OVERWRITE}: a write would replace all of it")
         stored = self.read(table).schema
         known = {column.lower() for column in stored.names}
         added = [field for field in schema if field.name.lower() not in known]
@@ -87,39 +97,31 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.full_name(table))
 
     def replace_date_range(
-        self,
-        table: str,
-        rows: DataFrame,
-        date_column: str,
-        sizes: Mapping[date, int] | None = None,
-        expand: Callable[[DataFrame], DataFrame] | None = None,
+        self, table: str, rows: DataFrame, date_column: str, dates: Collection[date]
     ) -> None:
-        """Replace everything stored from the smallest to the largest date of ``rows``.
+        """Replace everything stored from the smallest to the largest of the ``dates`` of ``rows``.
 
-        Dates in that range without new rows are cleared. Without any rows nothing changes, and a
-        null date is refused before anything is written. ``sizes`` is the number of rows per date,
-        for callers that know it. ``expand`` turns each row into one or more stored rows of the
-        same date; it runs after the shuffle so that only the compact form is moved.
+        Dates in that range without new rows are cleared. Without any dates nothing changes, and a
+        null date is refused before anything is written.
         """
-        sizes = dict(rows.groupBy(date_column).count().collect()) if sizes is None else sizes
-        if None in sizes:
-            raise ValueError(f"{sizes[None]} rows for {table} have no {date_column}")
-        stored = self._gather_dates(rows, date_column, sizes)
-        stored = expand(stored) if expand else stored
-        if not sizes:
+        if None in dates:
+            raise ValueError(f"some rows for {table} have no {date_column}")
+        if not dates:
             if not self.exists(table):
-                self.prepare(table, stored.schema, [date_column])
+                self.prepare(table, rows.schema, [date_column])
             return
-        self.replace_partitions(table, stored, [date_column])
-        first, last = min(sizes), max(sizes)
-        days = [date.fromisoformat(part[date_column]) for part in self.partitions(table)]
-        lacking = [day for day in days if first <= day <= last and day not in sizes]
+        first, last = min(dates), max(dates)
+        stored = [date.fromisoformat(part[date_column]) for part in self.partitions(table)]
+        lacking = [day for day in stored if first <= day <= last and day not in dates]
+        self.replace_partitions(table, rows, [date_column])
         self.drop_partitions(table, [{date_column: day} for day in lacking])
 
     def store_report(self, table: str, report: DataFrame, date_column: str = "record_date") -> None:
         """Replace the date range of a report, computing the report only once."""
         with cached(report):
-            self.replace_date_range(table, report, date_column)
+            sizes = dict(report.groupBy(date_column).count().collect())
+            rows = gather_dates(report, date_column, sizes)
+            self.replace_date_range(table, rows, date_column, sizes)
 
     def read_report(self, table: str, date_column: str = "record_date") -> DataFrame:
         """A stored report for presentation: its date first, in ascending order."""
@@ -127,15 +129,10 @@ class Warehouse:
         figures = [column for column in report.columns if column != date_column]
         return report.select(date_column, *figures).orderBy(date_column)
 
-    def _gather_dates(self, rows: DataFrame, column: str, sizes: Mapping[date, int]) -> DataFrame:
-        """Give each date to one writer, unless some date is so large that it has to be split."""
-        if max(sizes.values(), default=0) > ROWS_PER_WRITER:
-            return rows.hint("rebalance", column)
-        writers = min(len(sizes), self.spark.sparkContext.defaultParallelism)
-        return rows.repartition(max(writers, 1), F.col(column))
-
     def partitions(self, table: str) -> list[dict[str, str]]:
-        """The partitions of a table, each as its columns' values in text."""
+        """The partitions of a table, each as its columns' values in text; none if there is none."""
+        if not self.exists(table):
+            return []
         listed = self.spark.sql(f"SHOW PARTITIONS {self.full_name(table)}").collect()
         steps = [[step.split("=", 1) for step in path.split("/")] for (path,) in listed]
         return [{column: unquote(value) for column, value in path} for path in steps]

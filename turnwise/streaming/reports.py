@@ -91,7 +91,8 @@ def _add_up(subtotals: DataFrame) -> DataFrame:
 
 def stream_billing_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily billing report after interactions and token rows have streamed in."""
-    return replay(spark, data_dir, BILLING_INPUTS, start_billing).read(LIVE_BILLING_TABLE)
+    warehouse = replay(spark, data_dir, BILLING_INPUTS, start_billing, unused=["text", "caller_ref"])
+    return warehouse.read(LIVE_BILLING_TABLE)
 
 
 def stream_call_flow_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Starting the streaming jobs, and replaying stored tables through them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import repeat
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -10,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from turnwise.operators.id_ranges import id_ranges
 from turnwise.session import in_parallel
 from turnwise.sources.schemas import id_column
-from turnwise.sources.tables import read_table, stream_table
+from turnwise.sources.tables import read_table, stream_table, table_path
 from turnwise.storage.scratch import scratch_folder
 from turnwise.storage.warehouse import Warehouse
 
@@ -51,26 +52,30 @@ def replay(
     data_dir: str,
     tables: Sequence[str],
     start: Callable[..., StreamingQuery],
-    deliveries: int = DELIVERIES,
+    unused: Collection[str] = (),
 ) -> Warehouse:
     """Feed whole stored tables through a streaming job, and return the warehouse that it filled.
 
-    The rows reach an inbox unchanged and in order of arrival, in several deliveries. For each, the
+    The rows come unchanged, but for the ``unused`` columns, in several deliveries. For each, the
     job is started from its checkpoint with ``start(*streams, target)`` and runs until it has
     caught up, as a scheduled job would.
     """
     folder = scratch_folder(spark, "replay")
     target = StreamTarget(Warehouse.scratch(spark), f"{folder}/checkpoint")
 
-    def cut(table: str) -> list[DataFrame]:
-        rows = read_table(spark, data_dir, table)
-        return [rows.where(part) for part in id_ranges(rows, id_column(table), deliveries)]
-
-    def land(table: str, rows: DataFrame) -> DataFrame:
-        rows.write.mode("append").parquet(f"{folder}/{table}")
-        return stream_table(spark, f"{folder}/{table}", table)
-
-    for delivery in zip(*in_parallel(spark, [partial(cut, table) for table in tables])):
-        streams = in_parallel(spark, [partial(land, *part) for part in zip(tables, delivery)])
+    def deliveries(table: str) -> Iterator[DataFrame]:
+        """A table of many files streams from where it lies. Any other is split by its ids."""
+        rows = read_table(spark, data_dir, table).drop(*unused)
+        files_per_batch = len(rows.inputFiles()) // DELIVERIES
+        if files_per_batch:
+            yield from repeat(stream_table(spark, data_dir, table, files_per_batch), DELIVERIES)
+        else:
+            for arrived in id_ranges(rows, id_column(table), DELIVERIES):
+                rows.where(arrived).write.mode("append").parquet(table_path(folder, table))
+                yield stream_table(spark, folder, table)
+
+    deliver = [partial(next, deliveries(table)) for table in tables]
+    for _ in range(DELIVERIES):
+        streams = [stream.drop(*unused) for stream in in_parallel(spark, deliver)]
         start(*streams, target).awaitTermination()
     return target.warehouse

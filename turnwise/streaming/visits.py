@@ -74,4 +74,5 @@ def _extent() -> list[Column]:
 
 def stream_idle_gap_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's visits, split at pauses of over 30 minutes, after the log has streamed in."""
-    return live_visits(replay(spark, data_dir, ["user_interaction"], start_visits)).read()
+    unused = ["text", "caller_ref"]
+    return live_visits(replay(spark, data_dir, ["user_interaction"], start_visits, unused)).read()
