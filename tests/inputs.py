@@ -4,13 +4,16 @@ import json
 from datetime import UTC, date, datetime
 from itertools import count
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from turnwise.sources.schemas import TABLES
+from turnwise.sources.tables import Source
 
 _ids = count(1)
 
@@ -71,6 +74,18 @@ def frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(table, rows), TABLES[table])
 
 
+def frame_of(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
+    """Any rows as a DataFrame. Going through Arrow spares starting Python workers."""
+    schema = StructType.fromDDL(columns)
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
+def source_of(spark: SparkSession, **tables: list[dict]) -> Source:
+    """A source of these input tables, in which all others are empty."""
+    return SimpleNamespace(read=lambda table: frame(spark, table, tables.get(table, [])))
+
+
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Write a folder of all input tables, of which those not given are empty."""
     folder.mkdir(exist_ok=True)

@@ -96,15 +96,16 @@ class _Load:
     rejects: dict[str, DataFrame] = field(default_factory=dict)
 
     def add_details(self, tables: Collection[str]) -> None:
+        stored = self.warehouse.schema(CONVERSATION_TABLE)
         shapes = {
-            CONVERSATION_TABLE: lambda rows, _: conversation_rows(rows),
+            CONVERSATION_TABLE: lambda rows, _: conversation_rows(rows, stored),
             MESSAGE_TABLE: lambda rows, _: message_rows(rows),
         }
         wanted = [table for table in shapes if table in tables]
         due = self._due(wanted, ["details", "detail_dates", "detail_counts"])
         items = of_runs(self.landed["conversation_list"], due)
         details = of_runs(self.landed["conversation_details"], due)
-        parsed = parse_fetches(details, items, pinned_schema(self.warehouse))
+        parsed = parse_fetches(details, items, pinned_schema(stored))
         fetches = self.caches.enter_context(cached(parsed))
         for table in wanted:
             self._add_table(table, usable_fetches(fetches), shapes[table])

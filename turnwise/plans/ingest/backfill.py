@@ -4,18 +4,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructType
+from pyspark.sql.types import StructType
 
-from turnwise.operators.documents import column_name, with_document
 from turnwise.plans.ingest.api import load_into_scratch
-from turnwise.plans.ingest.conversations import CONVERSATION_TABLE
+from turnwise.plans.ingest.conversations import CONVERSATION_TABLE, with_recovered_columns
 from turnwise.sources.schemas import TEXT, record
 from turnwise.storage.warehouse import Warehouse
 
 ADDED_FIELDS = record(language=TEXT)
 
-_CONFIDENCES = record(messages=ArrayType(record(confidence=DoubleType())))
-
 
 def backfill_conversations(
     warehouse: Warehouse, fields: StructType = ADDED_FIELDS, since: date | None = None
@@ -28,16 +25,8 @@ def backfill_conversations(
     stored = warehouse.read(CONVERSATION_TABLE)
     if since:
         stored = stored.where(F.col("date") >= since)
-    confidences = F.array_compact("doc.messages.confidence")
-    parsed = with_document(stored, StructType([*fields, *_CONFIDENCES]), "raw_api_response")
-    widened = parsed.withColumns(
-        {
-            **{column_name(name): F.col("doc")[name] for name in fields.names},
-            "scored_messages": F.coalesce(F.array_size(confidences), F.lit(0)).cast("long"),
-            "min_confidence": F.array_min(confidences),
-        }
-    )
-    warehouse.replace_partitions(CONVERSATION_TABLE, widened.drop("doc"), ["date"])
+    widened = with_recovered_columns(stored, fields.fields)
+    warehouse.replace_partitions(CONVERSATION_TABLE, widened, ["date"])
 
 
 def raw_field_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

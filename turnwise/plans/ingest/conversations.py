@@ -1,15 +1,16 @@
 """From detail fetches to the rows of the conversation and message tables."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from turnwise.functions.messages import BOT, USER, contents
 from turnwise.functions.times import text_date
 from turnwise.operators.documents import column_name, field_name, with_document
 from turnwise.operators.skew import lookup_join
-from turnwise.sources.schemas import DETAIL_DOCUMENT
-from turnwise.storage.warehouse import Warehouse
+from turnwise.sources.schemas import DETAIL_DOCUMENT, record
 
 CONVERSATION_TABLE = "conversation"
 MESSAGE_TABLE = "message"
@@ -30,18 +31,18 @@ DERIVED_COLUMNS = frozenset(
     }
 )
 
+_CONFIDENCES = StructField("messages", ArrayType(record(confidence=DoubleType())))
+
 
-def pinned_schema(warehouse: Warehouse) -> StructType:
-    """The schema to parse details with: the document fields that the conversation table stores.
+def pinned_schema(stored: StructType) -> StructType:
+    """The schema to parse details with: the document fields of the ``stored`` conversation table.
 
     So the API cannot change the table by itself. What it adds is kept in the raw response until
     a backfill makes a column of it, and from then on new runs fill that column too.
     """
-    if not warehouse.exists(CONVERSATION_TABLE):
-        return DETAIL_DOCUMENT
-    stored = warehouse.read(CONVERSATION_TABLE).schema
     fields = [field for field in stored if field.name not in DERIVED_COLUMNS]
-    return StructType([StructField(field_name(field.name), field.dataType) for field in fields])
+    pinned = [StructField(field_name(field.name), field.dataType) for field in fields]
+    return StructType(pinned) if pinned else DETAIL_DOCUMENT
 
 
 def parse_fetches(details: DataFrame, items: DataFrame, schema: StructType) -> DataFrame:
@@ -64,10 +65,13 @@ def usable_fetches(fetches: DataFrame) -> DataFrame:
     return fetches.where(F.col("doc").isNotNull() & F.col("date").isNotNull())
 
 
-def conversation_rows(fetches: DataFrame) -> DataFrame:
-    """One row per fetch: the document, what the bot and the user each said, and the raw text."""
+def conversation_rows(fetches: DataFrame, stored: StructType) -> DataFrame:
+    """One row per fetch: the document, what the bot and the user each said, and the raw text.
+
+    The confidence columns are included once a backfill has added them to the ``stored`` table.
+    """
     fields = fetches.schema["doc"].dataType.names
-    return fetches.select(
+    rows = fetches.select(
         "fetch_id",
         "original_session_code",
         *[F.col("doc")[field].alias(column_name(field)) for field in fields],
@@ -78,6 +82,19 @@ def conversation_rows(fetches: DataFrame) -> DataFrame:
         F.col("body").alias("raw_api_response"),
         "date",
     )
+    return with_recovered_columns(rows) if "min_confidence" in stored.names else rows
+
+
+def with_recovered_columns(rows: DataFrame, fields: Collection[StructField] = ()) -> DataFrame:
+    """Add a summary of message confidences, and top-level ``fields``, from the raw responses."""
+    confidences = F.array_compact("doc.messages.confidence")
+    parsed = with_document(rows, StructType([*fields, _CONFIDENCES]), "raw_api_response")
+    recovered = {
+        **{column_name(field.name): F.col("doc")[field.name] for field in fields},
+        "scored_messages": F.coalesce(F.array_size(confidences), F.lit(0)).cast("long"),
+        "min_confidence": F.array_min(confidences),
+    }
+    return parsed.withColumns(recovered).drop("doc")
 
 
 def message_rows(fetches: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ def forecast_volumes(
     """Forecast ``daily_volumes`` for the days after ``last_known``, beside what came.
 
     The forecast is the channel's median for the weekday times a straight-line trend of the known
-    days relative to those medians. One-off spikes move neither. All channels are fitted at once.
+    days relative to those medians. One-off spikes move neither. A weekday that has not occurred
+    yet takes the median of all days. All channels are fitted at once.
     """
     day = F.col("record_date")
     known = day <= last_known
@@ -38,7 +39,8 @@ def forecast_volumes(
     channel = Window.partitionBy("channel_name")
     weekday = Window.partitionBy("channel_name", F.weekday(day))
     history = F.when(known, F.col("actual_sessions"))
-    series = series.withColumn("usual", F.median(history).over(weekday))
+    usual = F.coalesce(F.median(history).over(weekday), F.median(history).over(channel))
+    series = series.withColumn("usual", usual)
     ratio = F.try_divide(history, "usual")
     level, offset = F.when(ratio > _SPIKE, _SPIKE).otherwise(ratio), F.datediff(day, end)
     slope, intercept = F.regr_slope(level, offset), F.regr_intercept(level, offset)

@@ -48,6 +48,10 @@ class Warehouse:
         """All rows of a stored table."""
         return self.spark.table(self.full_name(table))
 
+    def schema(self, table: str) -> StructType:
+        """The columns of a table; none if it does not exist."""
+        return self.read(table).schema if self.exists(table) else StructType()
+
     def attach(self, table: str, path: str, schema: StructType) -> None:
         """Make existing Parquet files readable as a table. They are neither copied nor owned."""
         self.spark.sql(

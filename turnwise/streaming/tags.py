@@ -49,7 +49,12 @@ def start_tag_counts(
         .agg(F.count("*").alias("uses"))
         .selectExpr("window.start AS window_start", "window.end AS window_end", "tag_name", "uses")
     )
-    return target.for_each_batch(counts, live_tag_counts(target.warehouse).merge, mode="update")
+
+    def handle(batch: DataFrame, _: int) -> None:
+        # A repeated batch is merged again, which is harmless: skipping it would lose its state.
+        live_tag_counts(target.warehouse).merge(batch)
+
+    return target.for_each_batch(counts, handle, mode="update")
 
 
 def start_tag_context(
