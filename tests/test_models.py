@@ -140,7 +140,7 @@ def test_phrases_about_different_subjects_get_different_topics(spark):
         for words in subjects
     ]
     rows = [(phrase,) for phrase in sorted({"hello?", "123"}.union(*groups))]
-    topics = assign_topics(frame_of(spark, rows, "phrase string"), topics=3)
+    topics = assign_topics(frame_of(spark, rows, "phrase string"))
     found = {topic: set(said) for topic, said in topics.groupBy("topic_id").agg(F.array_agg("phrase")).collect()}
     assert found.pop(NO_TOPIC) == {"hello?", "123"}
     assert sorted(found.values(), key=min) == sorted(groups, key=min)

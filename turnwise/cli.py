@@ -70,12 +70,13 @@ def _nightly(options: Namespace) -> None:
         _warehouse(options),
         options.night,
         should_stop=lambda _: time.monotonic() >= deadline,
+        top_up=options.top_up,
     )
 
 
 def _copy_database(options: Namespace) -> None:
     """Replace the stored copies of the bot's four database tables."""
-    copy_database(_database(options), _warehouse(options))
+    copy_database(_database(options), _warehouse(options), top_up=options.top_up)
 
 
 def _ingest_api(options: Namespace) -> None:
@@ -157,6 +158,7 @@ def _parser() -> ArgumentParser:
     warehouse.add_argument("--location", help="folder for that database, if it is new")
     database.add_argument("--database", required=True, help="JDBC URL, or folder of exports")
     database.add_argument("--slices", type=int, default=8, help="connections per table")
+    database.add_argument("--top-up", action="store_true", help="copy only the logs' new rows")
     database.add_argument(
         "--table", action="append", default=[], metavar="OURS=THEIRS", help="a table's other name"
     )

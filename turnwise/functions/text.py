@@ -19,6 +19,11 @@ def strip_markup(text: ColumnOrName) -> Column:
     return F.when(text.contains("<"), stripped).otherwise(text)
 
 
+def loose(name: ColumnOrName) -> Column:
+    """A code or name without the differences that people overlook: case and outer blanks."""
+    return F.lower(F.trim(name))
+
+
 def phrase(text: ColumnOrName) -> Column:
     """A text in lower case, with single blanks between words and none around them."""
     return F.trim(F.regexp_replace(F.lower(text), r"[ \t\n\r]+", " "))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from turnwise import plans, streaming
-from turnwise.sources.tables import read_table, stream_table
+from turnwise.sources.tables import read_table, stream_table, table_path
 from turnwise.streaming import budgets, ingest, reports, tags, visits
 from turnwise.streaming.runner import StreamTarget
 
@@ -29,7 +29,10 @@ class Stream(NamedTuple):
     ) -> StreamingQuery:
         """Follow the files that are added to the tables in a folder."""
         spark = target.warehouse.spark
-        streams = [stream_table(spark, data_dir, table, files_per_batch) for table in self.tables]
+        streams = [
+            stream_table(spark, table_path(data_dir, table), table, files_per_batch)
+            for table in self.tables
+        ]
         catalog = [read_table(spark, data_dir, "tag_catalog")] if self.needs_catalog else []
         return self.job(*streams, target, *catalog)
 

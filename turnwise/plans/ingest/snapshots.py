@@ -1,4 +1,4 @@
-"""The database copy: whole snapshots of the bot's four tables."""
+"""The database copy: the bot's four tables, taken whole or topped up with their new rows."""
 
 from collections.abc import Collection
 from functools import partial, reduce
@@ -12,6 +12,11 @@ from turnwise.sources.schemas import DATABASE_TABLES, id_column
 from turnwise.sources.tables import ParquetSource, Source
 from turnwise.storage.warehouse import Warehouse
 
+# The tables to which the bot only ever adds rows.
+LOGS = ("user_interaction", "genai_requests_usage", "tag_use")
+
+_HIGHEST_ID = "turnwise.highest_id"
+
 
 def with_clean_text(interactions: DataFrame) -> DataFrame:
     """Keep each message as ``text_original`` and make ``text`` the same without markup."""
@@ -19,17 +24,42 @@ def with_clean_text(interactions: DataFrame) -> DataFrame:
     return kept.withColumn("text", strip_markup("text_original"))
 
 
-def copy_table(source: Source, warehouse: Warehouse, table: str) -> None:
-    """Replace the stored copy of one database table, schema included."""
-    rows = source.read(table)
-    warehouse.replace_table(table, with_clean_text(rows) if table == "user_interaction" else rows)
+def copy_table(source: Source, warehouse: Warehouse, table: str, top_up: bool = False) -> None:
+    """Replace the stored copy of a table, schema included, or ``top_up`` that of a log."""
+    if top_up and table in LOGS:
+        _top_up(source, warehouse, table)
+    else:
+        warehouse.replace_table(table, _as_stored(source.read(table), table))
+
+
+def _top_up(source: Source, warehouse: Warehouse, table: str) -> None:
+    """Add the rows above the highest id copied so far.
+
+    They form a partition named after that id, so a top-up that failed is replaced by the next.
+    """
+    noted = warehouse.properties(table).get(_HIGHEST_ID)
+    fresh = _as_stored(source.read(table, noted and int(noted)), table)
+    part = F.lit(noted or "start")
+    warehouse.replace_partitions(table, fresh.withColumn("copied_after", part), ["copied_after"])
+    copied = warehouse.read(table).where(F.col("copied_after") == part)
+    highest = copied.agg(F.max(id_column(table))).first()[0]
+    if highest is not None:
+        warehouse.set_properties(table, {_HIGHEST_ID: highest})
+
+
+def _as_stored(rows: DataFrame, table: str) -> DataFrame:
+    return with_clean_text(rows) if table == "user_interaction" else rows
 
 
 def copy_database(
-    source: Source, warehouse: Warehouse, tables: Collection[str] = tuple(DATABASE_TABLES)
+    source: Source,
+    warehouse: Warehouse,
+    tables: Collection[str] = tuple(DATABASE_TABLES),
+    top_up: bool = False,
 ) -> None:
-    """Replace the stored copies of ``tables`` from the database or from its exported files."""
-    in_parallel(warehouse.spark, [partial(copy_table, source, warehouse, name) for name in tables])
+    """Copy ``tables`` side by side from the database or from its exported files."""
+    copies = [partial(copy_table, source, warehouse, table, top_up) for table in tables]
+    in_parallel(warehouse.spark, copies)
 
 
 def describe_copies(warehouse: Warehouse) -> DataFrame:

@@ -1,10 +1,20 @@
 """Topics among the inputs that the bot did not understand: candidates for new intents."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import PCA, CountVectorizer, Normalizer, StopWordsRemover
+from pyspark.ml.feature import (
+    PCA,
+    CountVectorizer,
+    Normalizer,
+    StandardScaler,
+    StopWordsRemover,
+    VectorSlicer,
+)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnwise.functions.columns import constant
 from turnwise.functions.text import words
 from turnwise.operators.latest import top_per_group
 from turnwise.plans.dialogue.not_understood import unrecognised_phrases
@@ -20,35 +30,55 @@ CHAT_WORDS = (
 ).split()
 
 _VOCABULARY = 500
+# A word can stand for a topic if at least this share of the phrases has it.
+_MIN_WORD_SHARE = 0.005
 
 
-def assign_topics(phrases: DataFrame, topics: int = 12) -> DataFrame:
-    """Add each phrase's subject ``words`` and its ``topic_id``, which is ``NO_TOPIC`` if it has none.
+def assign_topics(phrases: DataFrame, max_topics: int = 30) -> DataFrame:
+    """Add each phrase's subject ``words`` and its ``topic_id``, or ``NO_TOPIC`` if it has none.
 
-    The inputs are too short to be compared word by word. They are projected onto the main
-    directions in which words occur together (latent semantic analysis) and clustered there.
+    The inputs are too short to be compared word by word. They are projected onto the directions in
+    which words occur together more than by chance, and clustered there. The number of those
+    directions also gives the number of topics.
     """
     common = [*CHAT_WORDS, "0"]
     for language in ("english", "french"):
         common += StopWordsRemover.loadDefaultStopWords(language)
-    subject = F.array_except(words("phrase"), F.split(F.lit(" ".join(common)), " "))
+    subject = F.array_except(words("phrase"), constant(common, "array<string>"))
     worded = materialize(phrases.withColumn("words", subject))
     unassigned = worded.withColumn("topic_id", F.lit(NO_TOPIC))
 
-    counter = CountVectorizer(inputCol="words", outputCol="bag", vocabSize=_VOCABULARY, minDF=2)
-    vocabulary = counter.fit(worded)
-    topics = min(topics, len(vocabulary.vocabulary))
-    if topics < 2:
+    count = worded.count()
+    counter = CountVectorizer(
+        inputCol="words",
+        outputCol="bag",
+        vocabSize=_VOCABULARY,
+        minDF=max(_MIN_WORD_SHARE * count, 2),
+    ).fit(worded)
+    if len(counter.vocabulary) < 2:
         return unassigned
-    has_subject = F.arrays_overlap("words", F.split(F.lit(" ".join(vocabulary.vocabulary)), " "))
-    bags = vocabulary.transform(worded.where(has_subject))
-    projected = PCA(k=topics, inputCol="bag", outputCol="projected").fit(bags).transform(bags)
-    points = Normalizer(inputCol="projected", outputCol="features").transform(projected)
-    clusters = KMeans(k=topics, predictionCol="topic_id", maxIter=15, seed=0).fit(points)
+    has_subject = F.arrays_overlap("words", constant(counter.vocabulary, "array<string>"))
+    bags = counter.transform(worded.where(has_subject))
+    points, directions = _project(bags, count, len(counter.vocabulary), max_topics - 1)
+    clusters = KMeans(k=directions + 1, predictionCol="topic_id", maxIter=15, seed=0).fit(points)
     assigned = clusters.transform(points).select(*unassigned.columns)
     return assigned.union(unassigned.where(~has_subject))
 
 
+def _project(bags: DataFrame, count: int, vocabulary: int, most: int) -> tuple[DataFrame, int]:
+    """Add unit-length ``features`` along the principal directions that stand out from noise.
+
+    Unrelated words give no direction more variance than the Marchenko-Pastur bound.
+    """
+    scaled = StandardScaler(inputCol="bag", outputCol="scaled").fit(bags).transform(bags)
+    principal = PCA(k=min(most, vocabulary), inputCol="scaled", outputCol="all").fit(scaled)
+    noise = (1 + math.sqrt(vocabulary / count)) ** 2 / vocabulary
+    directions = max(int((principal.explainedVariance.toArray() > noise).sum()), 1)
+    leading = VectorSlicer(inputCol="all", outputCol="leading", indices=range(directions))
+    projected = leading.transform(principal.transform(scaled))
+    return Normalizer(inputCol="leading", outputCol="features").transform(projected), directions
+
+
 def describe_topics(assigned: DataFrame, word_count: int = 8) -> DataFrame:
     """Per topic: its typical words, its commonest phrase, and how many phrases and inputs it has."""
     word_counts = assigned.select("topic_id", F.explode("words").alias("word"))

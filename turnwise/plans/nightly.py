@@ -26,18 +26,21 @@ def run_nightly(
     warehouse: Warehouse,
     night: str,
     should_stop: Callable[[Step], bool] | None = None,
+    top_up: bool = False,
 ) -> None:
     """Bring the four copies, the four API tables and the two reports up to date.
 
     Calling it again for the same ``night`` skips the steps that were finished and redoes any that
     were half written. A new night takes fresh copies and loads only API runs it has not seen. Each
-    report starts once its own inputs are complete.
+    report starts once its own inputs are complete. With ``top_up``, only the new rows of the
+    database's logs are copied.
     """
     journal = Journal(warehouse, should_stop)
 
     def copy_and_bill() -> None:
         def copy(table: str) -> None:
-            journal.perform(Step(night, table), partial(copy_table, database, warehouse, table))
+            action = partial(copy_table, database, warehouse, table, top_up)
+            journal.perform(Step(night, table), action)
 
         in_parallel(warehouse.spark, [partial(copy, table) for table in DATABASE_TABLES])
         inputs = [Step(night, table) for table in BILLING_INPUTS]

@@ -2,11 +2,12 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnwise.functions.numbers import total
-from turnwise.functions.text import strip_markup
+from turnwise.functions.tags import DEFAULT_TAGS, OutcomeTags
+from turnwise.functions.text import loose, strip_markup
 from turnwise.sources.schemas import DATABASE_TABLES
 from turnwise.sources.tables import read_table
 
@@ -104,6 +105,31 @@ def markup_residue(interactions: DataFrame) -> DataFrame:
     )
 
 
+def audit_catalog(
+    catalog: DataFrame, uses: DataFrame, tags: OutcomeTags = DEFAULT_TAGS
+) -> DataFrame:
+    """Per tag: its use, and how many other tags have the same name but for case or outer blanks.
+
+    ``missed_by_reports`` marks such a variant of an outcome tag, whose uses no report counts.
+    """
+    used = uses.groupBy("tag_id").agg(
+        F.count("*").alias("uses"), F.max("create_date").alias("last_used_at")
+    )
+    name = F.col("tag_name")
+    alike = F.count(name).over(Window.partitionBy(loose(name)))
+    reported = [tags.agent, tags.contained, tags.requested, *tags.by_design]
+    missed = loose(name).isin([loose(F.lit(tag)) for tag in reported]) & ~name.isin(reported)
+    return catalog.join(used, "tag_id", "left").select(
+        "tag_id",
+        "tag_name",
+        F.col("removed").eqNullSafe(1).alias("retired"),
+        F.coalesce("uses", F.lit(0)).alias("uses"),
+        "last_used_at",
+        F.greatest(alike - 1, F.lit(0)).alias("namesakes"),
+        missed.eqNullSafe(True).alias("missed_by_reports"),
+    )
+
+
 def database_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values and broken references in the database tables."""
     return audit_integrity(*[read_table(spark, data_dir, table) for table in DATABASE_TABLES])
@@ -117,3 +143,9 @@ def double_submit_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def markup_residue_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much text the markup cleaning removes, and how much markup it leaves behind."""
     return markup_residue(read_table(spark, data_dir, "user_interaction"))
+
+
+def tag_catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tag's use and namesakes, to find those that are unused, doubled or misspelt."""
+    catalog = read_table(spark, data_dir, "tag_catalog")
+    return audit_catalog(catalog, read_table(spark, data_dir, "tag_use"))

@@ -1,11 +1,14 @@
-"""The API's account of a session against the database's."""
+"""One source's account of a session against another's."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnwise.functions.messages import BOT, has_type
 from turnwise.functions.tags import tag_names
-from turnwise.plans.current import current_sessions
+from turnwise.operators.documents import with_document
+from turnwise.plans.current import current_dialogues, current_sessions
 from turnwise.plans.interactions import session_seconds
+from turnwise.sources.schemas import TEXT, messages_with, page_of, record
 from turnwise.sources.tables import read_table
 
 
@@ -58,6 +61,30 @@ def reconcile_tags(items: DataFrame, uses: DataFrame, catalog: DataFrame) -> Dat
     )
 
 
+def reconcile_messages(details: DataFrame, pages: DataFrame) -> DataFrame:
+    """The sessions whose newest document and delivered messages differ in the bot's message ids."""
+    ids = F.filter("doc.messages", lambda message: has_type(message, BOT))["messageId"]
+    dialogues = current_dialogues(details, messages_with("type", "messageId"), ids.alias("ids"))
+    written = dialogues.select("original_session_code", F.explode("ids"), F.lit(True))
+    parsed = with_document(pages, page_of(record(sessionCode=TEXT, messageId=TEXT)))
+    delivered = parsed.select(F.inline("doc.content"), F.lit(False))
+    in_detail, in_pages = F.col("in_detail"), F.col("in_pages")
+    return (
+        written.union(delivered)
+        .toDF("session_code", "message_id", "written")
+        .dropna()
+        .groupBy("session_code", "message_id")
+        .agg(F.max("written").alias("in_detail"), (~F.min("written")).alias("in_pages"))
+        .groupBy("session_code")
+        .agg(
+            F.count_if(in_detail & in_pages).alias("in_both"),
+            F.count_if(~in_pages).alias("detail_only"),
+            F.count_if(~in_detail).alias("pages_only"),
+        )
+        .where(F.col("detail_only") + F.col("pages_only") > 0)
+    )
+
+
 def session_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions and durations behind the two reports, compared session by session."""
     items = read_table(spark, data_dir, "conversation_list")
@@ -71,3 +98,9 @@ def tag_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "tag_use"),
         read_table(spark, data_dir, "tag_catalog"),
     )
+
+
+def message_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sessions with bot messages that only the details or only the message pages hold."""
+    details = read_table(spark, data_dir, "conversation_details")
+    return reconcile_messages(details, read_table(spark, data_dir, "message_pages"))

@@ -90,6 +90,35 @@ def restatements(items: DataFrame, tags: OutcomeTags = DEFAULT_TAGS) -> DataFram
     )
 
 
+def session_versions(items: DataFrame) -> DataFrame:
+    """Each version of a session, valid from the run that brought it until the one that changed it.
+
+    A run that omits a session does not end its version, and the current one has no end.
+    """
+    state = F.struct(
+        "conversation_started_at",
+        "duration_in_seconds",
+        "satisfaction",
+        tag_names().alias("tag_names"),
+    )
+    listed = items.dropna(subset="session_code").select(
+        "session_code", "run_at", "item_id", state.alias("state")
+    )
+    history = Window.partitionBy("session_code").orderBy("run_at")
+    return (
+        latest_per_key(listed, ["session_code", "run_at"], ["item_id"])
+        .withColumn("unchanged", F.lag("state").over(history).eqNullSafe(F.col("state")))
+        .where(~F.col("unchanged"))
+        .select(
+            "session_code",
+            F.row_number().over(history).alias("version"),
+            F.col("run_at").alias("valid_from"),
+            F.lead("run_at").over(history).alias("valid_until"),
+            "state.*",
+        )
+    )
+
+
 def _identified(items: DataFrame) -> DataFrame:
     return dated_items(items).where(F.col("run_at").isNotNull() & F.col("session_code").isNotNull())
 
@@ -102,3 +131,8 @@ def session_changes_between_runs(spark: SparkSession, data_dir: str) -> DataFram
 def call_flow_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each day's call-flow counts moved as later runs fetched that day again."""
     return restatements(read_table(spark, data_dir, "conversation_list"))
+
+
+def session_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the API said about each session at any past time, to explain an earlier report."""
+    return session_versions(read_table(spark, data_dir, "conversation_list"))

@@ -5,14 +5,14 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnwise.sources.schemas import API_TABLES, TABLES
+from turnwise.sources.schemas import API_TABLES, TABLES, id_column
 
 
 class Source(Protocol):
     """Anything that the ingest jobs can read their input tables from."""
 
-    def read(self, table: str) -> DataFrame:
-        """Return all rows of the named input table."""
+    def read(self, table: str, above: int | None = None) -> DataFrame:
+        """Return all rows of the named input table, or those with an id ``above`` the given one."""
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -26,13 +26,13 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read an input table as a stream of the files that are added to its folder."""
+    """Read the Parquet files that arrive at ``path`` as a stream of an input table's rows."""
     reader = spark.readStream.schema(TABLES[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(table_path(data_dir, table))
+    return reader.parquet(path)
 
 
 @dataclass(frozen=True)
@@ -46,8 +46,10 @@ class ParquetSource:
     spark: SparkSession
     data_dir: str
 
-    def read(self, table: str) -> DataFrame:
-        """Return all rows of the named input table."""
+    def read(self, table: str, above: int | None = None) -> DataFrame:
+        """Return all rows of the named input table, or those with an id ``above`` the given one."""
         if table in API_TABLES:
-            return read_table(self.spark, self.data_dir, table)
-        return self.spark.read.parquet(table_path(self.data_dir, table))
+            rows = read_table(self.spark, self.data_dir, table)
+        else:
+            rows = self.spark.read.parquet(table_path(self.data_dir, table))
+        return rows if above is None else rows.where(rows[id_column(table)] > above)

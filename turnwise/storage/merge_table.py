@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnwise.operators.skew import join_groups
+from turnwise.operators.skew import join_groups, key_hash
 from turnwise.session import cached
 from turnwise.storage.warehouse import Warehouse
 
@@ -16,6 +16,7 @@ Combine = Callable[[DataFrame, Sequence[str]], DataFrame]
 Partitions = set[tuple[int, int]]
 
 FOLD_EVERY = 16
+MAX_BROADCAST_KEYS = 5_000_000
 
 _LAYOUT = ("cohort", "version")
 _PROPERTY = "turnwise.last_merge"
@@ -85,13 +86,12 @@ class MergeTable:
 
     def _rewrite(self, current: Partitions, changes: DataFrame, version: int) -> Partitions:
         """Write the new cohort and the rest of those that it takes keys from; return the latter."""
-        changed_keys = changes.select(*self.keys)
-        known = join_groups(self._rows(current), changed_keys, self.keys, "left_semi")
-        touched = {tuple(row) for row in known.select(*_LAYOUT).distinct().collect()}
         first_folded = _first_folded_cohort(version)
-        superseded = touched | {part for part in current if part[0] >= first_folded}
+        folded = {(cohort, made) for cohort, made in current if cohort >= first_folded}
+        superseded = folded | self._touched(current - folded, changes)
 
         stored, cohort = self._rows(superseded).drop("version"), F.col("cohort")
+        changed_keys = changes.select(*self.keys)
         moving = join_groups(stored, changed_keys, self.keys, "left_semi").drop("cohort")
         updated = self.combine(moving.unionByName(changes), self.keys)
         staying = join_groups(stored, changed_keys, self.keys, "left_anti")
@@ -100,6 +100,15 @@ class MergeTable:
         self._write(rows.withColumn("cohort", new_cohort), version)
         return superseded
 
+    def _touched(self, partitions: Partitions, changes: DataFrame) -> Partitions:
+        """The partitions that hold a changed key. A clash of hashes only adds one needlessly."""
+        key = key_hash(self.keys).alias("key")
+        changed = changes.select(key)
+        if changes.count() <= MAX_BROADCAST_KEYS:
+            changed = F.broadcast(changed)
+        known = self._rows(partitions).select(key, *_LAYOUT).join(changed, "key", "left_semi")
+        return {tuple(row) for row in known.select(*_LAYOUT).distinct().collect()}
+
     def _write(self, rows: DataFrame, version: int) -> None:
         stamped = rows.withColumn("version", F.lit(version))
         self.warehouse.replace_partitions(self.name, stamped, _LAYOUT)

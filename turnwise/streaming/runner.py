@@ -1,9 +1,8 @@
 """Starting the streaming jobs, and replaying stored tables through them."""
 
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import repeat
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -17,6 +16,8 @@ from turnwise.storage.warehouse import Warehouse
 
 DELIVERIES = 3
 
+_ROWS_PER_FILE = 100_000
+
 
 @dataclass(frozen=True)
 class StreamTarget:
@@ -60,22 +61,32 @@ def replay(
     job is started from its checkpoint with ``start(*streams, target)`` and runs until it has
     caught up, as a scheduled job would.
     """
-    folder = scratch_folder(spark, "replay")
-    target = StreamTarget(Warehouse.scratch(spark), f"{folder}/checkpoint")
-
-    def deliveries(table: str) -> Iterator[DataFrame]:
-        """A table of many files streams from where it lies. Any other is split by its ids."""
-        rows = read_table(spark, data_dir, table).drop(*unused)
-        files_per_batch = len(rows.inputFiles()) // DELIVERIES
-        if files_per_batch:
-            yield from repeat(stream_table(spark, data_dir, table, files_per_batch), DELIVERIES)
-        else:
-            for arrived in id_ranges(rows, id_column(table), DELIVERIES):
-                rows.where(arrived).write.mode("append").parquet(table_path(folder, table))
-                yield stream_table(spark, folder, table)
-
-    deliver = [partial(next, deliveries(table)) for table in tables]
-    for _ in range(DELIVERIES):
-        streams = [stream.drop(*unused) for stream in in_parallel(spark, deliver)]
-        start(*streams, target).awaitTermination()
+    target = StreamTarget(Warehouse.scratch(spark), scratch_folder(spark, "checkpoint"))
+    feeds = [partial(_deliveries, spark, data_dir, table, unused) for table in tables]
+    for streams in zip(*in_parallel(spark, feeds)):
+        start(*[stream.drop(*unused) for stream in streams], target).awaitTermination()
     return target.warehouse
+
+
+def _deliveries(
+    spark: SparkSession, data_dir: str, table: str, unused: Collection[str]
+) -> list[DataFrame]:
+    """For each start of a job, the stream of the table's files that have arrived by then.
+
+    A table of many files is there from the first start, and is read in batches from where it lies.
+    Any other is split into folders by its ids, and each start sees one folder more.
+    """
+    rows = read_table(spark, data_dir, table).drop(*unused)
+    if files_per_batch := len(rows.inputFiles()) // DELIVERIES:
+        in_place = stream_table(spark, table_path(data_dir, table), table, files_per_batch)
+        return [in_place] * DELIVERIES
+
+    inbox = scratch_folder(spark, "inbox")
+
+    def land(number: int, ids: str) -> None:
+        writer = rows.where(ids).write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+        writer.parquet(f"{inbox}/{number}")
+
+    ranges = id_ranges(rows, id_column(table), DELIVERIES)
+    in_parallel(spark, [partial(land, number, ids) for number, ids in enumerate(ranges)])
+    return [stream_table(spark, f"{inbox}/[0-{last}]", table) for last in range(DELIVERIES)]
