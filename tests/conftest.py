@@ -22,7 +22,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "8g",
             # Tiny jobs are over before the optimising compiler would pay off.
             "spark.driver.extraJavaOptions": (
-                f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={folder}"
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+                f"-Dderby.system.home={folder}"
             ),
             "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
             "spark.sql.codegen.cache.maxEntries": "5000",

@@ -10,7 +10,7 @@ from random import Random
 from tests.inputs import at
 from turnwise.functions.tags import DEFAULT_TAGS
 
-CODES = [None, "", " s1", "S1", "￮", "\U0001f600", *["busy"] * 12]
+CODES = [None, "", " s1", "S1", "\uffee", "\U0001f600", *["busy"] * 12]
 CODES += [f"s{number}" for number in range(24)]
 CHANNELS = [None, "", "web", "web", "Web", "phone"]
 FLOWS = [None, "", "greeting", "greeting", "menu", "vpn", "printer", "agent", "a > b"]
@@ -26,9 +26,9 @@ TEXTS = [
     "<<b>>",
     "1<2",
     "<a\nb>x<i>",
-    "<a b> <\u0085> <\r>",
+    "<a\u2028b> <\u0085> <\r>",
     "café &amp; &#39; &;",
-    "café",
+    "cafe\u0301",
     "  Reset  MY\tpassword ",
     "reset my password",
     'say "$1" \\ \U0001f600<b>\U0001f600</b>',
@@ -66,7 +66,8 @@ DAMAGED_BODIES = [
 ]
 RUNS = [at("03-07 04:30"), at("03-11 03:59:59.000123"), at("03-13 04:00"), at("03-31 12:00")]
 DAYS = ["02-01", "02-08", "02-29", "03-07", "03-08", "03-10", "03-26"]
-CLOCK = ["00:00", "00:00:00.000001", "00:30", "00:31", "01:00:00.000001", "12:00:00.9", "23:59:59.999999"]
+CLOCK = ["00:00", "00:00:00.000001", "00:30", "00:31", "01:00:00.000001"]
+CLOCK += ["12:00:00.9", "23:59:59.999999"]
 
 
 def odd_tables(seed: int) -> dict[str, list[dict]]:
@@ -162,8 +163,11 @@ class _Draw(Random):
             "channel": self.choice([None, *[{"name": name} for name in CHANNELS]]),
         }
 
+    def response(self):
+        kind = self.choice([None, "answer", "INTENT", *["ANSWER"] * 9])
+        return {"responseType": kind, "responseName": self.choice(ANSWERS)}
+
     def message(self):
-        kinds = [None, "answer", "INTENT", *["ANSWER"] * 9]
         return self.fields(
             messageId=self.choice([None, "m1", "m2"]),
             type=self.choice([None, " TEXT", "Text", "TEXT", "TEXT", "USER_INPUT", "user_input"]),
@@ -171,9 +175,7 @@ class _Draw(Random):
             intent=self.choice([None, "", "reset", "unlock"]),
             isNe=self.choice([None, True, False]),
             confidence=self.choice([None, 0, 1, 0.25]),
-            nlpResponses=self.some(
-                lambda: {"responseType": self.choice(kinds), "responseName": self.choice(ANSWERS)}, 3
-            ),
+            nlpResponses=self.some(self.response, 3),
         )
 
     def fetch(self):

@@ -5,7 +5,18 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, tuples, values
-from tests.inputs import FIRST_RUN, SECOND_RUN, THIRD_RUN, at, fetch, frame, item, on, page, source_of
+from tests.inputs import (
+    FIRST_RUN,
+    SECOND_RUN,
+    THIRD_RUN,
+    at,
+    fetch,
+    frame,
+    item,
+    on,
+    page,
+    source_of,
+)
 from turnwise.plans.ingest.api import INPUTS, ingest_api
 from turnwise.plans.ingest.backfill import backfill_conversations
 from turnwise.plans.ingest.checks import (
@@ -26,7 +37,7 @@ def delivered(day, **more):
     return {"content": [{"deliveredAt": f"2024-{day}", "answerNames": ["a"], **more}], "last": True}
 
 
-def test_faults_are_reported_without_stopping_the_load_and_a_reload_changes_nothing(spark, warehouse):
+def test_faults_are_reported_beside_the_load_and_a_reload_changes_nothing(spark, warehouse):
     source = source_of(
         spark,
         conversation_list=[
@@ -42,7 +53,8 @@ def test_faults_are_reported_without_stopping_the_load_and_a_reload_changes_noth
     ingest_api(source, warehouse)
 
     sides = "original_session_code", "left_channel", "right_channel", "date"
-    assert tuples(warehouse.read("conversation"), *sides) == [("good", ["hello"], ["hi"], on("02-10"))]
+    stored = tuples(warehouse.read("conversation"), *sides)
+    assert stored == [("good", ["hello"], ["hi"], on("02-10"))]
     assert values(warehouse.read("message"), "message.content") == ["hello", "hi"]
     assert values(warehouse.read("answer"), "answer_name") == ["a"]
     assert tuples(warehouse.read(REJECTS_TABLE), "source", "reason") == [
@@ -101,7 +113,8 @@ def test_the_tags_table_keeps_the_whole_list_and_takes_on_new_columns(spark, war
 
 def test_a_new_field_of_a_delivered_message_becomes_a_column(spark, warehouse):
     newer = delivered("02-11", replyLocale="fr", date="clashes")
-    source = source_of(spark, message_pages=[page(0, delivered("02-10")), page(0, newer, 2, SECOND_RUN)])
+    pages = [page(0, delivered("02-10")), page(0, newer, 2, SECOND_RUN)]
+    source = source_of(spark, message_pages=pages)
     ingest_api(source, warehouse, [FIRST_RUN], ["answer"])
     assert "reply_locale" not in warehouse.read("answer").columns
     ingest_api(source, warehouse, [SECOND_RUN], ["answer"])
@@ -140,8 +153,8 @@ def test_checking_a_run_again_replaces_only_its_own_rejects(spark, warehouse):
 
 
 def test_the_lookback_follows_its_length_and_zone(spark):
-    run = at("03-10 03:00")
-    items = frame(spark, "conversation_list", [item("s", f"03-0{day}", run=run) for day in range(6, 10)])
+    rows = [item("s", f"03-0{day}", run=at("03-10 03:00")) for day in range(6, 10)]
+    items = frame(spark, "conversation_list", rows)
     assert values(within_lookback(items, days=2), "date") == [on("03-07"), on("03-08")]
     in_utc = tuples(within_lookback(items, 1, "UTC"), "date", "window_start", "window_end")
     assert in_utc == [(on("03-09"), "2024-03-09T00:00:00.000Z", "2024-03-10T00:00:00.000Z")]

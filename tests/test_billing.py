@@ -34,7 +34,8 @@ def test_a_session_is_billed_in_full_on_each_of_its_dates(inputs):
 
 
 def test_rows_without_a_code_are_one_session_that_is_billed_but_not_counted(inputs):
-    log = [interaction(None, "03-01 10:00"), interaction(None, "03-01 10:02"), interaction("s", None)]
+    log = [interaction(None, "03-01 10:00"), interaction(None, "03-01 10:02")]
+    log.append(interaction("undated", None))
     report = billing_report(*inputs(log, [model_call(None, 10)]))
     assert tuples(report) == [(on("03-01"), 2.0, None, 0, 2, None, None)]
 
@@ -46,7 +47,7 @@ def test_a_row_is_late_only_beyond_the_hour(inputs):
     assert flags == [False, False, True, False]
 
 
-def test_a_correction_rewrites_every_date_of_the_session_and_no_other(inputs, warehouse, monkeypatch):
+def test_a_correction_rewrites_just_the_dates_of_the_session(inputs, warehouse, monkeypatch):
     log = [
         interaction("late", "03-02 00:00"),
         interaction("other", "03-09 12:00"),
@@ -78,7 +79,8 @@ def test_a_model_call_belongs_to_the_last_user_message_not_after_it(inputs):
         interaction(None, "03-01 09:00"),
     ]
     moments = [("s", "03-01 09:59"), ("s", "03-01 10:00"), ("s", "03-01 10:00:01.5")]
-    calls = [model_call(code, 1, time) for code, time in [*moments, ("s", None), (None, "03-01 10:00")]]
+    moments += [("s", None), (None, "03-01 10:00")]
+    calls = [model_call(code, 1, time) for code, time in moments]
     found = tuples(attribute_requests(*inputs(log, calls)))
     unmatched = (None, None)
     assert [row[-2:] for row in found] == [unmatched, (2, 0.0), (2, 1.5), unmatched, unmatched]

@@ -2,15 +2,17 @@
 
 import uuid
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_matches_spec, assert_same_rows
+from tests.comparing import assert_matches_spec, assert_same_rows, values
 from tests.inputs import frame, model_call
 from turnwise.plans.ingest.snapshots import copy_database
 from turnwise.sources.database import JdbcSource
-from turnwise.sources.tables import read_table
+from turnwise.sources.tables import ParquetSource, read_table, table_path
+from turnwise.storage.warehouse import Warehouse
 
 USAGE = "genai_requests_usage"
 
@@ -52,6 +54,26 @@ def test_interactions_are_copied_from_a_table_of_another_name(spark, warehouse,
     assert_matches_spec(warehouse.read("user_interaction"), "interaction_clean_snapshot", odd_dir)
 
 
+@pytest.mark.parametrize("over_jdbc", [True, False], ids=["database", "exported files"])
+def test_a_top_up_adds_each_new_row_once(spark, warehouse, url, tmp_path, monkeypatch, over_jdbc):
+    source = JdbcSource(spark, url, slices=2) if over_jdbc else ParquetSource(spark, str(tmp_path))
+
+    def top_up_after(*ids):
+        calls = frame(spark, USAGE, [model_call("s", 1, request_id=number) for number in ids])
+        calls.write.mode("append").jdbc(url, USAGE)
+        calls.write.mode("append").parquet(table_path(str(tmp_path), USAGE))
+        copy_database(source, warehouse, [USAGE], top_up=True)
+        return values(warehouse.read(USAGE), "request_id")
+
+    assert top_up_after(-5, 0) == [-5, 0]
+    first_files = set(warehouse.read(USAGE).inputFiles())
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Warehouse, "set_properties", Mock(side_effect=ConnectionError))
+        top_up_after(1)
+    assert top_up_after(7) == top_up_after() == [-5, 0, 1, 7]
+    assert first_files < set(warehouse.read(USAGE).inputFiles())
+
+
 def test_a_source_does_not_print_its_credentials(spark):
     # The password is made up for the test.
     assert "hunter" not in repr(JdbcSource(spark, "jdbc:x;password=hunter", {"password": "hunter"}))

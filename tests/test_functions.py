@@ -42,15 +42,15 @@ def test_markup_is_removed_only_within_a_line(check):
         ("<br>", ""),
         (None, None),
         ("<script>run()</script> &amp; $1 \\", "run() &amp; $1 \\"),
-        *[(f"<a{end}b><i>", f"<a{end}b>") for end in "\n\r\u0085  "],
+        *[(f"<a{end}b><i>", f"<a{end}b>") for end in "\n\r\u0085\u2028\u2029"],
     ]
     check(strip_markup("text"), "text string", cases)
 
 
 def test_markup_removal_equals_a_plain_search_on_random_texts(check):
-    draw = random.Random(0)
-    texts = ["".join(draw.choices("<<>>a$\\\n ", k=draw.randint(0, 12))) for _ in range(2000)]
-    cases = [(text, re.sub("<[^>\n ]*>", "", text)) for text in texts]
+    draw, letters = random.Random(0), "<<>>a$\\\n\u2028"
+    texts = ["".join(draw.choices(letters, k=draw.randint(0, 12))) for _ in range(2000)]
+    cases = [(text, re.sub("<[^>\n\u2028]*>", "", text)) for text in texts]
     check(strip_markup("text"), "text string", cases)
 
 
@@ -61,7 +61,8 @@ def test_markup_removal_copes_with_a_million_unclosed_brackets(check):
 
 def test_phrases_and_words(check):
     check(phrase("text"), "text string", [(" My\t\r\nVPN  <b>! ", "my vpn <b>!"), (" \n", "")])
-    check(words("text"), "text string", [("<b>Café</b> error 404", ["café", "error", "0"]), (None, [])])
+    cases = [("<b>Café</b> error 404", ["café", "error", "0"]), (None, [])]
+    check(words("text"), "text string", cases)
 
 
 def test_a_time_text_keeps_its_written_date(check):
@@ -101,14 +102,16 @@ def test_a_span_floors_both_ends(check):
 
 
 def test_halves_round_away_from_zero_exactly(check):
-    cases = [(201, 200, Decimal("1.01")), (-201, 200, Decimal("-1.01")), (1, 0, None), (None, 2, None)]
+    cases = [(201, 200, Decimal("1.01")), (-201, 200, Decimal("-1.01"))]
+    cases += [(1, 0, None), (None, 2, None)]
     check(rounded_ratio("amount", "n"), "amount long, n long", cases)
     check(minutes("seconds"), "seconds long", [(100, Decimal("1.67")), (-61, Decimal("-1.02"))])
 
 
 def test_percent_labels(check):
     cases = [(1, 3, "33.33%"), (1, 8, "12.5%"), (2, 2, "100.0%"), (-1, 2, "-50.0%"), (0, 2, "0.0%")]
-    check(percent_label("part", "whole"), "part long, whole long", [*cases, (1, 0, None), (None, 1, None)])
+    cases += [(1, 0, None), (None, 1, None)]
+    check(percent_label("part", "whole"), "part long, whole long", cases)
 
 
 def test_a_side_of_a_conversation_keeps_order_and_null_contents(check):

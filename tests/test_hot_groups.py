@@ -125,10 +125,11 @@ def test_percentiles_equal_those_of_sorted_lists(events):
     for key, amount in tuples(events, "key", "amount"):
         groups[key] += [] if amount is None else [amount]
     percents = {"p1": 1, "p50": 50, "p99": 99, "p100": 100}
-    expected = {
-        key: [known[math.ceil(p * len(known) / 100) - 1] if known else None for p in percents.values()]
-        for key, known in groups.items()
-    }
+
+    def percentile(known, percent):
+        return known[math.ceil(percent * len(known) / 100) - 1] if known else None
+
+    expected = {key: [percentile(groups[key], p) for p in percents.values()] for key in groups}
     found = exact_percentiles(events, ["key"], "amount", percents).collect()
     assert {key: figures for key, *figures in found} == expected
 

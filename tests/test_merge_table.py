@@ -1,5 +1,7 @@
 """Upserts: what they rewrite, and how they survive repeats and stops."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,6 +24,11 @@ def add_up(rows, keys):
     return rows.groupBy(*keys).agg(F.sum("n").alias("n"))
 
 
+@pytest.fixture(autouse=True)
+def no_table_is_small(monkeypatch):
+    monkeypatch.setattr(merge_table, "SMALL_TABLE_ROWS", 0)
+
+
 @pytest.fixture
 def counts(warehouse):
     return MergeTable(warehouse, "counts", ["key"], add_up)
@@ -46,6 +53,16 @@ def test_keys_are_inserted_and_updated_once_per_position(counts, ones):
     assert counts.position() == 2
 
 
+def test_a_table_stays_in_one_partition_until_it_is_large(counts, ones, warehouse, monkeypatch):
+    monkeypatch.setattr(merge_table, "SMALL_TABLE_ROWS", 2)
+    cohorts = []
+    for keys in (["a", None], ["b", None], ["c", None]):
+        counts.merge(ones(*keys))
+        cohorts.append(len(warehouse.partitions("counts")))
+    assert cohorts == [1, 1, 2]
+    assert tuples(counts.read()) == [(None, 3), ("a", 1), ("b", 1), ("c", 1)]
+
+
 def test_an_endless_key_does_not_keep_old_rows_being_rewritten(counts, ones, warehouse):
     def files_of_old():
         return warehouse.read("counts").where("key = 'old'").select("_metadata.file_path").collect()
@@ -70,12 +87,9 @@ def test_cohorts_are_folded_and_subtotals_follow(counts, ones, warehouse, monkey
 
 
 def test_a_merge_that_stops_halfway_is_invisible_and_leaves_nothing(counts, ones, monkeypatch):
-    def lose_connection(*_):
-        raise ConnectionError
-
     counts.merge(ones("a", "b"), 1)
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Warehouse, "set_properties", lose_connection)
+        patch.setattr(Warehouse, "set_properties", Mock(side_effect=ConnectionError))
         counts.merge(ones("a", "never"), 2)
     assert tuples(counts.read()) == [("a", 1), ("b", 1)]
     counts.merge(ones("c"), 2)

@@ -36,8 +36,8 @@ def altered_when_scored(items, **columns):
 
 
 def says(*inputs):
-    messages = [{"type": "USER_INPUT", "content": text, "intent": intent} for text, intent in inputs]
-    return {"messages": [None, *messages]}
+    said = [{"type": "USER_INPUT", "content": text, "intent": intent} for text, intent in inputs]
+    return {"messages": [None, *said]}
 
 
 def test_escalations_are_ranked_better_than_by_chance(spark, large_dir):
@@ -134,14 +134,15 @@ def test_the_forecast_needs_no_full_week_of_history(spark):
 
 
 def test_phrases_about_different_subjects_get_different_topics(spark):
-    subjects = [("parking", "permit", "garage"), ("salary", "payslip", "bonus"), ("lunch", "menu", "soup")]
+    subjects = map(str.split, ["parking permit garage", "salary payslip bonus", "lunch menu soup"])
     groups = [
         {f"{opening} {one} {other}" for one in words for other in words for opening in ("my", "hi")}
         for words in subjects
     ]
     rows = [(phrase,) for phrase in sorted({"hello?", "123"}.union(*groups))]
     topics = assign_topics(frame_of(spark, rows, "phrase string"))
-    found = {topic: set(said) for topic, said in topics.groupBy("topic_id").agg(F.array_agg("phrase")).collect()}
+    members = topics.groupBy("topic_id").agg(F.collect_list("phrase")).collect()
+    found = {topic: set(phrases) for topic, phrases in members}
     assert found.pop(NO_TOPIC) == {"hello?", "123"}
     assert sorted(found.values(), key=min) == sorted(groups, key=min)
 

@@ -35,9 +35,9 @@ def undisturbed(spark, source):
     return warehouse
 
 
-def test_stops_and_crashes_leave_the_same_tables_as_one_run(source, undisturbed, warehouse, monkeypatch):
+def test_stops_and_crashes_leave_the_same_tables(source, undisturbed, warehouse, monkeypatch):
     def stop_early(step):
-        return step.target in ("genai_requests_usage", "message", "check_items")
+        return step.target.startswith(("genai_requests_usage", "message", "checks"))
 
     drops, drop = Counter(), Warehouse.drop_partitions
 
@@ -54,8 +54,9 @@ def test_stops_and_crashes_leave_the_same_tables_as_one_run(source, undisturbed,
 
     redone = []
     run_nightly(source, source, warehouse, "monday", redone.append)
-    tables = Counter(step.target for step in redone if not step.target.startswith("check_"))
-    assert tables == Counter(["genai_requests_usage", "message", "message", "tags", "answer", *REPORTS])
+    tables = Counter(step.target.partition("_of_")[0] for step in redone)
+    in_both_runs = ["message", "checks"] * 2
+    assert tables == Counter(["genai_requests_usage", "tags", "answer", *in_both_runs, *REPORTS])
     for table in [*DATABASE_TABLES, *INPUTS, *REPORTS, *FINDINGS]:
         assert_same_rows(warehouse.read(table), undisturbed.read(table))
 

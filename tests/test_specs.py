@@ -13,12 +13,13 @@ JOBS = folder_jobs()
 
 @pytest.fixture(scope="module")
 def results(request, spark):
-    """The result of each selected job and folder. Small jobs mostly wait, so several run at once."""
+    """The result of each selected job and folder. Several jobs run at once."""
 
     def run(name, data_dir):
         return JOBS[name](spark, data_dir).toArrow()
 
-    selected = [test.callspec.params for test in request.session.items if "results" in test.fixturenames]
+    tests = [test for test in request.session.items if "results" in test.fixturenames]
+    selected = [test.callspec.params for test in tests]
     pool = ThreadPoolExecutor(6)
     yield {
         (case["name"], case["folder"]): pool.submit(

@@ -3,6 +3,7 @@
 import random
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +14,7 @@ from tests.inputs import arrow_table, at, interaction, model_call, write_tables
 from tests.odd_rows import odd_tables
 from turnwise.jobs import STREAMS
 from turnwise.specs import spec_sql
+from turnwise.storage import merge_table
 from turnwise.storage.warehouse import Warehouse
 from turnwise.streaming.budgets import budget_alerts, live_budgets
 from turnwise.streaming.ingest import live_conversations, stream_interaction_clean
@@ -72,25 +74,24 @@ def crashed_and_resumed(request, spark, tmp_path_factory):
 
     tests = [test for test in request.session.items if "crashed_and_resumed" in test.fixturenames]
     names = [test.callspec.params["name"] for test in tests]
-    with ThreadPoolExecutor(5) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
+        patch.setattr(merge_table, "SMALL_TABLE_ROWS", 0)
         return {name: pool.submit(feed, name, tmp_path_factory.mktemp(name)) for name in names}
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_rows_and_a_repeated_batch_give_the_stated_result(crashed_and_resumed, odd_dir, name):
+def test_shuffled_rows_and_a_repeated_batch_change_nothing(crashed_and_resumed, odd_dir, name):
     spec, read = RESULTS[name]
     expected = run_sql(spec_sql(spec), odd_dir)
-    assert_same_rows(read(crashed_and_resumed[name].result()).select(expected.column_names), expected)
+    stored = read(crashed_and_resumed[name].result())
+    assert_same_rows(stored.select(expected.column_names), expected)
 
 
 def test_a_crash_between_the_merge_and_the_report_is_made_good(warehouse, tmp_path, monkeypatch):
-    def lose_connection(*_):
-        raise ConnectionError
-
     land(tmp_path, "user_interaction", [interaction("s", "03-01 10:00")])
     land(tmp_path, "genai_requests_usage", [model_call("s", 7)])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Warehouse, "replace_table", lose_connection)
+        patch.setattr(Warehouse, "replace_table", Mock(side_effect=ConnectionError))
         catch_up("billing", tmp_path, warehouse)
     catch_up("billing", tmp_path, warehouse)
     assert tuples(warehouse.read("live_billing"), "token_usage", "text_request") == [(7.0, 1)]
@@ -100,7 +101,8 @@ def test_a_late_row_joins_two_visits(warehouse, tmp_path):
     def sizes_after(*times):
         land(tmp_path, "user_interaction", [interaction("s", time) for time in times])
         catch_up("visits", tmp_path, warehouse)
-        return [size for _, size in tuples(live_visits(warehouse).read(), "visit_start", "interactions")]
+        visits = live_visits(warehouse).read()
+        return [size for _, size in tuples(visits, "visit_start", "interactions")]
 
     assert sizes_after("03-01 10:00", "03-01 11:00", "03-30 10:00") == [1, 1, 1]
     assert sizes_after("03-01 10:30") == [3, 1]

@@ -191,7 +191,7 @@ def _parser() -> ArgumentParser:
     command("copy-database", _copy_database, warehouse, database)
 
     option = command("ingest-api", _ingest_api, warehouse, landed)
-    option("--run-at", type=_instant, action="append", help="a run to load again; default: new runs")
+    option("--run-at", type=_instant, action="append", help="a run to reload; default: new runs")
 
     command("billing", _billing, warehouse)
 

@@ -1 +1 @@
-"""Column expressions. All are built-in Spark functions and none depends on the session time zone."""
+"""Column expressions. All use built-in functions, and none depends on the session time zone."""

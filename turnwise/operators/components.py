@@ -20,8 +20,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has the columns ``source`` and ``target`` and no direction. A link to null or to the
     node itself only says that the node exists.
     """
-    ends = F.greatest("source", "target").alias("child"), F.least("source", "target").alias("parent")
-    pairs = materialize(links.select(*ends).dropna().distinct())
+    ends = links.select(F.greatest("source", "target"), F.least("source", "target"))
+    pairs = materialize(ends.toDF("child", "parent").dropna().distinct())
     edges = pairs.where(F.col("child") != F.col("parent"))
     edge_count = edges.count()
     stars = _merge_into_stars(edges, edge_count)

@@ -1,6 +1,7 @@
 -- Each session's billed seconds, and the sum of its gaps of at most 30 minutes.
 WITH gaps AS (
-    SELECT *, whole_second - lag(whole_second) OVER (PARTITION BY session_code ORDER BY micros) AS gap
+    SELECT *,
+        whole_second - lag(whole_second) OVER (PARTITION BY session_code ORDER BY micros) AS gap
     FROM placed_interactions
 )
 SELECT session_code,

@@ -20,7 +20,7 @@ _LEVELS = ["month_channel", "month", "channel", "total"]
 
 
 def with_session_spans(interactions: DataFrame) -> DataFrame:
-    """Add its session's start, end and duration to every interaction; null codes are one session."""
+    """Add its session's start, end and duration to every row; null codes are one session."""
     spans = interactions.groupBy("session_code").agg(
         F.min("create_date").alias("start_date"),
         F.max("create_date").alias("end_date"),

@@ -33,16 +33,13 @@ def find_answer_loops(details: DataFrame, min_repeats: int = 3) -> DataFrame:
 
     They are found within each document's array, so messages are never exploded or sorted.
     """
-    numbered = F.transform(
-        "doc.messages",
-        lambda message, index: F.when(
-            has_type(message, BOT),
-            F.struct((index + 1).alias("position"), F.get(answer_names(message), 0).alias("answer")),
-        ),
-    )
-    dialogues = current_dialogues(
-        details, messages_with("type", "nlpResponses"), F.array_compact(numbered).alias("turns")
-    )
+
+    def bot_turn(message: Column, index: Column) -> Column:
+        answer = F.get(answer_names(message), 0).alias("answer")
+        return F.when(has_type(message, BOT), F.struct((index + 1).alias("position"), answer))
+
+    bot_turns = F.array_compact(F.transform("doc.messages", bot_turn)).alias("turns")
+    dialogues = current_dialogues(details, messages_with("type", "nlpResponses"), bot_turns)
     turns = F.col("turns")
 
     def edges(step: int) -> Column:

@@ -4,9 +4,8 @@ Every run fetches the last 30 days again, so loading one replaces that run's dat
 table. Faulty records never stop a load; they go to the reject and audit tables.
 """
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping
 from contextlib import ExitStack
-from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial, reduce
 from itertools import chain
@@ -22,6 +21,7 @@ from turnwise.plans.ingest.answers import (
     new_item_fields,
     parse_pages,
 )
+from turnwise.plans.ingest.checks import Findings
 from turnwise.plans.ingest.conversations import (
     CONVERSATION_TABLE,
     MESSAGE_TABLE,
@@ -32,9 +32,8 @@ from turnwise.plans.ingest.conversations import (
     usable_fetches,
 )
 from turnwise.plans.ingest.runs import (
-    Expand,
+    DatedTable,
     Run,
-    Weighting,
     apply_runs,
     dated_items,
     landed_runs,
@@ -55,6 +54,9 @@ INPUTS = {
     ANSWER_TABLE: ("message_pages",),
 }
 
+_Landed = Mapping[str, DataFrame]
+_Outputs = tuple[list[DatedTable], list[Findings]]
+
 
 def ingest_api(
     source: Source,
@@ -69,105 +71,66 @@ def ingest_api(
     With a lasting ``journal``, whatever an earlier call finished is skipped. Responses are parsed
     once for all tables, and the tables are written side by side.
     """
+    journal = journal or Journal()
     landed = {name: source.read(name) for table in tables for name in INPUTS[table]}
     chosen = [run for run in landed_runs(landed.values()) if runs is None or run.at in runs]
+
+    due = {table: unfinished_runs(journal, table, chosen) for table in tables}
+    checking = {run: Step(run.label, f"checks_of_{'_'.join(sorted(tables))}") for run in chosen}
+    unchecked = {run: step for run, step in checking.items() if not journal.is_finished(step)}
+    needed = sorted({*unchecked, *chain(*due.values())})
+    fresh = {name: of_runs(rows, needed) for name, rows in landed.items()}
+
     with ExitStack() as caches:
-        load = _Load(landed, warehouse, journal or Journal(), chosen, caches)
+        outputs = []
         if CONVERSATION_TABLE in tables or MESSAGE_TABLE in tables:
-            load.add_details(tables)
+            outputs.append(_from_details(fresh, warehouse, caches))
         if TAGS_TABLE in tables:
-            load.add_items()
+            outputs.append(_from_items(fresh))
         if ANSWER_TABLE in tables:
-            load.add_pages()
-        load.write()
+            outputs.append(_from_pages(fresh, caches))
+        targets = [target for made, _ in outputs for target in made if target.name in tables]
+        findings = [found for _, made in outputs for found in made]
+
+        loads = [partial(apply_runs, warehouse, journal, made, due[made.name]) for made in targets]
+        store = partial(checks.store_findings, warehouse, findings, list(unchecked))
+        check = partial(journal.perform_together, unchecked.values(), store)
+        in_parallel(warehouse.spark, [*loads, check])
     return chosen
 
 
-@dataclass
-class _Load:
-    """Gathers the writes of one call, so that they share parsed input and can run together."""
-
-    landed: Mapping[str, DataFrame]
-    warehouse: Warehouse
-    journal: Journal
-    runs: Sequence[Run]
-    caches: ExitStack
-    writes: list[Callable[[], None]] = field(default_factory=list)
-    rejects: dict[str, DataFrame] = field(default_factory=dict)
-
-    def add_details(self, tables: Collection[str]) -> None:
-        stored = self.warehouse.schema(CONVERSATION_TABLE)
-        shapes = {
-            CONVERSATION_TABLE: lambda rows, _: conversation_rows(rows, stored),
-            MESSAGE_TABLE: lambda rows, _: message_rows(rows),
-        }
-        wanted = [table for table in shapes if table in tables]
-        due = self._due(wanted, ["details", "detail_dates", "detail_counts"])
-        items = of_runs(self.landed["conversation_list"], due)
-        details = of_runs(self.landed["conversation_details"], due)
-        parsed = parse_fetches(details, items, pinned_schema(stored))
-        fetches = self.caches.enter_context(cached(parsed))
-        for table in wanted:
-            self._add_table(table, usable_fetches(fetches), shapes[table])
-        self.rejects["details"] = checks.unreadable_details(fetches)
-        self.rejects["detail_dates"] = checks.unplaced_details(fetches)
-        audit = checks.audit_details(items, fetches)
-        self._add_findings(checks.DETAIL_AUDIT_TABLE, {"detail_counts": audit})
-
-    def add_items(self) -> None:
-        items = of_runs(self.landed["conversation_list"], self._due([TAGS_TABLE], ["items"]))
-        pieces = item_pieces(dated_items(items))
-        self._add_table(TAGS_TABLE, pieces, lambda rows, _: tag_rows(rows), PIECE_WEIGHTING)
-        self.rejects["items"] = checks.rejected_items(items)
-
-    def add_pages(self) -> None:
-        due = self._due([ANSWER_TABLE], ["pages", "page_sequence"])
-        landed = of_runs(self.landed["message_pages"], due)
-        new_fields = new_item_fields(landed)
-        pages = self.caches.enter_context(cached(parse_pages(landed, chain(*new_fields.values()))))
-        self._add_table(
-            ANSWER_TABLE,
-            dated_deliveries(pages),
-            lambda rows, run: answer_rows(rows, new_fields.get(run.label, ())),
-        )
-        self.rejects["pages"] = checks.rejected_pages(pages)
-        audit = checks.audit_listings(pages).where(~F.col("complete"))
-        self._add_findings(checks.LISTING_AUDIT_TABLE, {"page_sequence": audit})
-
-    def write(self) -> None:
-        self._add_findings(checks.REJECTS_TABLE, self.rejects)
-        in_parallel(self.warehouse.spark, self.writes)
-
-    def _due(self, tables: Sequence[str], check_names: Collection[str]) -> list[Run]:
-        """The runs that one of these tables or checks has yet to see."""
-        unwritten = [unfinished_runs(self.journal, table, self.runs) for table in tables]
-        return sorted({*chain(*unwritten), *self._unchecked(check_names)})
-
-    def _unchecked(self, check_names: Collection[str]) -> list[Run]:
-        return [
-            run
-            for run in self.runs
-            if not all(self.journal.is_finished(_check_step(run, name)) for name in check_names)
-        ]
-
-    def _add_table(
-        self, table: str, dated: DataFrame, expand: Expand, weighting: Weighting | None = None
-    ) -> None:
-        runs = unfinished_runs(self.journal, table, self.runs)
-        if runs or not self.warehouse.exists(table):
-            apply = partial(apply_runs, self.warehouse, self.journal)
-            self.writes.append(partial(apply, table, dated, runs, expand, weighting))
-
-    def _add_findings(self, table: str, findings: Mapping[str, DataFrame]) -> None:
-        due = {name: self._unchecked([name]) for name in findings}
-        steps = [_check_step(run, name) for name, runs in due.items() for run in runs]
-        if steps or not self.warehouse.exists(table):
-            store = partial(checks.store_findings, self.warehouse, table, findings, due)
-            self.writes.append(partial(self.journal.perform_together, steps, store))
-
-
-def _check_step(run: Run, check_name: str) -> Step:
-    return Step(run.label, f"check_{check_name}")
+def _from_details(landed: _Landed, warehouse: Warehouse, caches: ExitStack) -> _Outputs:
+    items, stored = landed["conversation_list"], warehouse.schema(CONVERSATION_TABLE)
+    parsed = parse_fetches(landed["conversation_details"], items, pinned_schema(stored))
+    fetches = caches.enter_context(cached(parsed))
+    usable = usable_fetches(fetches)
+    tables = [
+        DatedTable(CONVERSATION_TABLE, usable, lambda rows, _: conversation_rows(rows, stored)),
+        DatedTable(MESSAGE_TABLE, usable, lambda rows, _: message_rows(rows)),
+    ]
+    audit = Findings(checks.DETAIL_AUDIT_TABLE, "counts", checks.audit_details(items, fetches))
+    return tables, [checks.unreadable_details(fetches), checks.unplaced_details(fetches), audit]
+
+
+def _from_items(landed: _Landed) -> _Outputs:
+    items = landed["conversation_list"]
+    pieces = item_pieces(dated_items(items))
+    table = DatedTable(TAGS_TABLE, pieces, lambda rows, _: tag_rows(rows), PIECE_WEIGHTING)
+    return [table], [checks.rejected_items(items)]
+
+
+def _from_pages(landed: _Landed, caches: ExitStack) -> _Outputs:
+    new_fields = new_item_fields(landed["message_pages"])
+    parsed = parse_pages(landed["message_pages"], chain(*new_fields.values()))
+    pages = caches.enter_context(cached(parsed))
+    table = DatedTable(
+        ANSWER_TABLE,
+        dated_deliveries(pages),
+        lambda rows, run: answer_rows(rows, new_fields.get(run.label, ())),
+    )
+    incomplete = checks.audit_listings(pages).where(~F.col("complete"))
+    audit = Findings(checks.LISTING_AUDIT_TABLE, "sequence", incomplete)
+    return [table], [checks.rejected_pages(pages), audit]
 
 
 def stored_days(warehouse: Warehouse) -> DataFrame:

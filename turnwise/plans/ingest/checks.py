@@ -1,17 +1,18 @@
 """What went wrong in a fetch: broken listings, missing details and unusable records."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from turnwise.functions.columns import ColumnOrName, as_column
 from turnwise.functions.numbers import total
 from turnwise.functions.times import text_date
 from turnwise.operators.documents import with_document
 from turnwise.plans.ingest.runs import Run, landed_runs, of_runs, run_label
+from turnwise.session import in_parallel
 from turnwise.sources.schemas import TEXT, id_column, page_of, record
 from turnwise.sources.tables import read_table
 from turnwise.storage.warehouse import Warehouse
@@ -21,6 +22,14 @@ LISTING_AUDIT_TABLE = "incomplete_listings"
 DETAIL_AUDIT_TABLE = "missing_details"
 
 
+class Findings(NamedTuple):
+    """The ``rows`` that the named ``check`` found, and the ``table`` in which they are kept."""
+
+    table: str
+    check: str
+    rows: DataFrame
+
+
 def audit_listings(parsed_pages: DataFrame) -> DataFrame:
     """Per listing, whether its good pages run without a gap from page 0 to a single last page.
 
@@ -77,26 +86,29 @@ def audit_details(items: DataFrame, parsed_details: DataFrame) -> DataFrame:
     )
 
 
-def rejected_items(items: DataFrame) -> DataFrame:
+def rejected_items(items: DataFrame) -> Findings:
     """List items whose start has no date."""
     dateless = items.where(text_date("conversation_started_at").isNull())
-    return _rejects(dateless, "conversation_list", F.lit("no_date"), "conversation_started_at")
+    rows = _rejects(dateless, "conversation_list", F.lit("no_date"), "conversation_started_at")
+    return Findings(REJECTS_TABLE, "items", rows)
 
 
-def unreadable_details(parsed_details: DataFrame) -> DataFrame:
+def unreadable_details(parsed_details: DataFrame) -> Findings:
     """Fetches whose body is not a well-formed JSON object."""
     unreadable = parsed_details.where(F.col("doc").isNull())
-    return _rejects(unreadable, "conversation_details", F.lit("unreadable"), "body")
+    rows = _rejects(unreadable, "conversation_details", F.lit("unreadable"), "body")
+    return Findings(REJECTS_TABLE, "details", rows)
 
 
-def unplaced_details(fetches: DataFrame) -> DataFrame:
+def unplaced_details(fetches: DataFrame) -> Findings:
     """Readable fetches that no date can be found for: unlisted, or listed without one."""
     unplaced = fetches.where(F.col("doc").isNotNull() & F.col("date").isNull())
     reason = F.when(F.col("listed"), "no_date").otherwise("unlisted")
-    return _rejects(unplaced, "conversation_details", reason, "body")
+    rows = _rejects(unplaced, "conversation_details", reason, "body")
+    return Findings(REJECTS_TABLE, "detail_dates", rows)
 
 
-def rejected_pages(parsed_pages: DataFrame) -> DataFrame:
+def rejected_pages(parsed_pages: DataFrame) -> Findings:
     """Pages that are unreadable or lack their content, and each dateless item of the others."""
     reason = (
         F.when(F.col("doc").isNull(), "unreadable")
@@ -105,49 +117,46 @@ def rejected_pages(parsed_pages: DataFrame) -> DataFrame:
     )
     bad_times = F.filter("doc.content.deliveredAt", lambda text: text_date(text).isNull())
     faults = parsed_pages.withColumn("fault", F.explode(F.coalesce(bad_times, F.array("body"))))
-    return _rejects(faults, "message_pages", reason, "fault")
+    return Findings(REJECTS_TABLE, "pages", _rejects(faults, "message_pages", reason, "fault"))
 
 
-def _rejects(rows: DataFrame, source: str, reason: Column, raw_text: ColumnOrName) -> DataFrame:
+def _rejects(rows: DataFrame, source: str, reason: Column, raw_text: str) -> DataFrame:
     return rows.select(
         F.lit(source).alias("source"),
         F.col(id_column(source)).alias("record_id"),
         "run_at",
         reason.alias("reason"),
-        as_column(raw_text).alias("raw_text"),
+        F.col(raw_text).alias("raw_text"),
     )
 
 
-def store_findings(
-    warehouse: Warehouse,
-    table: str,
-    findings: Mapping[str, DataFrame],
-    runs: Mapping[str, Sequence[Run]],
-) -> None:
-    """Replace what each named check found in its ``runs``, also where it now finds nothing."""
-    redone = {(run.label, check) for check in findings for run in runs[check]}
-    stored = warehouse.partitions(table)
-    warehouse.drop_partitions(table, [p for p in stored if (p["run"], p["found_by"]) in redone])
-    marked = [
-        of_runs(found, runs[check]).withColumn("found_by", F.lit(check))
-        for check, found in findings.items()
-    ]
-    rows = reduce(DataFrame.union, marked).withColumn("run", run_label())
+def store_findings(warehouse: Warehouse, findings: Sequence[Findings], runs: Sequence[Run]) -> None:
+    """Replace what each check found in these runs, also where it now finds nothing."""
     layout = ["run", "found_by"]
-    warehouse.replace_partitions(table, rows.hint("rebalance", *layout), layout)
+
+    def store(table: str) -> None:
+        own = [found for found in findings if found.table == table]
+        redone = {(run.label, found.check) for run in runs for found in own}
+        stale = [part for part in warehouse.partitions(table) if tuple(part.values()) in redone]
+        warehouse.drop_partitions(table, stale)
+        marked = [found.rows.withColumn("found_by", F.lit(found.check)) for found in own]
+        rows = of_runs(reduce(DataFrame.union, marked), runs).withColumn("run", run_label())
+        warehouse.replace_partitions(table, rows.hint("rebalance", *layout), layout)
+
+    tables = {found.table for found in findings}
+    in_parallel(warehouse.spark, [partial(store, table) for table in tables])
 
 
 def quarantine(
     items: DataFrame, details: DataFrame, pages: DataFrame, warehouse: Warehouse
 ) -> None:
     """Store every unreadable or dateless record of the given runs, without loading the rest."""
-    findings = {
-        "items": rejected_items(items),
-        "details": unreadable_details(with_document(details, StructType())),
-        "pages": rejected_pages(with_document(pages, page_of(record(deliveredAt=TEXT)))),
-    }
-    runs = landed_runs([items, details, pages])
-    store_findings(warehouse, REJECTS_TABLE, findings, dict.fromkeys(findings, runs))
+    findings = [
+        rejected_items(items),
+        unreadable_details(with_document(details, StructType())),
+        rejected_pages(with_document(pages, page_of(record(deliveredAt=TEXT)))),
+    ]
+    store_findings(warehouse, findings, landed_runs([items, details, pages]))
 
 
 def page_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 -- The fields of each run's documents, by walking every document.
 WITH RECURSIVE walk(run_at, path, node, is_field) AS (
-    SELECT run_at, NULL::VARCHAR, object_text::JSON, false FROM fetches WHERE object_text IS NOT NULL
+    SELECT run_at, NULL::VARCHAR, object_text::JSON, false
+    FROM fetches WHERE object_text IS NOT NULL
     UNION
     SELECT run_at, if(json_type(node) = 'OBJECT', concat_ws('.', walk.path, e.key), walk.path),
         e.value, json_type(node) = 'OBJECT'

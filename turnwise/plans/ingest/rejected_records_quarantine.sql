@@ -6,7 +6,8 @@ UNION ALL
 SELECT 'conversation_details', fetch_id, run_at, 'unreadable', body
 FROM fetches WHERE object_text IS NULL
 UNION ALL
-SELECT 'message_pages', listing_id, run_at, if(object_text IS NULL, 'unreadable', 'no_content'), body
+SELECT 'message_pages', listing_id, run_at,
+    if(object_text IS NULL, 'unreadable', 'no_content'), body
 FROM parsed_pages WHERE doc.content IS NULL
 UNION ALL
 SELECT 'message_pages', listing_id, run_at, 'no_date', item.deliveredAt

@@ -34,7 +34,17 @@ class Weighting(NamedTuple):
     key: str
 
 
-Expand = Callable[[DataFrame, Run], DataFrame]
+class DatedTable(NamedTuple):
+    """A table partitioned by ``date``, and the usable ``records`` that runs bring for it.
+
+    ``expand`` makes stored rows of one run's records. It comes after the shuffle, so that only the
+    compact records are moved.
+    """
+
+    name: str
+    records: DataFrame
+    expand: Callable[[DataFrame, Run], DataFrame]
+    weighting: Weighting | None = None
 
 
 def run_label() -> Column:
@@ -85,34 +95,25 @@ def date_sizes(dated: DataFrame, weight: str | None = None) -> defaultdict[str,
 
 
 def apply_runs(
-    warehouse: Warehouse,
-    journal: Journal,
-    table: str,
-    dated: DataFrame,
-    runs: Sequence[Run],
-    expand: Expand,
-    weighting: Weighting | None = None,
+    warehouse: Warehouse, journal: Journal, table: DatedTable, runs: Sequence[Run]
 ) -> None:
-    """Let each run in turn replace its own date range of ``table``.
-
-    ``dated`` holds the usable records of the runs. ``expand`` makes stored rows of one run's; it
-    comes after the shuffle, so that only the compact records are moved.
-    """
+    """Let each run in turn replace its own date range of a table, which is created if missing."""
+    name, records, expand, weighting = table
     if not runs:
-        warehouse.prepare(table, expand(dated, Run(_EPOCH, "")).schema, ["date"])
+        warehouse.prepare(name, expand(records, Run(_EPOCH, "")).schema, ["date"])
         return
-    sizes_by_run = date_sizes(of_runs(dated, runs), weighting and weighting.weight)
+    sizes_by_run = date_sizes(of_runs(records, runs), weighting and weighting.weight)
 
     def write(run: Run) -> None:
-        records, sizes = of_runs(dated, [run]), sizes_by_run[run.label]
+        rows, sizes = of_runs(records, [run]), sizes_by_run[run.label]
         if weighting:
-            records = spread_dates(records, "date", sizes, weighting.key)
+            rows = spread_dates(rows, "date", sizes, weighting.key)
         else:
-            records = gather_dates(records, "date", sizes)
-        warehouse.replace_date_range(table, expand(records, run), "date", sizes)
+            rows = gather_dates(rows, "date", sizes)
+        warehouse.replace_date_range(name, expand(rows, run), "date", sizes)
 
     for run in runs:
-        journal.perform_together([Step(run.label, table)], partial(write, run))
+        journal.perform_together([Step(run.label, name)], partial(write, run))
 
 
 def run_ranges(dated: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IndexToString, StringIndexer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnwise.functions.messages import USER, has_type
@@ -20,19 +20,14 @@ _MAX_WEIGHTS = 2**24
 
 def labelled_inputs(details: DataFrame) -> DataFrame:
     """Each session's user inputs that have both a content and a recognised intent."""
-    numbered = F.transform(
-        "doc.messages",
-        lambda message, index: F.when(
-            has_type(message, USER) & message["content"].isNotNull() & message["intent"].isNotNull(),
-            F.struct(
-                (index + 1).alias("position"),
-                message["intent"].alias("intent"),
-                message["content"].alias("content"),
-            ),
-        ),
-    )
-    schema = messages_with("type", "content", "intent")
-    dialogues = current_dialogues(details, schema, F.array_compact(numbered).alias("inputs"))
+
+    def example(message: Column, index: Column) -> Column:
+        intent, content = message["intent"].alias("intent"), message["content"].alias("content")
+        usable = has_type(message, USER) & intent.isNotNull() & content.isNotNull()
+        return F.when(usable, F.struct((index + 1).alias("position"), intent, content))
+
+    inputs = F.array_compact(F.transform("doc.messages", example)).alias("inputs")
+    dialogues = current_dialogues(details, messages_with("type", "content", "intent"), inputs)
     return dialogues.select("original_session_code", "run_at", F.inline("inputs"))
 
 

@@ -80,7 +80,7 @@ def _project(bags: DataFrame, count: int, vocabulary: int, most: int) -> tuple[D
 
 
 def describe_topics(assigned: DataFrame, word_count: int = 8) -> DataFrame:
-    """Per topic: its typical words, its commonest phrase, and how many phrases and inputs it has."""
+    """Per topic: its typical words, its commonest phrase, its numbers of phrases and inputs."""
     word_counts = assigned.select("topic_id", F.explode("words").alias("word"))
     word_counts = word_counts.groupBy("topic_id", "word").count()
     typical = (

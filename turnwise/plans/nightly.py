@@ -68,7 +68,7 @@ def daily_overview(warehouse: Warehouse) -> DataFrame:
 
 
 def nightly_run_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: stop the nightly run within the last API run, restart it, show the reports."""
+    """A recovery drill: both reports after the nightly run was stopped and started again."""
     source, warehouse = ParquetSource(spark, data_dir), Warehouse.scratch(spark)
     last_run = landed_runs(source.read(table) for table in API_TABLES)[-1:]
     stops = {Step(run.label, table) for run in last_run for table in (TAGS_TABLE, ANSWER_TABLE)}

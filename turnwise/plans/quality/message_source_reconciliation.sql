@@ -1,6 +1,7 @@
 -- Each session's bot message ids in its newest document against those in the message pages.
 WITH written AS (
-    SELECT DISTINCT original_session_code AS session_code, message.messageId AS id, true AS in_detail
+    SELECT DISTINCT original_session_code AS session_code, message.messageId AS id,
+        true AS in_detail
     FROM newest_messages WHERE kind = 'text' AND id IS NOT NULL
 ),
 delivered AS (

@@ -67,12 +67,12 @@ def outcome_chances(items: DataFrame, tags: OutcomeTags = DEFAULT_TAGS) -> DataF
         )
         .agg(F.count("*").alias("weight"))
     )
-    names = {"node": "flow_name", "steps": "expected_moves", **{end: f"p_{end}" for end in OUTCOMES}}
-    return absorption(moves, OUTCOMES).withColumnsRenamed(names)
+    chances = [f"p_{name}" for name in OUTCOMES]
+    return absorption(moves, OUTCOMES).toDF("flow_name", *chances, "expected_moves")
 
 
 def flow_depths(items: DataFrame) -> DataFrame:
-    """Per flow, the fewest observed moves from a flow that opens some route, and the last of them."""
+    """Per flow, the fewest observed moves from a flow that opens a route, and the last one."""
     moves = route_moves(session_routes(items)).dropna(subset="to_flow")
     links = materialize(moves.selectExpr("from_flow AS source", "to_flow AS target").distinct())
     entries = links.where(F.col("source").isNull()).selectExpr("target AS node")

@@ -106,7 +106,7 @@ def frequent_user_texts(interactions: DataFrame, one_in: int = 200) -> DataFrame
 
 
 def approx_distinct_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct sessions and callers per day, week, month and overall, from stored daily sketches."""
+    """Distinct sessions and callers per day, week, month and overall, from daily sketches."""
     sketches = daily_sketches(Warehouse.scratch(spark))
     sketches.merge(sketch_days(read_table(spark, data_dir, "user_interaction")))
     return distinct_by_period(sketches.read())

@@ -1,5 +1,6 @@
 """Building a Spark session and sharing it between independent jobs."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -14,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Unlike the default encoding, this one lets a filter on time skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams accept rows however late they come, so their state must not have to fit in memory.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,6 +24,9 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_partitions_lock = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None, metastore: bool = False
@@ -61,3 +67,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def shuffle_partitions_at_most(spark: SparkSession, limit: int | None) -> Iterator[None]:
+    """Lower the session's number of shuffle partitions within the block."""
+    with _partitions_lock:
+        usual = int(spark.conf.get(_PARTITIONS))
+        spark.conf.set(_PARTITIONS, min(usual, limit or usual))
+        try:
+            yield
+        finally:
+            spark.conf.set(_PARTITIONS, usual)

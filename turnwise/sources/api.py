@@ -1,4 +1,4 @@
-"""Calling the bot's reporting API. Each Spark task gets a copy of the client and signs in itself."""
+"""Calling the bot's reporting API. Each Spark task gets its own client and signs in itself."""
 
 import json
 import random

@@ -15,6 +15,7 @@ from turnwise.storage.warehouse import Warehouse
 Combine = Callable[[DataFrame, Sequence[str]], DataFrame]
 Partitions = set[tuple[int, int]]
 
+SMALL_TABLE_ROWS = 1_000_000
 FOLD_EVERY = 16
 MAX_BROADCAST_KEYS = 5_000_000
 
@@ -61,13 +62,11 @@ class MergeTable:
             return
         version = last.version + 1
         self._drop(self.name, self._held(self.name) - last.partitions)
-        changes = self.combine(changes, self.keys)
-        if last.partitions:
-            with cached(changes):
-                superseded = self._rewrite(last.partitions, changes, version)
+        if self._is_small(last.partitions):
+            superseded = self._rewrite_all(last.partitions, changes, version)
         else:
-            superseded = set()
-            self._write(changes.withColumn("cohort", F.lit(version)), version)
+            with cached(self.combine(changes, self.keys)) as combined:
+                superseded = self._rewrite_touched(last.partitions, combined, version)
         finished = [version, position, sorted(self._held(self.name) - superseded)]
         self.warehouse.set_properties(self.name, {_PROPERTY: json.dumps(finished)})
         self._drop(self.name, superseded)
@@ -84,7 +83,19 @@ class MergeTable:
         self._drop(table, held - current)
         return self.warehouse.read(table).drop(*_LAYOUT)
 
-    def _rewrite(self, current: Partitions, changes: DataFrame, version: int) -> Partitions:
+    def _is_small(self, current: Partitions) -> bool:
+        """Whether looking for the cohorts to rewrite would cost more than rewriting everything."""
+        return not current or len(current) == 1 and self._rows(current).count() <= SMALL_TABLE_ROWS
+
+    def _rewrite_all(self, current: Partitions, changes: DataFrame, version: int) -> Partitions:
+        """Write all rows as one new cohort, and return the partitions that it supersedes."""
+        if current:
+            stored = self._rows(current).drop(*_LAYOUT)
+            changes = stored.unionByName(changes, allowMissingColumns=True)
+        self._write(self.combine(changes, self.keys).withColumn("cohort", F.lit(version)), version)
+        return current
+
+    def _rewrite_touched(self, current: Partitions, changes: DataFrame, version: int) -> Partitions:
         """Write the new cohort and the rest of those that it takes keys from; return the latter."""
         first_folded = _first_folded_cohort(version)
         folded = {(cohort, made) for cohort, made in current if cohort >= first_folded}

@@ -6,7 +6,6 @@ from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from turnwise.operators.writers import gather_dates

@@ -11,7 +11,8 @@ from turnwise.functions.times import utc_date
 from turnwise.plans.interactions import placed
 from turnwise.storage.merge_table import MergeTable
 from turnwise.storage.warehouse import Warehouse
-from turnwise.streaming.runner import StreamTarget, replay
+from turnwise.streaming.replay import replay
+from turnwise.streaming.runner import StreamTarget
 
 DAILY_BUDGET = 2_000
 
@@ -26,7 +27,8 @@ def live_budgets(warehouse: Warehouse, budget: int = DAILY_BUDGET) -> MergeTable
     that crossing earlier but never later, so the calls after it are not needed again. Every call
     uses at least one token, which bounds the list by the budget.
     """
-    return MergeTable(warehouse, "live_token_budget", _SESSION_DAY, partial(_combine, budget=budget))
+    combine = partial(_combine, budget=budget)
+    return MergeTable(warehouse, "live_token_budget", _SESSION_DAY, combine)
 
 
 def budget_alerts(budgets: DataFrame) -> DataFrame:

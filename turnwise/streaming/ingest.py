@@ -17,7 +17,8 @@ from turnwise.session import cached
 from turnwise.sources.schemas import TEXT, messages_with
 from turnwise.storage.merge_table import MergeTable
 from turnwise.storage.warehouse import Warehouse
-from turnwise.streaming.runner import StreamTarget, replay
+from turnwise.streaming.replay import replay
+from turnwise.streaming.runner import StreamTarget
 
 INTERACTIONS_TABLE = "live_interaction"
 REJECTED_FETCHES_TABLE = "live_rejected_fetch"

@@ -20,7 +20,8 @@ from turnwise.plans.billing.report import BILLING_INPUTS, daily_totals, present_
 from turnwise.plans.call_flow.report import FIRST_REPORT_DATE
 from turnwise.plans.current import ITEM_ORDER
 from turnwise.storage.merge_table import MergeTable
-from turnwise.streaming.runner import StreamTarget, replay
+from turnwise.streaming.replay import replay
+from turnwise.streaming.runner import StreamTarget
 
 LIVE_BILLING_TABLE = "live_billing"
 LIVE_CALL_FLOW_TABLE = "live_call_flow"
@@ -91,8 +92,8 @@ def _add_up(subtotals: DataFrame) -> DataFrame:
 
 def stream_billing_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily billing report after interactions and token rows have streamed in."""
-    warehouse = replay(spark, data_dir, BILLING_INPUTS, start_billing, unused=["text", "caller_ref"])
-    return warehouse.read(LIVE_BILLING_TABLE)
+    unused = ["text", "caller_ref"]
+    return replay(spark, data_dir, BILLING_INPUTS, start_billing, unused).read(LIVE_BILLING_TABLE)
 
 
 def stream_call_flow_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,23 +1,14 @@
-"""Starting the streaming jobs, and replaying stored tables through them."""
+"""Starting a streaming job."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from turnwise.operators.id_ranges import id_ranges
-from turnwise.session import in_parallel
-from turnwise.sources.schemas import id_column
-from turnwise.sources.tables import read_table, stream_table, table_path
-from turnwise.storage.scratch import scratch_folder
+from turnwise.session import shuffle_partitions_at_most
 from turnwise.storage.warehouse import Warehouse
 
-DELIVERIES = 3
-
-_ROWS_PER_FILE = 100_000
-
 
 @dataclass(frozen=True)
 class StreamTarget:
@@ -25,68 +16,30 @@ class StreamTarget:
 
     Without an ``interval``, such as ``"5 minutes"``, a job takes what has arrived and stops.
     Starting it again with the same ``checkpoint`` carries on from there.
+
+    Spark keeps a store of state per shuffle partition, and never merges small ones. For a stream
+    far smaller than the session is sized for, ``max_partitions`` limits them at the first start.
     """
 
     warehouse: Warehouse
     checkpoint: str
     interval: str | None = None
+    max_partitions: int | None = None
 
     def append_to(self, table: str, stream: DataFrame) -> StreamingQuery:
         """Append the stream's rows to a table, exactly once."""
-        return self._writer(stream).format("parquet").toTable(self.warehouse.full_name(table))
+        with shuffle_partitions_at_most(stream.sparkSession, self.max_partitions):
+            return self._writer(stream).format("parquet").toTable(self.warehouse.full_name(table))
 
     def for_each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
         """Call ``handle`` with each batch and its number; after a stop, one may come again."""
-        return self._writer(stream).outputMode(mode).foreachBatch(handle).start()
+        with shuffle_partitions_at_most(stream.sparkSession, self.max_partitions):
+            return self._writer(stream).outputMode(mode).foreachBatch(handle).start()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         writer = stream.writeStream.option("checkpointLocation", self.checkpoint)
         if self.interval:
             return writer.trigger(processingTime=self.interval)
         return writer.trigger(availableNow=True)
-
-
-def replay(
-    spark: SparkSession,
-    data_dir: str,
-    tables: Sequence[str],
-    start: Callable[..., StreamingQuery],
-    unused: Collection[str] = (),
-) -> Warehouse:
-    """Feed whole stored tables through a streaming job, and return the warehouse that it filled.
-
-    The rows come unchanged, but for the ``unused`` columns, in several deliveries. For each, the
-    job is started from its checkpoint with ``start(*streams, target)`` and runs until it has
-    caught up, as a scheduled job would.
-    """
-    target = StreamTarget(Warehouse.scratch(spark), scratch_folder(spark, "checkpoint"))
-    feeds = [partial(_deliveries, spark, data_dir, table, unused) for table in tables]
-    for streams in zip(*in_parallel(spark, feeds)):
-        start(*[stream.drop(*unused) for stream in streams], target).awaitTermination()
-    return target.warehouse
-
-
-def _deliveries(
-    spark: SparkSession, data_dir: str, table: str, unused: Collection[str]
-) -> list[DataFrame]:
-    """For each start of a job, the stream of the table's files that have arrived by then.
-
-    A table of many files is there from the first start, and is read in batches from where it lies.
-    Any other is split into folders by its ids, and each start sees one folder more.
-    """
-    rows = read_table(spark, data_dir, table).drop(*unused)
-    if files_per_batch := len(rows.inputFiles()) // DELIVERIES:
-        in_place = stream_table(spark, table_path(data_dir, table), table, files_per_batch)
-        return [in_place] * DELIVERIES
-
-    inbox = scratch_folder(spark, "inbox")
-
-    def land(number: int, ids: str) -> None:
-        writer = rows.where(ids).write.option("maxRecordsPerFile", _ROWS_PER_FILE)
-        writer.parquet(f"{inbox}/{number}")
-
-    ranges = id_ranges(rows, id_column(table), DELIVERIES)
-    in_parallel(spark, [partial(land, number, ids) for number, ids in enumerate(ranges)])
-    return [stream_table(spark, f"{inbox}/[0-{last}]", table) for last in range(DELIVERIES)]

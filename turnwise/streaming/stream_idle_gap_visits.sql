@@ -5,7 +5,8 @@ WITH pauses AS (
 ),
 numbered AS (
     SELECT *,
-        count(*) FILTER (pause > 1800000000) OVER (PARTITION BY session_code ORDER BY micros) AS visit
+        count(*) FILTER (pause > 1800000000) OVER (PARTITION BY session_code ORDER BY micros)
+            AS visit
     FROM pauses
 )
 SELECT session_code, min(create_date) AS visit_start, max(create_date) AS visit_end,

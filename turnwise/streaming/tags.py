@@ -16,7 +16,8 @@ from turnwise.operators.skew import HotKeys, find_hot_keys
 from turnwise.sources.tables import read_table
 from turnwise.storage.merge_table import MergeTable
 from turnwise.storage.warehouse import Warehouse
-from turnwise.streaming.runner import StreamTarget, replay
+from turnwise.streaming.replay import replay
+from turnwise.streaming.runner import StreamTarget
 
 TAG_CONTEXT_TABLE = "live_tag_context"
 

@@ -12,7 +12,8 @@ from turnwise.functions.times import MINUTE_MICROS
 from turnwise.plans.interactions import from_user, placed
 from turnwise.storage.merge_table import MergeTable
 from turnwise.storage.warehouse import Warehouse
-from turnwise.streaming.runner import StreamTarget, replay
+from turnwise.streaming.replay import replay
+from turnwise.streaming.runner import StreamTarget
 
 IDLE_MINUTES = 30
 
