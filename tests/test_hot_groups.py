@@ -17,7 +17,8 @@ from turnwise.operators.latest import latest_per_key, top_per_group
 from turnwise.operators.ordered import with_earlier_max, with_next_row, with_position
 from turnwise.operators.percentiles import exact_percentiles
 from turnwise.plans.ingest.runs import dated_items
-from turnwise.plans.ingest.tags import item_pieces, tag_rows
+from turnwise.plans.ingest.tags import tag_rows, tags_table
+from turnwise.session import overriding
 from turnwise.storage.scratch import materialize
 
 ORDER = ["time", "id"]
@@ -45,12 +46,8 @@ def many_tasks(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with overriding(spark, settings):
+        yield
 
 
 def largest_share(rows):
@@ -149,7 +146,7 @@ def test_id_ranges_share_out_all_rows_evenly_despite_gaps(spark):
 
 
 def test_a_heavy_date_is_shared_by_writers_and_light_dates_stay_together(spark, monkeypatch):
-    monkeypatch.setattr(writers, "WEIGHT_PER_WRITER", 300)
+    monkeypatch.setattr(writers, "VALUES_PER_WRITER", 300)
     day = F.date_add(F.lit(on("03-01")), F.least(F.col("id") / 100, F.lit(10)).cast("int"))
     rows = spark.range(3000).withColumn("date", day)
     spread = writers.spread_dates(rows, "date", dict(rows.groupBy("date").count().collect()), "id")
@@ -162,6 +159,6 @@ def test_a_huge_list_item_is_cut_into_pieces_that_give_the_same_rows(spark):
     names = [f"name{number}" for number in range(100)]
     rows = [item("huge", "03-01", *names, flows_travelled_names=names), item("plain", "03-01")]
     items = dated_items(frame(spark, "conversation_list", rows))
-    pieces = item_pieces(items)
-    assert dict(pieces.groupBy("session_code").count().collect()) == {"huge": 100, "plain": 1}
-    assert_same_rows(tag_rows(pieces).drop("tags"), tag_rows(items).drop("tags"))
+    table = tags_table(items)
+    assert tuples(table.records.groupBy("session_code").count()) == [("huge", 100), ("plain", 1)]
+    assert_same_rows(table.expand(table.records, None).drop("tags"), tag_rows(items).drop("tags"))

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 
 from tests.comparing import tuples, values
 from tests.inputs import frame_of, on
-from turnwise.session import in_parallel
+from turnwise.session import in_parallel, overriding
 from turnwise.storage.scratch import materialize, shared_folder
 
 
@@ -107,3 +107,12 @@ def test_parallel_actions_all_finish_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         in_parallel(spark, [lambda: 1 / 0, lambda: finished.append(spark.range(5).count())])
     assert finished == [5]
+
+
+def test_overridden_settings_are_put_back_after_a_failure(spark):
+    before = spark.conf.getAll
+    settings = {"spark.sql.shuffle.partitions": "77", "spark.sql.files.maxRecordsPerFile": "5"}
+    with pytest.raises(KeyError), overriding(spark, settings):
+        assert spark.conf.getAll == before | settings
+        raise KeyError
+    assert spark.conf.getAll == before

@@ -12,34 +12,26 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnwise.functions.columns import constant
+from turnwise.functions.columns import ColumnOrName, constant
 
-ROWS_PER_WRITER = 20_000
-WEIGHT_PER_WRITER = 20_000_000
+VALUES_PER_WRITER = 50_000_000
 
 
-def gather_dates(rows: DataFrame, column: str, sizes: Mapping[date, int]) -> DataFrame:
-    """Give each date to one task, or let Spark split dates by their bytes if some date is large."""
-    if max(sizes.values(), default=0) > ROWS_PER_WRITER:
-        return rows.hint("rebalance", column)
-    return rows.repartition(_fewest_writers(rows, sizes), F.col(column))
+def spread_dates(
+    rows: DataFrame, column: str, sizes: Mapping[date, int], key: ColumnOrName
+) -> DataFrame:
+    """Partition rows so that each task writes the same number of values.
 
-
-def spread_dates(rows: DataFrame, column: str, weights: Mapping[date, int], key: str) -> DataFrame:
-    """Give each task the same weight, for rows whose bytes say little about the work they make.
-
-    The dates are laid end to end, each as long as its weight, and that line is cut evenly. The
-    hash of its ``key`` places a row within its date.
+    ``sizes`` has about that number for each date. The dates are laid end to end, each as long as
+    its size, and that line is cut evenly. The hash of its ``key`` places a row within its date.
+    Opening a file takes time, so even a few rows are written by one task per date or core.
     """
-    days = sorted(weights)
-    *starts, total = accumulate((weights[day] for day in days), initial=0)
-    writers = max(math.ceil(total / WEIGHT_PER_WRITER), _fewest_writers(rows, weights))
-    stretches = {day.isoformat(): [start, weights[day]] for day, start in zip(days, starts)}
+    days = sorted(sizes)
+    *starts, total = accumulate((sizes[day] for day in days), initial=0)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    writers = max(math.ceil(total / VALUES_PER_WRITER), min(len(days), cores), 1)
+    stretches = {day.isoformat(): [start, sizes[day]] for day, start in zip(days, starts)}
     stretch = constant(stretches, "map<string, array<bigint>>")[F.col(column).cast("string")]
     place = stretch[0] + F.pmod(F.xxhash64(key), stretch[1])
-    return rows.repartitionById(writers, (place / max(total, 1) * writers).cast("int"))
-
-
-def _fewest_writers(rows: DataFrame, sizes: Mapping[date, int]) -> int:
-    """Opening a file takes time, so even a few rows are written by one task per date or core."""
-    return max(min(len(sizes), rows.sparkSession.sparkContext.defaultParallelism), 1)
+    assigned = rows.withColumn("_writer", (place / max(total, 1) * writers).cast("int"))
+    return assigned.repartitionById(writers, "_writer").drop("_writer")

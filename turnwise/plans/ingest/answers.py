@@ -1,7 +1,7 @@
 """From pages of delivered messages to the rows of the answer table."""
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql.types import MapType, StructField, StructType
 
 from turnwise.functions.times import text_date
 from turnwise.operators.documents import column_name, with_document
-from turnwise.plans.ingest.runs import run_label
+from turnwise.plans.ingest.runs import DatedTable, run_label
 from turnwise.sources.schemas import DELIVERED_MESSAGE, TEXT, page_of
 
 ANSWER_TABLE = "answer"
@@ -55,6 +55,21 @@ def dated_deliveries(parsed_pages: DataFrame) -> DataFrame:
     return deliveries(parsed_pages).where(F.col("date").isNotNull())
 
 
+def answer_table(parsed_pages: DataFrame, new_fields: Mapping[str, list[str]]) -> DatedTable:
+    """The answer table, to be filled from pages. Each run brings its own ``new_item_fields``.
+
+    Pages have no id, so copies of one are told apart by the partition that they are read in. Unlike
+    a random number or a row number, that is the same when a lost task is run again.
+    """
+    return DatedTable(
+        ANSWER_TABLE,
+        dated_deliveries(parsed_pages),
+        lambda delivered, run: answer_rows(delivered, new_fields.get(run.label, ())),
+        size=F.lit(len(_DECLARED_COLUMNS)),
+        key=F.struct(F.spark_partition_id(), "listing_id", "item"),
+    )
+
+
 def answer_rows(delivered: DataFrame, new_fields: Iterable[str] = ()) -> DataFrame:
     """One row per delivered message and answer name; a message without answers gives one null."""
     added = {}

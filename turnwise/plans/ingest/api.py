@@ -14,22 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnwise.plans.ingest import checks
-from turnwise.plans.ingest.answers import (
-    ANSWER_TABLE,
-    answer_rows,
-    dated_deliveries,
-    new_item_fields,
-    parse_pages,
-)
+from turnwise.plans.ingest.answers import ANSWER_TABLE, answer_table, new_item_fields, parse_pages
 from turnwise.plans.ingest.checks import Findings
 from turnwise.plans.ingest.conversations import (
     CONVERSATION_TABLE,
     MESSAGE_TABLE,
-    conversation_rows,
-    message_rows,
+    detail_tables,
     parse_fetches,
     pinned_schema,
-    usable_fetches,
 )
 from turnwise.plans.ingest.runs import (
     DatedTable,
@@ -40,7 +32,7 @@ from turnwise.plans.ingest.runs import (
     of_runs,
     unfinished_runs,
 )
-from turnwise.plans.ingest.tags import PIECE_WEIGHTING, TAGS_TABLE, item_pieces, tag_rows
+from turnwise.plans.ingest.tags import TAGS_TABLE, tags_table
 from turnwise.session import cached, in_parallel
 from turnwise.sources.tables import ParquetSource, Source
 from turnwise.storage.journal import Journal, Step
@@ -103,34 +95,23 @@ def _from_details(landed: _Landed, warehouse: Warehouse, caches: ExitStack) -> _
     items, stored = landed["conversation_list"], warehouse.schema(CONVERSATION_TABLE)
     parsed = parse_fetches(landed["conversation_details"], items, pinned_schema(stored))
     fetches = caches.enter_context(cached(parsed))
-    usable = usable_fetches(fetches)
-    tables = [
-        DatedTable(CONVERSATION_TABLE, usable, lambda rows, _: conversation_rows(rows, stored)),
-        DatedTable(MESSAGE_TABLE, usable, lambda rows, _: message_rows(rows)),
-    ]
     audit = Findings(checks.DETAIL_AUDIT_TABLE, "counts", checks.audit_details(items, fetches))
-    return tables, [checks.unreadable_details(fetches), checks.unplaced_details(fetches), audit]
+    findings = [checks.unreadable_details(fetches), checks.unplaced_details(fetches), audit]
+    return detail_tables(fetches, stored), findings
 
 
 def _from_items(landed: _Landed) -> _Outputs:
     items = landed["conversation_list"]
-    pieces = item_pieces(dated_items(items))
-    table = DatedTable(TAGS_TABLE, pieces, lambda rows, _: tag_rows(rows), PIECE_WEIGHTING)
-    return [table], [checks.rejected_items(items)]
+    return [tags_table(dated_items(items))], [checks.rejected_items(items)]
 
 
 def _from_pages(landed: _Landed, caches: ExitStack) -> _Outputs:
     new_fields = new_item_fields(landed["message_pages"])
     parsed = parse_pages(landed["message_pages"], chain(*new_fields.values()))
     pages = caches.enter_context(cached(parsed))
-    table = DatedTable(
-        ANSWER_TABLE,
-        dated_deliveries(pages),
-        lambda rows, run: answer_rows(rows, new_fields.get(run.label, ())),
-    )
     incomplete = checks.audit_listings(pages).where(~F.col("complete"))
     audit = Findings(checks.LISTING_AUDIT_TABLE, "sequence", incomplete)
-    return [table], [checks.rejected_pages(pages), audit]
+    return [answer_table(pages, new_fields)], [checks.rejected_pages(pages), audit]
 
 
 def stored_days(warehouse: Warehouse) -> DataFrame:

@@ -10,6 +10,7 @@ from turnwise.functions.messages import BOT, USER, contents
 from turnwise.functions.times import text_date
 from turnwise.operators.documents import column_name, field_name, with_document
 from turnwise.operators.skew import lookup_join
+from turnwise.plans.ingest.runs import DatedTable
 from turnwise.sources.schemas import DETAIL_DOCUMENT, record
 
 CONVERSATION_TABLE = "conversation"
@@ -31,6 +32,7 @@ DERIVED_COLUMNS = frozenset(
     }
 )
 
+_BYTES_PER_VALUE = 10
 _CONFIDENCES = StructField("messages", ArrayType(record(confidence=DoubleType())))
 
 
@@ -60,9 +62,16 @@ def parse_fetches(details: DataFrame, items: DataFrame, schema: StructType) -> D
     return with_document(timed.fillna({"listed": False}), schema)
 
 
-def usable_fetches(fetches: DataFrame) -> DataFrame:
-    """The parsed fetches that are readable and have a date."""
-    return fetches.where(F.col("doc").isNotNull() & F.col("date").isNotNull())
+def detail_tables(fetches: DataFrame, stored: StructType) -> list[DatedTable]:
+    """The conversation and message tables, to be filled from the readable and dated fetches."""
+    usable = fetches.where(F.col("doc").isNotNull() & F.col("date").isNotNull())
+    records = usable.withColumn("size", F.ceil(F.octet_length("body") / _BYTES_PER_VALUE))
+    shapes = {
+        CONVERSATION_TABLE: lambda rows, _: conversation_rows(rows, stored),
+        MESSAGE_TABLE: lambda rows, _: message_rows(rows),
+    }
+    size, key = F.col("size"), F.col("fetch_id")
+    return [DatedTable(name, records, expand, size, key) for name, expand in shapes.items()]
 
 
 def conversation_rows(fetches: DataFrame, stored: StructType) -> DataFrame:

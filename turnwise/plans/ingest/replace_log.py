@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from turnwise.operators.writers import gather_dates
+from turnwise.operators.writers import spread_dates
 from turnwise.plans.ingest.runs import Run, date_sizes, dated_items, landed_runs, of_runs
 from turnwise.sources.tables import read_table
 from turnwise.storage.warehouse import Warehouse
@@ -25,12 +25,13 @@ def load_items_logged(items: DataFrame, warehouse: Warehouse) -> None:
     dated = dated_items(items)
     warehouse.prepare(ITEMS_TABLE, dated.schema, ["date"])
     warehouse.prepare(LOG_TABLE, StructType.fromDDL(_LOG_SCHEMA), ["run"])
-    sizes_by_run = date_sizes(dated)
+    sizes_by_run = date_sizes(dated, F.lit(len(dated.columns)))
     for run in landed_runs([dated]):
         rows, sizes = of_runs(dated, [run]), sizes_by_run[run.label]
         entries = _entries(warehouse.read(ITEMS_TABLE), rows, run, sorted(sizes))
         warehouse.replace_partitions(LOG_TABLE, entries, ["run"])
-        warehouse.replace_date_range(ITEMS_TABLE, gather_dates(rows, "date", sizes), "date", sizes)
+        spread = spread_dates(rows, "date", sizes, "item_id")
+        warehouse.replace_date_range(ITEMS_TABLE, spread, "date", sizes)
 
 
 def _entries(stored: DataFrame, incoming: DataFrame, run: Run, days: list[date]) -> DataFrame:

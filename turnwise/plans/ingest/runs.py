@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnwise.functions.times import LOCAL_ZONE, local_date, text_date
-from turnwise.operators.writers import gather_dates, spread_dates
+from turnwise.operators.writers import spread_dates
 from turnwise.sources.tables import read_table
 from turnwise.storage.journal import Journal, Step
 from turnwise.storage.warehouse import Warehouse
@@ -27,24 +27,19 @@ class Run(NamedTuple):
     label: str
 
 
-class Weighting(NamedTuple):
-    """For records that expand very unevenly: the columns of their weight and of a unique key."""
-
-    weight: str
-    key: str
-
-
 class DatedTable(NamedTuple):
     """A table partitioned by ``date``, and the usable ``records`` that runs bring for it.
 
     ``expand`` makes stored rows of one run's records. It comes after the shuffle, so that only the
-    compact records are moved.
+    compact records are moved. To share them out, ``size`` tells about how many stored values a
+    record becomes and ``key`` tells records apart.
     """
 
     name: str
     records: DataFrame
     expand: Callable[[DataFrame, Run], DataFrame]
-    weighting: Weighting | None = None
+    size: Column
+    key: Column
 
 
 def run_label() -> Column:
@@ -84,10 +79,10 @@ def unfinished_runs(journal: Journal, table: str, runs: Sequence[Run]) -> Sequen
     return []
 
 
-def date_sizes(dated: DataFrame, weight: str | None = None) -> defaultdict[str, dict[date, int]]:
-    """For each run's label and each ``date``, the number of rows or the sum of their ``weight``."""
-    size = (F.sum(weight) if weight else F.count("*")).alias("size")
-    totals = dated.groupBy("run_at", "date").agg(size).select(run_label(), "date", "size")
+def date_sizes(dated: DataFrame, size: Column) -> defaultdict[str, dict[date, int]]:
+    """For each run's label and each ``date``, the sum of its records' ``size``."""
+    by_date = dated.groupBy("run_at", "date").agg(F.sum(size).alias("size"))
+    totals = by_date.select(run_label(), "date", "size")
     sizes = defaultdict(dict)
     for label, day, total in totals.collect():
         sizes[label][day] = total
@@ -98,19 +93,15 @@ def apply_runs(
     warehouse: Warehouse, journal: Journal, table: DatedTable, runs: Sequence[Run]
 ) -> None:
     """Let each run in turn replace its own date range of a table, which is created if missing."""
-    name, records, expand, weighting = table
+    name, records, expand, size, key = table
     if not runs:
         warehouse.prepare(name, expand(records, Run(_EPOCH, "")).schema, ["date"])
         return
-    sizes_by_run = date_sizes(of_runs(records, runs), weighting and weighting.weight)
+    sizes = date_sizes(of_runs(records, runs), size)
 
     def write(run: Run) -> None:
-        rows, sizes = of_runs(records, [run]), sizes_by_run[run.label]
-        if weighting:
-            rows = spread_dates(rows, "date", sizes, weighting.key)
-        else:
-            rows = gather_dates(rows, "date", sizes)
-        warehouse.replace_date_range(name, expand(rows, run), "date", sizes)
+        rows = spread_dates(of_runs(records, [run]), "date", sizes[run.label], key)
+        warehouse.replace_date_range(name, expand(rows, run), "date", sizes[run.label])
 
     for run in runs:
         journal.perform_together([Step(run.label, name)], partial(write, run))

@@ -3,34 +3,35 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnwise.plans.ingest.runs import Weighting
+from turnwise.plans.ingest.runs import DatedTable
 from turnwise.sources.schemas import API_TABLES
 
 TAGS_TABLE = "tags"
 
-PIECE_WEIGHTING = Weighting(weight="_stored_values", key="_piece")
-
 _VALUES_PER_PIECE = 20_000
 _VALUES_BESIDE_TAGS = 15
 
 
-def item_pieces(dated: DataFrame) -> DataFrame:
-    """The list items, those with very long lists cut into pieces that hold a few flows each.
+def tags_table(dated: DataFrame) -> DatedTable:
+    """The tags table, to be filled from dated list items.
 
     Every stored row repeats its item's tags, so an item with a hundred flows and a hundred tags
-    becomes two million values. Its pieces can be written by different tasks.
+    becomes two million values. Such an item is cut into pieces of a few flows each, which different
+    tasks can write.
     """
     flows = F.col("flows_travelled_names")
     flow_count = F.greatest(F.array_size(flows), F.lit(1))
     tag_count = F.greatest(F.array_size("tags"), F.lit(1)).cast("long")
     per_flow = tag_count * (2 * tag_count + _VALUES_BESIDE_TAGS)
     length = F.ceil(_VALUES_PER_PIECE / per_flow).cast("int")
-    starts = F.explode(F.sequence(F.lit(1), flow_count, length))
-    pieces = dated.withColumn("_start", starts).withColumn(
-        "flows_travelled_names", F.slice(flows, F.col("_start"), length)
+    starts = dated.withColumn("_start", F.explode(F.sequence(F.lit(1), flow_count, length)))
+    return DatedTable(
+        TAGS_TABLE,
+        starts.withColumn("flows_travelled_names", F.slice(flows, F.col("_start"), length)),
+        lambda pieces, _: tag_rows(pieces.drop("_start")),
+        size=flow_count * per_flow,
+        key=F.struct("item_id", "_start"),
     )
-    weight, key = flow_count * per_flow, F.xxhash64("item_id", "_start")
-    return pieces.withColumns(dict(zip(PIECE_WEIGHTING, (weight, key)))).drop("_start")
 
 
 def tag_rows(dated: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def tag_rows(dated: DataFrame) -> DataFrame:
 
     Columns that the items have beyond the declared ones are carried along.
     """
-    declared = {"date", *PIECE_WEIGHTING, *API_TABLES["conversation_list"].names}
+    declared = {"date", *API_TABLES["conversation_list"].names}
     return (
         dated.withColumn("flows_travelled_name", F.explode_outer("flows_travelled_names"))
         .withColumn("tag", F.explode_outer("tags"))

@@ -17,15 +17,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Unlike the default encoding, this one lets a filter on time skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Streams accept rows however late they come, so their state must not have to fit in memory.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_partitions_lock = threading.Lock()
+_override_lock = threading.Lock()
 
 
 def build_session(
@@ -70,12 +64,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def shuffle_partitions_at_most(spark: SparkSession, limit: int | None) -> Iterator[None]:
-    """Lower the session's number of shuffle partitions within the block."""
-    with _partitions_lock:
-        usual = int(spark.conf.get(_PARTITIONS))
-        spark.conf.set(_PARTITIONS, min(usual, limit or usual))
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session within the block, for one thread at a time."""
+    with _override_lock:
+        usual = {name: spark.conf.get(name, None) for name in settings}
         try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
             yield
         finally:
-            spark.conf.set(_PARTITIONS, usual)
+            for name, value in usual.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

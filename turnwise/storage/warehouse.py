@@ -8,7 +8,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from turnwise.operators.writers import gather_dates
+from turnwise.operators.writers import spread_dates
 from turnwise.session import cached
 from turnwise.storage.scratch import scratch_folder
 
@@ -104,11 +104,8 @@ class Warehouse:
     ) -> None:
         """Replace everything stored from the smallest to the largest of the ``dates`` of ``rows``.
 
-        Dates in that range without new rows are cleared. Without any dates nothing changes, and a
-        null date is refused before anything is written.
+        Dates in that range without new rows are cleared. Without any dates nothing changes.
         """
-        if None in dates:
-            raise ValueError(f"some rows for {table} have no {date_column}")
         if not dates:
             if not self.exists(table):
                 self.prepare(table, rows.schema, [date_column])
@@ -120,10 +117,12 @@ class Warehouse:
         self.drop_partitions(table, [{date_column: day} for day in lacking])
 
     def store_report(self, table: str, report: DataFrame, date_column: str = "record_date") -> None:
-        """Replace the date range of a report, computing the report only once."""
+        """Replace the date range of a report, which is computed once. Null dates are refused."""
         with cached(report):
             sizes = dict(report.groupBy(date_column).count().collect())
-            rows = gather_dates(report, date_column, sizes)
+            if None in sizes:
+                raise ValueError(f"{sizes[None]} rows for {table} have no {date_column}")
+            rows = spread_dates(report, date_column, sizes, date_column)
             self.replace_date_range(table, rows, date_column, sizes)
 
     def read_report(self, table: str, date_column: str = "record_date") -> DataFrame:

@@ -12,11 +12,13 @@ from turnwise.sources.schemas import id_column
 from turnwise.sources.tables import read_table, stream_table, table_path
 from turnwise.storage.scratch import scratch_folder
 from turnwise.storage.warehouse import Warehouse
-from turnwise.streaming.runner import StreamTarget
+from turnwise.streaming.runner import STATE_ON_DISK, StreamTarget
 
 DELIVERIES = 3
 
 _ROWS_PER_TASK = 100_000
+_MAX_ROWS_IN_MEMORY = 3_000_000
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def replay(
@@ -33,17 +35,25 @@ def replay(
     caught up, as a scheduled job would.
     """
     rows = sum(read_table(spark, data_dir, table).count() for table in tables)
-    target = StreamTarget(
-        Warehouse.scratch(spark),
-        scratch_folder(spark, "checkpoint"),
-        max_partitions=max(rows // _ROWS_PER_TASK, spark.sparkContext.defaultParallelism),
-    )
+    checkpoint = scratch_folder(spark, "checkpoint")
+    target = StreamTarget(Warehouse.scratch(spark), checkpoint, settings=_sized_for(spark, rows))
     feeds = [partial(_deliveries, spark, data_dir, table, unused) for table in tables]
     for streams in zip(*in_parallel(spark, feeds)):
         start(*[stream.drop(*unused) for stream in streams], target).awaitTermination()
     return target.warehouse
 
 
+def _sized_for(spark: SparkSession, rows: int) -> dict[str, str]:
+    """Settings for a stream of known length.
+
+    Spark keeps a store of state for every shuffle partition and never merges small ones, so a short
+    history gets fewer partitions than the session has.
+    """
+    needed = max(rows // _ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
+    partitions = {_PARTITIONS: str(min(needed, int(spark.conf.get(_PARTITIONS))))}
+    return partitions | (STATE_ON_DISK if rows > _MAX_ROWS_IN_MEMORY else {})
+
+
 def _deliveries(
     spark: SparkSession, data_dir: str, table: str, unused: Collection[str]
 ) -> list[DataFrame]:

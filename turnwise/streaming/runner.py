@@ -1,41 +1,47 @@
 """Starting a streaming job."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from turnwise.session import shuffle_partitions_at_most
+from turnwise.session import overriding
 from turnwise.storage.warehouse import Warehouse
 
+# Rows are accepted however late they come, so state must not have to fit in memory.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamTarget:
     """Where a streaming job writes, where it notes its progress, and how often it runs.
 
     Without an ``interval``, such as ``"5 minutes"``, a job takes what has arrived and stops.
-    Starting it again with the same ``checkpoint`` carries on from there.
-
-    Spark keeps a store of state per shuffle partition, and never merges small ones. For a stream
-    far smaller than the session is sized for, ``max_partitions`` limits them at the first start.
+    Starting it again with the same ``checkpoint`` carries on from there. ``settings`` hold for this
+    job only.
     """
 
     warehouse: Warehouse
     checkpoint: str
     interval: str | None = None
-    max_partitions: int | None = None
+    settings: Mapping[str, str] = field(default_factory=STATE_ON_DISK.copy)
 
     def append_to(self, table: str, stream: DataFrame) -> StreamingQuery:
         """Append the stream's rows to a table, exactly once."""
-        with shuffle_partitions_at_most(stream.sparkSession, self.max_partitions):
+        with overriding(stream.sparkSession, self.settings):
             return self._writer(stream).format("parquet").toTable(self.warehouse.full_name(table))
 
     def for_each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
         """Call ``handle`` with each batch and its number; after a stop, one may come again."""
-        with shuffle_partitions_at_most(stream.sparkSession, self.max_partitions):
+        with overriding(stream.sparkSession, self.settings):
             return self._writer(stream).outputMode(mode).foreachBatch(handle).start()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
