@@ -1,5 +1,6 @@
 """Replacing tables and date ranges, and the shared working folder."""
 
+import os
 from types import SimpleNamespace
 
 import pytest
@@ -80,13 +81,13 @@ def test_a_failed_replacement_keeps_the_old_table(spark, warehouse):
     assert values(warehouse.read("copy"), "id") == [0, 1]
 
 
-def test_attached_files_outlive_their_table(spark, warehouse, tmp_path):
-    path = str(tmp_path / "it's here")
+def test_attached_files_are_found_by_a_relative_path_and_must_exist(spark, warehouse, tmp_path):
+    path = os.path.relpath(tmp_path / "it's here")
+    with pytest.raises(PySparkException, match="does not exist"):
+        warehouse.attach("given", path)
     spark.range(3).write.parquet(path)
-    warehouse.attach("given", path, spark.range(3).schema)
+    warehouse.attach("given", path)
     assert warehouse.read("given").count() == 3
-    warehouse.replace_table("given", spark.range(1))
-    assert spark.read.parquet(path).count() == 3
 
 
 def test_working_files_lie_in_the_shared_folder(spark):

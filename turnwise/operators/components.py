@@ -5,8 +5,6 @@ number of steps grows with the logarithm of a chain's length, and the number of
 Edges always point from the larger node, ``child``, to the smaller, ``parent``.
 """
 
-from itertools import cycle
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,38 +38,31 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _merge_into_stars(edges: DataFrame, edge_count: int) -> DataFrame:
     """Rewire the edges until each leads straight to the smallest node of its component."""
-    quiet_steps = 0
-    for step in cycle([_small_star, _large_star]):
-        rewired = materialize(step(edges, edge_count))
-        edges = rewired.drop("moved")
-        quiet_steps = quiet_steps + 1 if rewired.where("moved").isEmpty() else 0
-        if quiet_steps == 2:
-            return edges
+    while not _are_stars(edges):
+        edges = materialize(_large_star(edges, edge_count))
+        edges = materialize(_small_star(edges, edge_count))
+    return edges
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every child has just one parent and no children of its own."""
+    ends = edges.unpivot([], ["child", "parent"], "role", "node")
+    tangled = F.bool_or(F.col("role") == "child") & (F.count("*") > 1)
+    return ends.groupBy("node").agg(tangled.alias("tangled")).where("tangled").isEmpty()
 
 
 def _large_star(edges: DataFrame, edge_count: int) -> DataFrame:
     """Hand each node's children to its own smallest parent."""
     lowest = _lowest_parents(edges).withColumnRenamed("child", "parent")
-    return lookup_join(edges, lowest, ["parent"], "child", edge_count).select(
-        "child",
-        F.coalesce("lowest", "parent").alias("parent"),
-        F.col("lowest").isNotNull().alias("moved"),
-    )
+    joined = lookup_join(edges, lowest, ["parent"], "child", edge_count)
+    return joined.select("child", F.coalesce("lowest", "parent").alias("parent"))
 
 
 def _small_star(edges: DataFrame, edge_count: int) -> DataFrame:
     """Leave each node its smallest parent and make its other parents children of that one."""
-    moved = F.col("parent") != F.col("lowest")
-    return (
-        lookup_join(edges, _lowest_parents(edges), ["child"], "parent", edge_count)
-        .select(
-            F.when(moved, F.col("parent")).otherwise(F.col("child")).alias("child"),
-            F.col("lowest").alias("parent"),
-            moved.alias("moved"),
-        )
-        .groupBy("child", "parent")
-        .agg(F.max("moved").alias("moved"))
-    )
+    joined = lookup_join(edges, _lowest_parents(edges), ["child"], "parent", edge_count)
+    child = F.when(F.col("parent") == F.col("lowest"), F.col("child")).otherwise(F.col("parent"))
+    return joined.select(child.alias("child"), F.col("lowest").alias("parent")).distinct()
 
 
 def _lowest_parents(edges: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from turnwise.functions.numbers import minutes, rounded_ratio
 from turnwise.plans.billing.activity import activity_rows, by_session_day, with_session_charges
-from turnwise.sources.schemas import TABLES
 from turnwise.sources.tables import table_path
 from turnwise.storage.warehouse import Warehouse
 
@@ -65,6 +64,6 @@ def billing_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily billing report: minutes, tokens, conversations and requests per day."""
     warehouse = Warehouse.scratch(spark)
     for table in BILLING_INPUTS:
-        warehouse.attach(table, table_path(data_dir, table), TABLES[table])
+        warehouse.attach(table, table_path(data_dir, table))
     write_billing_report(warehouse)
     return warehouse.read_report(BILLING_TABLE)

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from turnwise.functions.numbers import minutes, percent_label, rounded_ratio
 from turnwise.functions.tags import DEFAULT_TAGS, OutcomeTags
-from turnwise.plans.ingest.runs import dated_items, surviving
-from turnwise.plans.ingest.tags import TAGS_TABLE, tag_rows
+from turnwise.plans.ingest.tags import TAGS_TABLE, final_tag_rows
 from turnwise.sources.tables import read_table
 from turnwise.storage.warehouse import Warehouse
 
@@ -77,8 +76,7 @@ def write_call_flow_report(
 def call_flow_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily call-flow report: calls offered, abandoned, handed over and contained."""
     warehouse = Warehouse.scratch(spark)
-    # A one-off report needs only the rows that all runs leave, and none of the nested columns.
-    items = surviving(dated_items(read_table(spark, data_dir, "conversation_list")))
-    warehouse.replace_table(TAGS_TABLE, tag_rows(items).drop("tags", "tag"))
+    items = read_table(spark, data_dir, "conversation_list")
+    warehouse.replace_table(TAGS_TABLE, final_tag_rows(items))
     write_call_flow_report(warehouse)
     return warehouse.read_report(CALL_FLOW_TABLE)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnwise.plans.ingest.runs import DatedTable
+from turnwise.plans.ingest.runs import DatedTable, dated_items, surviving
 from turnwise.sources.schemas import API_TABLES
 
 TAGS_TABLE = "tags"
@@ -63,3 +63,13 @@ def tag_rows(dated: DataFrame) -> DataFrame:
             "date",
         )
     )
+
+
+def final_tag_rows(items: DataFrame) -> DataFrame:
+    """The flat columns of the tags table as all runs leave it, for use without a kept warehouse.
+
+    Items grow some thirtyfold, so they are first shared among at least as many tasks as cores.
+    """
+    cores = items.sparkSession.sparkContext.defaultParallelism
+    tasks = max(items.rdd.getNumPartitions(), cores)
+    return tag_rows(surviving(dated_items(items)).repartition(tasks, "item_id")).drop("tags", "tag")

@@ -51,12 +51,10 @@ class Warehouse:
         """The columns of a table; none if it does not exist."""
         return self.read(table).schema if self.exists(table) else StructType()
 
-    def attach(self, table: str, path: str, schema: StructType) -> None:
+    def attach(self, table: str, path: str) -> None:
         """Make existing Parquet files readable as a table. They are neither copied nor owned."""
-        self.spark.sql(
-            f"CREATE TABLE {self.full_name(table)} ({_definition(schema)}) USING parquet "
-            f"LOCATION {_literal(path)}"
-        )
+        files = f"parquet.{_identifier(path)}"
+        self.spark.sql(f"CREATE VIEW {self.full_name(table)} AS SELECT * FROM {files}")
 
     def replace_table(self, table: str, rows: DataFrame) -> None:
         """Replace a table's rows and schema. The old copy stays until the new one is whole."""

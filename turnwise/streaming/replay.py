@@ -17,7 +17,7 @@ from turnwise.streaming.runner import STATE_ON_DISK, StreamTarget
 DELIVERIES = 3
 
 _ROWS_PER_TASK = 100_000
-_MAX_ROWS_IN_MEMORY = 3_000_000
+_ROWS_IN_MEMORY_PER_CORE = 1_000_000
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -47,11 +47,12 @@ def _sized_for(spark: SparkSession, rows: int) -> dict[str, str]:
     """Settings for a stream of known length.
 
     Spark keeps a store of state for every shuffle partition and never merges small ones, so a short
-    history gets fewer partitions than the session has.
+    history gets fewer partitions than the session has. Only a long one needs its state on disk.
     """
-    needed = max(rows // _ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
-    partitions = {_PARTITIONS: str(min(needed, int(spark.conf.get(_PARTITIONS))))}
-    return partitions | (STATE_ON_DISK if rows > _MAX_ROWS_IN_MEMORY else {})
+    cores = spark.sparkContext.defaultParallelism
+    partitions = min(max(rows // _ROWS_PER_TASK, cores), int(spark.conf.get(_PARTITIONS)))
+    store = STATE_ON_DISK if rows > cores * _ROWS_IN_MEMORY_PER_CORE else {}
+    return {_PARTITIONS: str(partitions), **store}
 
 
 def _deliveries(
