@@ -17,6 +17,7 @@ from tests.inputs import (
     page,
     source_of,
 )
+from turnwise.plans.ingest import api
 from turnwise.plans.ingest.api import INPUTS, ingest_api
 from turnwise.plans.ingest.backfill import backfill_conversations
 from turnwise.plans.ingest.checks import (
@@ -78,13 +79,16 @@ def test_faults_are_reported_beside_the_load_and_a_reload_changes_nothing(spark,
         assert_same_rows(warehouse.read(table), before[table])
 
 
-def test_a_run_clears_the_dates_it_lacks_unless_it_has_no_usable_rows(spark, warehouse):
+@pytest.mark.parametrize("portion", [api.RUNS_AT_ONCE, 1])
+def test_a_run_with_usable_rows_clears_the_dates_it_lacks(spark, warehouse, monkeypatch, portion):
+    monkeypatch.setattr(api, "RUNS_AT_ONCE", portion)
     items = [item("old", f"02-1{day}") for day in range(4)]
     items += [item("new", day, run=SECOND_RUN) for day in ("02-11", "02-13")]
     items.append(item("dateless", None, run=THIRD_RUN))
     ingest_api(source_of(spark, conversation_list=items), warehouse, tables=["tags"])
     stored = tuples(warehouse.read("tags"), "date", "session_code")
     assert stored == [(on("02-10"), "old"), (on("02-11"), "new"), (on("02-13"), "new")]
+    assert values(warehouse.read(REJECTS_TABLE), "run") == ["20240303T090000Z"]
 
 
 def test_a_run_that_lands_out_of_turn_does_not_undo_a_later_one(spark, warehouse):

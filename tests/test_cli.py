@@ -40,7 +40,7 @@ def test_the_steps_of_a_night_can_be_run_one_by_one(warehouse, data_dir):
     for command in (
         ["copy-database", "--database", data_dir],
         ["billing"],
-        ["ingest-api", "--landed", data_dir, "--run-at", "2024-03-01T09:00"],
+        ["ingest-api", "--landed", data_dir, "--reload-from", "2024-03-01T09:00"],
         ["call-flow", "--since", "2024-02-01"],
         ["backfill"],
     ):

@@ -51,6 +51,8 @@ def test_keys_are_inserted_and_updated_once_per_position(counts, ones):
     counts.merge(ones("a", "b", None), 2)
     assert tuples(counts.read()) == [(None, 2), ("a", 3), ("b", 1)]
     assert counts.position() == 2
+    with pytest.raises(ValueError, match="new checkpoint"):
+        counts.merge(ones("a"), 0)
 
 
 def test_a_table_stays_in_one_partition_until_it_is_large(counts, ones, warehouse, monkeypatch):

@@ -17,12 +17,13 @@ from turnwise.plans.call_flow.report import FIRST_REPORT_DATE, write_call_flow_r
 from turnwise.plans.ingest.api import ingest_api
 from turnwise.plans.ingest.backfill import backfill_conversations
 from turnwise.plans.ingest.fetch import fetch_run
-from turnwise.plans.ingest.runs import LOOKBACK_DAYS
+from turnwise.plans.ingest.runs import LOOKBACK_DAYS, landed_runs
 from turnwise.plans.ingest.snapshots import copy_database
 from turnwise.plans.nightly import run_nightly
 from turnwise.session import build_session
 from turnwise.sources.api import ApiClient
 from turnwise.sources.database import JdbcSource
+from turnwise.sources.schemas import API_TABLES
 from turnwise.sources.tables import ParquetSource, Source
 from turnwise.storage.journal import Journal, Stopped
 from turnwise.storage.warehouse import Warehouse
@@ -82,9 +83,12 @@ def _copy_database(options: Namespace) -> None:
 def _ingest_api(options: Namespace) -> None:
     """Load landed API runs into the conversation, message, tags and answer tables."""
     warehouse = _warehouse(options)
-    journal = None if options.run_at else Journal(warehouse)
     landed = ParquetSource(warehouse.spark, options.landed)
-    ingest_api(landed, warehouse, options.run_at, journal=journal)
+    if options.reload_from:
+        runs = [run.at for run in landed_runs(map(landed.read, API_TABLES))]
+        ingest_api(landed, warehouse, [start for start in runs if start >= options.reload_from])
+    else:
+        ingest_api(landed, warehouse, journal=Journal(warehouse))
 
 
 def _billing(options: Namespace) -> None:
@@ -191,7 +195,7 @@ def _parser() -> ArgumentParser:
     command("copy-database", _copy_database, warehouse, database)
 
     option = command("ingest-api", _ingest_api, warehouse, landed)
-    option("--run-at", type=_instant, action="append", help="a run to reload; default: new runs")
+    option("--reload-from", type=_instant, help="load all runs since then, not just the new ones")
 
     command("billing", _billing, warehouse)
 

@@ -4,11 +4,12 @@ Every run fetches the last 30 days again, so loading one replaces that run's dat
 table. Faulty records never stop a load; they go to the reject and audit tables.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from contextlib import ExitStack
 from datetime import datetime
 from functools import partial, reduce
 from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,8 +47,17 @@ INPUTS = {
     ANSWER_TABLE: ("message_pages",),
 }
 
+# A longer backlog is taken in portions, which bounds the parsed responses that are kept.
+RUNS_AT_ONCE = 7
+
 _Landed = Mapping[str, DataFrame]
-_Outputs = tuple[list[DatedTable], list[Findings]]
+
+
+class _Outputs(NamedTuple):
+    """What one kind of response gives."""
+
+    tables: list[DatedTable]
+    findings: list[Findings]
 
 
 def ingest_api(
@@ -66,52 +76,75 @@ def ingest_api(
     journal = journal or Journal()
     landed = {name: source.read(name) for table in tables for name in INPUTS[table]}
     chosen = [run for run in landed_runs(landed.values()) if runs is None or run.at in runs]
+    unwritten = [unfinished_runs(journal, table, chosen) for table in tables]
+    needed = sorted({*chain(*unwritten), *_unchecked(journal, tables, chosen)})
+    for start in range(0, max(len(needed), 1), RUNS_AT_ONCE):
+        portion = needed[start : start + RUNS_AT_ONCE]
+        due = {table: sorted({*left} & {*portion}) for table, left in zip(tables, unwritten)}
+        fresh = {name: of_runs(rows, portion) for name, rows in landed.items()}
+        _load(fresh, warehouse, journal, due, _unchecked(journal, tables, portion))
+    return chosen
+
 
-    due = {table: unfinished_runs(journal, table, chosen) for table in tables}
-    checking = {run: Step(run.label, f"checks_of_{'_'.join(sorted(tables))}") for run in chosen}
-    unchecked = {run: step for run, step in checking.items() if not journal.is_finished(step)}
-    needed = sorted({*unchecked, *chain(*due.values())})
-    fresh = {name: of_runs(rows, needed) for name, rows in landed.items()}
+def _unchecked(journal: Journal, tables: Collection[str], runs: Sequence[Run]) -> dict[Run, Step]:
+    """The runs whose findings have yet to be stored, each with the step that will record it."""
+    steps = {run: Step(run.label, f"checks_of_{'_'.join(sorted(tables))}") for run in runs}
+    return {run: step for run, step in steps.items() if not journal.is_finished(step)}
 
+
+def _load(
+    landed: _Landed,
+    warehouse: Warehouse,
+    journal: Journal,
+    due: Mapping[str, Sequence[Run]],
+    unchecked: Mapping[Run, Step],
+) -> None:
+    """Apply to each table the runs ``due`` for it, and store the findings of the ``unchecked``."""
     with ExitStack() as caches:
-        outputs = []
-        if CONVERSATION_TABLE in tables or MESSAGE_TABLE in tables:
-            outputs.append(_from_details(fresh, warehouse, caches))
-        if TAGS_TABLE in tables:
-            outputs.append(_from_items(fresh))
-        if ANSWER_TABLE in tables:
-            outputs.append(_from_pages(fresh, caches))
-        targets = [target for made, _ in outputs for target in made if target.name in tables]
-        findings = [found for _, made in outputs for found in made]
-
-        loads = [partial(apply_runs, warehouse, journal, made, due[made.name]) for made in targets]
+        parsers = []
+        if CONVERSATION_TABLE in due or MESSAGE_TABLE in due:
+            parsers.append(partial(_from_details, landed, warehouse, caches))
+        if TAGS_TABLE in due:
+            parsers.append(partial(_from_items, landed))
+        if ANSWER_TABLE in due:
+            parsers.append(partial(_from_pages, landed, caches))
+        outputs = in_parallel(warehouse.spark, parsers)
+
+        tables = [table for output in outputs for table in output.tables if table.name in due]
+        apply = partial(apply_runs, warehouse, journal)
+        writes = [partial(apply, table, due[table.name]) for table in tables]
+        findings = [found for output in outputs for found in output.findings]
         store = partial(checks.store_findings, warehouse, findings, list(unchecked))
-        check = partial(journal.perform_together, unchecked.values(), store)
-        in_parallel(warehouse.spark, [*loads, check])
-    return chosen
+        writes.append(partial(journal.perform_together, unchecked.values(), store))
+        in_parallel(warehouse.spark, writes)
 
 
 def _from_details(landed: _Landed, warehouse: Warehouse, caches: ExitStack) -> _Outputs:
     items, stored = landed["conversation_list"], warehouse.schema(CONVERSATION_TABLE)
     parsed = parse_fetches(landed["conversation_details"], items, pinned_schema(stored))
-    fetches = caches.enter_context(cached(parsed))
+    fetches = _shared(parsed, caches)
     audit = Findings(checks.DETAIL_AUDIT_TABLE, "counts", checks.audit_details(items, fetches))
     findings = [checks.unreadable_details(fetches), checks.unplaced_details(fetches), audit]
-    return detail_tables(fetches, stored), findings
+    return _Outputs(detail_tables(fetches, stored), findings)
 
 
 def _from_items(landed: _Landed) -> _Outputs:
     items = landed["conversation_list"]
-    return [tags_table(dated_items(items))], [checks.rejected_items(items)]
+    return _Outputs([tags_table(dated_items(items))], [checks.rejected_items(items)])
 
 
 def _from_pages(landed: _Landed, caches: ExitStack) -> _Outputs:
     new_fields = new_item_fields(landed["message_pages"])
-    parsed = parse_pages(landed["message_pages"], chain(*new_fields.values()))
-    pages = caches.enter_context(cached(parsed))
+    pages = _shared(parse_pages(landed["message_pages"], chain(*new_fields.values())), caches)
     incomplete = checks.audit_listings(pages).where(~F.col("complete"))
     audit = Findings(checks.LISTING_AUDIT_TABLE, "sequence", incomplete)
-    return [answer_table(pages, new_fields)], [checks.rejected_pages(pages), audit]
+    return _Outputs([answer_table(pages, new_fields)], [checks.rejected_pages(pages), audit])
+
+
+def _shared(parsed: DataFrame, caches: ExitStack) -> DataFrame:
+    """Cache rows now. Writes that start together on an empty cache would each compute them."""
+    caches.enter_context(cached(parsed)).count()
+    return parsed
 
 
 def stored_days(warehouse: Warehouse) -> DataFrame:

@@ -56,10 +56,16 @@ class MergeTable:
         return self._rows(self._last_merge().partitions).drop(*_LAYOUT)
 
     def merge(self, changes: DataFrame, position: int | None = None) -> None:
-        """Insert new keys and update known ones, unless ``position`` has been reached before."""
+        """Insert new keys and update known ones. A repeat of the last ``position`` is skipped."""
         last = self._last_merge()
-        if None not in (position, last.position) and position <= last.position:
-            return
+        if position is not None and last.position is not None:
+            if position == last.position:
+                return
+            if position < last.position:
+                raise ValueError(
+                    f"{self.name} is at position {last.position} but was given {position}; "
+                    "a stream with a new checkpoint needs a new table"
+                )
         version = last.version + 1
         self._drop(self.name, self._held(self.name) - last.partitions)
         if self._is_small(last.partitions):
@@ -85,7 +91,9 @@ class MergeTable:
 
     def _is_small(self, current: Partitions) -> bool:
         """Whether looking for the cohorts to rewrite would cost more than rewriting everything."""
-        return not current or len(current) == 1 and self._rows(current).count() <= SMALL_TABLE_ROWS
+        if len(current) != 1:
+            return not current
+        return self._rows(current).count() <= SMALL_TABLE_ROWS
 
     def _rewrite_all(self, current: Partitions, changes: DataFrame, version: int) -> Partitions:
         """Write all rows as one new cohort, and return the partitions that it supersedes."""
