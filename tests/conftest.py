@@ -11,29 +11,32 @@ from turnwise.operators import skew
 from turnwise.session import build_session
 from turnwise.storage.warehouse import Warehouse
 
+# The tests run thousands of tiny jobs. These settings cut the fixed cost of each.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+FOR_TINY_JOBS = {
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.shuffle.partitions": "4",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone far from UTC, on which no result may depend."""
     folder = tmp_path_factory.mktemp("spark")
-    session = build_session(
-        "local[*]",
-        {
-            "spark.driver.memory": "8g",
-            # Tiny jobs are over before the optimising compiler would pay off.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
-                f"-Dderby.system.home={folder}"
-            ),
-            "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
-            "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.sql.shuffle.partitions": "4",
-            "spark.sql.session.timeZone": "Pacific/Chatham",
-            "spark.sql.warehouse.dir": str(folder),
-            "spark.ui.showConsoleProgress": "false",
-            "spark.log.level": "FATAL",
-        },
-    )
+    settings = {
+        "spark.sql.session.timeZone": "Pacific/Chatham",
+        "spark.sql.warehouse.dir": str(folder),
+        "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": f"{JVM_OPTIONS} -Dderby.system.home={folder}",
+        "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
+        "spark.ui.showConsoleProgress": "false",
+        "spark.log.level": "FATAL",
+    }
+    session = build_session("local[*]", settings | FOR_TINY_JOBS)
     yield session
     session.stop()
 

@@ -1,10 +1,15 @@
 """The command line, on one made-up conversation."""
 
+import re
+from pathlib import Path
+from unittest.mock import Mock
+
 import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import tuples, values
-from tests.inputs import arrow_table, fetch, interaction, item, on, write_tables
+from tests.inputs import FIRST_RUN, arrow_table, fetch, interaction, item, on, write_tables
+from turnwise import cli
 from turnwise.cli import UNFINISHED, main
 from turnwise.jobs import folder_jobs
 
@@ -60,3 +65,28 @@ def test_a_stream_catches_up_and_stops(warehouse, tmp_path):
     places = ["--data", str(tmp_path), "--checkpoint", str(tmp_path / "progress")]
     assert main(["stream", "interactions", "--warehouse", warehouse.database, *places]) == 0
     assert tuples(warehouse.read("live_interaction"), "text") == [("hello",)]
+
+
+def test_credentials_come_from_the_environment(warehouse, monkeypatch):
+    # The addresses and credentials are made up for the test.
+    monkeypatch.setenv("TURNWISE_API_PASSWORD", "for the api")
+    monkeypatch.setenv("TURNWISE_DB_PASSWORD", "for the database")
+    monkeypatch.setattr(cli, "fetch_run", Mock())
+    monkeypatch.setattr(cli, "copy_database", Mock())
+
+    addresses = ["--url", "https://api.invalid", "--token-url", "https://token.invalid"]
+    main(["fetch", *addresses, "--landed", "landed", "--run-at", "2024-03-01T04:00-05:00"])
+    _, client, folder, run_at, *_ = cli.fetch_run.call_args.args
+    assert (client.credentials["password"], folder, run_at) == ("for the api", "landed", FIRST_RUN)
+
+    database = ["--database", "jdbc:mysql://db.invalid", "--table", "tag_catalog=tag"]
+    main(["copy-database", "--warehouse", warehouse.database, *database])
+    source, _ = cli.copy_database.call_args.args
+    assert source.options["password"] == "for the database"
+    assert source.names == {"tag_catalog": "tag"}
+
+
+def test_the_catalogue_of_jobs_is_up_to_date():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
+    listed = dict(re.findall(r"^\| \[`(\w+)`\]\(.*?\) \| (.*) \|$", catalogue, re.MULTILINE))
+    assert listed == {name: job.__doc__ for name, job in folder_jobs().items()}

@@ -2,6 +2,7 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -9,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.comparing import assert_matches_spec, assert_same_rows, run_sql, tuples
+from tests.comparing import assert_matches_spec, assert_same_rows, run_sql, tuples, values
 from tests.inputs import arrow_table, at, interaction, model_call, write_tables
 from tests.odd_rows import odd_tables
 from turnwise.jobs import STREAMS
@@ -19,7 +20,7 @@ from turnwise.storage.warehouse import Warehouse
 from turnwise.streaming.budgets import budget_alerts, live_budgets
 from turnwise.streaming.ingest import live_conversations, stream_interaction_clean
 from turnwise.streaming.runner import StreamTarget
-from turnwise.streaming.tags import live_tag_counts
+from turnwise.streaming.tags import live_tag_counts, start_tag_context
 from turnwise.streaming.visits import live_visits
 
 # For each stream, the SQL that states its final result and the way to read that result.
@@ -121,6 +122,19 @@ def test_a_late_call_moves_an_alert_earlier(warehouse, tmp_path):
     assert alert_after((500, "03-01 09:00")) == (at("03-01 10:00"), 2000, 7600, 2)
 
 
+def test_a_limit_on_lateness_frees_the_state_of_the_tag_join(warehouse, tmp_path):
+    land(tmp_path, "tag_catalog", [])
+    for number, sent in enumerate(["03-01 10:00", "03-20 10:00"]):
+        land(tmp_path, "user_interaction", [interaction("s", sent, interaction_id=number)])
+        use = {"tag_use_id": number, "interaction_id": number, "create_date": at(sent)}
+        land(tmp_path, "tag_use", [use])
+    bounded = STREAMS["tag-context"]._replace(job=partial(start_tag_context, max_lateness="1 day"))
+    query = bounded.start(str(tmp_path), StreamTarget(warehouse, str(tmp_path / "at"), settings={}))
+    query.awaitTermination()
+    assert values(warehouse.read("live_tag_context"), "tag_use_id") == [0, 1]
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+
+
 def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
     rows = odd_tables(seed=3)["user_interaction"]
     for part in range(7):

@@ -12,15 +12,16 @@ from turnwise.sources.tables import read_table
 
 def transcript_pages(interactions: DataFrame, page_lines: int = 100) -> DataFrame:
     """Each session's messages in spoken order, without markup, in pages of ``page_lines``."""
-    numbered = with_position(placed(interactions), ["session_code"], SPOKEN_ORDER, "position")
     speaker = (
         F.when(from_user(), "user: ").when(F.col("user_sent") == 0, "bot: ").otherwise("other: ")
     )
-    line = F.struct("position", F.concat_ws("", speaker, strip_markup("text")).alias("text"))
+    line = F.concat_ws("", speaker, strip_markup("text")).alias("line")
+    lines = placed(interactions).select("session_code", *SPOKEN_ORDER, line)
+    numbered = with_position(lines, ["session_code"], SPOKEN_ORDER, "position")
     page_no = (F.floor(F.col("position") / page_lines) + 1).cast("int")
     return numbered.groupBy("session_code", page_no.alias("page_no")).agg(
-        F.min("create_date").alias("started_at"),
-        F.sort_array(F.collect_list(line))["text"].alias("lines"),
+        F.timestamp_micros(F.min("micros")).alias("started_at"),
+        F.sort_array(F.collect_list(F.struct("position", "line")))["line"].alias("lines"),
     )
 
 

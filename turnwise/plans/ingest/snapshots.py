@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnwise.functions.text import strip_markup
+from turnwise.operators.id_ranges import id_ranges
 from turnwise.session import in_parallel
 from turnwise.sources.schemas import DATABASE_TABLES, id_column
 from turnwise.sources.tables import ParquetSource, Source
@@ -15,6 +16,8 @@ from turnwise.storage.warehouse import Warehouse
 # The tables to which the bot only ever adds rows.
 LOGS = ("user_interaction", "genai_requests_usage", "tag_use")
 
+REPLAYED_NIGHTS = 3
+
 _HIGHEST_ID = "turnwise.highest_id"
 
 
@@ -27,20 +30,26 @@ def with_clean_text(interactions: DataFrame) -> DataFrame:
 def copy_table(source: Source, warehouse: Warehouse, table: str, top_up: bool = False) -> None:
     """Replace the stored copy of a table, schema included, or ``top_up`` that of a log."""
     if top_up and table in LOGS:
-        _top_up(source, warehouse, table)
+        add_rows(source.read(table, above=highest_copied(warehouse, table)), warehouse, table)
     else:
         warehouse.replace_table(table, _as_stored(source.read(table), table))
 
 
-def _top_up(source: Source, warehouse: Warehouse, table: str) -> None:
-    """Add the rows above the highest id copied so far.
+def highest_copied(warehouse: Warehouse, table: str) -> int | None:
+    """The highest id in a copy that is being topped up; None before its first row."""
+    noted = warehouse.properties(table).get(_HIGHEST_ID)
+    return None if noted is None else int(noted)
+
+
+def add_rows(fresh: DataFrame, warehouse: Warehouse, table: str) -> None:
+    """Add rows above the highest id copied so far.
 
     They form a partition named after that id, so a top-up that failed is replaced by the next.
     """
-    noted = warehouse.properties(table).get(_HIGHEST_ID)
-    fresh = _as_stored(source.read(table, noted and int(noted)), table)
-    part = F.lit(noted or "start")
-    warehouse.replace_partitions(table, fresh.withColumn("copied_after", part), ["copied_after"])
+    before = highest_copied(warehouse, table)
+    part = F.lit("start" if before is None else str(before))
+    rows = _as_stored(fresh, table).withColumn("copied_after", part)
+    warehouse.replace_partitions(table, rows, ["copied_after"])
     copied = warehouse.read(table).where(F.col("copied_after") == part)
     highest = copied.agg(F.max(id_column(table))).first()[0]
     if highest is not None:
@@ -96,6 +105,15 @@ def interaction_clean_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return copy_into_scratch(spark, data_dir, "user_interaction").read("user_interaction")
 
 
+def interaction_incremental_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned copy of the interactions, built up by adding only each night's new rows."""
+    warehouse, table = Warehouse.scratch(spark), "user_interaction"
+    log = ParquetSource(spark, data_dir).read(table)
+    for night in id_ranges(log, id_column(table), REPLAYED_NIGHTS):
+        add_rows(log.where(night), warehouse, table)
+    return warehouse.read(table).drop("copied_after")
+
+
 def token_usage_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored copy of the language-model usage."""
     return copy_into_scratch(spark, data_dir, "genai_requests_usage").read("genai_requests_usage")

@@ -13,7 +13,7 @@ from turnwise.storage.warehouse import Warehouse
 
 # HyperLogLog sketches with 2**14 registers: about 16 KB each and a standard error of 0.8%.
 _SKETCH_BITS = 14
-_TEXT_BUCKETS = 2**14
+_TEXT_BUCKETS = 2**12
 
 
 def daily_sketches(warehouse: Warehouse) -> MergeTable:
@@ -86,22 +86,22 @@ def duration_quantiles(
 def frequent_user_texts(interactions: DataFrame, one_in: int = 200) -> DataFrame:
     """The texts that make up at least one in ``one_in`` of all user messages, with their counts.
 
-    A first pass counts hash buckets of the texts. A frequent text lies in a frequent bucket, of
-    which there are at most ``one_in``, and a second pass counts only the texts in those. The long
-    tail is never shuffled, and the counts come out exact.
+    A first pass counts a fixed number of hash buckets. A frequent text lies in a frequent bucket,
+    of which there are at most ``one_in``, and a second pass counts only the texts in those. Little
+    of the long tail is shuffled, and the counts come out exact.
     """
     texts = interactions.where(from_user() & F.col("text").isNotNull()).select(
         "text", F.pmod(F.xxhash64("text"), _TEXT_BUCKETS).alias("bucket")
     )
-    buckets = texts.groupBy("bucket").count()
-    messages = buckets.agg(F.sum("count")).scalar()
-    frequent = F.col("count") * one_in >= messages
+    buckets = dict(texts.groupBy("bucket").count().collect())
+    messages = sum(buckets.values())
+    frequent_buckets = [bucket for bucket, count in buckets.items() if count * one_in >= messages]
     return (
-        texts.join(F.broadcast(buckets.where(frequent)), "bucket", "left_semi")
+        texts.where(F.col("bucket").isin(frequent_buckets))
         .groupBy("text")
-        .count()
-        .where(frequent)
-        .select("text", F.col("count").alias("estimated_count"), messages.alias("total_messages"))
+        .agg(F.count("*").alias("estimated_count"))
+        .where(F.col("estimated_count") * one_in >= messages)
+        .withColumn("total_messages", F.lit(messages).cast("long"))
     )
 
 
