@@ -27,6 +27,7 @@ from turnwise.plans.ingest.checks import (
     quarantine,
 )
 from turnwise.plans.ingest.json_archive import archive_runs, read_archive
+from turnwise.plans.ingest.replace_log import LOG_TABLE, load_items_logged
 from turnwise.plans.ingest.runs import within_lookback
 from turnwise.sources.schemas import API_TABLES
 from turnwise.storage.journal import Journal
@@ -91,6 +92,14 @@ def test_a_run_with_usable_rows_clears_the_dates_it_lacks(spark, warehouse, monk
     assert values(warehouse.read(REJECTS_TABLE), "run") == ["20240303T090000Z"]
 
 
+def test_the_log_shows_the_days_that_a_stray_early_date_wiped(spark, warehouse):
+    stray = item("stray", None, run=SECOND_RUN, conversation_started_at="0001-01-01T00:00:00Z")
+    items = [item("old", "01-10"), item("new", "02-10", run=SECOND_RUN), stray]
+    load_items_logged(frame(spark, "conversation_list", items), warehouse)
+    cleared = warehouse.read(LOG_TABLE).where("action = 'cleared'")
+    assert tuples(cleared, "date", "min_date", "rows_removed") == [(on("01-10"), "0001-01-01", 1)]
+
+
 def test_a_run_that_lands_out_of_turn_does_not_undo_a_later_one(spark, warehouse):
     items = [item("old", "02-10"), item("old", "02-11"), item("new", "02-11", run=SECOND_RUN)]
     source = source_of(spark, conversation_list=items)

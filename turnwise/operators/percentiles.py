@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnwise.operators.skew import join_groups
+from turnwise.storage.scratch import materialize
 
 _BANDS_PER_DOUBLING = 512
 
@@ -24,11 +25,11 @@ def exact_percentiles(
 
     No group is sorted as a whole. Values are counted in a fixed number of narrow logarithmic
     bands, the counts tell which band holds each position, and only the distinct values of those
-    bands are put in order.
+    bands are put in order. ``rows`` is computed once.
     """
     sums = {"_count": F.col(value).isNotNull().cast("int"), **(sums or {})}
     magnitude = F.floor(F.log2(F.abs(F.col(value).cast("double")) + 1) * _BANDS_PER_DOUBLING)
-    values = (
+    values = materialize(
         rows.groupBy(*keys, value)
         .agg(*[F.sum(amount).alias(name) for name, amount in sums.items()])
         .withColumn("_band", F.when(F.col(value) < 0, -magnitude).otherwise(magnitude))
@@ -54,7 +55,7 @@ def exact_percentiles(
 
     in_band = Window.partitionBy(*keys, "_band").orderBy(value)
     return (
-        join_groups(values, bands.where(wanted), [*keys, "_band"])
+        join_groups(values, materialize(bands.where(wanted)), [*keys, "_band"])
         .repartition(*keys)
         .withColumn("_position", F.col("_below") + F.sum("_count").over(in_band))
         .groupBy(*keys)

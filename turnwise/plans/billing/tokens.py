@@ -10,6 +10,7 @@ from turnwise.operators.skew import join_groups
 from turnwise.plans.billing.activity import billing_inputs
 from turnwise.plans.interactions import from_user, placed
 from turnwise.sources.tables import read_table
+from turnwise.storage.scratch import materialize
 
 _BEFORE_ALL_TIMES = -(2**63)
 
@@ -60,7 +61,9 @@ def token_outliers(usage: DataFrame, spread: int = 3) -> DataFrame:
         {"q1": 25, "q3": 75},
         sums={"feature_tokens": F.col("total_tokens")},
     )
-    fences = quartiles.withColumn("fence", F.col("q3") + spread * (F.col("q3") - F.col("q1")))
+    fence = F.col("q3") + spread * (F.col("q3") - F.col("q1"))
+    # Once their size is known the fences can be broadcast, which spares a shuffle on few features.
+    fences = materialize(quartiles.withColumn("fence", fence))
     return (
         join_groups(totals, fences, ["feature"])
         .where(F.col("total_tokens") > F.col("fence"))

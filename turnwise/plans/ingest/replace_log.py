@@ -35,7 +35,7 @@ def load_items_logged(items: DataFrame, warehouse: Warehouse) -> None:
 
 
 def _entries(stored: DataFrame, incoming: DataFrame, run: Run, days: list[date]) -> DataFrame:
-    first, last = days[0], days[-1]
+    first, last = days[0].isoformat(), days[-1].isoformat()
     leaving = stored.where(F.col("date").between(first, last)).select("date")
     arriving = incoming.select("date", F.lit(True).alias("arriving"))
     inserted = F.count("arriving")
@@ -48,8 +48,8 @@ def _entries(stored: DataFrame, incoming: DataFrame, run: Run, days: list[date])
         .withColumns(
             {
                 "run_at": F.lit(run.at),
-                "min_date": F.lit(first.isoformat()),
-                "max_date": F.lit(last.isoformat()),
+                "min_date": F.lit(first),
+                "max_date": F.lit(last),
                 "run": F.lit(run.label),
             }
         )
