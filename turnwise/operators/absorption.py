@@ -43,7 +43,10 @@ def absorption(
 
 
 def _solve_as_matrix(chances: DataFrame, endings: Sequence[str]) -> DataFrame:
-    """Sum the series R + QR + QQR + ..., doubling the number of its terms with each step."""
+    """Sum the series R + QR + QQR + ..., doubling the number of its terms with each step.
+
+    The moves are collected. There is one per pair of nodes at most, and the nodes were counted.
+    """
     moves = chances.toArrow().to_pandas()
     nodes = sorted(set(moves["source"]))
     index = {node: place for place, node in enumerate(nodes)}

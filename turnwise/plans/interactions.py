@@ -40,7 +40,7 @@ def daily_volumes(interactions: DataFrame) -> DataFrame:
 
 
 def volume_calendars(volumes: DataFrame) -> DataFrame:
-    """One row per channel with its ``daily_volumes`` as a map from date to sessions."""
+    """One row per channel with its ``daily_volumes`` as a map of one entry per calendar day."""
     days = F.collect_list(F.struct("record_date", "sessions"))
     return volumes.groupBy("channel_name").agg(F.map_from_entries(days).alias("calendar"))
 

@@ -46,7 +46,10 @@ def session_changes(items: DataFrame) -> DataFrame:
 
 
 def _comparison_sides(ranges: DataFrame) -> DataFrame:
-    """For each two consecutive runs, a row for either of them with the dates that they share."""
+    """For each two consecutive runs, a row for either of them with the dates that they share.
+
+    ``ranges`` has one row per run, few enough to be put in order in one task.
+    """
     previous = F.lag(F.struct(*ranges.columns)).over(Window.orderBy("run_at"))
     pairs = ranges.withColumn("previous", previous).where(F.col("previous").isNotNull())
     sides = pairs.select(
@@ -93,7 +96,8 @@ def restatements(items: DataFrame, tags: OutcomeTags = DEFAULT_TAGS) -> DataFram
 def session_versions(items: DataFrame) -> DataFrame:
     """Each version of a session, valid from the run that brought it until the one that changed it.
 
-    A run that omits a session does not end its version, and the current one has no end.
+    A run that omits a session does not end its version, and the current one has no end. However
+    often a session is listed, it shrinks to one row per run before its history is put in order.
     """
     state = F.struct(
         "conversation_started_at",

@@ -130,7 +130,7 @@ class Warehouse:
         return report.select(date_column, *figures).orderBy(date_column)
 
     def partitions(self, table: str) -> list[dict[str, str]]:
-        """The partitions of a table, each as its columns' values in text; none if there is none."""
+        """The partitions of a table, if it exists, each as its columns' values in text."""
         if not self.exists(table):
             return []
         listed = self.spark.sql(f"SHOW PARTITIONS {self.full_name(table)}").collect()
