@@ -25,11 +25,18 @@ def with_position(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:
     """Add the number of earlier rows in the same group."""
+    return with_earlier_sum(rows, keys, order, F.lit(1), name)
+
+
+def with_earlier_sum(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
+) -> DataFrame:
+    """Add the sum of ``value`` over the earlier rows of the same group; 0 if there are none."""
 
     def add(within: Column, carried: Column) -> Column:
         return F.coalesce(within, F.lit(0)) + F.coalesce(carried, F.lit(0))
 
-    return _over_earlier_rows(rows, keys, order, F.lit(1), name, F.sum, add)
+    return _over_earlier_rows(rows, keys, order, value, name, F.sum, add)
 
 
 def with_earlier_max(
