@@ -72,8 +72,6 @@ DETECTORS = STRONG + WEAK
 # A scope ends at a blank line, at a section heading of an INI file and at a YAML document marker.
 SCOPE_BREAK = r"\n[ \t\r]*(?=\n|\[[\w .-]{1,80}\]\r?\n|---\r?\n)"
 
-_SECRETS = "array<struct<start: int, end: int, kind: string, role: string, linked_to: int>>"
-
 
 def find_secrets(
     docs: DataFrame,
@@ -83,10 +81,10 @@ def find_secrets(
 ) -> DataFrame:
     """Add ``secrets``: the reported parts by ``start``, and at one start in the detectors' order.
 
-    ``start`` and the exclusive ``end`` count code points. Parts are linked if they lie in one
-    scope with at most ``max_gap`` characters between them. ``linked_to`` is the start of the
-    nearest linked part, the earlier one at a tie. A weak part is left out if an earlier detector
-    found the same characters.
+    A part has ``start`` and an exclusive ``end`` in code points, ``kind``, ``role`` and
+    ``linked_to``: the start of the nearest linked part, the earlier one at a tie. Parts are linked
+    if they lie in one scope with at most ``max_gap`` characters between them. A weak part is left
+    out if an earlier detector found the same characters.
 
     Each row is scanned on its own, so null and repeated ids change nothing. A null or empty text
     has no secrets. Only rows with a secret or a strong part are shuffled.
@@ -103,9 +101,9 @@ def find_secrets(
     listed = F.transform(F.sort_array(F.collect_list(part)), lambda found: found.dropFields("rank"))
     findings = reported.groupBy("key").agg(listed.alias("secrets")).select("key.*", "secrets")
 
-    clean = docs.where(~suspect).withColumn("secrets", F.array().cast(_SECRETS))
     found = documents.attach(suspects.drop(name), findings.toDF(*documents.KEY, "secrets"))
-    return clean.union(found)
+    both = found.union(docs.where(~suspect).withColumn("secrets", F.lit(None)))
+    return both.withColumn("secrets", F.coalesce("secrets", F.array()))
 
 
 def redacted(text: Column, secrets: Column, marker: str = "[REDACTED]") -> Column:
