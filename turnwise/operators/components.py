@@ -22,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     pairs = materialize(ends.toDF("child", "parent").dropna().distinct())
     edges = pairs.where(F.col("child") != F.col("parent"))
     edge_count = edges.count()
-    stars = _merge_into_stars(edges, edge_count)
+    stars = merge_into_stars(edges, edge_count)
 
     sizes = stars.groupBy("parent").agg((F.count("*") + 1).alias("size"))
     children = lookup_join(stars, sizes, ["parent"], "child", edge_count)
@@ -36,7 +36,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
 
 
-def _merge_into_stars(edges: DataFrame, edge_count: int) -> DataFrame:
+def merge_into_stars(edges: DataFrame, edge_count: int) -> DataFrame:
     """Rewire the edges until each leads straight to the smallest node of its component."""
     while not _are_stars(edges):
         edges = materialize(_large_star(edges, edge_count))
