@@ -58,9 +58,24 @@ def test_columns_are_matched_by_name_and_new_ones_join_the_table(store):
     assert store([3], added="y") == [(1, "a", None), (2, "b", "x"), (3, None, "y")]
 
 
+def test_a_users_own_table_keeps_its_history_columns_and_settings(spark, warehouse, store):
+    name = warehouse.full_name("report")
+    spark.sql(
+        f"CREATE TABLE {name} (own string, Note string, Record_Date date) USING orc "
+        "PARTITIONED BY (Record_Date) TBLPROPERTIES ('team' = 'theirs')"
+    )
+    spark.sql(f"INSERT INTO {name} SELECT 'own', 'old', make_date(2024, 3, id) FROM range(1, 4)")
+    new = None, "new", "x"
+    assert store([2, 4], note="new", added="x") == [(1, "own", "old", None), (2, *new), (4, *new)]
+    assert warehouse.properties("report") == {"team": "theirs"}
+    assert all(file.endswith(".orc") for file in warehouse.read("report").inputFiles())
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == "STATIC"
+
+
 def test_a_table_that_would_be_overwritten_whole_is_refused(spark, warehouse, store):
     foreign = spark.sql("SELECT 'theirs' AS note, DATE '2024-01-01' AS record_date")
-    foreign.write.partitionBy("record_date").saveAsTable(warehouse.full_name("report"))
+    writer = foreign.write.option("partitionOverwriteMode", "static").partitionBy("record_date")
+    writer.saveAsTable(warehouse.full_name("report"))
     with pytest.raises(ValueError, match="would replace all"):
         store([1], note="ours")
     assert values(warehouse.read("report"), "note") == ["theirs"]
@@ -81,6 +96,24 @@ def test_a_failed_replacement_keeps_the_old_table(spark, warehouse):
     assert values(warehouse.read("copy"), "id") == [0, 1]
 
 
+@pytest.mark.parametrize("statement", ["TBLPROPERTIES (", "RENAME TO"])
+def test_a_replacement_that_stops_leaves_a_whole_copy(spark, warehouse, monkeypatch, statement):
+    def stopping(sql, run=spark.sql):
+        if statement in sql:
+            raise ConnectionError
+        return run(sql)
+
+    warehouse.replace_table("copy", spark.range(1))
+    whole = [0, 1] if statement == "RENAME TO" else [0]
+    for size in (2, 3):
+        with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+            patch.setattr(spark, "sql", stopping)
+            warehouse.replace_table("copy", spark.range(size))
+        assert values(warehouse.read("copy"), "id") == whole
+    warehouse.replace_table("copy", spark.range(4))
+    assert values(warehouse.read("copy"), "id") == [0, 1, 2, 3]
+
+
 def test_attached_files_are_found_by_a_relative_path_and_must_exist(spark, warehouse, tmp_path):
     path = os.path.relpath(tmp_path / "it's here")
     with pytest.raises(PySparkException, match="does not exist"):

@@ -1,9 +1,11 @@
 """Building a Spark session and sharing it between independent jobs."""
 
+import os
 import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,8 @@ SETTINGS = {
 }
 
 _override_lock = threading.Lock()
+# For each session and setting that is overridden: its usual value and how many blocks hold it.
+_overrides: dict[tuple[SparkSession, str], tuple[str | None, int]] = {}
 
 
 def build_session(
@@ -37,6 +41,15 @@ def build_session(
     return builder.getOrCreate()
 
 
+def expose_library(spark: SparkSession) -> None:
+    """Let the Python workers of a local session import this package from where it lies."""
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        folders = context.environment.get("PYTHONPATH", "").split(os.pathsep)
+        folders.append(str(Path(__file__).parents[1]))
+        context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, dict.fromkeys(folders)))
+
+
 def in_parallel(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> list:
     """Submit independent Spark actions at once and return their results in order.
 
@@ -65,16 +78,24 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of the session within the block, for one thread at a time."""
+    """Change settings of the session within the block.
+
+    Threads that want the same values may be in such blocks together; the last one restores them.
+    """
     with _override_lock:
-        usual = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in usual.items():
-                if value is None:
+        for name, value in settings.items():
+            usual, blocks = _overrides.get((spark, name)) or (spark.conf.get(name, None), 0)
+            spark.conf.set(name, value)
+            _overrides[spark, name] = usual, blocks + 1
+    try:
+        yield
+    finally:
+        with _override_lock:
+            for name in settings:
+                usual, blocks = _overrides.pop((spark, name))
+                if blocks > 1:
+                    _overrides[spark, name] = usual, blocks - 1
+                elif usual is None:
                     spark.conf.unset(name)
                 else:
-                    spark.conf.set(name, value)
+                    spark.conf.set(name, usual)

@@ -1,31 +1,37 @@
 """A database of Parquet tables in the Spark catalog."""
 
+import re
 import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from turnwise.operators.writers import spread_dates
-from turnwise.session import cached
+from turnwise.session import cached, overriding
 from turnwise.storage.scratch import scratch_folder
 
 Partition = Mapping[str, object]
 
-_DYNAMIC_OVERWRITE = "'partitionOverwriteMode' = 'dynamic'"
+_DYNAMIC_OVERWRITE = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
+_STATIC_OVERWRITE = re.compile("'partitionOverwriteMode' = 'static'", re.IGNORECASE)
+_IS_WHOLE = "turnwise.whole"
 
 
 class Warehouse:
     """The catalog database that the jobs write to. It is created if it does not exist.
 
-    Every write can be repeated with the same outcome. A table has one writer at a time.
+    Every write can be repeated with the same outcome. A table has one writer at a time. Partitioned
+    tables that were made elsewhere are written like any other and keep their own settings.
     """
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = spark
         self.database = database
+        self._writable: set[str] = set()
         place = f"LOCATION {_literal(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} {place}")
 
@@ -44,38 +50,58 @@ class Warehouse:
         return self.spark.catalog.tableExists(self.full_name(table))
 
     def read(self, table: str) -> DataFrame:
-        """All rows of a stored table."""
-        return self.spark.table(self.full_name(table))
+        """All rows of a stored table, or of its successor if ``replace_table`` stopped midway."""
+        try:
+            return self.spark.table(self.full_name(table))
+        except AnalysisException:
+            if not self._has_whole_successor(table):
+                raise
+            return self.spark.table(self.full_name(_successor(table)))
 
     def schema(self, table: str) -> StructType:
         """The columns of a table; none if it does not exist."""
-        return self.read(table).schema if self.exists(table) else StructType()
+        readable = self.exists(table) or self._has_whole_successor(table)
+        return self.read(table).schema if readable else StructType()
 
     def attach(self, table: str, path: str) -> None:
         """Make existing Parquet files readable as a table. They are neither copied nor owned."""
         files = f"parquet.{_identifier(path)}"
         self.spark.sql(f"CREATE VIEW {self.full_name(table)} AS SELECT * FROM {files}")
 
-    def replace_table(self, table: str, rows: DataFrame) -> None:
-        """Replace a table's rows and schema. The old copy stays until the new one is whole."""
-        target, incoming = self.full_name(table), self.full_name(f"{table}__incoming")
-        self.spark.sql(f"DROP TABLE IF EXISTS {incoming}")
-        self.spark.sql(f"CREATE TABLE {incoming} ({_definition(rows.schema)}) USING parquet")
-        rows.write.insertInto(incoming, overwrite=True)
-        self.spark.sql(f"DROP TABLE IF EXISTS {target}")
-        self.spark.sql(f"ALTER TABLE {incoming} RENAME TO {target}")
+    def replace_table(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Replace a table's rows and schema. Wherever this stops, a whole copy is there to read."""
+        self.finish_replacement(table)
+        successor = _successor(table)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name(successor)}")
+        self.replace_partitions(successor, rows, partition_by)
+        self.set_properties(successor, {_IS_WHOLE: "true"})
+        self._swap(table)
+
+    def finish_replacement(self, table: str) -> None:
+        """Put a table's successor in its place, if ``replace_table`` stopped just short of that."""
+        if self._has_whole_successor(table):
+            self._swap(table)
+
+    def _has_whole_successor(self, table: str) -> bool:
+        return _IS_WHOLE in self.properties(_successor(table))
+
+    def _swap(self, table: str) -> None:
+        name = self.full_name(table)
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.sql(f"ALTER TABLE {self.full_name(_successor(table))} RENAME TO {name}")
 
     def prepare(self, table: str, schema: StructType, partition_by: Sequence[str]) -> StructType:
-        """Create a partitioned table, or add the columns that it lacks; return its schema."""
+        """Create a table, or add the columns that it lacks; return its schema."""
         name = self.full_name(table)
         if not self.exists(table):
-            self.spark.sql(
-                f"CREATE TABLE {name} ({_definition(schema)}) USING parquet "
-                f"OPTIONS ({_DYNAMIC_OVERWRITE}) "
-                f"PARTITIONED BY ({', '.join(map(_identifier, partition_by))})"
-            )
-        elif _DYNAMIC_OVERWRITE not in self.spark.sql(f"SHOW CREATE TABLE {name}").collect()[0][0]:
-            raise ValueError(f"{name} lacks {_DYNAMIC_OVERWRITE}: a write would replace all of it")
+            columns = ", ".join(map(_identifier, partition_by))
+            layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({columns})"
+            definition = f"({_definition(schema)}) USING parquet {layout if columns else ''}"
+            self.spark.sql(f"CREATE TABLE {name} {definition}")
+        elif table not in self._writable:
+            if _STATIC_OVERWRITE.search(self.spark.sql(f"SHOW CREATE TABLE {name}").first()[0]):
+                raise ValueError(f"{name} demands static overwrites, which would replace all of it")
+        self._writable.add(table)
         stored = self.read(table).schema
         known = {column.lower() for column in stored.names}
         added = [field for field in schema if field.name.lower() not in known]
@@ -94,7 +120,8 @@ class Warehouse:
         aligned = rows.selectExpr(
             *[_identifier(column) if column.lower() in given else "NULL" for column in stored.names]
         )
-        aligned.write.insertInto(self.full_name(table), overwrite=True)
+        with overriding(rows.sparkSession, _DYNAMIC_OVERWRITE):
+            aligned.write.insertInto(self.full_name(table), overwrite=True)
         self.spark.catalog.refreshTable(self.full_name(table))
 
     def replace_date_range(
@@ -108,9 +135,11 @@ class Warehouse:
             if not self.exists(table):
                 self.prepare(table, rows.schema, [date_column])
             return
-        first, last = min(dates), max(dates)
-        stored = [date.fromisoformat(part[date_column]) for part in self.partitions(table)]
-        lacking = [day for day in stored if first <= day <= last and day not in dates]
+        stored, given = self.partitions(table), {day.isoformat() for day in dates}
+        if any(list(part) != [date_column] for part in stored):
+            raise ValueError(f"{self.full_name(table)} is not partitioned by {date_column} alone")
+        absent = {part[date_column] for part in stored} - given
+        lacking = [day for day in absent if min(given) <= day <= max(given)]
         self.replace_partitions(table, rows, [date_column])
         self.drop_partitions(table, [{date_column: day} for day in lacking])
 
@@ -126,16 +155,16 @@ class Warehouse:
     def read_report(self, table: str, date_column: str = "record_date") -> DataFrame:
         """A stored report for presentation: its date first, in ascending order."""
         report = self.read(table)
-        figures = [column for column in report.columns if column != date_column]
+        figures = [column for column in report.columns if column.lower() != date_column]
         return report.select(date_column, *figures).orderBy(date_column)
 
     def partitions(self, table: str) -> list[dict[str, str]]:
-        """The partitions of a table, if it exists, each as its columns' values in text."""
+        """The partitions of a table, if it exists, each as text by lower-case column name."""
         if not self.exists(table):
             return []
         listed = self.spark.sql(f"SHOW PARTITIONS {self.full_name(table)}").collect()
         steps = [[step.split("=", 1) for step in path.split("/")] for (path,) in listed]
-        return [{column: unquote(value) for column, value in path} for path in steps]
+        return [{column.lower(): unquote(value) for column, value in path} for path in steps]
 
     def add_partition(self, table: str, partition: Partition) -> None:
         """Register an empty partition."""
@@ -159,6 +188,10 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {self.full_name(table)} SET TBLPROPERTIES ({pairs})")
 
 
+def _successor(table: str) -> str:
+    return f"{table}__incoming"
+
+
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
