@@ -1,5 +1,6 @@
 """Upserts: what they rewrite, and how they survive repeats and stops."""
 
+from functools import partial
 from unittest.mock import Mock
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_spec, tuples
 from tests.inputs import frame, interaction
+from turnwise.operators.latest import latest_per_key
 from turnwise.plans.ingest.runs import landed_runs, of_runs
 from turnwise.plans.ingest.session_tables import (
     listed_sessions,
@@ -24,11 +26,6 @@ def add_up(rows, keys):
     return rows.groupBy(*keys).agg(F.sum("n").alias("n"))
 
 
-@pytest.fixture(autouse=True)
-def no_table_is_small(monkeypatch):
-    monkeypatch.setattr(merge_table, "SMALL_TABLE_ROWS", 0)
-
-
 @pytest.fixture
 def counts(warehouse):
     return MergeTable(warehouse, "counts", ["key"], add_up)
@@ -55,37 +52,39 @@ def test_keys_are_inserted_and_updated_once_per_position(counts, ones):
         counts.merge(ones("a"), 0)
 
 
-def test_a_table_stays_in_one_partition_until_it_is_large(counts, ones, warehouse, monkeypatch):
-    monkeypatch.setattr(merge_table, "SMALL_TABLE_ROWS", 2)
-    cohorts = []
-    for keys in (["a", None], ["b", None], ["c", None]):
-        counts.merge(ones(*keys))
-        cohorts.append(len(warehouse.partitions("counts")))
-    assert cohorts == [1, 1, 2]
-    assert tuples(counts.read()) == [(None, 3), ("a", 1), ("b", 1), ("c", 1)]
+def test_one_key_merges_never_rewrite_a_backlog(spark, counts, ones, warehouse, monkeypatch):
+    def rows_by_file():
+        return dict(warehouse.read("counts").groupBy("_metadata.file_path").count().collect())
 
+    monkeypatch.setattr(merge_table, "LAYERS_PER_FOLD", 3)
+    counts.merge(spark.range(90 * 100).selectExpr("concat(id % 90, '/', id) AS key", "1L AS n"))
+    for day in (0, 89, 45, 0):
+        before = rows_by_file()
+        counts.merge(ones(f"{day}/{day}"))
+        assert sum(rows for file, rows in rows_by_file().items() if file not in before) <= 6
+    assert counts.read().count() == 9_000
+    assert tuples(counts.read().where("n > 1")) == [("0/0", 3), ("45/45", 2), ("89/89", 2)]
 
-def test_an_endless_key_does_not_keep_old_rows_being_rewritten(counts, ones, warehouse):
-    def files_of_old():
-        return warehouse.read("counts").where("key = 'old'").select("_metadata.file_path").collect()
 
-    counts.merge(ones("old", "probe"))
-    counts.merge(ones("newer", "probe"))
-    before = files_of_old()
-    counts.merge(ones("newest", "probe"))
-    assert files_of_old() == before
-    assert tuples(warehouse.read("counts"), "key", "n") == tuples(counts.read())
+def test_a_load_may_bring_or_lack_a_column(spark, warehouse):
+    table = MergeTable(warehouse, "newest", ["key"], partial(latest_per_key, order=["at"]))
+    table.merge(spark.sql("SELECT explode(array('a', 'b')) AS key, 1 AS at"))
+    table.merge(spark.sql("SELECT 'b' AS key, 2 AS at, 'x' AS added"))
+    table.merge(spark.sql("SELECT 'c' AS key, 3 AS at"))
+    assert tuples(table.read()) == [("a", 1, None), ("b", 2, "x"), ("c", 3, None)]
 
 
-def test_cohorts_are_folded_and_subtotals_follow(counts, ones, warehouse, monkeypatch):
-    monkeypatch.setattr(merge_table, "FOLD_EVERY", 2)
-    cohorts = []
-    for number in range(1, 5):
+def test_layers_are_folded_and_subtotals_follow(counts, ones, warehouse, monkeypatch):
+    monkeypatch.setattr(merge_table, "LAYERS_PER_FOLD", 2)
+    monkeypatch.setattr(merge_table, "MAX_BROADCAST_KEYS", 0)
+    layers = []
+    for number in range(1, 6):
         counts.merge(ones(f"key{number}", "probe"))
-        cohorts.append(len(warehouse.partitions("counts")))
-        assert add_up(counts.subtotals("subtotal", add_up), []).first().n == 2 * number
-    assert cohorts == [1, 1, 2, 1]
-    assert tuples(counts.read()) == [*[(f"key{n}", 1) for n in range(1, 5)], ("probe", 4)]
+        layers.append(len(warehouse.partitions("counts")))
+        subtotals = counts.subtotals("subtotal", add_up).collect()
+        assert sum(-row.n if row.replaced else row.n for row in subtotals) == 2 * number
+    assert layers == [1, 1, 1, 2, 1]
+    assert tuples(counts.read()) == [*[(f"key{n}", 1) for n in range(1, 6)], ("probe", 5)]
 
 
 def test_a_merge_that_stops_halfway_is_invisible_and_leaves_nothing(counts, ones, monkeypatch):

@@ -2,25 +2,25 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.comparing import assert_matches_spec, assert_same_rows, run_sql, tuples, values
+from tests.comparing import assert_same_rows, run_sql, tuples, values
 from tests.inputs import arrow_table, at, interaction, model_call, write_tables
 from tests.odd_rows import odd_tables
 from turnwise.jobs import STREAMS
 from turnwise.specs import spec_sql
-from turnwise.storage import merge_table
 from turnwise.storage.warehouse import Warehouse
 from turnwise.streaming.budgets import budget_alerts, live_budgets
-from turnwise.streaming.ingest import live_conversations, stream_interaction_clean
+from turnwise.streaming.ingest import live_conversations
+from turnwise.streaming.replay import DELIVERIES, replay
 from turnwise.streaming.runner import StreamTarget
-from turnwise.streaming.tags import live_tag_counts, start_tag_context
+from turnwise.streaming.tags import SEEN_MESSAGES_TABLE, live_tag_counts
 from turnwise.streaming.visits import live_visits
 
 # For each stream, the SQL that states its final result and the way to read that result.
@@ -75,8 +75,7 @@ def crashed_and_resumed(request, spark, tmp_path_factory):
 
     tests = [test for test in request.session.items if "crashed_and_resumed" in test.fixturenames]
     names = [test.callspec.params["name"] for test in tests]
-    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
-        patch.setattr(merge_table, "SMALL_TABLE_ROWS", 0)
+    with ThreadPoolExecutor(5) as pool:
         return {name: pool.submit(feed, name, tmp_path_factory.mktemp(name)) for name in names}
 
 
@@ -122,23 +121,34 @@ def test_a_late_call_moves_an_alert_earlier(warehouse, tmp_path):
     assert alert_after((500, "03-01 09:00")) == (at("03-01 10:00"), 2000, 7600, 2)
 
 
-def test_a_limit_on_lateness_frees_the_state_of_the_tag_join(warehouse, tmp_path):
+def test_the_tag_join_crosses_midnight_and_reads_no_distant_dates(warehouse, tmp_path):
+    def use(number, time):
+        return {"tag_use_id": number, "interaction_id": number, "create_date": at(time)}
+
+    times = ["01-10 10:00", "03-01 23:59:30", "03-21 00:00:10"]
+    said = [interaction("s", time, interaction_id=number) for number, time in enumerate(times)]
     land(tmp_path, "tag_catalog", [])
-    for number, sent in enumerate(["03-01 10:00", "03-20 10:00"]):
-        land(tmp_path, "user_interaction", [interaction("s", sent, interaction_id=number)])
-        use = {"tag_use_id": number, "interaction_id": number, "create_date": at(sent)}
-        land(tmp_path, "tag_use", [use])
-    bounded = STREAMS["tag-context"]._replace(job=partial(start_tag_context, max_lateness="1 day"))
-    query = bounded.start(str(tmp_path), StreamTarget(warehouse, str(tmp_path / "at"), settings={}))
-    query.awaitTermination()
-    assert values(warehouse.read("live_tag_context"), "tag_use_id") == [0, 1]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
-
-
-def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
-    rows = odd_tables(seed=3)["user_interaction"]
+    land(tmp_path, "user_interaction", said[:2])
+    land(tmp_path, "tag_use", [use(2, "03-20 23:59:10")])
+    catch_up("tag-context", tmp_path, warehouse)
+    (distant,) = (f for f in warehouse.read(SEEN_MESSAGES_TABLE).inputFiles() if "2024-01-10" in f)
+    Path(urlparse(distant).path).write_text("damaged for the test, so that reading it would fail")
+
+    land(tmp_path, "user_interaction", said[2:])
+    land(tmp_path, "tag_use", [use(1, "03-02 00:00:30")])
+    catch_up("tag-context", tmp_path, warehouse)
+    assert values(warehouse.read("live_tag_context"), "offset_seconds") == [-60, 60]
+
+
+def test_a_table_of_many_files_feeds_every_start(spark, tmp_path):
+    rows, sizes = odd_tables(seed=3)["user_interaction"], []
     for part in range(7):
         land(tmp_path, "user_interaction", rows[part::7])
-    whole = write_tables(tmp_path / "whole", user_interaction=rows)
-    result = stream_interaction_clean(spark, str(tmp_path))
-    assert_matches_spec(result, "stream_interaction_clean", whole)
+
+    def start(stream, target):
+        sizes.append(batches := [])
+        return target.for_each_batch(stream, lambda batch, _: batches.append(batch.count()))
+
+    replay(spark, str(tmp_path), ["user_interaction"], start)
+    per_start = list(map(sum, sizes))
+    assert len(per_start) == DELIVERIES and min(per_start) > 100 and sum(per_start) == len(rows)

@@ -49,13 +49,14 @@ def by_session_day(rows: DataFrame, keys: Sequence[str] = ("session_code",)) ->
     )
 
 
-def with_session_charges(session_days: DataFrame) -> DataFrame:
+def with_session_charges(session_days: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add what the session is charged on each date on which it has interactions.
 
     That is its whole duration, however many dates it spans, and the rounded mean of all its token
-    counts. ``billed`` is false for a date on which it only used tokens.
+    counts. ``billed`` is false for a date on which it only used tokens. Further ``keys`` tell
+    versions of a session apart.
     """
-    session = Window.partitionBy("session_code")
+    session = Window.partitionBy("session_code", *keys)
     seconds = F.max("last_second").over(session) - F.min("first_second").over(session)
     tokens, token_rows = F.sum("tokens").over(session), F.sum("token_rows").over(session)
     return session_days.withColumns(

@@ -21,7 +21,7 @@ def daily_totals(session_days: DataFrame, keys: Sequence[str] = ()) -> DataFrame
 
     Interactions without a code count as one session that is billed but not counted.
     """
-    lines = with_session_charges(session_days).where("billed")
+    lines = with_session_charges(session_days, keys).where("billed")
     return lines.groupBy(*keys, "record_date").agg(
         F.sum(minutes("session_seconds")).alias("total_duration_minutes"),
         F.sum("session_tokens").alias("token_usage"),

@@ -1,32 +1,28 @@
 """Upserts into a Parquet table, applied exactly once."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnwise.operators.skew import join_groups, key_hash
+from turnwise.operators.skew import key_hash
 from turnwise.session import cached
 from turnwise.storage.warehouse import Warehouse
 
 Combine = Callable[[DataFrame, Sequence[str]], DataFrame]
-Partitions = set[tuple[int, int]]
 
-SMALL_TABLE_ROWS = 1_000_000
-FOLD_EVERY = 16
+LAYERS_PER_FOLD = 16
 MAX_BROADCAST_KEYS = 5_000_000
 
-_LAYOUT = ("cohort", "version")
-_PROPERTY = "turnwise.last_merge"
+_PROPERTY = "turnwise.layers"
 
 
 class _LastMerge(NamedTuple):
-    version: int
     position: int | None
-    partitions: Partitions
+    layers: list[int]
 
 
 @dataclass(frozen=True)
@@ -36,10 +32,10 @@ class MergeTable:
     ``combine(rows, keys)`` folds stored and new rows of the same key into the rows to keep. It
     must accept its own output.
 
-    A key lies in the partition, its cohort, of the merge that last changed it. Conversations are
-    short, so a merge rewrites a few recent cohorts rather than the whole history. It writes them
-    beside the old ones under the next version number and then names the current partitions in a
-    table property. A merge that stops halfway is invisible to ``read`` and can be run again.
+    A merge writes one partition, a layer, that holds only the keys it changes: their new rows,
+    which shadow those of older layers, and a copy of the rows that they ``replaced``. It then
+    names the layer in a table property, so a merge that stops halfway is invisible and can be run
+    again. Layers are folded once many of them together have outgrown the oldest.
     """
 
     warehouse: Warehouse
@@ -53,7 +49,7 @@ class MergeTable:
 
     def read(self) -> DataFrame:
         """The rows as of the last finished merge."""
-        return self._rows(self._last_merge().partitions).drop(*_LAYOUT)
+        return self._unshadowed(self._rows(self._last_merge().layers))
 
     def merge(self, changes: DataFrame, position: int | None = None) -> None:
         """Insert new keys and update known ones. A repeat of the last ``position`` is skipped."""
@@ -66,95 +62,79 @@ class MergeTable:
                     f"{self.name} is at position {last.position} but was given {position}; "
                     "a stream with a new checkpoint needs a new table"
                 )
-        version = last.version + 1
-        self._drop(self.name, self._held(self.name) - last.partitions)
-        if self._is_small(last.partitions):
-            superseded = self._rewrite_all(last.partitions, changes, version)
-        else:
-            with cached(self.combine(changes, self.keys)) as combined:
-                superseded = self._rewrite_touched(last.partitions, combined, version)
-        finished = [version, position, sorted(self._held(self.name) - superseded)]
-        self.warehouse.set_properties(self.name, {_PROPERTY: json.dumps(finished)})
-        self._drop(self.name, superseded)
+        with cached(self.combine(changes, self.keys)) as fresh:
+            old = self._stored_for(fresh, last.layers) if last.layers else fresh.limit(0)
+            new = self.combine(old.unionByName(fresh, allowMissingColumns=True), self.keys)
+            layer = new.withColumn("replaced", F.lit(False)).unionByName(
+                old.withColumn("replaced", F.lit(True)), allowMissingColumns=True
+            )
+            layers = self._add_layer(layer, last.layers, position)
+        if folded := self._due_for_folding(layers):
+            self._add_layer(self._folded(folded), layers, position, instead_of=folded)
 
     def subtotals(self, table: str, summarise: Combine) -> DataFrame:
-        """Keep a summary of each cohort in ``table`` and return all of it.
+        """Keep a summary of each layer in ``table`` and return all of it.
 
-        Only cohorts that changed since the last call are summarised again, so a report that adds
-        up the subtotals follows every merge without reading the whole history.
+        The totals of the current rows are these subtotals, less those marked ``replaced``. Each
+        layer is summarised once, so a report follows every merge without reading the history.
         """
-        current, held = self._last_merge().partitions, self._held(table)
-        changed = summarise(self._rows(current - held), _LAYOUT)
-        self.warehouse.replace_partitions(table, changed, _LAYOUT)
+        current, held = set(self._last_merge().layers), self._held(table)
+        added = summarise(self._rows(current - held), ["layer", "replaced"])
+        self.warehouse.replace_partitions(table, added, ["layer"])
         self._drop(table, held - current)
-        return self.warehouse.read(table).drop(*_LAYOUT)
-
-    def _is_small(self, current: Partitions) -> bool:
-        """Whether looking for the cohorts to rewrite would cost more than rewriting everything."""
-        if len(current) != 1:
-            return not current
-        return self._rows(current).count() <= SMALL_TABLE_ROWS
-
-    def _rewrite_all(self, current: Partitions, changes: DataFrame, version: int) -> Partitions:
-        """Write all rows as one new cohort, and return the partitions that it supersedes."""
-        if current:
-            stored = self._rows(current).drop(*_LAYOUT)
-            changes = stored.unionByName(changes, allowMissingColumns=True)
-        self._write(self.combine(changes, self.keys).withColumn("cohort", F.lit(version)), version)
-        return current
-
-    def _rewrite_touched(self, current: Partitions, changes: DataFrame, version: int) -> Partitions:
-        """Write the new cohort and the rest of those that it takes keys from; return the latter."""
-        first_folded = _first_folded_cohort(version)
-        folded = {(cohort, made) for cohort, made in current if cohort >= first_folded}
-        superseded = folded | self._touched(current - folded, changes)
-
-        stored, cohort = self._rows(superseded).drop("version"), F.col("cohort")
-        changed_keys = changes.select(*self.keys)
-        moving = join_groups(stored, changed_keys, self.keys, "left_semi").drop("cohort")
-        updated = self.combine(moving.unionByName(changes), self.keys)
-        staying = join_groups(stored, changed_keys, self.keys, "left_anti")
-        rows = staying.unionByName(updated.withColumn("cohort", F.lit(version)))
-        new_cohort = F.when(cohort >= first_folded, version).otherwise(cohort)
-        self._write(rows.withColumn("cohort", new_cohort), version)
-        return superseded
-
-    def _touched(self, partitions: Partitions, changes: DataFrame) -> Partitions:
-        """The partitions that hold a changed key. A clash of hashes only adds one needlessly."""
-        key = key_hash(self.keys).alias("key")
-        changed = changes.select(key)
+        return self.warehouse.read(table).drop("layer")
+
+    def _stored_for(self, changes: DataFrame, layers: list[int]) -> DataFrame:
+        """The current rows of the changed keys. A clash of hashes only adds a key needlessly."""
+        changed = changes.select(key_hash(self.keys).alias("_changed"))
         if changes.count() <= MAX_BROADCAST_KEYS:
             changed = F.broadcast(changed)
-        known = self._rows(partitions).select(key, *_LAYOUT).join(changed, "key", "left_semi")
-        return {tuple(row) for row in known.select(*_LAYOUT).distinct().collect()}
-
-    def _write(self, rows: DataFrame, version: int) -> None:
-        stamped = rows.withColumn("version", F.lit(version))
-        self.warehouse.replace_partitions(self.name, stamped, _LAYOUT)
+        is_changed = key_hash(self.keys) == F.col("_changed")
+        return self._unshadowed(self._rows(layers).join(changed, is_changed, "left_semi"))
 
-    def _last_merge(self) -> _LastMerge:
-        noted = self.warehouse.properties(self.name).get(_PROPERTY)
-        version, position, partitions = json.loads(noted) if noted else (0, None, [])
-        return _LastMerge(version, position, set(map(tuple, partitions)))
+    def _unshadowed(self, rows: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("layer")))
+        ranked = rows.where(~F.col("replaced")).withColumn("_age", age)
+        return ranked.where(F.col("_age") == 1).drop("_age", "layer", "replaced")
 
-    def _rows(self, partitions: Partitions) -> DataFrame:
-        labels = [f"{cohort}/{version}" for cohort, version in sorted(partitions)]
-        return self.warehouse.read(self.name).where(F.concat_ws("/", *_LAYOUT).isin(labels))
+    def _due_for_folding(self, layers: list[int]) -> list[int]:
+        """Enough newest layers, of which the oldest is no larger than the rest together.
 
-    def _held(self, table: str) -> Partitions:
-        partitions = self.warehouse.partitions(table)
-        return {(int(part["cohort"]), int(part["version"])) for part in partitions}
+        A row is thus rewritten only when its layer at least doubles.
+        """
+        starts = range(len(layers) - LAYERS_PER_FOLD + 1)
+        counts = dict(self._rows(layers).groupBy("layer").count().collect()) if starts else {}
+        sizes = [counts.get(layer, 0) for layer in layers]
+        return next((layers[at:] for at in starts if sizes[at] <= sum(sizes[at + 1 :])), [])
+
+    def _folded(self, layers: list[int]) -> DataFrame:
+        """What one merge in place of these would have written."""
+        key = Window.partitionBy(*self.keys)
+        first, last = F.min("layer").over(key), F.max("layer").over(key)
+        needed = F.col("layer") == F.when(F.col("replaced"), first).otherwise(last)
+        return self._rows(layers).withColumn("_needed", needed).where("_needed").drop("_needed")
+
+    def _add_layer(
+        self, rows: DataFrame, layers: list[int], position: int | None, instead_of: Sequence[int] = ()
+    ) -> list[int]:
+        number = max(layers, default=0) + 1
+        self._drop(self.name, self._held(self.name) - set(layers))
+        numbered = rows.withColumn("layer", F.lit(number))
+        self.warehouse.replace_partitions(self.name, numbered, ["layer"])
+        layers = [layer for layer in layers if layer not in instead_of] + [number]
+        self.warehouse.set_properties(self.name, {_PROPERTY: json.dumps([position, layers])})
+        self._drop(self.name, instead_of)
+        return layers
 
-    def _drop(self, table: str, partitions: Partitions) -> None:
-        self.warehouse.drop_partitions(table, [dict(zip(_LAYOUT, part)) for part in partitions])
+    def _last_merge(self) -> _LastMerge:
+        noted = self.warehouse.properties(self.name).get(_PROPERTY)
+        return _LastMerge(*json.loads(noted)) if noted else _LastMerge(None, [])
 
+    def _rows(self, layers: Collection[int]) -> DataFrame:
+        return self.warehouse.read(self.name).where(F.col("layer").isin(sorted(layers)))
 
-def _first_folded_cohort(version: int) -> int:
-    """Every 16th merge takes in the last 16 cohorts, every 256th the last 256, and so on.
+    def _held(self, table: str) -> set[int]:
+        return {int(part["layer"]) for part in self.warehouse.partitions(table)}
 
-    The number of cohorts then grows with the logarithm of the number of merges.
-    """
-    span = 1
-    while version % (span * FOLD_EVERY) == 0:
-        span *= FOLD_EVERY
-    return version - span + 1
+    def _drop(self, table: str, layers: Collection[int]) -> None:
+        self.warehouse.drop_partitions(table, [{"layer": layer} for layer in layers])

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from turnwise.functions.messages import BOT, USER, contents
-from turnwise.functions.times import utc_date
+from turnwise.functions.times import text_date, utc_date
 from turnwise.operators.documents import with_document
 from turnwise.operators.latest import latest_per_key
+from turnwise.operators.skew import join_groups
 from turnwise.plans.current import FETCH_ORDER
 from turnwise.plans.ingest.answers import answer_rows, deliveries, parse_pages
 from turnwise.plans.ingest.snapshots import with_clean_text
@@ -61,7 +62,7 @@ def start_detail_ingest(details: DataFrame, target: StreamTarget) -> StreamingQu
         rejected = F.col("reason").isNotNull()
         with cached(batch):
             rejects = batch.where(rejected).select(*fetch, "reason", "raw_text")
-            _store_batch(target.warehouse, REJECTED_FETCHES_TABLE, rejects, number)
+            target.store_batch(REJECTED_FETCHES_TABLE, rejects, number)
             documents = batch.where(~rejected).drop("reason", "raw_text")
             live_conversations(target.warehouse).merge(documents, number)
 
@@ -71,24 +72,21 @@ def start_detail_ingest(details: DataFrame, target: StreamTarget) -> StreamingQu
 def start_answer_feed(pages: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Append each delivered answer when it is first seen, however much later it comes again.
 
-    The state holds the times of the first and the latest batch with a record, which are equal only
-    in its first batch. Unlike ``dropDuplicates``, this merges copies before they are shuffled.
+    A batch is compared with what earlier batches stored for the same dates. The feed's files are
+    sorted by date, so their statistics let it skip the rest.
     """
     records = answer_rows(deliveries(parse_pages(pages))).where(F.col("message_id").isNotNull())
-    unseen = (
-        records.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*_ANSWER)
-        .agg(F.min("batch_time").alias("first_seen_at"), F.max("batch_time").alias("last_seen_at"))
-        .where(F.col("first_seen_at") == F.col("last_seen_at"))
-        .drop("last_seen_at")
-    )
-    store = partial(_store_batch, target.warehouse, ANSWER_FEED_TABLE)
-    return target.for_each_batch(unseen, store, mode="update")
-
 
-def _store_batch(warehouse: Warehouse, table: str, rows: DataFrame, number: int) -> None:
-    """Append a batch as a partition of its own, so that a repeated batch replaces itself."""
-    warehouse.replace_partitions(table, rows.withColumn("batch", F.lit(number)), ["batch"])
+    def handle(batch: DataFrame, number: int) -> None:
+        with cached(batch.distinct().withColumn("date", text_date("delivered_at"))) as unseen:
+            if target.warehouse.exists(ANSWER_FEED_TABLE):
+                dates = [day for (day,) in unseen.select("date").dropna().distinct().collect()]
+                same_dates = F.col("date").isin(dates) | F.col("date").isNull()
+                seen = target.batches_before(ANSWER_FEED_TABLE, number).where(same_dates)
+                unseen = join_groups(unseen, seen, _ANSWER, "left_anti")
+            target.store_batch(ANSWER_FEED_TABLE, unseen.sortWithinPartitions("date"), number)
+
+    return target.for_each_batch(records.select(*_ANSWER), handle)
 
 
 def stream_interaction_clean(spark: SparkSession, data_dir: str) -> DataFrame:

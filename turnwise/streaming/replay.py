@@ -9,17 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from turnwise.operators.id_ranges import id_ranges
 from turnwise.session import in_parallel
 from turnwise.sources.schemas import id_column
-from turnwise.sources.tables import read_table, stream_table, table_path
+from turnwise.sources.tables import read_table, stream_table
 from turnwise.storage.scratch import scratch_folder
 from turnwise.storage.warehouse import Warehouse
-from turnwise.streaming.runner import STATE_ON_DISK, StreamTarget
+from turnwise.streaming.runner import StreamTarget
 
 DELIVERIES = 3
 
-_ROWS_PER_TASK = 100_000
-_ROWS_IN_MEMORY_PER_CORE = 1_000_000
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 def replay(
     spark: SparkSession,
@@ -34,45 +30,24 @@ def replay(
     job is started from its checkpoint with ``start(*streams, target)`` and runs until it has
     caught up, as a scheduled job would.
     """
-    rows = sum(read_table(spark, data_dir, table).count() for table in tables)
-    checkpoint = scratch_folder(spark, "checkpoint")
-    target = StreamTarget(Warehouse.scratch(spark), checkpoint, settings=_sized_for(spark, rows))
+    target = StreamTarget(Warehouse.scratch(spark), scratch_folder(spark, "checkpoint"))
     feeds = [partial(_deliveries, spark, data_dir, table, unused) for table in tables]
     for streams in zip(*in_parallel(spark, feeds)):
         start(*[stream.drop(*unused) for stream in streams], target).awaitTermination()
     return target.warehouse
 
 
-def _sized_for(spark: SparkSession, rows: int) -> dict[str, str]:
-    """Settings for a stream of known length.
-
-    Spark keeps a store of state for every shuffle partition and never merges small ones, so a short
-    history gets fewer partitions than the session has. Only a long one needs its state on disk.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    partitions = min(max(rows // _ROWS_PER_TASK, cores), int(spark.conf.get(_PARTITIONS)))
-    store = STATE_ON_DISK if rows > cores * _ROWS_IN_MEMORY_PER_CORE else {}
-    return {_PARTITIONS: str(partitions), **store}
-
-
 def _deliveries(
     spark: SparkSession, data_dir: str, table: str, unused: Collection[str]
 ) -> list[DataFrame]:
     """For each start of a job, the stream of the table's files that have arrived by then.
 
-    A table of many files is there from the first start, and is read in batches from where it lies.
-    Any other is split into folders by its ids, and each start sees one folder more.
+    The table is split into folders by its ids, and each start sees one folder more.
     """
-    rows = read_table(spark, data_dir, table).drop(*unused)
-    if files_per_batch := len(rows.inputFiles()) // DELIVERIES:
-        in_place = stream_table(spark, table_path(data_dir, table), table, files_per_batch)
-        return [in_place] * DELIVERIES
-
-    inbox = scratch_folder(spark, "inbox")
+    rows, inbox = read_table(spark, data_dir, table).drop(*unused), scratch_folder(spark, "inbox")
 
     def land(number: int, ids: str) -> None:
-        writer = rows.where(ids).write.option("maxRecordsPerFile", _ROWS_PER_TASK)
-        writer.parquet(f"{inbox}/{number}")
+        rows.where(ids).write.parquet(f"{inbox}/{number}")
 
     ranges = id_ranges(rows, id_column(table), DELIVERIES)
     in_parallel(spark, [partial(land, number, ids) for number, ids in enumerate(ranges)])

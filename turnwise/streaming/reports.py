@@ -1,14 +1,14 @@
 """The two daily reports, kept current.
 
 A late row can change any date of its session, so no watermark is set. Sessions are merged into a
-table instead, and a report is the sum of daily subtotals of which only the changed are redone.
+table instead, and a report adds up daily subtotals of what each merge brought and replaced.
 """
 
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -64,9 +64,9 @@ def start_call_flow(
         sessions.merge(batch, number)
         counts = (
             _add_up(sessions.subtotals("live_call_flow_subtotal", _count_outcomes))
-            .where(F.col("record_date") >= first_date)
-            .withColumn("mean_seconds", F.try_divide("seconds", "timed_sessions"))
-            .drop("seconds", "timed_sessions")
+            .where((F.col("record_date") >= first_date) & (F.col("call_offered") > 0))
+            .withColumn("mean_seconds", F.try_divide(F.col("seconds").cast("double"), "timed"))
+            .drop("seconds", "timed")
         )
         target.warehouse.replace_table(LIVE_CALL_FLOW_TABLE, counts)
 
@@ -80,14 +80,17 @@ def _count_outcomes(sessions: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.count_if("contained").alias("contained_sessions"),
         F.count_if("requested").alias("caller_requested"),
         F.count_if(~F.col("agent") & ~F.col("contained")).alias("abandoned_sessions"),
-        F.sum(F.col("duration_in_seconds").cast("double")).alias("seconds"),
-        F.count("duration_in_seconds").alias("timed_sessions"),
+        F.sum(F.col("duration_in_seconds").cast("decimal(20,0)")).alias("seconds"),
+        F.count("duration_in_seconds").alias("timed"),
     )
 
 
 def _add_up(subtotals: DataFrame) -> DataFrame:
-    figures = [column for column in subtotals.columns if column != "record_date"]
-    return subtotals.groupBy("record_date").agg(*[F.sum(name).alias(name) for name in figures])
+    def net(name: str) -> Column:
+        return F.sum(F.when(F.col("replaced"), -F.col(name)).otherwise(F.col(name))).alias(name)
+
+    figures = subtotals.drop("record_date", "replaced").columns
+    return subtotals.groupBy("record_date").agg(*map(net, figures))
 
 
 def stream_billing_daily(spark: SparkSession, data_dir: str) -> DataFrame:

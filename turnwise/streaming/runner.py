@@ -1,49 +1,48 @@
 """Starting a streaming job."""
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from turnwise.session import overriding
 from turnwise.storage.warehouse import Warehouse
 
-# Rows are accepted however late they come, so state must not have to fit in memory.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 @dataclass(frozen=True)
 class StreamTarget:
     """Where a streaming job writes, where it notes its progress, and how often it runs.
 
     Without an ``interval``, such as ``"5 minutes"``, a job takes what has arrived and stops.
-    Starting it again with the same ``checkpoint`` carries on from there. ``settings`` hold for this
-    job only.
+    Starting it again with the same ``checkpoint`` carries on from there.
+
+    Rows are accepted however late they come, so nothing could ever leave a state store. What a job
+    has to remember is kept in tables instead.
     """
 
     warehouse: Warehouse
     checkpoint: str
     interval: str | None = None
-    settings: Mapping[str, str] = field(default_factory=STATE_ON_DISK.copy)
 
     def append_to(self, table: str, stream: DataFrame) -> StreamingQuery:
         """Append the stream's rows to a table, exactly once."""
-        with overriding(stream.sparkSession, self.settings):
-            return self._writer(stream).format("parquet").toTable(self.warehouse.full_name(table))
+        return self._writer(stream).format("parquet").toTable(self.warehouse.full_name(table))
 
     def for_each_batch(
-        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
+        self, stream: DataFrame, handle: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
         """Call ``handle`` with each batch and its number; after a stop, one may come again."""
-        with overriding(stream.sparkSession, self.settings):
-            return self._writer(stream).outputMode(mode).foreachBatch(handle).start()
+        return self._writer(stream).foreachBatch(handle).start()
+
+    def store_batch(self, table: str, rows: DataFrame, number: int, *partition_by: str) -> None:
+        """Append rows in partitions of their own, so that a repeated batch replaces itself."""
+        numbered = rows.withColumn("batch", F.lit(number))
+        self.warehouse.replace_partitions(table, numbered, [*partition_by, "batch"])
+
+    def batches_before(self, table: str, number: int) -> DataFrame:
+        """What ``store_batch`` has stored for the batches before that one."""
+        return self.warehouse.read(table).where(F.col("batch") < number).drop("batch")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         writer = stream.writeStream.option("checkpointLocation", self.checkpoint)

@@ -1,18 +1,17 @@
-"""Watching tags as they are set.
+"""Watching tags as they are set."""
 
-Both jobs keep every row by default, so their state grows with the history. Where rows are known
-to be at most so late, ``max_lateness`` (such as ``"30 days"``) sets a watermark that bounds it.
-"""
-
-from collections.abc import Sequence
+import math
+from collections.abc import Collection, Sequence
+from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from turnwise.functions.times import SECOND_MICROS
-from turnwise.operators.skew import HotKeys, find_hot_keys
+from turnwise.functions.times import SECOND_MICROS, utc_date
+from turnwise.operators.writers import spread_dates
+from turnwise.session import cached
 from turnwise.sources.tables import read_table
 from turnwise.storage.merge_table import MergeTable
 from turnwise.storage.warehouse import Warehouse
@@ -20,17 +19,18 @@ from turnwise.streaming.replay import replay
 from turnwise.streaming.runner import StreamTarget
 
 TAG_CONTEXT_TABLE = "live_tag_context"
+SEEN_USES_TABLE = "live_tag_context_use"
+SEEN_MESSAGES_TABLE = "live_tag_context_message"
 
 
 def live_tag_counts(warehouse: Warehouse) -> MergeTable:
     """The table of uses per sliding window and tag name."""
     keys = ["window_start", "window_end", "tag_name"]
-    return MergeTable(warehouse, "live_tag_count", keys, _newest_count)
+    return MergeTable(warehouse, "live_tag_count", keys, _add_uses)
 
 
-def _newest_count(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A window's running count only grows, so its largest is its newest."""
-    return rows.groupBy(*keys).agg(F.max("uses").alias("uses"))
+def _add_uses(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sum("uses").alias("uses"))
 
 
 def start_tag_counts(
@@ -39,23 +39,14 @@ def start_tag_counts(
     catalog: DataFrame,
     window: str = "1 hour",
     slide: str = "15 minutes",
-    max_lateness: str | None = None,
 ) -> StreamingQuery:
     """Count the uses of each named tag in sliding windows of their own time."""
-    names = catalog.select("tag_id", "tag_name").dropna()
-    counts = (
-        _dated(uses, max_lateness)
-        .join(names, "tag_id")
-        .groupBy(F.window("create_date", window, slide), "tag_name")
-        .agg(F.count("*").alias("uses"))
-        .selectExpr("window.start AS window_start", "window.end AS window_end", "tag_name", "uses")
+    windowed = (
+        uses.join(catalog.select("tag_id", "tag_name").dropna(), "tag_id")
+        .select(F.window("create_date", window, slide), "tag_name")
+        .selectExpr("window.start window_start", "window.end window_end", "tag_name", "1 uses")
     )
-
-    def handle(batch: DataFrame, _: int) -> None:
-        # A repeated batch is merged again, which is harmless: skipping it would lose its state.
-        live_tag_counts(target.warehouse).merge(batch)
-
-    return target.for_each_batch(counts, handle, mode="update")
+    return target.for_each_batch(windowed, live_tag_counts(target.warehouse).merge)
 
 
 def start_tag_context(
@@ -64,39 +55,57 @@ def start_tag_context(
     target: StreamTarget,
     catalog: DataFrame,
     within_seconds: int = 60,
-    max_lateness: str | None = None,
-    hot: HotKeys = HotKeys(["interaction_id"]),
 ) -> StreamingQuery:
     """Pair each tag use with the interaction that set it, whichever of them arrives first.
 
-    Uses of the ``hot`` interaction ids are spread over several tasks. As these decide where state
-    is kept, they must stay the same for the life of a checkpoint.
+    Both sides are stored by date. A pair is made in the batch that brings the later of the two,
+    which reads only those dates of the other side that lie within reach of its own rows.
     """
-    tagged = _dated(uses, max_lateness).select(
-        "tag_use_id",
-        "tag_id",
-        F.col("interaction_id").alias("set_by"),
-        F.col("create_date").alias("tagged_at"),
-        hot.salt("tag_use_id").alias("use_salt"),
-    )
-    said = _dated(interactions, max_lateness).select(
-        "interaction_id",
-        "session_code",
-        "channel_name",
-        "text",
-        F.col("create_date").alias("said_at"),
-        hot.all_salts().alias("salt"),
-    )
-    said_at, reach = F.col("said_at"), F.expr(f"INTERVAL {within_seconds:d} SECONDS")
-    match = [
-        F.col("set_by") == F.col("interaction_id"),
-        F.col("use_salt") == F.col("salt"),
-        F.col("tagged_at") >= said_at - reach,
-        F.col("tagged_at") <= said_at + reach,
-    ]
-    offset = (F.unix_micros("tagged_at") - F.unix_micros(said_at)) / SECOND_MICROS
-    pairs = (
-        tagged.join(said, match)
+    sides = {
+        SEEN_USES_TABLE: uses.select("interaction_id", "create_date", "tag_use_id", "tag_id"),
+        SEEN_MESSAGES_TABLE: interactions.select(
+            "interaction_id", "create_date", "session_code", "channel_name", "text"
+        ),
+    }
+    first, second = (rows.withColumn("side", F.lit(table)) for table, rows in sides.items())
+    both = first.unionByName(second, allowMissingColumns=True).dropna(subset="create_date")
+
+    def store(batch: DataFrame, table: str, number: int) -> tuple[DataFrame, Column]:
+        """One side's new rows, and the condition for the dates on which their partners lie."""
+        rows = batch.where(F.col("side") == table).select(*sides[table].columns, "date")
+        sizes = dict(rows.groupBy("date").agg(F.count("*") * len(rows.columns)).collect())
+        spread = spread_dates(rows, "date", sizes, F.struct(*rows.columns[:3]))
+        target.store_batch(table, spread, number, "date")
+        stored = target.warehouse.read(table).where(F.col("batch") == number)
+        return stored, _within_reach(sizes, within_seconds)
+
+    def handle(batch: DataFrame, number: int) -> None:
+        with cached(batch):
+            new_uses, near_uses = store(batch, SEEN_USES_TABLE, number)
+            new_messages, near_messages = store(batch, SEEN_MESSAGES_TABLE, number)
+        messages = target.batches_before(SEEN_MESSAGES_TABLE, number + 1).where(near_uses)
+        waiting = target.batches_before(SEEN_USES_TABLE, number).where(near_messages)
+        pair = partial(_pairs, catalog=catalog, within_seconds=within_seconds)
+        pairs = pair(new_uses, messages).union(pair(waiting, new_messages))
+        target.store_batch(TAG_CONTEXT_TABLE, pairs, number)
+
+    return target.for_each_batch(both.withColumn("date", utc_date("create_date")), handle)
+
+
+def _within_reach(dates: Collection[date], seconds: int) -> Column:
+    reach = math.ceil(timedelta(seconds=seconds) / timedelta(days=1))
+    days = {(day - date(1970, 1, 1)).days + n for day in dates for n in range(-reach, reach + 1)}
+    return F.unix_date("date").isin(sorted(days))
+
+
+def _pairs(
+    uses: DataFrame, messages: DataFrame, catalog: DataFrame, within_seconds: int
+) -> DataFrame:
+    tagged = uses.selectExpr("tag_use_id", "tag_id", "interaction_id", "create_date AS tagged_at")
+    offset = F.unix_micros("tagged_at") - F.unix_micros("create_date")
+    return (
+        tagged.join(messages, "interaction_id")
+        .where(F.abs(offset) <= within_seconds * SECOND_MICROS)
         .join(catalog.select("tag_id", "tag_name"), "tag_id", "left")
         .select(
             "tag_use_id",
@@ -105,15 +114,9 @@ def start_tag_context(
             "channel_name",
             "text",
             "tag_name",
-            offset.alias("offset_seconds"),
+            (offset / SECOND_MICROS).alias("offset_seconds"),
         )
     )
-    return target.append_to(TAG_CONTEXT_TABLE, pairs)
-
-
-def _dated(stream: DataFrame, max_lateness: str | None) -> DataFrame:
-    dated = stream.where(F.col("create_date").isNotNull())
-    return dated.withWatermark("create_date", max_lateness) if max_lateness else dated
 
 
 def stream_tag_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,9 +127,6 @@ def stream_tag_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_tag_interaction_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tag with the message that set it, after both logs have streamed in."""
-    start = partial(
-        start_tag_context,
-        catalog=read_table(spark, data_dir, "tag_catalog"),
-        hot=find_hot_keys(read_table(spark, data_dir, "tag_use"), ["interaction_id"]),
-    )
-    return replay(spark, data_dir, ["tag_use", "user_interaction"], start).read(TAG_CONTEXT_TABLE)
+    start = partial(start_tag_context, catalog=read_table(spark, data_dir, "tag_catalog"))
+    warehouse = replay(spark, data_dir, ["tag_use", "user_interaction"], start)
+    return warehouse.read(TAG_CONTEXT_TABLE).drop("batch")
