@@ -39,8 +39,7 @@ def test_hops_have_no_limit_and_ties_go_to_the_smallest_predecessor(spark):
     assert tuples(fewest_hops(frame_of(spark, links, LINKS), starts)) == expected
 
 
-@pytest.mark.parametrize("max_dense_nodes", [10, 0], ids=["as a matrix", "by joins"])
-def test_absorption_of_a_chain_worked_out_by_hand(spark, max_dense_nodes):
+def test_absorption_of_a_chain_worked_out_by_hand(spark):
     moves = [
         ("a", "b", None, 1),
         ("a", None, "won", 3),
@@ -48,7 +47,7 @@ def test_absorption_of_a_chain_worked_out_by_hand(spark, max_dense_nodes):
         ("b", None, "lost", 3),
         ("c", None, "won", 5),
     ]
-    found = absorption(frame_of(spark, moves, MOVES), ["won", "lost"], max_dense_nodes)
+    found = absorption(frame_of(spark, moves, MOVES), ["won", "lost"])
     figures = {node: rest for node, *rest in found.collect()}
     assert figures["a"] == pytest.approx([4 / 5, 1 / 5, 4 / 3], abs=1e-10)
     assert figures["b"] == pytest.approx([1 / 5, 4 / 5, 4 / 3], abs=1e-10)

@@ -4,6 +4,7 @@ The user inputs written out here are made up for the tests.
 """
 
 from datetime import timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -139,14 +140,31 @@ def test_phrases_about_different_subjects_get_different_topics(spark):
         {f"{opening} {one} {other}" for one in words for other in words for opening in ("my", "hi")}
         for words in subjects
     ]
-    rows = [(phrase,) for phrase in sorted({"hello?", "123"}.union(*groups))]
-    topics = assign_topics(frame_of(spark, rows, "phrase string"))
+    rows = [(phrase, 1) for phrase in sorted({"hello?", "123"}.union(*groups))]
+    topics = assign_topics(frame_of(spark, rows, "phrase string, inputs long"))
     members = topics.groupBy("topic_id").agg(F.collect_list("phrase")).collect()
     found = {topic: set(phrases) for topic, phrases in members}
     assert found.pop(NO_TOPIC) == {"hello?", "123"}
     assert sorted(found.values(), key=min) == sorted(groups, key=min)
 
 
+def test_a_dominant_phrase_of_rare_words_gets_a_topic_of_its_own(spark):
+    names = ["".join(letters) for letters in product("bcdfghjkl", repeat=3)]
+    subjects = ["parking permit", "salary payslip"]
+    rows = [(f"{subject} {name}", 1) for subject in subjects for name in names]
+    phrases = frame_of(spark, [*rows, ("zebra crossing", 100_000)], "phrase string, inputs long")
+    topics = dict(tuples(assign_topics(phrases), "phrase", "topic_id"))
+    assert len(names) > 500 and NO_TOPIC not in topics.values()
+    assert topics.pop("zebra crossing") not in topics.values()
+
+
+def test_thousands_of_intents_are_told_apart(spark):
+    names = ["".join(letters) for letters in product("bcdfghjklmnpq", repeat=3)]
+    inputs = says(*[(f"{name[:2]} {name}", name) for name in names])
+    details = frame(spark, "conversation_details", [fetch("a", inputs), fetch("b", inputs, SECOND_RUN)])
+    assert tuples(predict_intents(details), "intent", "predicted_intent") == list(zip(names, names))
+
+
 @pytest.mark.parametrize("folder", ["odd_dir", "sample_dir"])
 def test_topics_account_for_every_unrecognised_input(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

@@ -1,79 +1,35 @@
 """Where the walks of an absorbing Markov chain end, and how long they take.
 
 With Q the chances of moving between nodes and R those of ending at once, the answer X is the
-solution of X = R + Q X; the expected steps follow from a column of ones in R. Both solvers only add
-and multiply non-negative numbers, so an ending that cannot be reached keeps a chance of exactly 0.
+solution of X = R + Q X; the expected steps follow from a column of ones in R. Only non-negative
+numbers are added and multiplied, so an ending that cannot be reached keeps a chance of exactly 0.
 """
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from turnwise.operators.skew import join_groups
 from turnwise.storage.scratch import materialize
 
-MAX_DENSE_NODES = 2_500
 TOLERANCE = 1e-12
 
 _STEPS_PER_WRITE = 8
 
 
-def absorption(
-    moves: DataFrame, endings: Sequence[str], max_dense_nodes: int = MAX_DENSE_NODES
-) -> DataFrame:
+def absorption(moves: DataFrame, endings: Sequence[str]) -> DataFrame:
     """Per ``node``, a column with the chance of each of the ``endings``, and the mean ``steps``.
 
     ``moves`` has one row per ``source`` and either a ``target`` node or an ``ending``, with a
-    ``weight``. An ending must be reachable from every node. A chain of up to ``max_dense_nodes``
-    is solved as one matrix; a larger one by repeated joins.
+    ``weight``. An ending must be reachable from every node. The equation is applied by one join
+    and one aggregation at a time, until hardly any walk is still under way.
     """
     leaving = moves.groupBy("source").agg(F.sum("weight").alias("leaving"))
     chance = (F.col("weight") / F.col("leaving")).alias("chance")
     chances = materialize(
         join_groups(moves, leaving, ["source"]).select("source", "target", "ending", chance)
     )
-    if chances.select("source").distinct().count() <= max_dense_nodes:
-        return _solve_as_matrix(chances, endings)
-    return _solve_by_joins(chances, endings)
-
-
-def _solve_as_matrix(chances: DataFrame, endings: Sequence[str]) -> DataFrame:
-    """Sum the series R + QR + QQR + ..., doubling the number of its terms with each step.
-
-    The moves are collected. There is one per pair of nodes at most, and the nodes were counted.
-    """
-    moves = chances.toArrow().to_pandas()
-    nodes = sorted(set(moves["source"]))
-    index = {node: place for place, node in enumerate(nodes)}
-    onward, final = moves[moves["ending"].isna()], moves[moves["ending"].notna()]
-
-    def places(names: pd.Series, lookup: dict) -> np.ndarray:
-        return names.map(lookup).to_numpy(dtype=int)
-
-    walking = np.zeros((len(nodes), len(nodes)))
-    walking[places(onward["source"], index), places(onward["target"], index)] = onward["chance"]
-    solution = np.zeros((len(nodes), len(endings) + 1))
-    columns = {ending: place for place, ending in enumerate(endings)}
-    solution[places(final["source"], index), places(final["ending"], columns)] = final["chance"]
-    solution[:, -1] = 1
-    while walking.sum(axis=1).max(initial=0) > TOLERANCE:
-        solution += walking @ solution
-        walking = walking @ walking
-
-    schema = StructType().add("node", chances.schema["source"].dataType)
-    for name in [*endings, "steps"]:
-        schema.add(name, "double")
-    table = pa.table([pa.array(nodes), *solution.T], names=schema.names)
-    return chances.sparkSession.createDataFrame(table, schema)
-
-
-def _solve_by_joins(chances: DataFrame, endings: Sequence[str]) -> DataFrame:
-    """Apply X = R + Q X until hardly any walk is still under way."""
     figures = [*endings, "steps", "walking"]
     at_once = materialize(
         chances.groupBy(F.col("source").alias("node")).agg(

@@ -1,22 +1,16 @@
 """A second opinion on the bot's intent recognition."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnwise.functions.messages import USER, has_type
 from turnwise.functions.text import words
 from turnwise.plans.current import current_dialogues
-from turnwise.plans.models.features import hash_terms, word_pairs
+from turnwise.plans.models.features import word_pairs
 from turnwise.sources.schemas import messages_with
 from turnwise.sources.tables import read_table
 from turnwise.storage.scratch import materialize
 
-_FEATURES = 2**14
-# The model holds a weight per intent and feature; many intents get fewer features each.
-_MAX_WEIGHTS = 2**24
-
 
 def labelled_inputs(details: DataFrame) -> DataFrame:
     """Each session's user inputs that have both a content and a recognised intent."""
@@ -31,11 +25,15 @@ def labelled_inputs(details: DataFrame) -> DataFrame:
     return dialogues.select("original_session_code", "run_at", F.inline("inputs"))
 
 
-def predict_intents(details: DataFrame) -> DataFrame:
+def predict_intents(details: DataFrame, smoothing: float = 0.02) -> DataFrame:
     """Label the inputs of the latest run with a naive Bayes model of the earlier runs' inputs.
 
     The model sees words and neighbouring words of the content only. Where it disagrees with the
     bot, the recognition deserves a look. Without earlier inputs the prediction is null.
+
+    The model is a table of how often each term went with each intent, so neither their number nor
+    that of the terms is limited. An input is given the likeliest intent that it shares a term
+    with, or else the commonest one.
     """
     latest_run = details.agg(F.max(F.unix_micros("run_at"))).first()[0]
     is_new = F.unix_micros("run_at") == F.lit(latest_run)
@@ -43,18 +41,30 @@ def predict_intents(details: DataFrame) -> DataFrame:
     inputs = materialize(inputs)
     training, scored = inputs.where(~is_new), inputs.where(is_new)
 
-    indexer = StringIndexer(inputCol="intent", outputCol="label").fit(training)
-    intents = indexer.labels
-    if len(intents) < 2:
-        only = F.lit(intents[0] if intents else None).cast("string")
-        labelled = scored.withColumn("predicted_intent", only)
-    else:
-        terms = F.concat("words", word_pairs("words"))
-        size = max(min(_FEATURES, _MAX_WEIGHTS // len(intents)), 1)
-        model = NaiveBayes(smoothing=0.02).fit(hash_terms(indexer.transform(training), terms, size))
-        namer = IndexToString(inputCol="prediction", outputCol="predicted_intent", labels=intents)
-        labelled = namer.transform(model.transform(hash_terms(scored, terms, size)))
-    return labelled.select("original_session_code", "position", "intent", "predicted_intent")
+    terms = F.array_distinct(F.concat("words", word_pairs("words")))
+    sightings = training.select("intent", F.explode(terms).alias("term"))
+    counts = materialize(sightings.groupBy("term", "intent").count())
+    totals = [F.count("*").alias("examples"), F.sum(F.size(terms)).alias("terms")]
+    intents = materialize(training.groupBy("intent").agg(*totals))
+    vocabulary = counts.select("term").distinct().count()
+    commonest = intents.agg(F.min_by("intent", F.struct(-F.col("examples"), "intent"))).first()[0]
+
+    unseen = F.log(smoothing / (F.col("terms") + smoothing * vocabulary))
+    likelihood = F.log("examples") + F.size(terms) * unseen + F.col("evidence")
+    predictions = (
+        scored.select("words")
+        .distinct()
+        .withColumn("term", F.explode(terms))
+        .join(counts, "term")
+        .groupBy("words", "intent")
+        .agg(F.sum(F.log1p(F.col("count") / smoothing).cast("decimal(18,9)")).alias("evidence"))
+        .join(intents, "intent")
+        .groupBy("words")
+        .agg(F.min_by("intent", F.struct(-likelihood, "intent")).alias("likeliest"))
+    )
+    predicted = F.coalesce("likeliest", F.lit(commonest)).alias("predicted_intent")
+    labelled = scored.join(materialize(predictions), "words", "left")
+    return labelled.select("original_session_code", "position", "intent", predicted)
 
 
 def intent_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,11 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (
     PCA,
     CountVectorizer,
+    HashingTF,
     Normalizer,
     StandardScaler,
     StopWordsRemover,
+    VectorAssembler,
     VectorSlicer,
 )
 from pyspark.sql import DataFrame, SparkSession
@@ -29,44 +31,63 @@ CHAT_WORDS = (
     "okay please sorry tell thank thanks um want"
 ).split()
 
-_VOCABULARY = 500
-# A word can stand for a topic if at least this share of the phrases has it.
+# So many of the commonest words are examined for how they occur together, if at least this share
+# of the phrases has them. Every other word stands for itself, in one of the hashed features.
+_RELATED_WORDS = 500
 _MIN_WORD_SHARE = 0.005
+_HASHED_FEATURES = 4_096
 
 
 def assign_topics(phrases: DataFrame, max_topics: int = 30) -> DataFrame:
-    """Add each phrase's subject ``words`` and its ``topic_id``, or ``NO_TOPIC`` if it has none.
+    """Add each phrase's subject ``words`` and its ``topic_id``; ``NO_TOPIC`` if it has no such word.
 
-    The inputs are too short to be compared word by word. They are projected onto the directions in
-    which words occur together more than by chance, and clustered there. The number of those
-    directions also gives the number of topics.
+    The inputs are too short to be compared word by word. So their common words are projected onto
+    the directions in which they occur together more than by chance. Phrases are clustered there
+    and by all their other words, each with the weight of its ``inputs``.
+
+    There is a topic for each such direction and one more. Phrases without a common word are
+    clustered apart, with one more topic for each that has an average topic's inputs on its own.
     """
     common = [*CHAT_WORDS, "0"]
     for language in ("english", "french"):
         common += StopWordsRemover.loadDefaultStopWords(language)
     subject = F.array_except(words("phrase"), constant(common, "array<string>"))
     worded = materialize(phrases.withColumn("words", subject))
-    unassigned = worded.withColumn("topic_id", F.lit(NO_TOPIC))
-
-    count = worded.count()
-    counter = CountVectorizer(
-        inputCol="words",
-        outputCol="bag",
-        vocabSize=_VOCABULARY,
-        minDF=max(_MIN_WORD_SHARE * count, 2),
-    ).fit(worded)
-    if len(counter.vocabulary) < 2:
+    unassigned = worded.where(F.size("words") == 0).withColumn("topic_id", F.lit(NO_TOPIC))
+    worded = worded.where(F.size("words") > 0)
+    count, inputs = worded.agg(F.count("*"), F.sum("inputs")).first()
+    if not count:
         return unassigned
-    has_subject = F.arrays_overlap("words", constant(counter.vocabulary, "array<string>"))
-    bags = counter.transform(worded.where(has_subject))
-    points, directions = _project(bags, count, len(counter.vocabulary), max_topics - 1)
-    clusters = KMeans(k=directions + 1, predictionCol="topic_id", maxIter=15, seed=0).fit(points)
-    assigned = clusters.transform(points).select(*unassigned.columns)
-    return assigned.union(unassigned.where(~has_subject))
+
+    least = max(_MIN_WORD_SHARE * count, 2)
+    counter = CountVectorizer(inputCol="words", outputCol="bag", vocabSize=_RELATED_WORDS)
+    counter = counter.setMinDF(least).fit(worded)
+    rare = F.array_except("words", constant(counter.vocabulary, "array<string>"))
+    hasher = HashingTF(inputCol="rare", outputCol="hashed", numFeatures=_HASHED_FEATURES)
+    points, parts, directions = hasher.transform(worded.withColumn("rare", rare)), ["hashed"], 0
+    if counter.vocabulary:
+        bags, parts = counter.transform(points), ["leading", "hashed"]
+        points, directions = _project(bags, count, len(counter.vocabulary), max_topics - 2)
+    points = VectorAssembler(inputCols=parts, outputCol="both").transform(points)
+    points = Normalizer(inputCol="both", outputCol="features").transform(points)
+
+    is_apart = F.size("rare") == F.size("words")
+    heavy = F.count_if(F.col("inputs") * max_topics >= inputs)
+    further = min(points.where(is_apart).agg(heavy).first()[0] + 1, max_topics - directions - 1)
+    related = _cluster(points.where(~is_apart), 0, directions + 1)
+    apart = _cluster(points.where(is_apart), directions + 1, further)
+    return related.union(apart).select(*unassigned.columns).union(unassigned)
+
+
+def _cluster(points: DataFrame, first_id: int, topics: int) -> DataFrame:
+    if topics < 2:
+        return points.withColumn("topic_id", F.lit(first_id))
+    means = KMeans(k=topics, predictionCol="topic_id", weightCol="inputs", maxIter=15, seed=0)
+    return means.fit(points).transform(points).withColumn("topic_id", F.col("topic_id") + first_id)
 
 
 def _project(bags: DataFrame, count: int, vocabulary: int, most: int) -> tuple[DataFrame, int]:
-    """Add unit-length ``features`` along the principal directions that stand out from noise.
+    """Add the ``leading`` principal components, those that stand out from noise.
 
     Unrelated words give no direction more variance than the Marchenko-Pastur bound.
     """
@@ -75,14 +96,13 @@ def _project(bags: DataFrame, count: int, vocabulary: int, most: int) -> tuple[D
     noise = (1 + math.sqrt(vocabulary / count)) ** 2 / vocabulary
     directions = max(int((principal.explainedVariance.toArray() > noise).sum()), 1)
     leading = VectorSlicer(inputCol="all", outputCol="leading", indices=range(directions))
-    projected = leading.transform(principal.transform(scaled))
-    return Normalizer(inputCol="leading", outputCol="features").transform(projected), directions
+    return leading.transform(principal.transform(scaled)), directions
 
 
 def describe_topics(assigned: DataFrame, word_count: int = 8) -> DataFrame:
     """Per topic: its typical words, its commonest phrase, its numbers of phrases and inputs."""
-    word_counts = assigned.select("topic_id", F.explode("words").alias("word"))
-    word_counts = word_counts.groupBy("topic_id", "word").count()
+    word_counts = assigned.select("topic_id", "inputs", F.explode("words").alias("word"))
+    word_counts = word_counts.groupBy("topic_id", "word").agg(F.sum("inputs").alias("count"))
     typical = (
         top_per_group(word_counts, ["topic_id"], [F.desc("count"), "word"], word_count, "place")
         .groupBy("topic_id")
