@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_spec, assert_same_rows, values
-from tests.inputs import frame, model_call
-from turnwise.plans.ingest.snapshots import copy_database
+from tests.inputs import frame, model_call, source_of
+from turnwise.plans.ingest.snapshots import add_rows, copy_database
 from turnwise.sources.database import JdbcSource
 from turnwise.sources.tables import ParquetSource, read_table, table_path
 from turnwise.storage.warehouse import Warehouse
@@ -74,6 +74,14 @@ def test_a_top_up_adds_each_new_row_once(spark, warehouse, url, tmp_path, monkey
     assert first_files < set(warehouse.read(USAGE).inputFiles())
 
 
+def test_repeated_and_overlapping_deliveries_after_a_snapshot_add_nothing_twice(spark, warehouse):
+    calls = [model_call("s", 1, request_id=number) for number in range(5)]
+    copy_database(source_of(spark, **{USAGE: calls[:2]}), warehouse, [USAGE])
+    for delivered in (calls[:2], calls[1:4], calls[1:4], calls[3:]):
+        add_rows(frame(spark, USAGE, delivered), warehouse, USAGE)
+    assert values(warehouse.read(USAGE), "request_id") == [0, 1, 2, 3, 4]
+
+
 def test_a_source_does_not_print_its_credentials(spark):
     # The password is made up for the test.
     assert "hunter" not in repr(JdbcSource(spark, "jdbc:x;password=hunter", {"password": "hunter"}))

@@ -10,7 +10,7 @@ from turnwise.functions.text import strip_markup
 from turnwise.operators.id_ranges import id_ranges
 from turnwise.session import in_parallel
 from turnwise.sources.schemas import DATABASE_TABLES, id_column
-from turnwise.sources.tables import ParquetSource, Source
+from turnwise.sources.tables import FilteredSource, ParquetSource, Source
 from turnwise.storage.warehouse import Warehouse
 
 # The tables to which the bot only ever adds rows.
@@ -19,6 +19,7 @@ LOGS = ("user_interaction", "genai_requests_usage", "tag_use")
 REPLAYED_NIGHTS = 3
 
 _HIGHEST_ID = "turnwise.highest_id"
+_SNAPSHOT = "snapshot"
 
 
 def with_clean_text(interactions: DataFrame) -> DataFrame:
@@ -36,17 +37,29 @@ def copy_table(source: Source, warehouse: Warehouse, table: str, top_up: bool =
 
 
 def highest_copied(warehouse: Warehouse, table: str) -> int | None:
-    """The highest id in a copy that is being topped up; None before its first row."""
-    noted = warehouse.properties(table).get(_HIGHEST_ID)
-    return None if noted is None else int(noted)
-
-
-def add_rows(fresh: DataFrame, warehouse: Warehouse, table: str) -> None:
-    """Add rows above the highest id copied so far.
-
-    They form a partition named after that id, so a top-up that failed is replaced by the next.
+    """The highest id in the stored copy of a log; None before its first row."""
+    warehouse.finish_replacement(table)
+    if noted := warehouse.properties(table).get(_HIGHEST_ID):
+        return int(noted)
+    if not warehouse.exists(table):
+        return None
+    whole = warehouse.read(table)
+    if "copied_after" in whole.columns:
+        whole = whole.where(F.col("copied_after") == _SNAPSHOT)
+    return whole.agg(F.max(id_column(table))).first()[0]
+
+
+def add_rows(delivered: DataFrame, warehouse: Warehouse, table: str) -> None:
+    """Add those of the ``delivered`` rows that lie above the highest id copied so far.
+
+    They form a partition named after that id, so a top-up that failed is replaced by the next. A
+    whole snapshot is first turned into one such partition.
     """
-    before = highest_copied(warehouse, table)
+    before, stored = highest_copied(warehouse, table), warehouse.schema(table).names
+    if stored and "copied_after" not in stored:
+        snapshot = warehouse.read(table).withColumn("copied_after", F.lit(_SNAPSHOT))
+        warehouse.replace_table(table, snapshot, ["copied_after"])
+    fresh = delivered if before is None else delivered.where(F.col(id_column(table)) > before)
     part = F.lit("start" if before is None else str(before))
     rows = _as_stored(fresh, table).withColumn("copied_after", part)
     warehouse.replace_partitions(table, rows, ["copied_after"])
@@ -108,9 +121,10 @@ def interaction_clean_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def interaction_incremental_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned copy of the interactions, built up by adding only each night's new rows."""
     warehouse, table = Warehouse.scratch(spark), "user_interaction"
-    log = ParquetSource(spark, data_dir).read(table)
-    for night in id_ranges(log, id_column(table), REPLAYED_NIGHTS):
-        add_rows(log.where(night), warehouse, table)
+    source, nights = ParquetSource(spark, data_dir), []
+    for night in id_ranges(source.read(table), id_column(table), REPLAYED_NIGHTS):
+        nights.append(night)
+        copy_table(FilteredSource(source, " OR ".join(nights)), warehouse, table, top_up=True)
     return warehouse.read(table).drop("copied_after")
 
 

@@ -5,7 +5,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnwise.sources.schemas import API_TABLES, TABLES, id_column
+from turnwise.sources.schemas import DATABASE_TABLES, TABLES, id_column
 
 
 class Source(Protocol):
@@ -48,8 +48,20 @@ class ParquetSource:
 
     def read(self, table: str, above: int | None = None) -> DataFrame:
         """Return all rows of the named input table, or those with an id ``above`` the given one."""
-        if table in API_TABLES:
+        if table not in DATABASE_TABLES:
             rows = read_table(self.spark, self.data_dir, table)
         else:
             rows = self.spark.read.parquet(table_path(self.data_dir, table))
         return rows if above is None else rows.where(rows[id_column(table)] > above)
+
+
+@dataclass(frozen=True)
+class FilteredSource:
+    """The rows of a source that meet an SQL condition, such as those it had on an earlier night."""
+
+    source: Source
+    condition: str
+
+    def read(self, table: str, above: int | None = None) -> DataFrame:
+        """Return all such rows of the named table, or those with an id ``above`` the given one."""
+        return self.source.read(table, above).where(self.condition)
