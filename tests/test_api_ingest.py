@@ -18,7 +18,7 @@ from tests.inputs import (
     source_of,
 )
 from turnwise.plans.ingest import api
-from turnwise.plans.ingest.api import INPUTS, ingest_api
+from turnwise.plans.ingest.api import INPUTS, SchemaOptions, ingest_api
 from turnwise.plans.ingest.backfill import backfill_conversations
 from turnwise.plans.ingest.checks import (
     DETAIL_AUDIT_TABLE,
@@ -26,10 +26,11 @@ from turnwise.plans.ingest.checks import (
     REJECTS_TABLE,
     quarantine,
 )
+from turnwise.plans.ingest.inferred_tables import ITEM_TABLE, load_typed_items
 from turnwise.plans.ingest.json_archive import archive_runs, read_archive
 from turnwise.plans.ingest.replace_log import LOG_TABLE, load_items_logged
 from turnwise.plans.ingest.runs import within_lookback
-from turnwise.sources.schemas import API_TABLES
+from turnwise.sources.schemas import API_TABLES, TEXT, record
 from turnwise.storage.journal import Journal
 
 TALK = {"messages": [{"type": "USER_INPUT", "content": "hi"}, {"type": "TEXT", "content": "hello"}]}
@@ -135,6 +136,84 @@ def test_a_new_field_of_a_delivered_message_becomes_a_column(spark, warehouse):
     assert stored == [(on("02-10"), None, None), (on("02-11"), "fr", "clashes")]
 
 
+def test_no_page_stops_the_load_or_loses_a_field(spark, warehouse):
+    flood = {f"key{number}": str(number) for number in range(1_500)}
+    twins = {"locale": "fr", "Locale": "FR", "messageId": "m", "MessageId": "M"}
+    source = source_of(
+        spark,
+        conversation_list=[item("s", "02-10")],
+        conversation_details=[fetch("s", TALK)],
+        message_pages=[
+            page(0, delivered("02-10", **twins)),
+            page(0, delivered("02-11", locale="en", **flood), listing=2),
+            page(0, '{"content": [{"deliveredAt": "2024-02-12", "locale": {"a": 1, "a": 1}}]}', 3),
+        ],
+    )
+    ingest_api(source, warehouse)
+    assert [warehouse.read(table).count() for table in INPUTS] == [1, 2, 1, 3]
+    columns = "date", "locale", "api_locale", "message_id", "api_message_id", "other_fields"
+    assert tuples(warehouse.read("answer"), *columns) == [
+        (on("02-10"), "fr", "FR", "m", "M", None),
+        (on("02-11"), "en", None, None, None, flood),
+        (on("02-12"), '{"a":1}', None, None, None, None),
+    ]
+    assert tuples(warehouse.read("unusual_pages"), "listing_id", "fields") == [(2, 1_500)]
+
+
+def test_new_answer_fields_can_keep_their_types_and_widen(spark, warehouse):
+    first = delivered("02-10", score=1, read=True, code="7", device={"kind": "tv"}, later=None)
+    second = delivered("02-11", score=0.5, device={"version": 2}, later=[1])
+    source = source_of(spark, message_pages=[page(0, first), page(0, second, 2, SECOND_RUN)])
+    ingest_api(source, warehouse, tables=["answer"], options=SchemaOptions(typed_answers=True))
+    assert tuples(warehouse.read("answer"), "date", "score", "read", "code", "device", "later") == [
+        (on("02-10"), 1.0, True, "7", ("tv", None), None),
+        (on("02-11"), 0.5, None, None, (None, 2), [1]),
+    ]
+
+
+def test_a_typed_list_survives_a_change_of_kind_and_a_reload(spark, warehouse):
+    def listing(day, **fields):
+        return {"content": [{"conversationStartedAt": f"2024-{day}", **fields}]}
+
+    rows = [page(0, listing("02-10", wait=5, Wait=[])), page(1, "<html>")]
+    rows.append(page(0, listing("02-11", wait="long"), 2, SECOND_RUN))
+    for runs in (None, [SECOND_RUN]):
+        load_typed_items(frame(spark, "conversation_pages", rows), warehouse, runs)
+        assert values(warehouse.read(ITEM_TABLE), "wait") == ["5", "long"]
+    assert values(warehouse.read(REJECTS_TABLE), "raw_text") == ["<html>"]
+
+
+def test_the_first_run_with_documents_can_give_the_conversation_table_its_schema(spark, warehouse):
+    first = {"userID": 1, "userId": "a", "never": None, "messages": [{"score": 0.5}]}
+    later = {**TALK, "userID": 2, "never": 3, "new": True}
+    source = source_of(
+        spark,
+        conversation_list=[item("s", "02-10", run=SECOND_RUN), item("s", "02-11", run=THIRD_RUN)],
+        conversation_details=[fetch("s", TALK), fetch("s", first, SECOND_RUN), fetch("s", later, THIRD_RUN)],
+    )
+    for run in (FIRST_RUN, SECOND_RUN, THIRD_RUN):
+        ingest_api(source, warehouse, [run], ["conversation"], options=SchemaOptions(True))
+    stored = warehouse.read("conversation")
+    assert "new" not in stored.columns
+    assert tuples(stored, "api_user_id", "user_id", "never", "messages.score", "left_channel") == [
+        (1, "a", None, [0.5], []),
+        (2, None, "3", [None, None], ["hello"]),
+    ]
+
+
+def test_a_backfilled_field_of_any_spelling_is_filled_by_later_runs(spark, warehouse):
+    body = {"user_id": "u", "botUUID": "b"}
+    source = source_of(
+        spark,
+        conversation_list=[item("s", "02-10"), item("s", "02-11", run=SECOND_RUN)],
+        conversation_details=[fetch("s", body), fetch("s", body, SECOND_RUN)],
+    )
+    ingest_api(source, warehouse, [FIRST_RUN], ["conversation"])
+    backfill_conversations(warehouse, record(user_id=TEXT, botUUID=TEXT))
+    ingest_api(source, warehouse, [SECOND_RUN], ["conversation"])
+    assert tuples(warehouse.read("conversation"), "user_id", "api_bot_uuid") == [("u", "b")] * 2
+
+
 def test_a_new_detail_field_waits_in_the_raw_text_until_it_is_backfilled(spark, warehouse):
     scored = {"language": "fr", "messages": [{"confidence": 0.5}, None, {"confidence": 1}, {}]}
     source = source_of(

@@ -15,6 +15,8 @@ def parse(spark, bodies):
 def test_anything_but_one_json_object_is_unreadable(spark):
     bodies = [None, "", " ", "null", "1", "[]", "[{}]", "{", "{}}", "{} x", "{}{}", "{},{}", "{},"]
     bodies += ["{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"sessionCode": "s", "x": [', "<html>"]
+    bodies += ['{"messages":[]}],"x":[1', '{"sessionCode":"a"}],"closed":true} junk']
+    bodies += ['{},{}]} junk', '{},{}],"x":[1', '{}],"values":[{}', '{},{"end":true}]}']
     assert parse(spark, bodies) == [None] * len(bodies)
 
 
@@ -51,3 +53,9 @@ def test_discovery_looks_into_arrays_of_mixed_kinds_and_dates_each_field(spark):
         ("list.a", "boolean", True),
         ("list.b", "string", True),
     ]
+
+
+def test_discovery_has_no_limit_on_depth_and_takes_repeated_keys(spark):
+    rows = [fetch("s", '{"a": [' * 7 + "1" + "]}" * 7), fetch("s", '{"b": 1, "b": 2}')]
+    found = tuples(discover_fields(frame(spark, "conversation_details", rows)), "field_path")
+    assert found == [*[(".".join("a" * depth),) for depth in range(1, 8)], ("b",)]

@@ -3,16 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.inputs import item, source_of
 from turnwise.plans.billing.activity import billing_inputs
 from turnwise.plans.billing.report import billing_report
 from turnwise.plans.call_flow.outcomes import review_sample_by_outcome, session_outcomes
-from turnwise.plans.call_flow.report import call_flow_report
-from turnwise.plans.dialogue.answers import answer_loops, intent_response_matrix
+from turnwise.plans.call_flow.report import call_flow_daily_report
+from turnwise.plans.dialogue.answers import answer_loops, intent_response_matrix, top_answers_daily
 from turnwise.plans.dialogue.not_understood import not_expected_rate_daily
-from turnwise.plans.ingest.api import ingest_api
+from turnwise.plans.ingest.answers import parse_whole_pages
+from turnwise.plans.ingest.field_discovery import detail_schema_inference
 from turnwise.plans.routes.flows import top_flow_paths
+from turnwise.sources.tables import read_table
 
 
 @pytest.fixture
@@ -25,6 +27,27 @@ def plan(capsys):
     return plan
 
 
+@pytest.fixture
+def written(plan, monkeypatch):
+    """The plans of everything that is written during a test."""
+    plans = []
+
+    def noting(write):
+        def noted(writer, *arguments, **options):
+            plans.append(plan(writer._df))
+            write(writer, *arguments, **options)
+
+        return noted
+
+    for name in ("parquet", "insertInto"):
+        monkeypatch.setattr(DataFrameWriter, name, noting(getattr(DataFrameWriter, name)))
+    return plans
+
+
+def parses(plan: str, field: str) -> int:
+    return len(re.findall(rf"from_json\(StructField\(values_\S*{field}", plan))
+
+
 def steps(plan: str, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) \w*{name}", plan, re.MULTILINE))
 
@@ -35,10 +58,10 @@ def test_billing_reads_each_table_once_without_its_texts_and_joins_nothing(spark
     assert "ReadSchema: struct<session_code:string,create_date:timestamp,user_sent:int>" in billing
 
 
-def test_call_flow_prunes_dates_and_columns_and_joins_nothing(spark, warehouse, plan):
-    ingest_api(source_of(spark, conversation_list=[item("s", "03-01")]), warehouse, tables=["tags"])
-    report = plan(call_flow_report(warehouse.read("tags")))
-    assert [steps(report, name) for name in ("Scan", "Join", "Exchange")] == [1, 0, 2]
+def test_call_flow_prunes_dates_and_columns_and_joins_nothing(spark, odd_dir, written):
+    call_flow_daily_report(spark, odd_dir)
+    report = written[-1]
+    assert [steps(report, name) for name in ("Scan parquet", "Join")] == [1, 0]
     assert re.search(r"PartitionFilters: .*>= 2024-02-06", report)
     assert "struct<duration_in_seconds:bigint,session_code:string,tag_name:string>" in report
 
@@ -57,5 +80,18 @@ def test_top_rows_are_cut_within_each_task_before_their_group_meets(spark, odd_d
 
 @pytest.mark.parametrize("job", [answer_loops, intent_response_matrix, not_expected_rate_daily])
 def test_the_messages_of_a_document_are_parsed_once(spark, odd_dir, plan, job):
-    parses = re.findall(r"from_json\(StructField\(values,\S*messages", plan(job(spark, odd_dir)))
-    assert len(parses) == 1
+    assert parses(plan(job(spark, odd_dir)), "messages") == 1
+
+
+def test_the_ingest_parses_a_page_once(spark, odd_dir, plan):
+    assert parses(plan(parse_whole_pages(read_table(spark, odd_dir, "message_pages"))), "content") == 1
+
+
+def test_top_answers_parse_once_and_neither_join_nor_expand(spark, odd_dir, plan, written):
+    everything = plan(top_answers_daily(spark, odd_dir)) + "".join(written)
+    assert parses(everything, "content") == 1
+    assert [steps(everything, name) for name in ("Broadcast", "Join", "Expand")] == [0, 0, 0]
+
+
+def test_field_discovery_needs_no_python(spark, odd_dir, plan, written):
+    assert steps(plan(detail_schema_inference(spark, odd_dir)) + "".join(written), "Python") == 0

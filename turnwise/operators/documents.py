@@ -1,6 +1,7 @@
 """Parsing raw API responses, telling well-formed JSON objects from everything else."""
 
 import re
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
 }
+# Names in the envelope around a text. No text can know them, so none can end the envelope itself.
+_VALUES, _END = (f"{name}_{uuid.uuid4().hex}" for name in ("values", "end"))
 
 
 def with_document(rows: DataFrame, schema: StructType, text: str = "body") -> DataFrame:
@@ -24,19 +27,17 @@ def with_document(rows: DataFrame, schema: StructType, text: str = "body") -> Da
     result = F.col("_parsed")
     # A fault may be a mere mismatch of kinds, so faulty texts get a second look for syntax alone.
     sound = result["fault"].isNull() | _parse(text, StructType())["fault"].isNull()
-    whole = result["closed"] & (F.size(result["values"]) == 1)
-    return parsed.select(*rows.columns, F.when(whole & sound, result["values"][0]).alias("doc"))
+    values = result[_VALUES]
+    whole = (F.size(values) == 2) & F.get(values, 1)[_END]
+    doc = values[0].dropFields(_END) if schema.names else values[0]
+    return parsed.withColumn("doc", F.when(whole & sound, doc)).drop("_parsed")
 
 
 def _parse(text: str, schema: StructType) -> Column:
     """Parse the text inside an envelope, since ``from_json`` ignores what follows a first value."""
-    envelope = (
-        StructType()
-        .add("values", ArrayType(schema))
-        .add("closed", BooleanType())
-        .add("fault", StringType())
-    )
-    enclosed = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    value = StructType([*schema]).add(_END, BooleanType())
+    envelope = StructType().add(_VALUES, ArrayType(value)).add("fault", StringType())
+    enclosed = F.concat(F.lit(f'{{"{_VALUES}":['), text, F.lit(f',{{"{_END}":true}}]}}'))
     return F.from_json(enclosed, envelope, _STRICT_JSON)
 
 

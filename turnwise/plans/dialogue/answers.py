@@ -11,18 +11,21 @@ from turnwise.plans.ingest.answers import answer_rows, dated_deliveries, parse_p
 from turnwise.plans.ingest.runs import surviving
 from turnwise.sources.schemas import messages_with
 from turnwise.sources.tables import read_table
+from turnwise.storage.scratch import materialize
 
 
 def top_answers(answers: DataFrame, count: int = 10) -> DataFrame:
     """Each date's ``count`` answers with the most distinct messages, from the answer table."""
-    by_answer = ["date", "answer_name"]
+    name, message, session = map(F.col, ("answer_name", "message_id", "session_code"))
+    none = F.lit(None)
+    # An answer's message, an answer's session, and a message of the date as a whole.
+    facts = F.stack(F.lit(3), name, message, none, name, none, session, none, message, none)
     counts = (
         answers.dropna(subset=["answer_name", "message_id"])
-        .groupingSets([by_answer, ["date"]], *by_answer)
-        .agg(
-            F.count_distinct("message_id").alias("messages"),
-            F.count_distinct("session_code").alias("sessions"),
-        )
+        .select("date", facts.alias("answer_name", "message", "session"))
+        .distinct()
+        .groupBy("date", "answer_name")
+        .agg(F.count("message").alias("messages"), F.count("session").alias("sessions"))
     )
     ranked = top_with_share(counts, "date", "answer_name", "messages", count, "answer_rank")
     return ranked.select("date", "answer_rank", "answer_name", "messages", "sessions", "share")
@@ -122,7 +125,8 @@ def abandonment_by_last_answer(
 def top_answers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten answers that the bot gave most often on each day."""
     pages = parse_pages(read_table(spark, data_dir, "message_pages"))
-    return top_answers(answer_rows(surviving(dated_deliveries(pages))))
+    answers = materialize(answer_rows(dated_deliveries(pages), [F.col("run_at")]))
+    return top_answers(surviving(answers))
 
 
 def answer_loops(spark: SparkSession, data_dir: str) -> DataFrame:

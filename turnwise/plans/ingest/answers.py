@@ -1,47 +1,53 @@
-"""From pages of delivered messages to the rows of the answer table."""
+"""From pages of delivered messages to the rows of the answer table.
+
+An item is parsed into a map, whose keys keep their case, so no field can stop a load or be lost.
+Undeclared fields become columns, and any that do not are kept in the map ``other_fields``.
+"""
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StructField, StructType
+from pyspark.sql.types import MapType, VariantType
 
+from turnwise.functions.columns import constant
 from turnwise.functions.times import text_date
-from turnwise.operators.documents import column_name, with_document
-from turnwise.plans.ingest.runs import DatedTable, run_label
+from turnwise.operators.documents import with_document
+from turnwise.operators.json_types import infer_types, read_as
+from turnwise.operators.latest import top_per_group
+from turnwise.plans.ingest.checks import Findings
+from turnwise.plans.ingest.new_fields import as_column_of, name_columns, settle_types
+from turnwise.plans.ingest.runs import DatedTable, Run, of_runs, run_label
 from turnwise.sources.schemas import DELIVERED_MESSAGE, TEXT, page_of
+from turnwise.storage.warehouse import Warehouse
 
 ANSWER_TABLE = "answer"
+UNUSUAL_PAGES_TABLE = "unusual_pages"
 
-MAX_NEW_FIELDS = 1_000
+# A run gives columns to so many undeclared fields, the most frequent. An item with more has no say.
+COLUMNS_PER_RUN = 100
 
-_DECLARED_COLUMNS = ("message_id", "session_code", "delivered_at", "answer_name", "date")
+_DECLARED_COLUMNS = frozenset(
+    {"message_id", "session_code", "delivered_at", "answer_name", "other_fields", "date"}
+)
 
 
-def new_item_fields(pages: DataFrame) -> dict[str, list[str]]:
-    """For each run's label, the fields of its items that are not declared."""
-    parsed = with_document(pages, page_of(MapType(TEXT, TEXT)))
-    names = F.flatten(F.transform(F.array_compact("doc.content"), lambda item: F.map_keys(item)))
-    unknown = F.array_except(names, F.lit(DELIVERED_MESSAGE.names))
-    sightings = parsed.select("run_at", F.explode(unknown).alias("field"))
-    found = sightings.groupBy("field").agg(F.collect_set(run_label())).take(MAX_NEW_FIELDS + 1)
-    if len(found) > MAX_NEW_FIELDS:
-        raise ValueError(f"the message pages bring more than {MAX_NEW_FIELDS} unknown fields")
-    by_run = defaultdict(list)
-    for field, labels in sorted(found):
-        for label in labels:
-            by_run[label].append(field)
-    return dict(by_run)
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Every landed page with the declared fields of its envelope and items as ``doc``."""
+    return with_document(pages, page_of(DELIVERED_MESSAGE))
 
 
-def parse_pages(pages: DataFrame, new_fields: Iterable[str] = ()) -> DataFrame:
-    """Every landed page with its parsed envelope as ``doc``.
+def parse_whole_pages(pages: DataFrame) -> DataFrame:
+    """Like ``parse_pages``, but each item also has its ``undeclared`` fields, as variants."""
 
-    ``new_fields`` are read as text, so that their columns hold whatever a later run sends.
-    """
-    added = [StructField(field, TEXT) for field in sorted(set(new_fields))]
-    return with_document(pages, page_of(StructType([*DELIVERED_MESSAGE, *added])))
+    def item(fields: Column) -> Column:
+        declared = [fields[f.name].try_cast(f.dataType).alias(f.name) for f in DELIVERED_MESSAGE]
+        undeclared = F.map_filter(fields, lambda name, _: ~name.isin(DELIVERED_MESSAGE.names))
+        return F.struct(*declared, undeclared.alias("undeclared"))
+
+    parsed = with_document(pages, page_of(MapType(TEXT, VariantType())))
+    return parsed.withColumn("doc", F.col("doc").withField("content", F.transform("doc.content", item)))
 
 
 def deliveries(parsed_pages: DataFrame) -> DataFrame:
@@ -55,34 +61,65 @@ def dated_deliveries(parsed_pages: DataFrame) -> DataFrame:
     return deliveries(parsed_pages).where(F.col("date").isNotNull())
 
 
-def answer_table(parsed_pages: DataFrame, new_fields: Mapping[str, list[str]]) -> DatedTable:
+def new_item_fields(whole_pages: DataFrame) -> dict[str, list[str]]:
+    """For each run's label, the undeclared fields that get columns."""
+    names = deliveries(whole_pages).select("run_at", F.map_keys("item.undeclared").alias("names"))
+    usual = names.where(F.size("names") <= COLUMNS_PER_RUN)
+    counts = usual.select("run_at", F.explode("names").alias("field")).groupBy("run_at", "field").count()
+    frequent = top_per_group(counts, ["run_at"], [F.desc("count"), "field"], COLUMNS_PER_RUN, "rank")
+    by_run = defaultdict(list)
+    for label, field in sorted(frequent.select(run_label(), "field").collect()):
+        by_run[label].append(field)
+    return dict(by_run)
+
+
+def unusual_pages(whole_pages: DataFrame, new_fields: Mapping[str, list[str]]) -> Findings:
+    """The pages with fields that got no column, and how many those are."""
+    names = F.transform("doc.content.undeclared", lambda fields: F.map_keys(fields))
+    with_column = constant(new_fields, "map<string, array<string>>")[run_label()]
+    without = F.array_except(F.flatten(F.array_compact(names)), F.coalesce(with_column, F.array()))
+    counted = whole_pages.select("run_at", "listing_id", "page_no", F.size(without).alias("fields"))
+    return Findings(UNUSUAL_PAGES_TABLE, "fields", counted.where(F.col("fields") > 0))
+
+
+def answer_table(
+    whole_pages: DataFrame, new_fields: Mapping[str, list[str]], warehouse: Warehouse, typed: bool
+) -> DatedTable:
     """The answer table, to be filled from pages. Each run brings its own ``new_item_fields``.
 
+    Their columns are text, which holds whatever a later run sends, or with ``typed`` have the type
+    of their values. A table that has typed columns goes on that way.
+
     Pages have no id, so copies of one are told apart by the partition that they are read in. Unlike
     a random number or a row number, that is the same when a lost task is run again.
     """
-    return DatedTable(
-        ANSWER_TABLE,
-        dated_deliveries(parsed_pages),
-        lambda delivered, run: answer_rows(delivered, new_fields.get(run.label, ())),
-        size=F.lit(len(_DECLARED_COLUMNS)),
-        key=F.struct(F.spark_partition_id(), "listing_id", "item"),
-    )
-
-
-def answer_rows(delivered: DataFrame, new_fields: Iterable[str] = ()) -> DataFrame:
+    records, undeclared = dated_deliveries(whole_pages), F.col("item.undeclared")
+
+    def expand(delivered: DataFrame, run: Run) -> DataFrame:
+        fields, stored = new_fields.get(run.label, []), warehouse.schema(ANSWER_TABLE)
+        columns = name_columns(fields, stored, _DECLARED_COLUMNS)
+        values = {field: undeclared[field].cast(TEXT) for field in fields}
+        has_types = any(c.dataType != TEXT for c in stored if c.name in columns.values())
+        if fields and (typed or has_types):
+            found = infer_types(of_runs(records, [run]), *(undeclared[field] for field in fields))
+            types = settle_types(warehouse, ANSWER_TABLE, dict(zip(fields, found)), _DECLARED_COLUMNS)
+            values = {field: read_as(undeclared[field], kind) for field, kind in types.items()}
+        added = [as_column_of(value, field, columns[field]) for field, value in values.items()]
+        others = F.map_filter(undeclared, lambda name, _: ~name.isin(list(values)))
+        others = F.when(F.size(others) > 0, others.cast(MapType(TEXT, TEXT)))
+        return answer_rows(delivered, [*added, others.alias("other_fields")])
+
+    key = F.struct(F.spark_partition_id(), "listing_id", F.col("item").dropFields("undeclared"))
+    return DatedTable(ANSWER_TABLE, records, expand, F.lit(len(_DECLARED_COLUMNS)), key)
+
+
+def answer_rows(delivered: DataFrame, added: Sequence[Column] = ()) -> DataFrame:
     """One row per delivered message and answer name; a message without answers gives one null."""
-    added = {}
-    for field in new_fields:
-        column = column_name(field)
-        while column in added or column in _DECLARED_COLUMNS:
-            column = f"api_{column}"
-        added[column] = F.col("item")[field].alias(column)
     return delivered.select(
         F.col("item.messageId").alias("message_id"),
         F.col("item.sessionCode").alias("session_code"),
         F.col("item.deliveredAt").alias("delivered_at"),
-        *added.values(),
+        *added,
         F.explode_outer("item.answerNames").alias("answer_name"),
         "date",
     )

@@ -14,15 +14,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnwise.plans.ingest import checks
-from turnwise.plans.ingest.answers import ANSWER_TABLE, answer_table, new_item_fields, parse_pages
+from turnwise.operators.json_types import repeated_keys_allowed
+from turnwise.plans.ingest import answers, checks
+from turnwise.plans.ingest.answers import ANSWER_TABLE
 from turnwise.plans.ingest.checks import Findings
 from turnwise.plans.ingest.conversations import (
     CONVERSATION_TABLE,
     MESSAGE_TABLE,
     detail_tables,
     parse_fetches,
-    pinned_schema,
 )
 from turnwise.plans.ingest.runs import (
     DatedTable,
@@ -53,6 +53,17 @@ RUNS_AT_ONCE = 7
 _Landed = Mapping[str, DataFrame]
 
 
+class SchemaOptions(NamedTuple):
+    """How far the API decides the columns of the stored tables.
+
+    With ``infer_conversations``, a conversation table that does not exist yet gets all fields of
+    its first run. With ``typed_answers``, new fields of the answer table keep their JSON types.
+    """
+
+    infer_conversations: bool = False
+    typed_answers: bool = False
+
+
 class _Outputs(NamedTuple):
     """What one kind of response gives."""
 
@@ -66,6 +77,7 @@ def ingest_api(
     runs: Collection[datetime] | None = None,
     tables: Collection[str] = tuple(INPUTS),
     journal: Journal | None = None,
+    options: SchemaOptions = SchemaOptions(),
 ) -> list[Run]:
     """Load API runs into ``tables``, oldest run first, and return the runs that were considered.
 
@@ -82,7 +94,7 @@ def ingest_api(
         portion = needed[start : start + RUNS_AT_ONCE]
         due = {table: sorted({*left} & {*portion}) for table, left in zip(tables, unwritten)}
         fresh = {name: of_runs(rows, portion) for name, rows in landed.items()}
-        _load(fresh, warehouse, journal, due, _unchecked(journal, tables, portion))
+        _load(fresh, warehouse, journal, due, _unchecked(journal, tables, portion), options)
     return chosen
 
 
@@ -98,16 +110,17 @@ def _load(
     journal: Journal,
     due: Mapping[str, Sequence[Run]],
     unchecked: Mapping[Run, Step],
+    options: SchemaOptions,
 ) -> None:
     """Apply to each table the runs ``due`` for it, and store the findings of the ``unchecked``."""
-    with ExitStack() as caches:
+    with repeated_keys_allowed(warehouse.spark), ExitStack() as caches:
         parsers = []
         if CONVERSATION_TABLE in due or MESSAGE_TABLE in due:
-            parsers.append(partial(_from_details, landed, warehouse, caches))
+            parsers.append(partial(_from_details, landed, warehouse, caches, options))
         if TAGS_TABLE in due:
             parsers.append(partial(_from_items, landed))
         if ANSWER_TABLE in due:
-            parsers.append(partial(_from_pages, landed, caches))
+            parsers.append(partial(_from_pages, landed, warehouse, caches, options))
         outputs = in_parallel(warehouse.spark, parsers)
 
         tables = [table for output in outputs for table in output.tables if table.name in due]
@@ -119,13 +132,14 @@ def _load(
         in_parallel(warehouse.spark, writes)
 
 
-def _from_details(landed: _Landed, warehouse: Warehouse, caches: ExitStack) -> _Outputs:
+def _from_details(
+    landed: _Landed, warehouse: Warehouse, caches: ExitStack, options: SchemaOptions
+) -> _Outputs:
     items, stored = landed["conversation_list"], warehouse.schema(CONVERSATION_TABLE)
-    parsed = parse_fetches(landed["conversation_details"], items, pinned_schema(stored))
-    fetches = _shared(parsed, caches)
+    fetches = _shared(parse_fetches(landed["conversation_details"], items), caches)
     audit = Findings(checks.DETAIL_AUDIT_TABLE, "counts", checks.audit_details(items, fetches))
     findings = [checks.unreadable_details(fetches), checks.unplaced_details(fetches), audit]
-    return _Outputs(detail_tables(fetches, stored), findings)
+    return _Outputs(detail_tables(fetches, stored, options.infer_conversations), findings)
 
 
 def _from_items(landed: _Landed) -> _Outputs:
@@ -133,12 +147,16 @@ def _from_items(landed: _Landed) -> _Outputs:
     return _Outputs([tags_table(dated_items(items))], [checks.rejected_items(items)])
 
 
-def _from_pages(landed: _Landed, caches: ExitStack) -> _Outputs:
-    new_fields = new_item_fields(landed["message_pages"])
-    pages = _shared(parse_pages(landed["message_pages"], chain(*new_fields.values())), caches)
+def _from_pages(
+    landed: _Landed, warehouse: Warehouse, caches: ExitStack, options: SchemaOptions
+) -> _Outputs:
+    pages = _shared(answers.parse_whole_pages(landed["message_pages"]), caches)
+    new_fields = answers.new_item_fields(pages)
     incomplete = checks.audit_listings(pages).where(~F.col("complete"))
     audit = Findings(checks.LISTING_AUDIT_TABLE, "sequence", incomplete)
-    return _Outputs([answer_table(pages, new_fields)], [checks.rejected_pages(pages), audit])
+    findings = [checks.rejected_pages(pages), audit, answers.unusual_pages(pages, new_fields)]
+    table = answers.answer_table(pages, new_fields, warehouse, options.typed_answers)
+    return _Outputs([table], findings)
 
 
 def _shared(parsed: DataFrame, caches: ExitStack) -> DataFrame:
@@ -196,9 +214,7 @@ def tags_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer table after all runs: a row per delivered message and answer name."""
-    answers = load_into_scratch(spark, data_dir, ANSWER_TABLE).read(ANSWER_TABLE)
-    if "locale" not in answers.columns:
-        answers = answers.withColumn("locale", F.lit(None).cast("string"))
-    return answers.select(
-        "message_id", "session_code", "delivered_at", "locale", "answer_name", "date"
-    )
+    rows = load_into_scratch(spark, data_dir, ANSWER_TABLE).read(ANSWER_TABLE)
+    if "locale" not in rows.columns:
+        rows = rows.withColumn("locale", F.lit(None).cast("string"))
+    return rows.select("message_id", "session_code", "delivered_at", "locale", "answer_name", "date")

@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from turnwise.plans.ingest.api import load_into_scratch
-from turnwise.plans.ingest.conversations import CONVERSATION_TABLE, with_recovered_columns
+from turnwise.plans.ingest.conversations import (
+    CONVERSATION_TABLE,
+    with_confidences,
+    with_recovered_fields,
+)
 from turnwise.sources.schemas import TEXT, record
 from turnwise.storage.warehouse import Warehouse
 
@@ -25,7 +29,7 @@ def backfill_conversations(
     stored = warehouse.read(CONVERSATION_TABLE)
     if since:
         stored = stored.where(F.col("date") >= since)
-    widened = with_recovered_columns(stored, fields.fields)
+    widened = with_confidences(with_recovered_fields(stored, fields))
     warehouse.replace_partitions(CONVERSATION_TABLE, widened, ["date"])
 
 

@@ -100,6 +100,13 @@ def unreadable_details(parsed_details: DataFrame) -> Findings:
     return Findings(REJECTS_TABLE, "details", rows)
 
 
+def unreadable_list_pages(parsed_pages: DataFrame) -> Findings:
+    """Pages of the conversation list that are not a JSON object with a content array."""
+    reason = F.when(F.col("doc").isNull(), "unreadable").otherwise("no_content")
+    faulty = parsed_pages.where(F.col("doc.content").isNull())
+    return Findings(REJECTS_TABLE, "list_pages", _rejects(faulty, "conversation_pages", reason, "body"))
+
+
 def unplaced_details(fetches: DataFrame) -> Findings:
     """Readable fetches that no date can be found for: unlisted, or listed without one."""
     unplaced = fetches.where(F.col("doc").isNotNull() & F.col("date").isNull())

@@ -1,22 +1,22 @@
 """From detail fetches to the rows of the conversation and message tables."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from turnwise.functions.messages import BOT, USER, contents
 from turnwise.functions.times import text_date
-from turnwise.operators.documents import column_name, field_name, with_document
+from turnwise.operators.documents import with_document
+from turnwise.operators.json_types import infer_types, nulls_as_text, storable
 from turnwise.operators.skew import lookup_join
+from turnwise.plans.ingest.new_fields import field_columns, name_columns, stored_fields
 from turnwise.plans.ingest.runs import DatedTable
 from turnwise.sources.schemas import DETAIL_DOCUMENT, record
 
 CONVERSATION_TABLE = "conversation"
 MESSAGE_TABLE = "message"
 
-# Columns of the conversation table that are not fields of the API's document.
+# Columns of the conversation table, and of its making, that are not fields of the API's document.
 DERIVED_COLUMNS = frozenset(
     {
         "fetch_id",
@@ -29,11 +29,12 @@ DERIVED_COLUMNS = frozenset(
         "scored_messages",
         "min_confidence",
         "date",
+        "doc",
     }
 )
 
 _BYTES_PER_VALUE = 10
-_CONFIDENCES = StructField("messages", ArrayType(record(confidence=DoubleType())))
+_CONFIDENCES = record(messages=ArrayType(record(confidence=DoubleType())))
 
 
 def pinned_schema(stored: StructType) -> StructType:
@@ -42,12 +43,20 @@ def pinned_schema(stored: StructType) -> StructType:
     So the API cannot change the table by itself. What it adds is kept in the raw response until
     a backfill makes a column of it, and from then on new runs fill that column too.
     """
-    fields = [field for field in stored if field.name not in DERIVED_COLUMNS]
-    pinned = [StructField(field_name(field.name), field.dataType) for field in fields]
-    return StructType(pinned) if pinned else DETAIL_DOCUMENT
+    fields = stored_fields(stored, DERIVED_COLUMNS)
+    return StructType([StructField(name, column.dataType) for name, column in fields.items()])
+
+
+def inferred_schema(accepted: DataFrame) -> StructType:
+    """Every field of the first run's bodies with its type; text if it is always null there."""
+    first_run = accepted.agg(F.min(F.unix_micros("run_at"))).first()[0]
+    bodies = accepted.where(F.unix_micros("run_at") == F.lit(first_run))
+    (found,) = infer_types(bodies, F.try_parse_json("body"))
+    fields = nulls_as_text(found) if isinstance(found, StructType) else []
+    return StructType([StructField(field.name, storable(field.dataType)) for field in fields])
 
 
-def parse_fetches(details: DataFrame, items: DataFrame, schema: StructType) -> DataFrame:
+def parse_fetches(details: DataFrame, items: DataFrame) -> DataFrame:
     """Every fetch with its parsed ``doc``, whether it is ``listed``, and its start and ``date``.
 
     A document holds no time, so the start comes from the same run's last list item of the session.
@@ -59,31 +68,40 @@ def parse_fetches(details: DataFrame, items: DataFrame, schema: StructType) -> D
         .withColumns({"listed": F.lit(True), "date": text_date("conversation_started_at")})
     )
     timed = lookup_join(details, starts, ["run_at", "original_session_code"], "fetch_id")
-    return with_document(timed.fillna({"listed": False}), schema)
+    return with_document(timed.fillna({"listed": False}), DETAIL_DOCUMENT)
 
 
-def detail_tables(fetches: DataFrame, stored: StructType) -> list[DatedTable]:
-    """The conversation and message tables, to be filled from the readable and dated fetches."""
+def detail_tables(fetches: DataFrame, stored: StructType, infer: bool) -> list[DatedTable]:
+    """The conversation and message tables, to be filled from the readable and dated fetches.
+
+    A new conversation table gets the declared fields, or with ``infer`` those of its first run. It
+    then waits for a run that has something to infer from.
+    """
     usable = fetches.where(F.col("doc").isNotNull() & F.col("date").isNotNull())
     records = usable.withColumn("size", F.ceil(F.octet_length("body") / _BYTES_PER_VALUE))
-    shapes = {
-        CONVERSATION_TABLE: lambda rows, _: conversation_rows(rows, stored),
-        MESSAGE_TABLE: lambda rows, _: message_rows(rows),
-    }
+    infer = infer and not stored.names
+    if "raw_api_response" in stored.names:
+        schema = pinned_schema(stored)
+    elif infer:
+        schema = inferred_schema(usable)
+    else:
+        schema = StructType([*{f.name: f for f in [*DETAIL_DOCUMENT, *pinned_schema(stored)]}.values()])
+    shapes = {MESSAGE_TABLE: lambda rows, _: message_rows(rows)}
+    if not (infer and usable.isEmpty()):
+        shapes[CONVERSATION_TABLE] = lambda rows, _: conversation_rows(rows, schema, stored)
     size, key = F.col("size"), F.col("fetch_id")
     return [DatedTable(name, records, expand, size, key) for name, expand in shapes.items()]
 
 
-def conversation_rows(fetches: DataFrame, stored: StructType) -> DataFrame:
-    """One row per fetch: the document, what the bot and the user each said, and the raw text.
+def conversation_rows(fetches: DataFrame, schema: StructType, stored: StructType) -> DataFrame:
+    """One row per fetch: the fields of ``schema``, what each side said, and the raw text.
 
     The confidence columns are included once a backfill has added them to the ``stored`` table.
     """
-    fields = fetches.schema["doc"].dataType.names
     rows = fetches.select(
         "fetch_id",
         "original_session_code",
-        *[F.col("doc")[field].alias(column_name(field)) for field in fields],
+        "doc",
         F.col("doc.channel.name").alias("channel_name"),
         "conversation_started_at",
         contents("doc.messages", BOT).alias("left_channel"),
@@ -91,19 +109,34 @@ def conversation_rows(fetches: DataFrame, stored: StructType) -> DataFrame:
         F.col("body").alias("raw_api_response"),
         "date",
     )
-    return with_recovered_columns(rows) if "min_confidence" in stored.names else rows
+    if schema != DETAIL_DOCUMENT:
+        rows = with_document(rows, schema, "raw_api_response")
+    rows = _unpacked(rows, schema, stored)
+    return with_confidences(rows) if "min_confidence" in stored.names else rows
+
+
+def with_recovered_fields(stored_rows: DataFrame, fields: StructType) -> DataFrame:
+    """Add top-level ``fields`` to rows of the conversation table, from their raw responses."""
+    parsed = with_document(stored_rows, fields, "raw_api_response")
+    return _unpacked(parsed, fields, stored_rows.schema)
 
 
-def with_recovered_columns(rows: DataFrame, fields: Collection[StructField] = ()) -> DataFrame:
-    """Add a summary of message confidences, and top-level ``fields``, from the raw responses."""
+def with_confidences(rows: DataFrame) -> DataFrame:
+    """Add a summary of the message confidences in the raw responses."""
     confidences = F.array_compact("doc.messages.confidence")
-    parsed = with_document(rows, StructType([*fields, _CONFIDENCES]), "raw_api_response")
-    recovered = {
-        **{column_name(field.name): F.col("doc")[field.name] for field in fields},
+    summary = {
         "scored_messages": F.coalesce(F.array_size(confidences), F.lit(0)).cast("long"),
         "min_confidence": F.array_min(confidences),
     }
-    return parsed.withColumns(recovered).drop("doc")
+    return with_document(rows, _CONFIDENCES, "raw_api_response").withColumns(summary).drop("doc")
+
+
+def _unpacked(rows: DataFrame, schema: StructType, stored: StructType) -> DataFrame:
+    """Put a column for each field in place of ``doc``, and of any of the same name."""
+    names = name_columns(schema.names, stored, DERIVED_COLUMNS)
+    columns = rows.drop(*names.values()).columns
+    place = columns.index("doc")
+    return rows.select(*columns[:place], *field_columns(F.col("doc"), schema, names), *columns[place + 1 :])
 
 
 def message_rows(fetches: DataFrame) -> DataFrame:

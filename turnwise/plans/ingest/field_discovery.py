@@ -1,33 +1,27 @@
 """Finding out which fields the API's documents have, with no schema given beforehand."""
 
-import json
+from functools import reduce
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from turnwise.operators.documents import with_document
+from turnwise.operators.json_types import repeated_keys_allowed
 from turnwise.sources.tables import read_table
 from turnwise.storage.scratch import materialize
 
+_LEVELS_PER_WRITE = 6
+# How the type of a variant begins, and our name for it. Any other is a fraction.
+_KINDS = {"OBJ": "object", "ARR": "array", "STR": "string", "BOO": "boolean", "BIG": "long"}
+
 
 def discover_fields(responses: DataFrame) -> DataFrame:
     """Per run, the path and type of every field with a value, and the first run that had it.
 
     A path whose values are of several JSON kinds is a ``string`` and has nothing below it.
-
-    Documents of the same shape have the same fields. Spark reduces them to one example per shape,
-    and only those few examples are taken apart. A document whose shape leaves something open, as
-    an array of mixed kinds does, is its own example.
     """
-    readable = with_document(responses, StructType()).where(F.col("doc").isNotNull())
-    shaped = readable.withColumn("shape", F.schema_of_variant(F.try_parse_json("body")))
-    shape = F.when(~F.col("shape").contains("VARIANT"), F.col("shape")).otherwise(F.col("body"))
-    examples = shaped.groupBy("run_at", shape).agg(F.min("body").alias("body"))
-    sightings = examples.select("run_at", F.inline(_fields_in("body")))
-    fields = materialize(sightings.distinct())
-
+    fields = _sightings(with_document(responses, StructType()).where(F.col("doc").isNotNull()))
     kinds = F.collect_set("kind")
     numbers_only = F.size(F.array_except(kinds, F.lit(["long", "double"]))) == 0
     agreed = F.when(F.size(kinds) == 1, F.max("kind")).when(numbers_only, "double")
@@ -43,35 +37,47 @@ def discover_fields(responses: DataFrame) -> DataFrame:
     )
 
 
-def _fields_in(body: str) -> Column:
-    """The path, kind and enclosing paths of each non-null field of a JSON object.
+def _sightings(documents: DataFrame) -> DataFrame:
+    """Each run's ``field_path`` with every ``kind`` that it has, and the paths of its ``parents``.
 
-    The function is self-contained, so that executors do not need this package installed.
+    Documents are taken apart level by level where they are read, and only distinct findings are
+    shuffled. What lies deeper than one pass reaches is kept as text for the next.
     """
-    kinds = {dict: "object", list: "array", str: "string", bool: "boolean", float: "double"}
-
-    def fields(text: str) -> list[dict]:
-        found, pending = set(), [((), json.loads(text))]
-        while pending:
-            parents, value = pending.pop()
-            if isinstance(value, list):
-                pending.extend((parents, element) for element in value)
-            elif isinstance(value, dict):
-                for name, child in value.items():
-                    if child is None:
-                        continue
-                    path = f"{parents[-1]}.{name}" if parents else name
-                    is_long = type(child) is int and -(2**63) <= child < 2**63
-                    kind = "long" if is_long else kinds.get(type(child), "double")
-                    found.add((path, kind, parents))
-                    pending.append(((*parents, path), child))
-        return [{"field_path": p, "kind": k, "parents": list(above)} for p, k, above in found]
-
-    @F.pandas_udf("array<struct<field_path: string, kind: string, parents: array<string>>>")
-    def fields_of(bodies: pd.Series) -> pd.Series:
-        return bodies.map(fields)
-
-    return fields_of(body)
+    nodes = documents.selectExpr("run_at", "array() AS steps", "NULL AS kind", "body AS node")
+    passes = []
+    with repeated_keys_allowed(documents.sparkSession):
+        while not passes or not nodes.isEmpty():
+            nodes = nodes.withColumn("node", F.try_parse_json("node"))
+            for _ in range(_LEVELS_PER_WRITE):
+                nodes = nodes.select("run_at", F.inline(_itself_and_children()))
+            passes.append(materialize(nodes.withColumn("node", F.to_json("node")).distinct()))
+            nodes = passes[-1].where(F.col("node").isNotNull())
+    above = F.transform("steps", lambda _, count: F.array_join(F.slice("steps", 1, count), "."))
+    return (
+        reduce(DataFrame.union, passes)
+        .where(F.col("kind").isNotNull())
+        .withColumn("field_path", F.array_join("steps", "."))
+        .withColumn("parents", F.slice(above, 2, F.size("steps")))
+    )
+
+
+def _itself_and_children() -> Column:
+    """A row without its ``node``, and one for each field or element of that. Elements have no kind."""
+
+    def row(steps: Column, kind: Column, node: Column) -> Column:
+        return F.struct(steps.alias("steps"), kind.alias("kind"), node.alias("node"))
+
+    def field(entry: Column) -> Column:
+        names = F.create_map(*(F.lit(text) for pair in _KINDS.items() for text in pair))
+        kind = F.coalesce(names[F.schema_of_variant(entry.value).substr(1, 3)], F.lit("double"))
+        kind = F.when(~F.is_variant_null(entry.value), kind)
+        return row(F.concat("steps", F.array(entry.key)), kind, entry.value)
+
+    node, steps = F.col("node"), F.col("steps")
+    fields = F.transform(F.map_entries(node.try_cast("map<string, variant>")), field)
+    elements = F.transform(node.try_cast("array<variant>"), lambda one: row(steps, F.lit(None), one))
+    itself = F.array(row(steps, F.col("kind"), F.lit(None)))
+    return F.concat(itself, F.coalesce(fields, elements, F.array()))
 
 
 def detail_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnwise.functions.columns import constant
 from turnwise.functions.times import LOCAL_ZONE, local_date, text_date
 from turnwise.operators.writers import spread_dates
 from turnwise.sources.tables import read_table
@@ -117,13 +118,13 @@ def run_ranges(dated: DataFrame) -> DataFrame:
 def surviving(dated: DataFrame) -> DataFrame:
     """The rows that ``apply_runs`` would leave in a table, found without writing one.
 
-    A date belongs to the last run whose range covers it. That is one row per calendar day,
-    whatever the traffic, and so it is broadcast.
+    A row stays unless a later run's range covers its date. ``dated`` is read twice, first for the
+    one range of each run.
     """
-    covered = F.explode(F.sequence("min_date", "max_date")).alias("date")
-    days = run_ranges(dated).select("run_at", covered)
-    owners = days.groupBy("date").agg(F.max("run_at").alias("run_at"))
-    return dated.join(F.broadcast(owners), ["run_at", "date"], "left_semi")
+    run, day = F.unix_micros("run_at"), F.unix_date("date")
+    found = run_ranges(dated).select(run, F.unix_date("min_date"), F.unix_date("max_date"))
+    ranges = constant(found.collect(), "array<array<bigint>>")
+    return dated.where(~F.exists(ranges, lambda r: (r[0] > run) & day.between(r[1], r[2])))
 
 
 def lookback(days: int = LOOKBACK_DAYS, zone: str = LOCAL_ZONE) -> tuple[Column, Column]:

@@ -63,7 +63,8 @@ API_TABLES = {
     "message_pages": record(listing_id=LONG, page_no=INT, run_at=INSTANT, body=TEXT),
 }
 
-TABLES = DATABASE_TABLES | API_TABLES
+# The conversation list can also be had as it came, before its pages were unpacked.
+TABLES = DATABASE_TABLES | API_TABLES | {"conversation_pages": API_TABLES["message_pages"]}
 
 LIST_ITEM = record(
     sessionCode=TEXT,
