@@ -17,7 +17,7 @@ class FakeApi:
     conversations: list[dict] = field(default_factory=list)
     token_life: int = 3
     broken: dict[str, str] = field(default_factory=dict)
-    faults: list[int | Exception] = field(default_factory=list)
+    faults: list[int | str | Exception] = field(default_factory=list)
     tokens_issued: int = 0
     calls_left: int = 0
 
@@ -37,7 +37,7 @@ class FakeApi:
             fault = self.faults.pop(0)
             if isinstance(fault, Exception):
                 raise fault
-            return fault, "fault"
+            return (200, fault) if isinstance(fault, str) else (fault, '{"error": "fault"}')
         query = dict(parse_qsl(address.query), path=address.path.removeprefix("/bot/"))
         if self.broken and self.broken.items() <= query.items():
             return 502, "<html>Bad gateway</html>"

@@ -76,8 +76,9 @@ def test_credentials_come_from_the_environment(warehouse, monkeypatch):
 
     addresses = ["--url", "https://api.invalid", "--token-url", "https://token.invalid"]
     main(["fetch", *addresses, "--landed", "landed", "--run-at", "2024-03-01T04:00-05:00"])
-    _, client, folder, run_at, *_ = cli.fetch_run.call_args.args
-    assert (client.credentials["password"], folder, run_at) == ("for the api", "landed", FIRST_RUN)
+    api, run_at, attempts = cli.fetch_run.call_args.args
+    assert api.client.credentials["password"] == "for the api"
+    assert (api.data_dir, run_at, attempts) == ("landed", FIRST_RUN, 2)
 
     database = ["--database", "jdbc:mysql://db.invalid", "--table", "tag_catalog=tag"]
     main(["copy-database", "--warehouse", warehouse.database, *database])

@@ -1,17 +1,23 @@
 """Fetching a run from the reporting API."""
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.comparing import tuples, values
 from tests.fake_api import CREDENTIALS, FakeApi
-from tests.inputs import FIRST_RUN
+from tests.inputs import FIRST_RUN, frame, page
 from turnwise.plans.ingest.api import ingest_api
-from turnwise.plans.ingest.fetch import IncompleteListing, fetch_run
+from turnwise.plans.ingest.fetch import IncompleteListing, LiveApi, fetch_run, list_items
+from turnwise.plans.ingest.responses import describe_fetch, made_requests
 from turnwise.sources.api import SignInFailed
+from turnwise.sources.requests import request_document, walk_listing
 from turnwise.sources.schemas import API_TABLES
 from turnwise.sources.tables import ParquetSource
 
-DETAIL = "conversations/details", {"sessionCode": "s"}
+
+def detail(client, attempts=4):
+    bodies = client.attempts("conversations/details", {"sessionCode": "s"})
+    return request_document(bodies, attempts).body
 
 
 def conversation(code, start, channel="web"):
@@ -29,22 +35,29 @@ BUSY_HOUR = [conversation(f"busy {number}&", "02-10T09") for number in range(45)
 def test_an_expired_token_is_renewed():
     api = FakeApi(token_life=2)
     client = api.client()
-    assert all("hi s" in client.get(*DETAIL) for _ in range(5))
+    assert all("hi s" in detail(client) for _ in range(5))
     assert api.tokens_issued == 3
     assert CREDENTIALS["password"] not in repr(client)
 
 
 def test_passing_faults_are_tried_again_and_lasting_ones_are_handed_on():
-    assert "hi s" in FakeApi(faults=[503, TimeoutError(), 429], token_life=9).client().get(*DETAIL)
-    assert FakeApi(faults=[404]).client().get(*DETAIL) == "fault"
-    assert FakeApi(faults=[ConnectionError()] * 4, token_life=9).client().get(*DETAIL) is None
+    assert "hi s" in detail(FakeApi(faults=[503, TimeoutError(), 429]).client())
+    assert "fault" in detail(FakeApi(faults=[404]).client())
+    assert detail(FakeApi(faults=[ConnectionError()] * 4).client()) is None
+
+
+def test_a_cut_off_page_is_tried_again_and_an_empty_one_is_passed():
+    empty, cut, last = '{"content": [], "last": false}', '{"content": [{', '{"content": [1], "last": true}'
+    client = FakeApi(faults=[empty, cut, last]).client()
+    pages = walk_listing(lambda number: client.attempts("messages/list", {"page": number}), 2)
+    assert list(pages) == [(0, 1, empty), (1, 2, last)]
 
 
 def test_refused_credentials_or_tokens_are_an_error():
     with pytest.raises(SignInFailed, match="403"):
-        FakeApi().client({}).get(*DETAIL)
+        detail(FakeApi().client({}))
     with pytest.raises(SignInFailed, match="does not accept"):
-        FakeApi(token_life=0).client().get(*DETAIL)
+        detail(FakeApi(token_life=0).client())
 
 
 def test_a_fetched_run_lands_once_and_can_be_loaded(spark, warehouse, tmp_path):
@@ -58,8 +71,8 @@ def test_a_fetched_run_lands_once_and_can_be_loaded(spark, warehouse, tmp_path):
     client = FakeApi(BUSY_HOUR + others, broken={"sessionCode": "down"}).client()
     landed = ParquetSource(spark, str(tmp_path))
     for _ in range(2):
-        fetch_run(spark, client, landed.data_dir, FIRST_RUN, ["web"], connections=3)
-        assert [landed.read(table).count() for table in API_TABLES] == [47, 46, 24 + 2]
+        fetch_run(LiveApi(spark, client, landed.data_dir, ["web"], connections=3), FIRST_RUN)
+        assert [landed.read(table).count() for table in API_TABLES] == [47, 45, 24 + 2]
 
     items = landed.read("conversation_list")
     assert len(set(values(items, "item_id"))) == 47
@@ -71,8 +84,27 @@ def test_a_fetched_run_lands_once_and_can_be_loaded(spark, warehouse, tmp_path):
     assert warehouse.read("answer").count() == 48
 
 
-def test_a_run_with_part_of_its_list_missing_does_not_land(spark, tmp_path):
-    client = FakeApi(BUSY_HOUR, broken={"startHour": "9", "page": "1"}).client()
-    with pytest.raises(IncompleteListing, match="1 of 24"):
-        fetch_run(spark, client, str(tmp_path), FIRST_RUN, connections=3)
-    assert ParquetSource(spark, str(tmp_path)).read("conversation_list").isEmpty()
+def test_a_list_with_a_part_missing_does_not_land_until_that_is_fetched_again(spark, tmp_path):
+    landed, responses = ParquetSource(spark, str(tmp_path)), f"{tmp_path}/responses"
+
+    def fetch(**broken):
+        client = FakeApi(BUSY_HOUR, broken=broken).client()
+        fetch_run(LiveApi(spark, client, landed.data_dir, connections=2), FIRST_RUN)
+
+    for path, sizes in [("conversations/list", [0, 0, 0]), ("messages/list", [45, 45, 0])]:
+        with pytest.raises(IncompleteListing, match="1 of 24"):
+            fetch(path=path, startHour="9", page="1")
+        assert [landed.read(table).count() for table in API_TABLES] == sizes
+    stopped = made_requests(spark, responses, "message_pages").dropna(subset="stopped_at")
+    assert tuples(stopped, "page_no", "attempts", "body") == [(0, 1, None), (1, 2, None)]
+
+    fetch()
+    assert [landed.read(table).count() for table in API_TABLES] == [45, 45, 26]
+    summary = tuples(describe_fetch(spark, responses), "tasks", "failed_tasks", "attempts")
+    assert summary == [(24, 0, 26 + 3), (24, 0, 26 + 3), (45, 0, 45)]
+
+
+def test_a_page_too_large_for_distinct_item_ids_is_an_error(spark):
+    pages = frame(spark, "conversation_pages", [page(0, {"content": [{}] * 1_001})])
+    with pytest.raises(PySparkException, match="would clash"):
+        list_items(pages).collect()

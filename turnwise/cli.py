@@ -14,15 +14,16 @@ from turnwise.functions.times import LOCAL_ZONE
 from turnwise.jobs import STREAMS, folder_jobs
 from turnwise.plans.billing.report import write_billing_report
 from turnwise.plans.call_flow.report import FIRST_REPORT_DATE, write_call_flow_report
-from turnwise.plans.ingest.api import ingest_api
+from turnwise.plans.ingest.api import SchemaOptions, ingest_api
 from turnwise.plans.ingest.backfill import backfill_conversations
-from turnwise.plans.ingest.fetch import fetch_run
+from turnwise.plans.ingest.fetch import LiveApi, fetch_run
 from turnwise.plans.ingest.runs import LOOKBACK_DAYS, landed_runs
 from turnwise.plans.ingest.snapshots import copy_database
 from turnwise.plans.nightly import run_nightly
 from turnwise.session import build_session
 from turnwise.sources.api import ApiClient
 from turnwise.sources.database import JdbcSource
+from turnwise.sources.requests import ATTEMPTS
 from turnwise.sources.schemas import API_TABLES
 from turnwise.sources.tables import ParquetSource, Source
 from turnwise.storage.journal import Journal, Stopped
@@ -49,16 +50,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _fetch(options: Namespace) -> None:
     """Fetch a run from the reporting API into the landed tables."""
     credentials = _credentials("API", "client_id", "username", "password")
-    fetch_run(
+    api = LiveApi(
         _session(options),
         ApiClient(options.url, options.token_url, credentials),
         options.landed,
-        options.run_at,
         options.channel,
         options.days,
         options.zone,
         options.connections,
     )
+    fetch_run(api, options.run_at, options.attempts)
 
 
 def _nightly(options: Namespace) -> None:
@@ -84,11 +85,13 @@ def _ingest_api(options: Namespace) -> None:
     """Load landed API runs into the conversation, message, tags and answer tables."""
     warehouse = _warehouse(options)
     landed = ParquetSource(warehouse.spark, options.landed)
+    schemas = SchemaOptions(options.infer_schema, options.typed_fields)
     if options.reload_from:
-        runs = [run.at for run in landed_runs(map(landed.read, API_TABLES))]
-        ingest_api(landed, warehouse, [start for start in runs if start >= options.reload_from])
+        starts = [run.at for run in landed_runs(map(landed.read, API_TABLES))]
+        runs = [start for start in starts if start >= options.reload_from]
+        ingest_api(landed, warehouse, runs, options=schemas)
     else:
-        ingest_api(landed, warehouse, journal=Journal(warehouse))
+        ingest_api(landed, warehouse, journal=Journal(warehouse), options=schemas)
 
 
 def _billing(options: Namespace) -> None:
@@ -187,6 +190,7 @@ def _parser() -> ArgumentParser:
     option("--days", type=int, default=LOOKBACK_DAYS, help="length of the look-back")
     option("--zone", default=LOCAL_ZONE, help="time zone of the look-back's dates")
     option("--connections", type=int, default=10, help="calls under way at once")
+    option("--attempts", type=int, default=ATTEMPTS, help="tries for each request")
 
     option = command("nightly", _nightly, warehouse, database, landed)
     option("--night", default=now.date().isoformat(), help="name that a restart must repeat")
@@ -196,6 +200,8 @@ def _parser() -> ArgumentParser:
 
     option = command("ingest-api", _ingest_api, warehouse, landed)
     option("--reload-from", type=_instant, help="load all runs since then, not just the new ones")
+    option("--infer-schema", action="store_true", help="infer a new conversation table's columns")
+    option("--typed-fields", action="store_true", help="store new answer fields with their types")
 
     command("billing", _billing, warehouse)
 

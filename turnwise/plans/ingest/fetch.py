@@ -1,137 +1,151 @@
 """Fetching one run from the reporting API into the three landed tables.
 
-The calls are made by Spark tasks and every response is kept as it came. Judging the responses is
-left to the ingest, which can therefore be repeated without asking the API again.
+The calls are made by Spark tasks and every response is kept as it came, so the ingest can be
+repeated without asking the API again.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from turnwise.functions.times import LOCAL_ZONE
 from turnwise.operators.documents import column_name, with_document
-from turnwise.plans.ingest.checks import audit_listings
+from turnwise.plans.ingest.responses import DETAILS, fetch_responses, landed_bodies, replies
 from turnwise.plans.ingest.runs import LOOKBACK_DAYS, lookback, window_bounds
-from turnwise.sources.api import ApiClient
-from turnwise.sources.schemas import API_TABLES, LIST_ITEM, page_of
+from turnwise.sources.api import PAGE_SIZE, ApiClient
+from turnwise.sources.requests import ATTEMPTS, MAX_PAGES, Reply, request_document, walk_listing
+from turnwise.sources.schemas import API_TABLES, LIST_ITEM, id_column, page_of
 from turnwise.sources.tables import read_table, table_path
-from turnwise.storage.scratch import materialize
 
 # An item's id is its listing, page and place in the page, written side by side.
-MAX_PAGES = 1_000_000
 MAX_PAGE_ITEMS = 1_000
 
 _HOURS = 24
+_PATHS = {
+    "conversation_pages": "conversations/list",
+    DETAILS: "conversations/details",
+    "message_pages": "messages/list",
+}
 
 
 class IncompleteListing(Exception):
-    """Part of the conversation list is missing, and loading the rest would wipe stored rows."""
-
-
-def fetch_run(
-    spark: SparkSession,
-    client: ApiClient,
-    data_dir: str,
-    run_at: datetime,
-    channels: Sequence[str] = (),
-    days: int = LOOKBACK_DAYS,
-    zone: str = LOCAL_ZONE,
-    connections: int = 10,
-) -> None:
-    """Add the look-back of the run at ``run_at`` to the landed tables in ``data_dir``.
-
-    ``channels`` are the ids of the channels to list conversations of; the default is all. At most
-    ``connections`` calls are under way at once. A table that has the run already is left alone, so
-    a fetch that failed can be started again.
-    """
-    listings = hourly_listings(spark, run_at, days, zone, connections)
-    of_channels = {"channelUUIDs": ",".join(channels)} if channels else {}
-
-    def land(table: str, fetch: Callable[[], DataFrame]) -> DataFrame:
-        path = table_path(data_dir, table)
-        spark.createDataFrame([], API_TABLES[table]).limit(0).write.mode("append").parquet(path)
-        in_run = F.col("run_at") == run_at
-        if read_table(spark, data_dir, table).where(in_run).isEmpty():
-            fetch().withColumn("run_at", F.lit(run_at)).write.mode("append").parquet(path)
-        return read_table(spark, data_dir, table).where(in_run)
-
-    def whole_list() -> DataFrame:
-        pages = materialize(fetch_pages(listings, client, "conversations/list", of_channels))
-        pages = pages.withColumn("run_at", F.lit(run_at))
-        audit = audit_listings(with_document(pages, page_of(StructType())))
-        if broken := audit.where(~F.col("complete")).count():
-            raise IncompleteListing(f"{broken} of {_HOURS} hours of the list did not arrive whole")
-        return list_items(pages)
-
-    items = land("conversation_list", whole_list)
-    land("conversation_details", lambda: fetch_details(items, client, connections))
-    land("message_pages", lambda: fetch_pages(listings, client, "messages/list"))
-
-
-def hourly_listings(
-    spark: SparkSession, run_at: datetime, days: int, zone: str, connections: int
-) -> DataFrame:
-    """A run's look-back as one listing per hour of the day, which can be walked side by side."""
-    hours = spark.range(_HOURS, numPartitions=connections).withColumn("run_at", F.lit(run_at))
-    first_id = int(run_at.timestamp()) // 60 * _HOURS
-    return hours.select(
-        (F.col("id") + first_id).alias("listing_id"),
-        F.col("id").alias("hour"),
-        *window_bounds(*lookback(days, zone)),
-    )
+    """Part of a list is missing, and loading the rest would wipe stored rows."""
 
 
-def fetch_pages(
-    listings: DataFrame, client: ApiClient, path: str, filters: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Walk each of the ``hourly_listings``. Pages are handed on one by one, as they arrive."""
+@dataclass(frozen=True)
+class LiveApi:
+    """The API behind ``client``, asked for the ``days`` before a run's date in ``zone``.
 
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for listing in (row for batch in batches for row in batch.itertuples()):
-            query = {
-                **(filters or {}),
-                "startDate": listing.window_start,
-                "endDate": listing.window_end,
-                "startHour": listing.hour,
-                "endHour": listing.hour,
-            }
-            for page_no, body in enumerate(client.pages(path, query)):
-                yield pd.DataFrame([(listing.listing_id, page_no, body)])
+    Details are asked for the conversation list that has landed in ``data_dir``. ``channels`` are
+    the ids of the channels to list conversations of; the default is all. At most ``connections``
+    calls are under way at once.
+    """
 
-    return listings.mapInPandas(walk, "listing_id bigint, page_no int, body string")
+    spark: SparkSession
+    client: ApiClient
+    data_dir: str
+    channels: Sequence[str] = ()
+    days: int = LOOKBACK_DAYS
+    zone: str = LOCAL_ZONE
+    connections: int = 10
+
+    def tasks(self, table: str, runs: Collection[datetime]) -> DataFrame:
+        """The listed sessions, or one listing per hour of the day, to be walked side by side."""
+        if table == DETAILS:
+            return self.listed(runs).drop("fetch_id").distinct()
+        first_id = F.floor(F.unix_seconds("run_at") / 60) * _HOURS
+        hours = self.spark.range(_HOURS).withColumn("run_at", F.explode(F.lit(list(runs))))
+        return hours.select(
+            "run_at",
+            (F.col("id") + first_id).alias("listing_id"),
+            F.col("id").alias("hour"),
+            *window_bounds(*lookback(self.days, self.zone)),
+        )
 
+    def listed(self, runs: Collection[datetime]) -> DataFrame:
+        """The landed list items that have a code, as the fetches that they call for."""
+        items = read_table(self.spark, self.data_dir, "conversation_list")
+        items = items.where(F.col("run_at").isin(list(runs))).dropna(subset="session_code")
+        return items.selectExpr("item_id fetch_id", "run_at", "session_code original_session_code")
+
+    def perform(self, table: str, tasks: DataFrame, attempts: int) -> DataFrame:
+        """Make the calls."""
+        by_channel = self.channels and table == "conversation_pages"
+        filters = {"channelUUIDs": ",".join(self.channels)} if by_channel else {}
+        call = partial(_call, self.client, table, filters, attempts)
+        return replies(table, tasks.repartition(self.connections), call)
+
+
+def _call(
+    client: ApiClient, table: str, filters: Mapping[str, str], attempts: int, rows: Iterator[tuple]
+) -> Iterable[Reply]:
+    task, ask = next(rows), partial(client.attempts, _PATHS[table])
+    if table == DETAILS:
+        return [request_document(ask({"sessionCode": task.original_session_code}), attempts)]
+    query = {
+        **filters,
+        "startDate": task.window_start,
+        "endDate": task.window_end,
+        "startHour": task.hour,
+        "endHour": task.hour,
+        "size": PAGE_SIZE,
+    }
+    return walk_listing(lambda number: ask({**query, "page": number}), attempts)
+
+
+def fetch_run(api: LiveApi, run_at: datetime, attempts: int = ATTEMPTS) -> None:
+    """Add the look-back of the run at ``run_at`` to the landed tables in ``api.data_dir``.
+
+    A list lands only once all of its listings have come whole; until then this raises
+    ``IncompleteListing``. Started again, it asks only for the listings and details that failed.
+    """
+    spark, folder = api.spark, f"{api.data_dir}/responses"
 
-def fetch_details(items: DataFrame, client: ApiClient, connections: int) -> DataFrame:
-    """Ask for the detail of every list item that has a code. A failed call gives a null body."""
+    def fetched(table: str) -> DataFrame:
+        fetch_responses(api, folder, [run_at], attempts, [table])
+        return landed_bodies(spark, folder, table).where(F.col("run_at") == run_at)
 
-    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            queries = ({"sessionCode": code} for code in batch["original_session_code"])
-            yield batch.assign(body=[client.get("conversations/details", q) for q in queries])
+    def whole(table: str) -> DataFrame:
+        pages = fetched(table)
+        if broken := _HOURS - pages.select("listing_id").distinct().count():
+            raise IncompleteListing(f"{broken} of {_HOURS} hours of {table} did not arrive whole")
+        return pages
 
-    return (
-        items.dropna(subset="session_code")
-        .selectExpr("item_id AS fetch_id", "session_code AS original_session_code")
-        .repartition(connections, "fetch_id")
-        .mapInPandas(ask, "fetch_id bigint, original_session_code string, body string")
-    )
+    def land(table: str, rows: DataFrame) -> None:
+        landed = read_table(spark, api.data_dir, table).where(F.col("run_at") == run_at)
+        new = rows.join(landed, id_column(table), "left_anti").select(landed.columns)
+        new.write.mode("append").parquet(table_path(api.data_dir, table))
+
+    for table, schema in API_TABLES.items():
+        nothing = spark.createDataFrame([], schema).limit(0)
+        nothing.write.mode("append").parquet(table_path(api.data_dir, table))
+    land("conversation_list", list_items(whole("conversation_pages")))
+    land(DETAILS, api.listed([run_at]).join(fetched(DETAILS), ["run_at", "original_session_code"]))
+    land("message_pages", whole("message_pages"))
 
 
 def list_items(pages: DataFrame) -> DataFrame:
     """The rows of ``conversation_list`` that landed pages of that list hold."""
     table = API_TABLES["conversation_list"]
     page = F.col("listing_id") * MAX_PAGES + F.col("page_no")
+    too_many = F.raise_error(f"a page has more than {MAX_PAGE_ITEMS} items, so their ids would clash")
+    place = F.when(F.col("place") < MAX_PAGE_ITEMS, F.col("place")).otherwise(too_many)
     columns = {column_name(field): F.col("item")[field] for field in LIST_ITEM.names}
     return (
         with_document(pages, page_of(LIST_ITEM))
         .select("*", F.posexplode("doc.content").alias("place", "item"))
         .select(
-            (page * MAX_PAGE_ITEMS + F.col("place")).alias("item_id"),
+            (page * MAX_PAGE_ITEMS + place).alias("item_id"),
             "run_at",
             *[value.cast(table[name].dataType).alias(name) for name, value in columns.items()],
         )
     )
+
+
+def conversation_pages_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every item on the readable pages of the conversation list, with the columns of that list."""
+    return list_items(read_table(spark, data_dir, "conversation_pages")).drop("item_id")

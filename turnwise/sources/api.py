@@ -3,8 +3,7 @@
 import json
 import random
 import time
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import suppress
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from http import HTTPStatus
 from http.client import HTTPException
@@ -13,6 +12,8 @@ from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import Request, urlopen
 
+from turnwise.sources.requests import Attempts
+
 PAGE_SIZE = 20
 
 _TIMEOUT_SECONDS = 120
@@ -44,42 +45,30 @@ class ApiClient:
     url: str
     token_url: str
     credentials: Mapping[str, str] = field(repr=False)
-    attempts: int = 4
     first_pause_seconds: float = 2
     send: Callable[[Request], tuple[int, str]] = field(default=send_request, repr=False)
     _token: str | None = field(default=None, init=False, repr=False)
 
-    def get(self, path: str, query: Mapping[str, object]) -> str | None:
-        """The body of the response, whatever it holds, or None if there never was one.
-
-        An expired token is renewed. Passing faults are tried again after a random, growing pause.
-        """
-        status = body = None
-        for attempt in range(self.attempts):
-            if attempt and status != HTTPStatus.UNAUTHORIZED:
-                longest = min(self.first_pause_seconds * 2 ** (attempt - 1), _LONGEST_PAUSE_SECONDS)
-                time.sleep(random.uniform(0, longest))
-            status = None
-            with suppress(OSError, HTTPException):
-                self._token = self._token or self._sign_in()
-                request = Request(f"{self.url}/{path}?{urlencode(query)}")
-                request.add_unredirected_header("Authorization", f"Bearer {self._token}")
-                status, body = self.send(request)
-            if status == HTTPStatus.UNAUTHORIZED:
-                self._token = None
-            elif status and status < 500 and status != HTTPStatus.TOO_MANY_REQUESTS:
-                break
-        if status == HTTPStatus.UNAUTHORIZED:
-            raise SignInFailed(f"{self.url} does not accept the token")
-        return body
-
-    def pages(self, path: str, query: Mapping[str, object]) -> Iterator[str | None]:
-        """The bodies of a listing's pages, up to its last one or the first that is damaged."""
+    def attempts(self, path: str, query: Mapping[str, object]) -> Attempts:
+        """Send a request again whenever another body is wanted, after a random, growing pause."""
         for number in count():
-            body = self.get(path, {**query, "page": number, "size": PAGE_SIZE})
-            yield body
-            if not _goes_on(body):
-                return
+            try:
+                yield self._get(f"{self.url}/{path}?{urlencode(query)}")
+            except (OSError, HTTPException):
+                yield None
+            longest = min(self.first_pause_seconds * 2**number, _LONGEST_PAUSE_SECONDS)
+            time.sleep(random.uniform(0, longest))
+
+    def _get(self, address: str) -> str | None:
+        """The body of the response, unless the API is busy or down. A spent token is renewed."""
+        for token in (self._token, None):
+            self._token = token or self._sign_in()
+            request = Request(address)
+            request.add_unredirected_header("Authorization", f"Bearer {self._token}")
+            status, body = self.send(request)
+            if status != HTTPStatus.UNAUTHORIZED:
+                return body if status < 500 and status != HTTPStatus.TOO_MANY_REQUESTS else None
+        raise SignInFailed(f"{self.url} does not accept the token")
 
     def _sign_in(self) -> str:
         form = urlencode({"grant_type": "password", **self.credentials}).encode()
@@ -87,11 +76,3 @@ class ApiClient:
         if status not in (HTTPStatus.OK, HTTPStatus.CREATED):
             raise SignInFailed(f"{self.token_url} answered with status {status}")
         return json.loads(body)["access_token"]
-
-
-def _goes_on(body: str | None) -> bool:
-    try:
-        page = json.loads(body)
-        return bool(page["content"]) and not page["last"]
-    except (TypeError, ValueError, KeyError):
-        return False
