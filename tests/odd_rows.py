@@ -71,7 +71,7 @@ CLOCK += ["12:00:00.9", "23:59:59.999999"]
 
 
 def odd_tables(seed: int) -> dict[str, list[dict]]:
-    """The rows of all seven input tables."""
+    """The rows of all input tables."""
     draw = _Draw(seed)
     interactions = draw.numbered("interaction_id", draw.interaction, 400)
     return {
@@ -84,7 +84,8 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "tag_use": draw.numbered("tag_use_id", lambda: draw.tag_use(interactions), 300),
         "conversation_list": draw.numbered("item_id", draw.item, 150),
         "conversation_details": draw.numbered("fetch_id", draw.fetch, 150),
-        "message_pages": draw.with_repeats(draw.page, 60),
+        "message_pages": draw.with_repeats(lambda: draw.page(draw.delivery), 60),
+        "conversation_pages": draw.with_repeats(lambda: draw.page(draw.paged_item), 150),
     }
 
 
@@ -199,11 +200,24 @@ class _Draw(Random):
             locale=self.choice([None, "en-CA"]),
         )
 
-    def page(self):
+    def paged_item(self):
+        device = self.fields(kind=self.choice([None, "tv", "tv"]), version=self.choice([None, 3]))
+        return self.fields(
+            sessionCode=self.choice(CODES[:8]),
+            conversationStartedAt=self.time_text(),
+            durationInSeconds=self.choice([None, 60, 60, 60]),
+            satisfaction=self.choice([None, None, "5"]),
+            tags=self.some(lambda: {"name": self.choice(TAGS[:3])}, 2),
+            sentiment=self.choice([None, 1.0, -0.25]),
+            device=self.choice([None, device]),
+            ticketNumbers=self.some(lambda: self.choice([7, 2**63 - 1]), 2),
+        )
+
+    def page(self, make_item):
         last = self.choice([None, True, False])
         return {
             "listing_id": self.randint(1, 6),
             "page_no": self.choice([0, 0, 0, 1, 1, 3]),
             "run_at": self.choice(RUNS),
-            "body": self.body(content=self.some(self.delivery, 5), last=last),
+            "body": self.body(content=self.some(make_item, 5), last=last),
         }

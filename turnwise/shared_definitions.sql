@@ -147,4 +147,26 @@ stored_answers AS (
         SELECT run_at, min(date) AS lowest, max(date) AS highest FROM page_items GROUP BY run_at
     ) r ON r.run_at > a.run_at AND a.date BETWEEN r.lowest AND r.highest
     WHERE a.date IS NOT NULL
+),
+list_pages AS (
+    SELECT *, from_json(CASE WHEN json_type(try_cast(body AS JSON)) = 'OBJECT' THEN body END,
+        '{"content": [{"sessionCode": "VARCHAR", "conversationStartedAt": "VARCHAR",
+            "durationInSeconds": "BIGINT", "flowsTravelled": "VARCHAR",
+            "flowsTravelledNames": ["VARCHAR"], "satisfaction": "VARCHAR", "userMessage": "VARCHAR",
+            "userMessages": "VARCHAR", "tags": [{"name": "VARCHAR", "uuid": "VARCHAR"}],
+            "channel": {"botUuid": "VARCHAR", "name": "VARCHAR", "uuid": "VARCHAR"},
+            "authenticated": "BOOLEAN", "waitSeconds": "BIGINT", "sentiment": "DOUBLE",
+            "device": {"kind": "VARCHAR", "version": "BIGINT"}, "ticketNumbers": ["BIGINT"]}]}') AS doc
+    FROM conversation_pages
+),
+paged_items AS (
+    SELECT *,
+        CASE WHEN item.conversationStartedAt NOT LIKE '0000%' THEN
+            try_cast(regexp_extract(item.conversationStartedAt, '^\d{4}-\d\d-\d\d') AS DATE)
+        END AS date
+    FROM (
+        SELECT run_at, listing_id, page_no, body, unnest(doc.content) AS item,
+            generate_subscripts(doc.content, 1) AS place
+        FROM list_pages
+    )
 )

@@ -18,4 +18,9 @@ def spec_names() -> list[str]:
 def spec_sql(name: str) -> str:
     """One statement over the input tables that returns what the named job should."""
     (path,) = _PACKAGE.rglob(f"{name}.sql")
-    return f"{_SHARED.read_text('utf-8')}\nSELECT * FROM (\n{path.read_text('utf-8')})"
+    return with_shared_definitions(path.read_text("utf-8"))
+
+
+def with_shared_definitions(query: str) -> str:
+    """Make a whole statement of a query that uses the shared definitions."""
+    return f"{_SHARED.read_text('utf-8')}\nSELECT * FROM (\n{query})"
