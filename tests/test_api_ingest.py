@@ -189,7 +189,11 @@ def test_the_first_run_with_documents_can_give_the_conversation_table_its_schema
     source = source_of(
         spark,
         conversation_list=[item("s", "02-10", run=SECOND_RUN), item("s", "02-11", run=THIRD_RUN)],
-        conversation_details=[fetch("s", TALK), fetch("s", first, SECOND_RUN), fetch("s", later, THIRD_RUN)],
+        conversation_details=[
+            fetch("s", TALK),
+            fetch("s", first, SECOND_RUN),
+            fetch("s", later, THIRD_RUN),
+        ],
     )
     for run in (FIRST_RUN, SECOND_RUN, THIRD_RUN):
         ingest_api(source, warehouse, [run], ["conversation"], options=SchemaOptions(True))

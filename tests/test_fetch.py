@@ -47,7 +47,8 @@ def test_passing_faults_are_tried_again_and_lasting_ones_are_handed_on():
 
 
 def test_a_cut_off_page_is_tried_again_and_an_empty_one_is_passed():
-    empty, cut, last = '{"content": [], "last": false}', '{"content": [{', '{"content": [1], "last": true}'
+    empty, last = '{"content": [], "last": false}', '{"content": [1], "last": true}'
+    cut = last[:-5]
     client = FakeApi(faults=[empty, cut, last]).client()
     pages = walk_listing(lambda number: client.attempts("messages/list", {"page": number}), 2)
     assert list(pages) == [(0, 1, empty), (1, 2, last)]

@@ -161,7 +161,8 @@ def test_a_dominant_phrase_of_rare_words_gets_a_topic_of_its_own(spark):
 def test_thousands_of_intents_are_told_apart(spark):
     names = ["".join(letters) for letters in product("bcdfghjklmnpq", repeat=3)]
     inputs = says(*[(f"{name[:2]} {name}", name) for name in names])
-    details = frame(spark, "conversation_details", [fetch("a", inputs), fetch("b", inputs, SECOND_RUN)])
+    rows = [fetch("a", inputs), fetch("b", inputs, SECOND_RUN)]
+    details = frame(spark, "conversation_details", rows)
     assert tuples(predict_intents(details), "intent", "predicted_intent") == list(zip(names, names))
 
 

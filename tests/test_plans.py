@@ -84,7 +84,8 @@ def test_the_messages_of_a_document_are_parsed_once(spark, odd_dir, plan, job):
 
 
 def test_the_ingest_parses_a_page_once(spark, odd_dir, plan):
-    assert parses(plan(parse_whole_pages(read_table(spark, odd_dir, "message_pages"))), "content") == 1
+    pages = read_table(spark, odd_dir, "message_pages")
+    assert parses(plan(parse_whole_pages(pages)), "content") == 1
 
 
 def test_top_answers_parse_once_and_neither_join_nor_expand(spark, odd_dir, plan, written):

@@ -41,9 +41,12 @@ def log(**sessions: list[str]) -> list[dict]:
 
 def tag_tables(names: list[str], uses: list[tuple]) -> dict[str, list[dict]]:
     return {
-        "tag_catalog": [{"tag_id": n, "tag_name": name, "removed": n % 2} for n, name in enumerate(names)],
+        "tag_catalog": [
+            dict(tag_id=number, tag_name=name, removed=number % 2)
+            for number, name in enumerate(names)
+        ],
         "tag_use": [
-            {"tag_use_id": n, "session_code": code, "tag_id": names.index(name), "create_date": at(time)}
+            dict(tag_use_id=n, session_code=code, tag_id=names.index(name), create_date=at(time))
             for n, (code, name, time) in enumerate(uses)
         ],
     }
@@ -98,7 +101,7 @@ def test_empty_days_take_their_place_in_the_rolling_week(check):
 
 
 def test_an_anomaly_needs_both_a_factor_of_two_and_five_sessions(check):
-    weeks = {"up": [0, 4, 6, 20, 10], "small": [4] * 4 + [8], "down": [10] * 4 + [5], "gone": [5] * 4}
+    weeks = dict(up=[0, 4, 6, 20, 10], small=[4] * 4 + [8], down=[10] * 4 + [5], gone=[5] * 4)
     rows = [
         interaction(f"s{number}", f"02-{1 + 7 * week:02} 10:00", channel_name=channel)
         for channel, sizes in weeks.items()
@@ -122,7 +125,7 @@ def test_a_loop_spans_other_messages_but_not_a_bot_message_without_an_answer(che
 
 
 def test_runs_are_compared_only_on_the_dates_that_both_cover(check):
-    items = [item("before", "02-09"), item("same", "02-10", "#a", "#b"), item("gone", "02-11", "#a")]
+    items = [item("early", "02-09"), item("same", "02-10", "#a", "#b"), item("gone", "02-11", "#a")]
     items.append(item("edited", "02-12", "#a", duration_in_seconds=5))
     later = [("same", "02-10", "#b", "#a", "#a"), ("new", "02-12"), ("edited", "02-12", "#b")]
     items += [item(*fields, run=SECOND_RUN) for fields in [*later, ("after", "02-13")]]
@@ -142,7 +145,8 @@ def test_a_rule_holds_from_two_sessions_and_a_confidence_of_a_half(check):
 
 
 def test_dominant_sessions_tie_by_code_and_share_the_whole_day(check):
-    rows = log(**{code: ["03-01 10:00", "03-01 10:01"] for code in "cba"}, z=["03-01 23:57", "03-02 00:02"])
+    minute = ["03-01 10:00", "03-01 10:01"]
+    rows = log(c=minute, b=minute, a=minute, z=["03-01 23:57", "03-02 00:02"])
     expected = [
         (on("03-01"), 1, "z", 300, 0.625),
         (on("03-01"), 2, "a", 60, 0.125),
@@ -203,7 +207,7 @@ def test_only_sessions_whose_bot_messages_differ_are_listed(check):
     def document(code, ids):
         return fetch(code, {"messages": [{"type": "TEXT", "messageId": one} for one in ids]})
 
-    listed = [{"sessionCode": code, "messageId": one} for code, one in ["sa", "sa", "sc", "sd", "ta"]]
+    listed = [dict(sessionCode=code, messageId=one) for code, one in ["sa", "sa", "sc", "sd", "ta"]]
     check(
         "message_source_reconciliation",
         [("s", 1, 1, 2)],

@@ -22,7 +22,7 @@ from turnwise.session import overriding
 
 
 def repeated_keys_allowed(spark: SparkSession) -> AbstractContextManager:
-    """Within the block, a variant is parsed like any other JSON: a repeated key's last value wins."""
+    """Within the block, variants are parsed like other JSON: a repeated key's last value wins."""
     return overriding(spark, {"spark.sql.variant.allowDuplicateKeys": "true"})
 
 

@@ -47,7 +47,8 @@ def parse_whole_pages(pages: DataFrame) -> DataFrame:
         return F.struct(*declared, undeclared.alias("undeclared"))
 
     parsed = with_document(pages, page_of(MapType(TEXT, VariantType())))
-    return parsed.withColumn("doc", F.col("doc").withField("content", F.transform("doc.content", item)))
+    items = F.transform("doc.content", item)
+    return parsed.withColumn("doc", F.col("doc").withField("content", items))
 
 
 def deliveries(parsed_pages: DataFrame) -> DataFrame:
@@ -65,8 +66,9 @@ def new_item_fields(whole_pages: DataFrame) -> dict[str, list[str]]:
     """For each run's label, the undeclared fields that get columns."""
     names = deliveries(whole_pages).select("run_at", F.map_keys("item.undeclared").alias("names"))
     usual = names.where(F.size("names") <= COLUMNS_PER_RUN)
-    counts = usual.select("run_at", F.explode("names").alias("field")).groupBy("run_at", "field").count()
-    frequent = top_per_group(counts, ["run_at"], [F.desc("count"), "field"], COLUMNS_PER_RUN, "rank")
+    counts = usual.withColumn("field", F.explode("names")).groupBy("run_at", "field").count()
+    order = [F.desc("count"), "field"]
+    frequent = top_per_group(counts, ["run_at"], order, COLUMNS_PER_RUN, "rank")
     by_run = defaultdict(list)
     for label, field in sorted(frequent.select(run_label(), "field").collect()):
         by_run[label].append(field)
@@ -102,7 +104,8 @@ def answer_table(
         has_types = any(c.dataType != TEXT for c in stored if c.name in columns.values())
         if fields and (typed or has_types):
             found = infer_types(of_runs(records, [run]), *(undeclared[field] for field in fields))
-            types = settle_types(warehouse, ANSWER_TABLE, dict(zip(fields, found)), _DECLARED_COLUMNS)
+            found = dict(zip(fields, found))
+            types = settle_types(warehouse, ANSWER_TABLE, found, _DECLARED_COLUMNS)
             values = {field: read_as(undeclared[field], kind) for field, kind in types.items()}
         added = [as_column_of(value, field, columns[field]) for field, value in values.items()]
         others = F.map_filter(undeclared, lambda name, _: ~name.isin(list(values)))

@@ -217,4 +217,6 @@ def answer_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = load_into_scratch(spark, data_dir, ANSWER_TABLE).read(ANSWER_TABLE)
     if "locale" not in rows.columns:
         rows = rows.withColumn("locale", F.lit(None).cast("string"))
-    return rows.select("message_id", "session_code", "delivered_at", "locale", "answer_name", "date")
+    return rows.select(
+        "message_id", "session_code", "delivered_at", "locale", "answer_name", "date"
+    )

@@ -104,7 +104,8 @@ def unreadable_list_pages(parsed_pages: DataFrame) -> Findings:
     """Pages of the conversation list that are not a JSON object with a content array."""
     reason = F.when(F.col("doc").isNull(), "unreadable").otherwise("no_content")
     faulty = parsed_pages.where(F.col("doc.content").isNull())
-    return Findings(REJECTS_TABLE, "list_pages", _rejects(faulty, "conversation_pages", reason, "body"))
+    rows = _rejects(faulty, "conversation_pages", reason, "body")
+    return Findings(REJECTS_TABLE, "list_pages", rows)
 
 
 def unplaced_details(fetches: DataFrame) -> Findings:

@@ -85,7 +85,9 @@ def detail_tables(fetches: DataFrame, stored: StructType, infer: bool) -> list[D
     elif infer:
         schema = inferred_schema(usable)
     else:
-        schema = StructType([*{f.name: f for f in [*DETAIL_DOCUMENT, *pinned_schema(stored)]}.values()])
+        # A table that was made elsewhere gains the declared fields that it lacks.
+        fields = {field.name: field for field in [*DETAIL_DOCUMENT, *pinned_schema(stored)]}
+        schema = StructType(list(fields.values()))
     shapes = {MESSAGE_TABLE: lambda rows, _: message_rows(rows)}
     if not (infer and usable.isEmpty()):
         shapes[CONVERSATION_TABLE] = lambda rows, _: conversation_rows(rows, schema, stored)
@@ -136,7 +138,8 @@ def _unpacked(rows: DataFrame, schema: StructType, stored: StructType) -> DataFr
     names = name_columns(schema.names, stored, DERIVED_COLUMNS)
     columns = rows.drop(*names.values()).columns
     place = columns.index("doc")
-    return rows.select(*columns[:place], *field_columns(F.col("doc"), schema, names), *columns[place + 1 :])
+    columns[place : place + 1] = field_columns(F.col("doc"), schema, names)
+    return rows.select(columns)
 
 
 def message_rows(fetches: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from turnwise.plans.ingest.runs import LOOKBACK_DAYS, lookback, window_bounds
 from turnwise.sources.api import PAGE_SIZE, ApiClient
 from turnwise.sources.requests import ATTEMPTS, MAX_PAGES, Reply, request_document, walk_listing
 from turnwise.sources.schemas import API_TABLES, LIST_ITEM, id_column, page_of
-from turnwise.sources.tables import read_table, table_path
+from turnwise.sources.tables import create_if_missing, read_table, table_path
 
 # An item's id is its listing, page and place in the page, written side by side.
 MAX_PAGE_ITEMS = 1_000
@@ -121,8 +121,7 @@ def fetch_run(api: LiveApi, run_at: datetime, attempts: int = ATTEMPTS) -> None:
         new.write.mode("append").parquet(table_path(api.data_dir, table))
 
     for table, schema in API_TABLES.items():
-        nothing = spark.createDataFrame([], schema).limit(0)
-        nothing.write.mode("append").parquet(table_path(api.data_dir, table))
+        create_if_missing(spark, table_path(api.data_dir, table), schema)
     land("conversation_list", list_items(whole("conversation_pages")))
     land(DETAILS, api.listed([run_at]).join(fetched(DETAILS), ["run_at", "original_session_code"]))
     land("message_pages", whole("message_pages"))
@@ -132,7 +131,7 @@ def list_items(pages: DataFrame) -> DataFrame:
     """The rows of ``conversation_list`` that landed pages of that list hold."""
     table = API_TABLES["conversation_list"]
     page = F.col("listing_id") * MAX_PAGES + F.col("page_no")
-    too_many = F.raise_error(f"a page has more than {MAX_PAGE_ITEMS} items, so their ids would clash")
+    too_many = F.raise_error(f"a page has over {MAX_PAGE_ITEMS} items, so their ids would clash")
     place = F.when(F.col("place") < MAX_PAGE_ITEMS, F.col("place")).otherwise(too_many)
     columns = {column_name(field): F.col("item")[field] for field in LIST_ITEM.names}
     return (

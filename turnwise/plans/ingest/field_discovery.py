@@ -62,7 +62,7 @@ def _sightings(documents: DataFrame) -> DataFrame:
 
 
 def _itself_and_children() -> Column:
-    """A row without its ``node``, and one for each field or element of that. Elements have no kind."""
+    """A row without its ``node``, and one for each of its fields or, without a kind, elements."""
 
     def row(steps: Column, kind: Column, node: Column) -> Column:
         return F.struct(steps.alias("steps"), kind.alias("kind"), node.alias("node"))
@@ -75,7 +75,7 @@ def _itself_and_children() -> Column:
 
     node, steps = F.col("node"), F.col("steps")
     fields = F.transform(F.map_entries(node.try_cast("map<string, variant>")), field)
-    elements = F.transform(node.try_cast("array<variant>"), lambda one: row(steps, F.lit(None), one))
+    elements = F.transform(node.try_cast("array<variant>"), lambda e: row(steps, F.lit(None), e))
     itself = F.array(row(steps, F.col("kind"), F.lit(None)))
     return F.concat(itself, F.coalesce(fields, elements, F.array()))
 

@@ -13,7 +13,12 @@ from turnwise.operators.json_types import infer_types
 from turnwise.plans.ingest import checks
 from turnwise.plans.ingest.api import SchemaOptions, ingest_api
 from turnwise.plans.ingest.conversations import CONVERSATION_TABLE, DERIVED_COLUMNS
-from turnwise.plans.ingest.new_fields import field_columns, name_columns, settle_types, stored_fields
+from turnwise.plans.ingest.new_fields import (
+    field_columns,
+    name_columns,
+    settle_types,
+    stored_fields,
+)
 from turnwise.plans.ingest.runs import DatedTable, Run, apply_runs, landed_runs, of_runs
 from turnwise.session import cached
 from turnwise.sources.schemas import TEXT, page_of
@@ -58,7 +63,8 @@ def load_typed_items(
 
         size, key = F.octet_length("item"), F.struct(F.spark_partition_id(), "listing_id", "item")
         if filled := landed_runs([items]):
-            apply_runs(warehouse, Journal(), DatedTable(ITEM_TABLE, items, expand, size, key), filled)
+            table = DatedTable(ITEM_TABLE, items, expand, size, key)
+            apply_runs(warehouse, Journal(), table, filled)
 
 
 def profile_conversations(stored: DataFrame) -> DataFrame:
@@ -68,7 +74,8 @@ def profile_conversations(stored: DataFrame) -> DataFrame:
         for field, column in stored_fields(stored.schema, DERIVED_COLUMNS).items()
         for path, kind, count in _scalars(field, column.dataType, F.array(column.name))
     ]
-    totals = stored.select("date", F.inline(F.array(*counts))).groupBy("date", "path", "kind").sum("n")
+    per_row = stored.select("date", F.inline(F.array(*counts)))
+    totals = per_row.groupBy("date", "path", "kind").sum("n")
     return totals.toDF(*StructType.fromDDL(_PROFILE).names).where(F.col("value_count") > 0)
 
 
@@ -95,7 +102,8 @@ def typed_field_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def inferred_schema_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the conversation table holds when its schema is inferred from the first run."""
     warehouse, options = Warehouse.scratch(spark), SchemaOptions(infer_conversations=True)
-    ingest_api(ParquetSource(spark, data_dir), warehouse, tables=[CONVERSATION_TABLE], options=options)
+    source = ParquetSource(spark, data_dir)
+    ingest_api(source, warehouse, tables=[CONVERSATION_TABLE], options=options)
     if not stored_fields(warehouse.schema(CONVERSATION_TABLE), DERIVED_COLUMNS):
         return spark.createDataFrame([], _PROFILE)
     return profile_conversations(warehouse.read(CONVERSATION_TABLE))

@@ -23,7 +23,7 @@ from turnwise.session import expose_library, in_parallel
 from turnwise.sources import requests
 from turnwise.sources.requests import ATTEMPTS, Attempts, Reply
 from turnwise.sources.schemas import INT, TABLES, TEXT, page_of, record
-from turnwise.sources.tables import ParquetSource, Source, table_path
+from turnwise.sources.tables import ParquetSource, Source, create_if_missing, table_path
 from turnwise.storage.scratch import materialize, scratch_folder
 
 DETAILS = "conversation_details"
@@ -63,12 +63,13 @@ def fetch_responses(
     for table in tables:
         tasks, keys, path = api.tasks(table, runs), _keys(table), table_path(folder, table)
         spark = tasks.sparkSession
-        spark.createDataFrame([], _request_schema(table)).limit(0).write.mode("append").parquet(path)
+        create_if_missing(spark, path, _request_schema(table))
         due = tasks.join(landed_bodies(spark, folder, table), keys, "left_anti")
         answered = materialize(api.perform(table, due, attempts))
         failed = answered.where(F.col("body").isNull()).selectExpr(*keys, "page_no AS stopped_at")
         kept = F.when(F.col("stopped_at").isNull(), F.col("body"))
-        answered.join(failed, keys, "left").withColumn("body", kept).write.mode("append").parquet(path)
+        judged = answered.join(failed, keys, "left").withColumn("body", kept)
+        judged.write.mode("append").parquet(path)
 
 
 def made_requests(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -84,7 +85,7 @@ def landed_bodies(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def replies(
     table: str, rows: DataFrame, perform: Callable[[Iterator[tuple]], Iterable[Reply]]
 ) -> DataFrame:
-    """Call ``perform`` with the adjacent ``rows`` of each task, and hand on replies as they come."""
+    """Call ``perform`` with the adjacent ``rows`` of each task, and hand on its replies."""
     key = TASK_KEYS[table]
 
     def work_off(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -105,7 +106,8 @@ def _keys(table: str) -> list[str]:
 
 
 def _request_schema(table: str) -> StructType:
-    return StructType([*(TABLES[table][key] for key in _keys(table)), *_REPLY]).add("stopped_at", INT)
+    keys = [TABLES[table][key] for key in _keys(table)]
+    return StructType([*keys, *_REPLY]).add("stopped_at", INT)
 
 
 @dataclass(frozen=True)
@@ -128,7 +130,7 @@ class RecordedApi:
         """Replay the responses of each task, of which only the next few are held in memory."""
         recorded = self.source.read(table)
         page = F.lit(0) if table == DETAILS else F.col("page_no")
-        recorded = recorded.select(*_keys(table), page.alias("page_no"), "body").where("page_no >= 0")
+        recorded = recorded.where(page >= 0).select(*_keys(table), page.alias("page_no"), "body")
         rows = tasks.join(recorded, _keys(table), "left").fillna({"page_no": 0})
         in_order = rows.repartition(*_keys(table)).sortWithinPartitions(*_keys(table), "page_no")
         return replies(table, in_order, partial(_replay, paged=table != DETAILS, attempts=attempts))
@@ -172,7 +174,7 @@ def describe_fetch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def api_fetch_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A rehearsal of the fetch on recorded responses: which tasks finish, after how many attempts."""
+    """A rehearsal of the fetch on recorded responses: what finishes, after how many attempts."""
     source, folder = ParquetSource(spark, data_dir), scratch_folder(spark, "responses")
     runs = [run.at for run in landed_runs(map(source.read, ["conversation_list", *TASK_KEYS]))]
     fetch = partial(fetch_responses, RecordedApi(source), folder, runs)

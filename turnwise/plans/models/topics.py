@@ -39,7 +39,7 @@ _HASHED_FEATURES = 4_096
 
 
 def assign_topics(phrases: DataFrame, max_topics: int = 30) -> DataFrame:
-    """Add each phrase's subject ``words`` and its ``topic_id``; ``NO_TOPIC`` if it has no such word.
+    """Add each phrase's subject ``words`` and its ``topic_id``; ``NO_TOPIC`` without such words.
 
     The inputs are too short to be compared word by word. So their common words are projected onto
     the directions in which they occur together more than by chance. Phrases are clustered there

@@ -20,7 +20,9 @@ _SESSION = ("sessionCode", "day")
 _EVENTS = ("added", "removed", "changed")
 
 
-def settling_profile(pages: DataFrame, days: int = LOOKBACK_DAYS, zone: str = LOCAL_ZONE) -> DataFrame:
+def settling_profile(
+    pages: DataFrame, days: int = LOOKBACK_DAYS, zone: str = LOCAL_ZONE
+) -> DataFrame:
     """By the age of sessions, how often a run ``added``, ``removed`` or ``changed`` one.
 
     A run checks every known session whose date both it and the run before it cover. A session is
@@ -28,13 +30,13 @@ def settling_profile(pages: DataFrame, days: int = LOOKBACK_DAYS, zone: str = LO
     ``missed_share`` is the share of all such events that a look-back of that age would not see.
     """
     versions = materialize(_versions(pages))
-    starts = versions.select("run").distinct()
     today = F.unix_date(local_date(F.timestamp_micros("run"), zone))
+    runs = sorted(versions.select("run").distinct().withColumn("today", today).collect())
     steps = [
         {"before": before, "run": run, "today": date, "first": date - days, "last": earlier - 1}
-        for (before, earlier), (run, date) in pairwise(sorted(starts.select("run", today).collect()))
+        for (before, earlier), (run, date) in pairwise(runs)
     ]
-    steps = constant(steps, "array<struct<before: long, run: long, today: int, first: int, last: int>>")
+    steps = constant(steps, "array<struct<before long, run long, today int, first int, last int>>")
 
     history = Window.partitionBy(*_SESSION).orderBy("run")
     neighbours = {"older": F.lag("version").over(history), "newer": F.lead("run").over(history)}

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from turnwise.sources.schemas import DATABASE_TABLES, TABLES, id_column
 
@@ -25,6 +26,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
 
 
+def create_if_missing(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Make sure that a folder of Parquet files can be read, by adding no rows to it."""
+    spark.createDataFrame([], schema).limit(0).write.mode("append").parquet(path)
+
+
 def stream_table(
     spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -115,7 +115,11 @@ class MergeTable:
         return self._rows(layers).withColumn("_needed", needed).where("_needed").drop("_needed")
 
     def _add_layer(
-        self, rows: DataFrame, layers: list[int], position: int | None, instead_of: Sequence[int] = ()
+        self,
+        rows: DataFrame,
+        layers: list[int],
+        position: int | None,
+        instead_of: Sequence[int] = (),
     ) -> list[int]:
         number = max(layers, default=0) + 1
         self._drop(self.name, self._held(self.name) - set(layers))
