@@ -17,7 +17,7 @@ from turnwise.storage.scratch import materialize
 
 
 def keep_clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's ``labels`` takes for junk or toxic; without labels, nothing.
+    """Drop what a model of the folder's ``labels`` calls junk or toxic; without labels, nothing.
 
     Rows are judged by their text alone, and a null text like an empty one.
     """

@@ -42,5 +42,9 @@ def test_words_and_lines_have_equal_hashes_only_if_they_are_equal(column):
 
 def test_minimize_finds_the_bottom_of_a_narrow_valley():
     scales, bottom = np.array([1.0, 30.0, 900.0]), np.array([3.0, -2.0, 0.5])
-    found = minimize(lambda x: (scales @ (x - bottom) ** 2, 2 * scales * (x - bottom)), np.zeros(3), 99)
+
+    def loss(point):
+        return scales @ (point - bottom) ** 2, 2 * scales * (point - bottom)
+
+    found = minimize(loss, np.zeros(3), 99)
     assert np.allclose(found, bottom, atol=1e-4)

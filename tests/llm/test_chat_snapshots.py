@@ -36,7 +36,8 @@ def test_only_maximal_conversations_stay(spark):
 
 def test_a_huge_conversation_is_hashed_in_slices_and_rendered_in_parts(spark, small_slices):
     chat = [("user", str(at)) for at in range(150)] + [("user", "long " * 400_000)]
-    rows = [(n, at, *turn) for n, size in enumerate((90, 151)) for at, turn in enumerate(chat[:size])]
+    logs = chat[:90], chat
+    rows = [(number, at, *turn) for number, log in enumerate(logs) for at, turn in enumerate(log)]
     parts = tuples(render_maximal_conversations(turns(spark, rows), turns_per_row=64))
     assert [part[:3] for part in parts] == [(1, 0, 64), (1, 1, 64), (1, 2, 23)]
     assert "".join(part[4] for part in parts) == rendered(chat)

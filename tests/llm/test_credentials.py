@@ -10,8 +10,9 @@ from tests.llm.corpora import ODD_TEXTS, by_id, frame, numbered, with_clashes
 from turnwise.llm.credentials import find_secrets, redacted
 
 ACCESS, HEX, BASE64 = "AKIA" + "TEST" * 4, "0123456789abcdef" * 2, "Test0/" * 7
+NAMES = "password|passwd|secret|token|api_?key"
 STRONG = [
-    ("assign", r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+    ("assign", rf"""(?ai)(?:{NAMES})["']? *[:=] *["']?([\w+/.=-]+)""", 6),
     ("access", "(AKIA[A-Z0-9]+)", 20),
     ("hex", "([0-9a-f]+)", 24),
 ]
@@ -65,7 +66,7 @@ def test_weak_parts_need_a_complementary_part_nearby_in_the_same_scope(spark):
 
 def test_redaction_merges_overlaps_and_leaves_the_rest(spark):
     cases = {
-        f'﻿😀 token = "{HEX}"﻿ é {ACCESS}': '﻿😀 token = "#"﻿ é #',
+        f'\ufeff😀 token = "{HEX}"\ufeff é {ACCESS}': '\ufeff😀 token = "#"\ufeff é #',
         f"token=x-{HEX}-{HEX}-y end": "token=# end",
         f"{HEX} " * 5_000: "# " * 5_000,
         "nothing": "nothing",

@@ -21,7 +21,8 @@ def plain_counts(text: str | None) -> tuple:
     lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
     windows = list(zip(found, found[1:], found[2:]))
     seen = Counter(windows)
-    repeats = len({at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(3)})
+    starts = [at for at, window in enumerate(windows) if seen[window] > 1]
+    repeats = len({start + step for start in starts for step in range(3)})
     failed = len(found) < 50 or 100 * repeats > 50 * len(found)
     symbols = len(re.findall("[#*$%&|<>]", text))
     return len(found), sum(map(len, found)), symbols, len(lines) - len(set(lines)), repeats, failed
@@ -56,7 +57,7 @@ def test_viterbi_finds_the_best_of_all_labellings():
     for length in range(1, 9):
         model = ChainCrf(rng.normal(size=9), rng.normal(size=(2, 2)) * 2)
         features = rng.integers(9, size=(length, 2))
-        best = max(product((0, 1), repeat=length), key=lambda labels: score(model, features, labels))
+        best = max(product((0, 1), repeat=length), key=lambda path: score(model, features, path))
         twice = model.decode(np.vstack([features] * 2), np.array([0, length, length, 2 * length]))
         assert twice.tolist() == list(best * 2)
 
@@ -91,7 +92,8 @@ def test_counts_are_those_of_plain_python(spark, model):
 def test_the_share_of_content_decides(spark, model, copied):
     rng = random.Random(10)
     article = f"{prose(rng, 4)}\n\n{prose(rng, 4)}\n{FOOTER}"
-    texts = [article, "\n".join([prose(rng, 3), *(menu(rng) for _ in range(4))]), prose(rng, 3), copied]
+    mostly_menus = "\n".join([prose(rng, 3), *(menu(rng) for _ in range(4))])
+    texts = [article, mostly_menus, prose(rng, 3), copied]
     rows = by_id(judge_lines(numbered(spark, texts), model))
     assert [article.encode()[a:b].decode() for a, b in rows[0].boilerplate_spans] == [FOOTER]
     verdicts = [(rows[number].base_failed, rows[number].kept) for number in range(4)]
@@ -103,6 +105,6 @@ def test_odd_rows_clashing_columns_and_empty_tables(spark):
     untrained = fit_line_model(frame(spark, []), no_ratings)
     text = menu(random.Random(11), 60)
     docs = with_clashes(frame(spark, [(None, text), (None, text), (1, None)]), "kept", "n_words")
-    rows = sorted((r.content_share, r.kept, r.start) for r in judge_lines(docs, untrained).collect())
+    rows = sorted(judge_lines(docs, untrained).select("content_share", "kept", "start").collect())
     assert rows == [(0, False, "mine"), (1, True, "mine"), (1, True, "mine")]
     assert judge_lines(frame(spark, []), untrained).collect() == []

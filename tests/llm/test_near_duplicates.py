@@ -30,9 +30,10 @@ def plain_groups(texts: list) -> list[tuple]:
 @pytest.mark.parametrize("bits, errors", [(16, 1), (8, 2), (32, 0)])
 def test_the_join_finds_exactly_the_pairs_within_the_radius(spark, bits, errors):
     index = HammingIndex(chunks=3, bits=bits, errors=errors, tile_rows=4)
-    symbols = np.random.default_rng(bits).choice([0, 1, 2 ** (bits - 1)], (150, index.symbols), p=[0.6, 0.2, 0.2])
-    rows = [(node, (signature,), node) for node, signature in enumerate(index.pack(symbols).tolist())]
-    items = spark.createDataFrame(rows, "node long, item struct<signature: array<long>>, group long")
+    rng = np.random.default_rng(bits)
+    symbols = rng.choice([0, 1, 2 ** (bits - 1)], (150, index.symbols), p=[0.6, 0.2, 0.2])
+    rows = [(node, (packed,), node) for node, packed in enumerate(index.pack(symbols).tolist())]
+    items = spark.createDataFrame(rows, "node long, item struct<signature array<long>>, group long")
 
     def always(left, right):
         return F.lit(True)
@@ -70,7 +71,8 @@ def test_odd_ids_clashing_columns_and_empty_tables(spark):
     rows = [(None, text), (2, text), (2, text), (2, other), (3, text + " x"), (4, None), (5, None)]
     docs = with_clashes(frame(spark, rows), "kept", "digest", "leader")
     groups = tuples(near_duplicate_groups(docs), "doc_id", "component_id", "kept")
-    assert groups == [(None, None, True), *[(2, 2, True)] * 3, (3, 2, False), (4, 4, True), (5, 5, True)]
+    assert groups[0] == (None, None, True)
+    assert groups[1:] == [*[(2, 2, True)] * 3, (3, 2, False), (4, 4, True), (5, 5, True)]
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     expected = [(None, text), *sorted([(2, text), (2, other)]), (4, None), (5, None)]

@@ -16,7 +16,7 @@ def table(spark, rows):
 
 
 def test_the_fast_transform_is_the_hadamard_matrix():
-    matrix = np.array([[(-1) ** (row & column).bit_count() for column in range(16)] for row in range(16)])
+    matrix = np.array([[(-1) ** (i & j).bit_count() for j in range(16)] for i in range(16)])
     assert np.allclose(hadamard(np.eye(16)), matrix / 4)
 
 
@@ -52,7 +52,7 @@ def test_recall_holds_beyond_the_sample_and_scores_are_exact(spark, shape):
 
 def test_odd_vectors_ties_and_repeats(spark):
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (5, [1.0, -1.0]), (4, [1.0, 1.0]), (6, [3.0])]
-    rows += [(6, [9.0]), (None, [1.0, 0.0]), (7, None), (8, []), (9, [0.0, -0.0]), (10, [1.0, None])]
+    rows += [(6, [9.0]), (None, [1.0, 0.0]), (7, None), (8, []), (9, [-0.0]), (10, [1.0, None])]
     rows += [(11, [1.0, float("nan")]), (12, [1.0, float("-inf")])]
     vectors = with_clashes(table(spark, rows), "bucket", "rank", "score")
     result = nearest_neighbours(vectors, vectors.where("vec_id = 0 OR vec_id > 6"))

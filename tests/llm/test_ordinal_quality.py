@@ -26,7 +26,8 @@ def model(spark):
     rng, grades = random.Random(3), [1, 3, 5, 5] * 50
     odd = [(0, 5), (None, 1), (7, None), (9_999, 2)]
     docs = numbered(spark, [graded_text(rng, grade) for grade in grades])
-    return fit_ordinal_model(with_clashes(docs, "grade"), ratings(spark, [*enumerate(grades), *odd]))
+    rated = ratings(spark, [*enumerate(grades), *odd])
+    return fit_ordinal_model(with_clashes(docs, "grade"), rated)
 
 
 def test_new_texts_get_their_grade_and_ordered_tails(spark, model):
@@ -60,7 +61,8 @@ def test_odd_rows_clashing_columns_and_empty_tables(spark, model):
 
 
 @pytest.mark.parametrize(
-    "rated, expected", [([], (None, True)), ([(0, 1)], (1.0, False)), ([(1, 1), (2, 3)], (2.0, True))]
+    "rated, expected",
+    [([], (None, True)), ([(0, 1)], (1.0, False)), ([(1, 1), (2, 3)], (2.0, True))],
 )
 def test_too_little_to_learn_from(spark, rated, expected):
     docs = numbered(spark, ["some text", None, ""])

@@ -30,7 +30,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     docs = numbered(spark, texts).withColumn("n_chars", F.length("text").cast("long"))
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     labelled = [*clean, *junk[1:], *rude[1:]]
-    write_labels(spark, tmp_path, [(texts.index(t), int(t not in junk), int(t in rude)) for t in labelled])
+    labels = [(texts.index(text), int(text not in junk), int(text in rude)) for text in labelled]
+    write_labels(spark, tmp_path, labels)
 
     expected = [*clean, planted[0], second, f"{secret} token=[REDACTED]"]
     pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()

@@ -47,7 +47,8 @@ def test_tiny_alphabets_in_many_segments(spark, monkeypatch, size, per_sort):
     monkeypatch.setattr(repeated_bytes, "SEGMENT_WINDOWS", 70)
     rng = random.Random(size)
     weights = [size**2 / 25, 1, 0.5, 0.2, 0.2]
-    texts = ["".join(rng.choices("\0a\néz", weights, k=rng.randint(0, 12 * size))) for _ in range(60)]
+    lengths = (rng.randint(0, 12 * size) for _ in range(60))
+    texts = ["".join(rng.choices("\0a\néz", weights, k=length)) for length in lengths]
     result = remove_repeated_bytes(numbered(spark, texts), size, per_sort)
     assert tuples(result, *RESULT) == plain_removal(texts, size)
 

@@ -10,7 +10,7 @@ from turnwise.llm.sentence_spans import remove_repeated_spans
 def test_exactly_the_sentences_of_earlier_runs_go(spark):
     rng = random.Random(14)
     stock = [sentence(rng, size) for size in (1, 1, 2, 4, 7, 9, 13, 26)]
-    corpus = [rng.choices(stock, [9, 9, 9, 9, 9, 9, 5, 1], k=rng.randint(1, 14)) for _ in range(150)]
+    corpus = [rng.choices(stock, [9] * 6 + [5, 1], k=rng.randint(1, 14)) for _ in range(150)]
     seen, expected = set(), []
     for sentences in corpus:
         gone = set()

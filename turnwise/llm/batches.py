@@ -1,9 +1,7 @@
 """Running NumPy code on the rows of a DataFrame, a bounded block of text at a time."""
 
-import os
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from turnwise.llm.arrays import blocks
+from turnwise.session import expose_library
 
 BLOCK_BYTES = 1 << 19
 
@@ -39,7 +38,7 @@ def with_computed(
         parts = [compute(*(column[part] for column in columns)) for part in _blocks(columns[0])]
         return pa.concat_arrays([_batch(part, schema).to_struct_array() for part in parts])
 
-    _expose_library(rows)
+    expose_library(rows.sparkSession)
     # Otherwise the optimizer would run the function a second time for a filter on its result.
     function = F.arrow_udf(in_blocks, struct).asNondeterministic()
     result = free_name()
@@ -74,8 +73,8 @@ def map_batches(
     """Turn the Arrow batches of each partition into batches of named columns."""
     struct = (StructType.fromDDL(fields) if isinstance(fields, str) else fields).toNullable()
     schema = to_arrow_schema(struct)
-    _expose_library(rows)
-    return rows.mapInArrow(lambda found: (_batch(part, schema) for part in transform(found)), struct)
+    expose_library(rows.sparkSession)
+    return rows.mapInArrow(lambda read: (_batch(part, schema) for part in transform(read)), struct)
 
 
 def _blocks(column: pa.Array) -> Iterator[slice]:
@@ -85,12 +84,3 @@ def _blocks(column: pa.Array) -> Iterator[slice]:
 
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict(columns, schema)
-
-
-def _expose_library(rows: DataFrame) -> None:
-    """Let the Python workers of a local session import this package from where it lies."""
-    context = rows.sparkSession.sparkContext
-    if context.master.startswith("local"):
-        folders = context.environment.get("PYTHONPATH", "").split(os.pathsep)
-        folders.append(str(Path(__file__).parents[2]))
-        context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, dict.fromkeys(folders)))

@@ -1,4 +1,4 @@
-"""Finding and redacting credentials whose parts stand near each other, with built-in functions only.
+"""Finding and redacting credentials of several parts, with built-in functions only.
 
 A part is an identifier, a secret or an endpoint. Strong parts are reported wherever they stand.
 Weak ones, such as a user name, an address or a short password, are reported only beside a part that
@@ -117,7 +117,8 @@ def redacted(text: Column, secrets: Column, marker: str = "[REDACTED]") -> Colum
 
         def up_to_marker(secret: Column, place: Column) -> Column:
             done = F.coalesce(F.get(reaches, place - 1), F.lit(0))
-            return F.when(secret.start >= done, F.concat(between(done, secret.start), F.lit(marker)))
+            piece = F.concat(between(done, secret.start), F.lit(marker))
+            return F.when(secret.start >= done, piece)
 
         rest = between(F.array_max(reaches), F.length(text))
         return F.concat_ws("", F.transform(secrets, up_to_marker), rest)
@@ -129,7 +130,7 @@ def redacted(text: Column, secrets: Column, marker: str = "[REDACTED]") -> Colum
 
 
 def _matches(text: Column, detector: Detector, rank: int) -> Column:
-    """A detector's parts. Each match takes in all since the one before, so lengths add up to ends."""
+    """A detector's parts. A match takes in all since the one before, so lengths add up to ends."""
     pattern = F.lit(rf"\G(?s:.*?){detector.lead}({detector.value})")
     steps = F.transform(F.regexp_extract_all(text, pattern, 0), lambda match: F.length(match))
 

@@ -161,7 +161,7 @@ def pairs_across_groups(
 
 
 def _tiled(members: DataFrame, one_of: str, all_of: str, name: str) -> DataFrame:
-    """Send each member to one place along one side of its bucket's grid, and all along the other."""
+    """Send each member to one place on one side of its bucket's grid, and all along the other."""
     return members.select(
         "bucket",
         F.pmod(F.xxhash64("node"), F.col(one_of)).alias(one_of),

@@ -18,7 +18,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFra
 
 
 def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two flags of ``labels`` as one ``grade``: toxic is worse than junk, and that than clean."""
+    """The two flags of ``labels`` as one ``grade``, rising from toxic over junk to clean."""
     quality = F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, CLEAN)
     grade = F.when(F.col("toxic") == 1, TOXIC).otherwise(quality)
     return read_corpus_table(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))

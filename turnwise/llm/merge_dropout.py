@@ -22,7 +22,7 @@ _UTF8_STEPS = (0x80, 0x800, 0x10000)
 def encode_with_dropout(
     docs: DataFrame, model: bytes, dropout: float = 0.1, seed: int = 0
 ) -> DataFrame:
-    """Add ``ids``, ``n_tokens``, ``n_skipped`` merges, and ``lossless``: the ids decode to the text.
+    """Add ``ids``, ``n_tokens``, ``n_skipped`` merges, and whether decoding proved ``lossless``.
 
     Each candidate merge is skipped with probability ``dropout``, by a hash of ``seed``, ``doc_id``,
     its position and its piece. So a repeated task gives the same ids, and a new seed for each epoch

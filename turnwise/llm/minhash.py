@@ -41,7 +41,7 @@ class Similarity:
         return hashes[distinct], bounds_of(sums(distinct, bounds))
 
     def sketch(self, column: pa.Array, index: HammingIndex) -> Columns:
-        """The ``SKETCH_FIELDS`` of each text. Equal sets have one ``digest``, the empty set none."""
+        """The ``SKETCH_FIELDS`` of each text. Equal sets share a ``digest``, unless empty."""
         hashes, bounds = self.shingles(column)
         sets = [hashes[start:end] for start, end in pairwise(bounds.tolist())]
         return {

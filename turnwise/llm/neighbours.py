@@ -89,7 +89,8 @@ def _usable(rows: DataFrame) -> DataFrame:
     embedding = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     rows = rows.select(F.col("vec_id").cast("long"), embedding.alias("embedding"))
     finite = F.forall("embedding", lambda number: F.abs(number) < float("inf"))
-    return rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
+    non_zero = F.exists("embedding", lambda number: number != 0)
+    return rows.where(F.col("vec_id").isNotNull() & finite & non_zero)
 
 
 def _contenders(vectors: DataFrame, count: int) -> DataFrame:

@@ -29,7 +29,7 @@ _SHAPES = np.frombuffer(
 
 @dataclass(frozen=True)
 class OrdinalModel:
-    """``weights`` of the ascending hashed ``features``, and a threshold between any two ``grades``."""
+    """``weights`` of the ascending hashed ``features``, and thresholds between the ``grades``."""
 
     grades: np.ndarray
     thresholds: np.ndarray
@@ -87,7 +87,8 @@ def grade_documents(
 
     def predict(column: pa.Array) -> Columns:
         if not len(model.grades):
-            return {"expected_grade": pa.nulls(len(column)), "tail_probability": np.ones(len(column))}
+            count = len(column)
+            return {"expected_grade": pa.nulls(count), "tail_probability": np.ones(count)}
         chances = model.probabilities(Texts.of(column))
         tail = chances[:, model.grades >= min_grade].sum(axis=1)
         return {"expected_grade": (chances * model.grades).sum(axis=1), "tail_probability": tail}

@@ -99,7 +99,8 @@ def pack_documents(
             yield dict(zip(batch.column_names, batch.columns)) | found
 
     fields = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long")])
-    return map_batches(dealt.sortWithinPartitions("shard", F.desc("length"), *identity), pack, fields)
+    longest_first = dealt.sortWithinPartitions("shard", F.desc("length"), *identity)
+    return map_batches(longest_first, pack, fields)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

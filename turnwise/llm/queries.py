@@ -24,7 +24,8 @@ def linked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda part: part.kind.isin(*kinds))
 
     def listed(parts: Column) -> Column:
-        return F.concat_ws(",", F.transform(parts, lambda p: F.concat_ws(":", p.kind, p.start, p.end)))
+        written = F.transform(parts, lambda part: F.concat_ws(":", part.kind, part.start, part.end))
+        return F.concat_ws(",", written)
 
     kinds = [detector.kind for detector in STRONG]
     linked = F.filter("secrets", lambda part: part.linked_to.isNotNull())

@@ -43,7 +43,8 @@ class SpanRule:
         starts = edges[-1] - self._reach(bounds[-1] - bounds[::-1])[::-1]
         forward = ends < len(bounds)
         backward = (starts >= 0) & (ends[np.maximum(starts, 0)] != edges)
-        return np.append(edges[forward], starts[backward]), np.append(ends[forward], edges[backward])
+        firsts = np.append(edges[forward], starts[backward])
+        return firsts, np.append(ends[forward], edges[backward])
 
     def _reach(self, bounds: np.ndarray) -> np.ndarray:
         several = np.arange(len(bounds)) + self.sentences
@@ -80,7 +81,8 @@ def _spans(column: pa.Array, rule: SpanRule) -> tuple[np.ndarray, Columns]:
     first, stop = rule.shortest_runs(first_words)
     inside = np.flatnonzero(owners[first] == owners[stop - 1])
     inside = inside[np.argsort(first[inside], kind="stable")]
-    sources, first, stop = owners[first[inside]], first_words[first[inside]], first_words[stop[inside]]
+    sources = owners[first[inside]]
+    first, stop = first_words[first[inside]], first_words[stop[inside]]
 
     words = texts.word_hashes.tobytes()
     pieces = zip((8 * first).tolist(), (8 * stop).tolist())
