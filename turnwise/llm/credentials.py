@@ -96,7 +96,8 @@ def find_secrets(
     suspects = materialize(docs.where(suspect).withColumn(name, parts))
 
     key = F.struct(documents.doc_id(), F.xxhash64(documents.text())).alias("key")
-    reported = _linked(suspects.select(key, F.inline(name)).distinct(), max_gap)
+    candidates = suspects.select(key, name).select("key", F.inline(name))
+    reported = _linked(candidates.distinct(), max_gap)
     part = F.struct("start", "rank", "end", "kind", "role", "linked_to")
     listed = F.transform(F.sort_array(F.collect_list(part)), lambda found: found.dropFields("rank"))
     findings = reported.groupBy("key").agg(listed.alias("secrets")).select("key.*", "secrets")
@@ -181,10 +182,11 @@ def _linked(parts: DataFrame, max_gap: int) -> DataFrame:
     offered = parts.withColumn("cell", cells(start, end)).select(F.struct("*").alias("other"))
     gap = F.greatest(start - other.end, other.start - end)
     completes = (F.col("role") == SECRET) != (other.role == SECRET)
+    nearness = F.when(other.isNotNull(), F.struct(gap, other.start))
     nearby = [F.col(name) == other[name] for name in ("key", "scope", "cell")]
     return (
         seeking.join(offered, [*nearby, completes, gap.between(0, max_gap)], "left")
         .groupBy(*parts.columns)
-        .agg(F.min_by(other.start, F.struct(gap, other.start)).alias("linked_to"))
+        .agg(F.min_by(other.start, nearness).alias("linked_to"))
         .where(~F.col("weak") | F.col("linked_to").isNotNull())
     )
