@@ -2,8 +2,12 @@
 
 Each stage takes all documents that the one before it kept. All but the last return the columns of
 ``documents``, with ``n_chars`` following any change to the text.
+
+    spark-submit corpus_pipeline.py FOLDER_OF_TABLES NEW_OUTPUT_FOLDER
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +17,7 @@ from turnwise.llm.near_duplicates import drop_near_duplicates
 from turnwise.llm.ordinal_quality import fit_ordinal_model, grade_documents
 from turnwise.llm.packing import pack_documents
 from turnwise.llm.sentence_spans import remove_repeated_spans
+from turnwise.session import build_session
 from turnwise.storage.scratch import materialize
 
 
@@ -93,3 +98,16 @@ def _rewritten(rows: DataFrame, changed: Column, text: Column) -> DataFrame:
     if "n_chars" not in rows.columns:
         return rows
     return rows.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -8,7 +8,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tests.comparing import tuples, values
 from tests.llm.corpora import ODD_TEXTS, by_id, frame, numbered, prose, with_clashes
-from turnwise.llm import merge_agenda
+from turnwise.llm import merge_agenda, merge_dropout
 from turnwise.llm.inputs import piece_model
 from turnwise.llm.merge_dropout import decode_ids, encode_with_dropout
 
@@ -51,19 +51,18 @@ def test_seed_and_id_decide_the_segmentation_and_merges_are_skipped_at_the_rate(
         assert skipped / (skipped + len(text) + 1 - len(ids)) == pytest.approx(0.2, abs=0.02)
 
 
-def test_side_by_side_agendas_equal_a_heap(texts, monkeypatch):
-    table = merge_agenda.piece_table(piece_model())
-    symbols = table.of_character[[ord(character) for character in "".join(texts)[:60_000]]]
-    keys = np.random.default_rng(0).integers(2**64, size=len(symbols), dtype=np.uint64)
+def test_heaps_and_portions_change_no_segmentation(texts, monkeypatch):
+    table, some = merge_agenda.piece_table(piece_model()), [text[:40_000] for text in texts]
 
-    def merged():
-        agenda = merge_agenda.Agenda(table, result := symbols.copy(), keys, 0.3)
-        agenda.run(np.array([0, 100, len(symbols)]))
-        return result.tolist(), agenda.skips.tolist()
+    def encode():
+        ids, skips = merge_dropout._encode(table, some, np.arange(len(some), dtype=np.uint64), 0.3)
+        return ids.to_pylist(), skips.tolist()
 
-    side_by_side = merged()
+    usual = encode()
     monkeypatch.setattr(merge_agenda, "_WIDTHS", (1,))
-    assert merged() == side_by_side
+    assert encode() == usual
+    monkeypatch.setattr(merge_dropout, "PORTION_CHARACTERS", 500)
+    assert encode() == usual
 
 
 def test_odd_ids_and_empty_tables(spark):

@@ -4,6 +4,8 @@
 is. It travels with the tasks, so the executors need no copy of the file.
 """
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,6 +17,8 @@ from turnwise.llm.arrays import GOLDEN, bounds_of, from_lists, mix, sums, to_lis
 from turnwise.llm.batches import Columns, with_computed
 from turnwise.llm.merge_agenda import MERGED_AWAY, NO_PIECE, Agenda, PieceTable, piece_table
 
+PORTION_CHARACTERS = 600_000
+
 # The first code points that take two, three and four bytes in UTF-8.
 _UTF8_STEPS = (0x80, 0x800, 0x10000)
 
@@ -64,22 +68,42 @@ def _encode(
 ) -> tuple[pa.Array, np.ndarray]:
     """The ids of each text, and the number of merges that were skipped in it."""
     texts = [table.prefix + text if text else "" for text in texts]
-    lengths = np.array([len(text) for text in texts])
-    bounds = bounds_of(lengths)
+    bounds = bounds_of(np.array([len(text) for text in texts]))
     characters = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
-    symbols = table.of_character[characters]
-    positions = np.arange(len(symbols)) - np.repeat(bounds[:-1], lengths)
-    keys = mix(np.repeat(keys, lengths) + positions.view(np.uint64) * GOLDEN)
-    agenda = Agenda(table, symbols, keys, dropout)
-    agenda.run(bounds)
-
+    origins = keys - bounds[:-1].view(np.uint64) * GOLDEN
+    ids, counts, skips = [], 0, 0
+    for start, end in pairwise(_portion_bounds(table, characters)):
+        inside = np.clip(bounds, start, end) - start
+        places = np.arange(start, end, dtype=np.uint64) * GOLDEN + origins.repeat(np.diff(inside))
+        symbols = table.of_character[characters[start:end]]
+        agenda = Agenda(table, symbols, mix(places), dropout)
+        agenda.run(inside)
+        found, per_character = _with_byte_fallback(table, symbols, characters[start:end])
+        ids.append(found)
+        counts, skips = counts + sums(per_character, inside), skips + sums(agenda.skips, inside)
+    return to_lists(np.concatenate(ids), bounds_of(counts)), skips
+
+
+def _portion_bounds(table: PieceTable, characters: np.ndarray) -> list[int]:
+    """Cut a very long text where no piece can span the cut, to bound the agenda's memory."""
+    cuts = []
+    for mark in range(PORTION_CHARACTERS, len(characters), PORTION_CHARACTERS):
+        symbols = table.of_character[characters[mark - 1 : mark + PORTION_CHARACTERS]]
+        cuts += (mark + np.flatnonzero(~table.look_up(symbols[:-1], symbols[1:])[1])[:1]).tolist()
+    return [0, *cuts, len(characters)]
+
+
+def _with_byte_fallback(
+    table: PieceTable, symbols: np.ndarray, characters: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of merged symbols, and how many of them start at each character."""
     unknown = characters[symbols == NO_PIECE]
     counts = (symbols != MERGED_AWAY).astype(np.int64)
     counts[symbols == NO_PIECE] = 1 + np.digitize(unknown, _UTF8_STEPS)
     ids = np.repeat(symbols, counts)
     in_bytes = unknown.tobytes().decode("utf-32-le").encode()
     ids[ids == NO_PIECE] = table.byte_ids[np.frombuffer(in_bytes, np.uint8)]
-    return to_lists(ids, bounds_of(sums(counts, bounds))), sums(agenda.skips, bounds)
+    return ids, counts
 
 
 def _spell(table: PieceTable, lists: pa.Array) -> pa.Array:
