@@ -7,6 +7,8 @@ completes them: a secret for an identifier or an endpoint, and one of those for
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,7 @@ class Detector:
     """Finds a ``value`` right after a ``lead``; both are Java patterns without capturing groups.
 
     Matches are leftmost and do not overlap. Those with a value under ``min_length`` are dropped.
+    A ``hint`` is a pattern that is quicker to search for and is in every text that has a match.
     """
 
     kind: str
@@ -32,11 +35,22 @@ class Detector:
     lead: str = ""
     min_length: int = 1
     weak: bool = False
+    hint: str = ""
 
+    def may_match(self, text: Column) -> Column:
+        """False only if the text has no match."""
+        return text.rlike(self.hint or self.lead + self.value)
 
-def _assigned_to(names: str) -> str:
-    return rf"""(?i:{names})["']?\x20*[:=]\x20*["']?"""
 
+def _assigned_to(names: str) -> dict[str, str]:
+    """The lead of an assignment, and a hint that looks back for the name only at its sign."""
+    return {
+        "lead": rf"""(?i:{names})["']?\x20*[:=]\x20*["']?""",
+        "hint": rf"""[:=](?<=(?:(?i:{names})["']?\x20?|\x20\x20)[:=])""",
+    }
+
+
+_weak = partial(Detector, min_length=3, weak=True)
 
 _VALUE = r"[A-Za-z0-9+/_.=-]+"
 _SECRET_NAME = _assigned_to("password|passwd|secret|token|api_?key")
@@ -44,28 +58,28 @@ _SHORT_SECRET_NAME = _assigned_to(r"password|passwd|\b(?:pwd|pass|pin|key)")
 _USER_NAME = _assigned_to(r"user(?:_?name)?|login|account|(?:client|app|key)_?id")
 _HOST_NAME = _assigned_to("host(?:name)?|server|endpoint")
 _HOST = r"[A-Za-z0-9.-]*[A-Za-z0-9](?::\d{1,5})?"
+_ADDRESS = r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?::\d{1,5})?(?!\w|\.\d)"
+_EMAIL = rf"(?<![\w.+:-])[\w.+-]{{1,64}}@[A-Za-z0-9-]+\.{_HOST}"
 _URL_WORD = r"[^\s:/@]{1,128}"
-_BASE64 = "[A-Za-z0-9+/]"
-_MIXED = "".join(f"(?={_BASE64}{{0,127}}{kind})" for kind in ("[0-9]", "[A-Z]", "[a-z]"))
+_B64 = "[A-Za-z0-9+/]"
+_MIXED = "".join(f"(?={_B64}{{0,127}}{kind})" for kind in ("[0-9]", "[A-Z]", "[a-z]"))
+_BASE64 = f"(?<!{_B64})(?={_B64}{{32}}){_MIXED}{_B64}+={{0,2}}"
 
 STRONG = (
-    Detector("assign", SECRET, _VALUE, _SECRET_NAME, min_length=6),
+    Detector("assign", SECRET, _VALUE, min_length=6, **_SECRET_NAME),
     Detector("access", IDENTIFIER, "AKIA[A-Z0-9]{16,}"),
-    Detector("hex", SECRET, "[0-9a-f]{24,}"),
+    Detector("hex", SECRET, "[0-9a-f]{24,}", hint="[0123456789abcdef][0-9a-f]{23}"),
 )
-WEAK = tuple(
-    Detector(*fields, min_length=3, weak=True)
-    for fields in (
-        ("short_secret", SECRET, _VALUE, _SHORT_SECRET_NAME),
-        ("base64", SECRET, f"(?<!{_BASE64})(?={_BASE64}{{32}}){_MIXED}{_BASE64}+={{0,2}}"),
-        ("url_password", SECRET, f"{_URL_WORD}(?=@)", f"://{_URL_WORD}:"),
-        ("url_user", IDENTIFIER, f"{_URL_WORD}(?=:{_URL_WORD}@)", "://"),
-        ("user", IDENTIFIER, r"[A-Za-z0-9_.@-]+", _USER_NAME),
-        ("email", IDENTIFIER, rf"(?<![\w.+:-])[\w.+-]{{1,64}}@[A-Za-z0-9-]+\.{_HOST}"),
-        ("url_host", ENDPOINT, _HOST, rf"://(?:{_URL_WORD}(?::{_URL_WORD})?@)?"),
-        ("host", ENDPOINT, f"(?![a-z]+://){_HOST}", _HOST_NAME),
-        ("address", ENDPOINT, r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?::\d{1,5})?(?!\w|\.\d)"),
-    )
+WEAK = (
+    _weak("short_secret", SECRET, _VALUE, **_SHORT_SECRET_NAME),
+    _weak("base64", SECRET, _BASE64, hint=rf"\d(?:(?={_B64}{{16}})|(?<={_B64}{{16}}))"),
+    _weak("url_password", SECRET, f"{_URL_WORD}(?=@)", f"://{_URL_WORD}:"),
+    _weak("url_user", IDENTIFIER, f"{_URL_WORD}(?=:{_URL_WORD}@)", "://"),
+    _weak("user", IDENTIFIER, r"[A-Za-z0-9_.@-]+", **_USER_NAME),
+    _weak("email", IDENTIFIER, _EMAIL, hint="@"),
+    _weak("url_host", ENDPOINT, _HOST, rf"://(?:{_URL_WORD}(?::{_URL_WORD})?@)?"),
+    _weak("host", ENDPOINT, f"(?![a-z]+://){_HOST}", **_HOST_NAME),
+    _weak("address", ENDPOINT, _ADDRESS, hint=r"\d\.\d"),
 )
 DETECTORS = STRONG + WEAK
 
@@ -87,10 +101,10 @@ def find_secrets(
     out if an earlier detector found the same characters.
 
     Each row is scanned on its own, so null and repeated ids change nothing. A null or empty text
-    has no secrets. Only rows with a secret or a strong part are shuffled.
+    has no secrets. Only rows that may hold a secret or a strong part are shuffled.
     """
     anchors = [found for found in detectors if found.role == SECRET or not found.weak]
-    suspect = documents.text().rlike("|".join(f"(?:{d.lead}{d.value})" for d in anchors))
+    suspect = reduce(or_, (anchor.may_match(documents.text()) for anchor in anchors))
     name = free_name()
     parts = let(documents.text(), lambda text: _parts(text, detectors, scope_break))
     suspects = materialize(docs.where(suspect).withColumn(name, parts))
@@ -145,7 +159,8 @@ def _matches(text: Column, detector: Detector, rank: int) -> Column:
 
     ends = running(steps, lambda a, b: a + b)
     parts = F.zip_with(ends, F.regexp_extract_all(text, pattern, 1), part)
-    return F.filter(parts, lambda found: found.end - found.start >= detector.min_length)
+    long_enough = F.filter(parts, lambda found: found.end - found.start >= detector.min_length)
+    return F.when(detector.may_match(text), long_enough).otherwise(F.array())
 
 
 def _parts(text: Column, detectors: Sequence[Detector], scope_break: str) -> Column:

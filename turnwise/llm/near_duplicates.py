@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from turnwise.llm import documents, hamming
 from turnwise.llm.batches import with_computed
 from turnwise.llm.hamming import HammingIndex
+from turnwise.llm.linking import stars
 from turnwise.llm.minhash import SKETCH_FIELDS, Similarity
 from turnwise.llm.workspace import Workspace
-from turnwise.operators.components import connected_components
 from turnwise.storage.scratch import materialize
 
 
@@ -46,8 +46,12 @@ def drop_near_duplicates(
     """
     groups = _with_leaders(docs, similarity, index)
     leaders = groups.where(F.struct(*documents.KEY) == F.col("leader"))
-    chosen = documents.attach(docs, leaders.select(*documents.KEY).distinct(), "inner")
-    return chosen.dropDuplicates(["doc_id", "text"])
+    counted, is_single = leaders.groupBy(*documents.KEY).count(), F.col("count") == 1
+    single, repeated = (
+        documents.attach(docs, counted.where(kind).drop("count"), "inner")
+        for kind in (is_single, ~is_single)
+    )
+    return single.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def _with_leaders(docs: DataFrame, similarity: Similarity, index: HammingIndex) -> DataFrame:
@@ -55,21 +59,25 @@ def _with_leaders(docs: DataFrame, similarity: Similarity, index: HammingIndex)
     key = F.struct(*documents.KEY)
     with Workspace(docs.sparkSession) as work:
         sketches = with_computed(
-            documents.keyed(docs), lambda t: similarity.sketch(t, index), SKETCH_FIELDS, F.col("text")
+            documents.keyed(docs),
+            lambda texts: similarity.sketch(texts, index),
+            SKETCH_FIELDS,
+            F.col("text"),
         )
         linkable = F.when(F.col("doc_id").isNotNull(), F.col("digest"))
         sketches = work.store(sketches.drop("text").withColumn("digest", linkable))
 
         item = F.struct("n_shingles", "signature", "parity")
+        # Nodes are numbered in the order of their keys, so the smallest of a group leads it.
         nodes = work.store(
             sketches.where(F.col("digest").isNotNull())
             .groupBy("digest")
             .agg(F.min(key).alias("first"), F.first(item).alias("item"))
+            .orderBy("first")
             .withColumn("node", F.monotonically_increasing_id())
         )
-        components = _components(work, docs, nodes, similarity, index)
-        grouped = work.store(_with_group(nodes.drop("item"), components))
-        leaders = work.store(grouped.groupBy("group").agg(F.min("first").alias("leader")))
+        grouped = _with_group(nodes, _links(work, docs, nodes, similarity, index))
+        leaders = nodes.select(F.col("node").alias("group"), F.col("first").alias("leader"))
         by_digest = grouped.join(leaders, "group").select("digest", "leader")
         return materialize(
             sketches.join(by_digest, "digest", "left").select(
@@ -78,27 +86,26 @@ def _with_leaders(docs: DataFrame, similarity: Similarity, index: HammingIndex)
         )
 
 
-def _components(
+def _links(
     work: Workspace, docs: DataFrame, nodes: DataFrame, similarity: Similarity, index: HammingIndex
 ) -> DataFrame:
-    """Each ``node`` that has a confirmed link, with its ``component``."""
+    """The stars of all confirmed links."""
     items = nodes.select("node", "item")
     members = hamming.shared_buckets(work, items, index)
     wanted = nodes.join(members.select("node").distinct(), "node").select("first.*", "node")
     texts = work.store(documents.keyed(docs).join(wanted, [*documents.KEY]).select("node", "text"))
 
     candidates = hamming.pairs_with_pivots(members, items, index, similarity.is_possible)
-    components = work.store(connected_components(_confirmed(candidates, texts, similarity)))
+    known = stars(work, _confirmed(candidates, texts, similarity))
 
-    grouped = _with_group(items, components)
+    grouped = _with_group(items, known)
     candidates = hamming.pairs_across_groups(work, members, grouped, index, similarity.is_possible)
-    known = components.select(F.col("node").alias("source"), F.col("component").alias("target"))
-    return connected_components(known.unionByName(_confirmed(candidates, texts, similarity)))
+    return stars(work, known.union(_confirmed(candidates, texts, similarity)))
 
 
-def _with_group(nodes: DataFrame, components: DataFrame) -> DataFrame:
-    joined = nodes.join(components, "node", "left")
-    return joined.select(*nodes.columns, F.coalesce("component", "node").alias("group"))
+def _with_group(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    joined = nodes.join(links.toDF("node", "group"), "node", "left")
+    return joined.withColumn("group", F.coalesce("group", "node"))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

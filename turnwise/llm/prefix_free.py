@@ -19,6 +19,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from turnwise.llm.arrays import changes, runs
 from turnwise.llm.texts import Texts
 
+# In a context, a digest of this length stands for the trigger, which is about half of its bytes.
+DIGEST_BYTES = 16
+
 _ROLLING_BASE = np.uint32(0x9E3779B1)
 
 
@@ -47,6 +50,11 @@ class PrefixFreeParser:
         """The number of bytes in a trigger."""
         return self.gap + self.gram
 
+    @property
+    def short_depth(self) -> int:
+        """The length of a window that has a digest in place of its trigger."""
+        return self.depth - self.trigger_length + DIGEST_BYTES
+
     def parse(self, texts: Texts) -> tuple[np.ndarray, dict[str, np.ndarray]]:
         """Each phrase in which a window starts: its text, and four columns.
 
@@ -84,23 +92,23 @@ class PrefixFreeParser:
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The windows that equal neither neighbour in suffix order: context, first and count.
 
-        A context is all windows of a phrase: the phrase and as much of the parse as they reach.
-        All distinct contexts of a trigger must be given together.
+        A context is all windows of a phrase: the phrase, with a digest for its last trigger, and
+        as much of the parse as they reach. All distinct contexts of a trigger must come together.
         """
-        lengths = np.diff(contexts.bounds) - 1
-        padded = np.pad(contexts.data, (self.gap, self.depth))
-        aligned = sliding_window_view(padded, self.gap + self.depth)[contexts.bounds[:-1] + leads]
-        places = np.arange(-self.gap, self.depth)
+        lengths, depth = np.diff(contexts.bounds) - 1, self.short_depth
+        padded = np.pad(contexts.data, (self.gap, depth))
+        aligned = sliding_window_view(padded, self.gap + depth)[contexts.bounds[:-1] + leads]
+        places = np.arange(-self.gap, depth)
         aligned[(places < -leads[:, None]) | (places >= (lengths - leads)[:, None])] = 0
 
         in_order, shared = _parse_order(aligned[:, self.gap :])
         leads, reaches = leads[in_order], (lengths - leads)[in_order]
-        dictionary, phrases = _distinct_rows(aligned[in_order, : self.gap + self.trigger_length])
+        dictionary, phrases = _distinct_rows(aligned[in_order, : self.gap + DIGEST_BYTES])
         unique = np.zeros((len(leads), self.gap + 1), bool)
         for lead, ranks in enumerate(_suffix_ranks(dictionary, self.gap)):
-            rows = np.flatnonzero((leads >= lead) & (reaches >= self.depth - lead))
+            rows = np.flatnonzero((leads >= lead) & (reaches >= depth - lead))
             rows = rows[np.argsort(ranks[phrases[rows]], kind="stable")]
-            parse_ranks = np.cumsum(shared < self.depth - lead)
+            parse_ranks = np.cumsum(shared < depth - lead)
             new = changes(ranks[phrases[rows]], parse_ranks[rows])
             alone = rows[new & np.roll(new, -1)]
             unique[in_order[alone], leads[alone] - lead] = True

@@ -21,7 +21,7 @@ from turnwise.llm.arrays import blocks, run_bounds, sums
 from turnwise.llm.batches import BLOCK_BYTES, Columns, expand_texts, map_batches
 from turnwise.llm.cutting import cut_ranges
 from turnwise.llm.expressions import let
-from turnwise.llm.prefix_free import PrefixFreeParser
+from turnwise.llm.prefix_free import DIGEST_BYTES, PrefixFreeParser
 from turnwise.llm.texts import Texts
 from turnwise.llm.workspace import Workspace, sharing_a_key
 from turnwise.operators.skew import join_groups
@@ -51,17 +51,15 @@ def remove_repeated_bytes(
         raise ValueError("min_bytes must be at least 2")
     parser = PrefixFreeParser(min_bytes)
     segments = _segments(docs, min_bytes)
-    fields = "start int, count int, lead int, trigger long"
     with Workspace(docs.sparkSession) as work:
-        parse = work.store(expand_texts(segments, lambda t: parser.parse(Texts.of(t)), fields))
-        phrases = work.store(sharing_a_key(work, parse, ["trigger"]).groupBy(*_SEGMENT).agg(
-            F.collect_set(F.struct("start", "count", "lead", "trigger")).alias("phrases")
-        ))
-        contexts = work.store(_distinct_contexts(segments, phrases, min_bytes))
+        phrases = _shared_phrases(work, segments, parser)
+        contexts = work.store(_distinct_contexts(segments, phrases, parser))
+        digest = F.substring("context", F.col("lead") + 1, DIGEST_BYTES)
+        contexts = contexts.withColumn("trigger", F.xxhash64(digest))
         sizes = contexts.groupBy("trigger").count()
         crowded = work.store(sizes.where(F.col("count") > contexts_per_sort).select("trigger"))
         sorted_out = _unique_by_order(contexts.join(crowded, "trigger", "anti"), parser)
-        counted = _unique_by_count(contexts.join(crowded, "trigger", "semi"), min_bytes)
+        counted = _unique_by_count(contexts.join(crowded, "trigger", "semi"), parser.short_depth)
         cuts = materialize(_cuts(phrases, sorted_out.unionByName(counted), min_bytes))
     return cut_ranges(docs, cuts)
 
@@ -81,12 +79,30 @@ def _segments(docs: DataFrame, depth: int) -> DataFrame:
     return documents.keyed(docs).select(*documents.KEY, cut)
 
 
-def _distinct_contexts(segments: DataFrame, phrases: DataFrame, depth: int) -> DataFrame:
+def _shared_phrases(work: Workspace, segments: DataFrame, parser: PrefixFreeParser) -> DataFrame:
+    """Each segment with those of its ``phrases`` whose trigger occurs more than once."""
+    fields = "start int, count int, lead int, trigger long"
+    phrases = F.sort_array(F.collect_set(F.struct("start", "count", "lead"))).alias("phrases")
+    with Workspace(segments.sparkSession) as briefly:
+        parse = briefly.store(expand_texts(segments, lambda t: parser.parse(Texts.of(t)), fields))
+        shared = sharing_a_key(briefly, parse, ["trigger"])
+        return work.store(shared.groupBy(*_SEGMENT).agg(phrases))
+
+
+def _distinct_contexts(
+    segments: DataFrame, phrases: DataFrame, parser: PrefixFreeParser
+) -> DataFrame:
     """Each distinct context, and for those that occur once, the document and ``start``."""
 
     def contexts(content: Column) -> Column:
         def with_bytes(phrase: Column) -> Column:
-            context = F.substring(content, phrase.start + 1, phrase["count"] + depth - 1)
+            trigger, length = phrase.start + phrase.lead + 1, parser.trigger_length
+            tail = phrase["count"] - phrase.lead + parser.depth - length - 1
+            context = F.concat(
+                F.substring(content, phrase.start + 1, phrase.lead),
+                F.substring(_digest(F.substring(content, trigger, length)), 1, DIGEST_BYTES),
+                F.substring(content, trigger + length, tail),
+            )
             return phrase.withField("context", context)
 
         return F.transform("phrases", with_bytes)
@@ -97,7 +113,7 @@ def _distinct_contexts(segments: DataFrame, phrases: DataFrame, depth: int) -> D
     return (
         join_groups(segments, phrases, _SEGMENT)
         .select(*_SEGMENT, F.inline(let(F.col("text"), contexts)))
-        .groupBy("trigger", "lead", "context")
+        .groupBy("lead", "context")
         .agg(
             *(if_single(F.col(name)).alias(name) for name in documents.KEY),
             if_single(F.col("offset") + F.col("start")).alias("start"),
@@ -105,6 +121,10 @@ def _distinct_contexts(segments: DataFrame, phrases: DataFrame, depth: int) -> D
     )
 
 
+def _digest(content: Column) -> Column:
+    return F.unhex(F.sha2(content, 256))
+
+
 def _unique_by_order(contexts: DataFrame, parser: PrefixFreeParser) -> DataFrame:
     """Runs of ``count`` unique windows from ``start`` on, by sorting each trigger's suffixes."""
 
@@ -140,7 +160,7 @@ def _whole_triggers(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa
 def _unique_by_count(contexts: DataFrame, depth: int) -> DataFrame:
     """The same as ``_unique_by_order``, by grouping single windows."""
     steps = F.explode(F.sequence(F.lit(0), F.length("context") - depth))
-    window = F.unhex(F.sha2(F.substring("context", F.col("step") + 1, depth), 256))
+    window = _digest(F.substring("context", F.col("step") + 1, depth))
     return (
         contexts.withColumn("step", steps)
         .groupBy(window.alias("window"))
