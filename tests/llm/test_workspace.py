@@ -1,11 +1,13 @@
 """Intermediate tables."""
 
+import os
+import time
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 
-from turnwise.llm.workspace import Workspace
+from turnwise.llm.workspace import RELEASE_SHUFFLES, Workspace
 from turnwise.storage.scratch import materialize
 
 
@@ -16,3 +18,22 @@ def test_a_workspace_removes_its_own_tables_and_no_others_even_after_a_failure(s
         assert file.exists()
         raise ZeroDivisionError
     assert not file.exists() and result.count() == 5
+
+
+def test_a_stored_step_leaves_no_shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+
+    def shuffle_files():
+        walks = (os.walk(folder) for folder in folders)
+        return {name for walk in walks for *_, names in walk for name in names if "shuffle" in name}
+
+    before = shuffle_files()
+    with Workspace(spark) as work:
+        shuffled = spark.range(1000).repartition(4, "id")
+        stored = work.store(shuffled)
+        deadline = time.monotonic() + 5
+        while shuffle_files() - before and time.monotonic() < deadline:
+            time.sleep(0.05)
+        assert not shuffle_files() - before
+        assert stored.count() == 1000
+    assert [spark.conf.get(name) for name in RELEASE_SHUFFLES] == ["false"]

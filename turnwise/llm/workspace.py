@@ -1,28 +1,38 @@
 """Intermediate tables of one operator, kept where they outlive any executor."""
 
 import itertools
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnwise.session import overriding
 from turnwise.storage.scratch import scratch_folder
 
+# Otherwise shuffle files stay until the JVM happens to collect the plan that made them.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 class Workspace:
     """A new folder below ``spark.checkpoint.dir``, which is removed when the block ends.
 
-    What is needed after the block has to be written elsewhere, with ``materialize``.
+    What is needed after the block has to be written elsewhere, with ``materialize``. Within the
+    block, a step's shuffle files go as soon as its result is stored, so the executors' disks need
+    room for the largest step only.
     """
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = scratch_folder(spark, "work")
         self._numbers = itertools.count()
+        self._settings = ExitStack()
 
     def __enter__(self) -> "Workspace":
+        self._settings.enter_context(overriding(self._spark, RELEASE_SHUFFLES))
         return self
 
     def __exit__(self, *failure: object) -> None:
+        self._settings.close()
         folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
         folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
 
