@@ -1,5 +1,6 @@
 """Encoding documents with a ``tokenizers`` vocabulary and cutting the long ones into pieces."""
 
+import json
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import islice, pairwise
@@ -12,8 +13,8 @@ from tokenizers import Tokenizer
 
 from turnwise.llm import documents
 from turnwise.llm.batches import Columns, expand_texts
+from turnwise.llm.word_merges import ID_TYPE, WordMerges
 
-ID_TYPE = np.dtype("<u4")
 REMEMBERED_WORDS = 600_000
 
 
@@ -22,7 +23,7 @@ class Vocabulary:
     """A tokenizer file that every executor has at ``path``, and the id that ends a document.
 
     Set ``by_word`` if the tokenizer drops white space and encodes the words between it one by one.
-    Each worker then remembers the ids of the words that it has met, which is several times faster.
+    Each distinct word of a block is then encoded once, which is several times faster.
     """
 
     path: str
@@ -57,13 +58,15 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, max_length: int) -> Da
 
 
 class _Encoder:
-    """A tokenizer, and the ids of up to ``REMEMBERED_WORDS`` words."""
+    """A tokenizer, and the ids of up to ``REMEMBERED_WORDS`` words that it was asked for."""
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[str, bytes] = {}
+        description = json.loads(self._tokenizer.to_str())
+        self._merges = WordMerges(description) if WordMerges.fits(description) else None
 
     def whole(self, texts: pa.Array) -> list[bytes]:
         encodings = (self._tokenizer.encode(t, add_special_tokens=False) for t in texts.to_pylist())
@@ -72,12 +75,23 @@ class _Encoder:
     def by_word(self, texts: pa.Array) -> list[bytes]:
         split = pc.ascii_split_whitespace(texts)
         numbered = split.flatten().dictionary_encode()
-        words = numbered.dictionary.to_numpy(zero_copy_only=False)
+        in_order = self._of_words(numbered.dictionary).take(numbered.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, in_order), b"").to_pylist()
+
+    def _of_words(self, words: pa.Array) -> pa.Array:
+        if self._merges is None:
+            return self._recall(words)
+        plain = self._merges.are_plain(words)
+        parts = [self._merges.encode(words.filter(plain)), self._recall(words.filter(~plain))]
+        places = np.where(plain, plain.cumsum(), plain.sum() + (~plain).cumsum()) - 1
+        return pa.concat_arrays(parts).take(places)
+
+    def _recall(self, column: pa.Array) -> pa.Array:
+        words = column.to_numpy(zero_copy_only=False)
         ids = np.fromiter(map(self._known.get, words), object, len(words))
         new = np.flatnonzero(np.equal(ids, None))
         ids[new] = np.fromiter(self._learn(words[new].tolist()), object, len(new))
-        in_order = pa.array(ids, pa.binary()).take(numbered.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, in_order), b"").to_pylist()
+        return pa.array(ids, pa.binary())
 
     def _learn(self, words: list[str]) -> list[bytes]:
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
