@@ -47,3 +47,21 @@ def test_odd_rows_clashing_columns_and_empty_tables(spark):
     assert tuples(result, "doc_id", "kept_text", "ranges") == [(*row, "mine") for row in kept]
     assert remove_repeated_spans(frame(spark, [])).collect() == []
     assert tuples(remove_repeated_spans(numbered(spark, [None])), "kept_text") == [("",)]
+
+
+def test_one_copy_of_a_passage_stays_among_texts_with_the_same_id(spark):
+    rng = random.Random(31)
+    passage = prose(rng, 6)
+    for shared_id in (7, None):
+        rows = [(shared_id, f"{prose(rng, 4)} {passage}") for _ in range(5)]
+        kept = remove_repeated_spans(frame(spark, rows)).collect()
+        assert sum(passage in row.kept_text for row in kept) == 1
+
+
+def test_a_common_passage_is_cut_from_texts_of_many_blocks(spark):
+    rng = random.Random(32)
+    passage, openings = prose(rng, 6), [prose(rng, 60) + " " for _ in range(600)]
+    rows = [(number, opening + passage) for number, opening in enumerate(openings)]
+    rows += [(600, None), (601, rows[5][1])]
+    kept = remove_repeated_spans(frame(spark, rows)).orderBy("doc_id").collect()
+    assert [row.kept_text for row in kept] == [rows[0][1], *openings[1:], "", ""]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from turnwise.llm import documents
 from turnwise.llm.batches import Columns, free_name, with_computed
 
-_FIELDS = "kept_bytes binary, removed_spans array<struct<start: int, end: int>>, n_removed long"
+CUT_FIELDS = "kept_bytes binary, removed_spans array<struct<start: int, end: int>>, n_removed long"
 
 
 def cut_ranges(docs: DataFrame, cuts: DataFrame) -> DataFrame:
@@ -19,10 +19,11 @@ def cut_ranges(docs: DataFrame, cuts: DataFrame) -> DataFrame:
     ranges = free_name()
     marked = documents.attach(docs, cuts.withColumnRenamed("ranges", ranges))
     content = documents.text().cast("binary")
-    return with_computed(marked, _cut, _FIELDS, content, F.col(ranges)).drop(ranges)
+    return with_computed(marked, cut_block, CUT_FIELDS, content, F.col(ranges)).drop(ranges)
 
 
-def _cut(texts: pa.Array, ranges: pa.Array) -> Columns:
+def cut_block(texts: pa.Array, ranges: pa.Array) -> Columns:
+    """The ``CUT_FIELDS`` of a block of binary texts, given the list of ranges of each."""
     spans = [_merged(found or []) for found in ranges.to_pylist()]
     return {
         "kept_bytes": list(map(_without, texts.to_pylist(), spans)),

@@ -1,6 +1,7 @@
 """Removing passages that stood earlier in the corpus, by sliding spans of sentences."""
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -9,10 +10,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from turnwise.llm import documents
-from turnwise.llm.batches import Columns, expand_texts
-from turnwise.llm.cutting import cut_ranges
+from turnwise.llm.arrays import to_lists
+from turnwise.llm.batches import Columns, expand_texts, free_name, with_computed
+from turnwise.llm.cutting import CUT_FIELDS, cut_block
 from turnwise.llm.texts import Texts
-from turnwise.llm.workspace import Workspace, sharing_a_key
+from turnwise.llm.workspace import RELEASE_SHUFFLES
+from turnwise.session import overriding
 from turnwise.storage.scratch import materialize
 
 # A sentence ends with its line, or with a word that ends in a stop, perhaps before a closing mark.
@@ -59,42 +62,61 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     their words are, whatever white space parts them. A sentence takes the white space after it
     along. Adds ``kept_text``, ``removed_spans`` (UTF-8 byte ranges) and ``n_removed`` (bytes).
 
-    Rows with the same id, repeated rows among them, tie and remove nothing from each other. A
-    null id comes after all others. A null or empty text gives an empty ``kept_text``.
+    A null id comes after all others, and between texts with the same id their hash decides.
+    Repeated rows get the same result and remove nothing from each other. A null or empty text
+    gives an empty ``kept_text``.
+
+    Only the first occurrence of each span is sent back to its document, which then cuts its other
+    spans. So a passage is shuffled once per task, however many documents hold it.
     """
-    fields = "start int, end int, high long, low long, echo boolean"
-    with Workspace(docs.sparkSession) as work:
-        spans = work.store(expand_texts(documents.keyed(docs), lambda t: _spans(t, rule), fields))
-        shared = sharing_a_key(work, spans, ["high", "low"], F.min("doc_id").alias("first_id"))
-        later = shared.where(F.col("echo") | ~F.col("doc_id").eqNullSafe(F.col("first_id")))
-        ranges = F.sort_array(F.collect_set(F.struct("start", "end")))
-        cuts = materialize(later.groupBy(*documents.KEY).agg(ranges.alias("ranges")))
-    result = cut_ranges(docs, cuts)
-    return result.withColumn("kept_text", F.col("kept_bytes").cast("string")).drop("kept_bytes")
-
-
-def _spans(column: pa.Array, rule: SpanRule) -> tuple[np.ndarray, Columns]:
-    """Each span's byte range and 128-bit hash, and whether it echoes one of its own text."""
-    texts = Texts.of(column)
+    fields = "number int, high long, low long"
+    spans = expand_texts(documents.keyed(docs), lambda texts: _hashed(texts, rule), fields)
+    place = F.struct(F.col("doc_id").isNull(), *documents.KEY, "number")
+    firsts = spans.groupBy("high", "low").agg(F.min(place).alias("place")).select("place.*")
+    numbers = free_name()
+    with overriding(docs.sparkSession, RELEASE_SHUFFLES):
+        own = materialize(firsts.groupBy(*documents.KEY).agg(F.array_agg("number").alias(numbers)))
+    inputs = documents.text().cast("binary"), F.col(numbers)
+    cut = with_computed(documents.attach(docs, own), partial(_cut, rule), CUT_FIELDS, *inputs)
+    kept_text = F.col("kept_bytes").cast("string")
+    return cut.withColumn("kept_text", kept_text).drop("kept_bytes", numbers)
+
+
+def _spans(texts: Texts, rule: SpanRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each span's text and range of words, in an order that other texts have no bearing on."""
     first_words = _sentence_bounds(texts)
-    owners = np.searchsorted(texts.words.bounds, first_words[:-1], "right") - 1
+    sources = np.searchsorted(texts.words.bounds, first_words[:-1], "right") - 1
     first, stop = rule.shortest_runs(first_words)
-    inside = np.flatnonzero(owners[first] == owners[stop - 1])
+    inside = np.flatnonzero(sources[first] == sources[stop - 1])
     inside = inside[np.argsort(first[inside], kind="stable")]
-    sources = owners[first[inside]]
-    first, stop = first_words[first[inside]], first_words[stop[inside]]
+    return sources[first[inside]], first_words[first[inside]], first_words[stop[inside]]
 
+
+def _hashed(column: pa.Array, rule: SpanRule) -> tuple[np.ndarray, Columns]:
+    """Each span's ``number`` within its text, and its 128-bit hash."""
+    texts = Texts.of(column)
+    sources, first, stop = _spans(texts, rule)
     words = texts.word_hashes.tobytes()
     pieces = zip((8 * first).tolist(), (8 * stop).tolist())
     digests = b"".join([xxh3_128_digest(words[start:end]) for start, end in pieces])
     high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
-    echo = np.ones(len(sources), bool)
-    echo[np.unique(high + sources, return_index=True)[1]] = False
+    numbers = np.arange(len(sources)) - np.searchsorted(sources, sources)
+    return sources, {"number": numbers, "high": high, "low": low}
+
+
+def _cut(rule: SpanRule, column: pa.Array, firsts: pa.Array) -> Columns:
+    """Cut all spans from each text but those whose numbers are among its ``firsts``."""
+    texts = Texts.of(column)
+    spans = np.stack(_spans(texts, rule))
+    holders = firsts.value_parent_indices().to_numpy()
+    spared = np.searchsorted(spans[0], holders) + firsts.flatten().to_numpy()
+    sources, first, stop = np.delete(spans, spared, axis=1)
 
     word_starts = np.append(texts.words.starts, len(texts.data))
     starts = word_starts[first] - texts.bounds[sources]
     ends = np.minimum(word_starts[stop], texts.bounds[sources + 1] - 1) - texts.bounds[sources]
-    return sources, {"start": starts, "end": ends, "high": high, "low": low, "echo": echo}
+    ranges = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
+    return cut_block(column, to_lists(ranges, np.searchsorted(sources, np.arange(len(texts) + 1))))
 
 
 def _sentence_bounds(texts: Texts) -> np.ndarray:
