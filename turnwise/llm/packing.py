@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from turnwise.llm.arrays import run_bounds
 from turnwise.llm.batches import Columns, map_batches
 from turnwise.llm.token_pieces import Vocabulary, token_pieces
+from turnwise.storage.scratch import materialize
 
 _SEQUENCE_BITS = 32
 
@@ -81,9 +82,20 @@ def pack_documents(
     if min(capacity, open_bins, docs_per_shard) < 1:
         raise ValueError("capacity, open_bins and docs_per_shard must be positive")
     pieces = token_pieces(docs, vocabulary, capacity).withColumn("ids_crc32", F.crc32("ids"))
-    pieces = pieces if with_ids else pieces.drop("ids")
+    shard_count = docs.count() // docs_per_shard + 1
+    if not with_ids:
+        return _placed(pieces.drop("ids"), shard_count, capacity, open_bins)
+    # The tokens wait in a table, so that a shard's task reads only the lengths of its pieces.
+    stored = materialize(pieces.withColumn("row", F.monotonically_increasing_id()))
+    placed = _placed(stored.drop("ids"), shard_count, capacity, open_bins)
+    filled = placed.join(stored.select("row", "ids"), "row")
+    return filled.select(*pieces.columns, "sequence_id", "offset")
+
+
+def _placed(pieces: DataFrame, shard_count: int, capacity: int, open_bins: int) -> DataFrame:
+    """Add ``sequence_id`` and ``offset``."""
     identity = ["doc_id", "piece", "ids_crc32"]
-    shard = F.pmod(F.xxhash64(*identity), docs.count() // docs_per_shard + 1)
+    shard = F.pmod(F.xxhash64(*identity), shard_count)
     dealt = pieces.withColumn("shard", shard).repartition("shard")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
