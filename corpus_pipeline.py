@@ -41,7 +41,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that stood earlier, and drop the documents of which that leaves no word.
 
-    Rows with the same id cut nothing from each other. Null and empty texts stay as they are.
+    Repeated rows cut nothing from each other. Null and empty texts stay as they are.
     """
     untouched = F.col("n_removed") == 0
     cut = remove_repeated_spans(_shielded(docs)).where(untouched | F.col("kept_text").rlike(r"\S"))
