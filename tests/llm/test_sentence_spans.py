@@ -1,9 +1,18 @@
-"""Removing repeated runs of sentences."""
+"""Removing repeated runs of sentences and of words. All text is made up for the tests."""
 
 import random
 
 from tests.comparing import tuples
-from tests.llm.corpora import ODD_TEXTS, by_id, frame, numbered, prose, sentence, with_clashes
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    by_id,
+    frame,
+    numbered,
+    prose,
+    sentence,
+    with_clashes,
+    words,
+)
 from turnwise.llm.sentence_spans import remove_repeated_spans
 
 
@@ -65,3 +74,46 @@ def test_a_common_passage_is_cut_from_texts_of_many_blocks(spark):
     rows += [(600, None), (601, rows[5][1])]
     kept = remove_repeated_spans(frame(spark, rows)).orderBy("doc_id").collect()
     assert [row.kept_text for row in kept] == [rows[0][1], *openings[1:], "", ""]
+
+
+def test_a_passage_spliced_in_mid_sentence_goes_if_it_has_over_fifty_words(spark):
+    rng = random.Random(33)
+    long, short = (f"{sentence(rng, 18)} {sentence(rng, 15)} {sentence(rng, n)}" for n in (18, 17))
+    long, short = long.rstrip("."), short.rstrip(".")
+    texts = [f"First {long} and {short} once.", f"Then {long} or {short} twice.", long]
+    rows = by_id(remove_repeated_spans(numbered(spark, texts)))
+    assert [rows[at].kept_text for at in range(3)] == [texts[0], f"Then or {short} twice.", ""]
+    assert rows[1].removed_spans == [(5, 6 + len(long.encode()))]
+
+
+def test_partial_sentences_go_with_a_passage_unless_they_are_one_word(spark):
+    passage = prose(random.Random(34), 8)
+    texts = [
+        f"We went back home. {passage} The next day it rained.",
+        f"They came back home. {passage} The next week it snowed.",
+        f"Nobody was home. {passage} The door was shut.",
+    ]
+    rows = by_id(remove_repeated_spans(numbered(spark, texts)))
+    kept = [texts[0], "They came week it snowed.", "Nobody was home. The door was shut."]
+    assert [rows[at].kept_text for at in range(3)] == kept
+
+
+def test_exactly_the_words_of_earlier_windows_go(spark):
+    rng = random.Random(35)
+    stock = [words(rng, 200), words(rng, 200), words(rng, 7) * 30, ["ha"] * 200]
+    seen, texts, expected = set(), [], []
+    for number in range(200):
+        text = [f"text{number}"]
+        for source in rng.choices(stock, k=rng.randint(1, 3)):
+            start = rng.randrange(len(source) // 2)
+            text += source[start : start + rng.randint(40, 110)] + words(rng, rng.randint(0, 2))
+        stock.append(text[1:] + words(rng, 60))
+        gone = set()
+        for start in range(len(text) - 50):
+            window = tuple(text[start : start + 51])
+            gone.update(range(start, start + 51) if window in seen else ())
+            seen.add(window)
+        texts.append(" ".join(text))
+        expected.append([word for at, word in enumerate(text) if at not in gone])
+    rows = by_id(remove_repeated_spans(numbered(spark, texts)))
+    assert [rows[number].kept_text.split() for number in range(len(texts))] == expected

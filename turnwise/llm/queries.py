@@ -68,7 +68,7 @@ def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the runs of sentences that stood earlier in the corpus."""
+    """Each document's text without the passages that stood earlier in the corpus."""
     return remove_repeated_spans(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
         F.col("kept_text").alias("text"),

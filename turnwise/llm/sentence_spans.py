@@ -1,4 +1,4 @@
-"""Removing passages that stood earlier in the corpus, by sliding spans of sentences."""
+"""Removing passages that stood earlier in the corpus, by sliding spans of sentences and words."""
 
 from dataclasses import dataclass
 from functools import partial
@@ -7,15 +7,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
 from turnwise.llm import documents
-from turnwise.llm.arrays import to_lists
+from turnwise.llm.arrays import run_bounds, to_lists
 from turnwise.llm.batches import Columns, expand_texts, free_name, with_computed
 from turnwise.llm.cutting import CUT_FIELDS, cut_block
+from turnwise.llm.first_windows import (
+    first_occurrences,
+    first_windows,
+    range_hashes,
+    repeated_windows,
+)
 from turnwise.llm.texts import Texts
-from turnwise.llm.workspace import RELEASE_SHUFFLES
-from turnwise.session import overriding
+from turnwise.llm.workspace import Workspace
 from turnwise.storage.scratch import materialize
 
 # A sentence ends with its line, or with a word that ends in a stop, perhaps before a closing mark.
@@ -25,15 +29,17 @@ _CLOSERS = list(b"\"')]")
 
 @dataclass(frozen=True)
 class SpanRule:
-    """When a run of sentences is long enough for its repetition to be no accident.
+    """When a run of sentences or words is long enough for its repetition to be no accident.
 
     It needs ``sentences`` sentences with ``min_words`` words in all, which spares "Yes. No. Why?".
-    With ``ample_words`` words, fewer sentences will do.
+    With ``ample_words`` words, fewer sentences will do. With ``passage_words`` words, it may start
+    and end anywhere in a sentence.
     """
 
     sentences: int = 3
     min_words: int = 20
     ample_words: int = 25
+    passage_words: int = 51
 
     def shortest_runs(self, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The shortest such run from each sentence on, and the shortest up to each sentence.
@@ -56,11 +62,14 @@ class SpanRule:
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """Remove each sentence that lies in a long enough run of sentences which also stood earlier.
+    """Remove each long enough run of sentences or of words which also stood earlier.
 
     Earlier means under a smaller ``doc_id``, or further up in the same text. Runs are equal if
-    their words are, whatever white space parts them. A sentence takes the white space after it
-    along. Adds ``kept_text``, ``removed_spans`` (UTF-8 byte ranges) and ``n_removed`` (bytes).
+    their words are, whatever white space parts them. A word takes the white space after it along.
+    Adds ``kept_text``, ``removed_spans`` (UTF-8 byte ranges) and ``n_removed`` (bytes).
+
+    Where a cut would reach just one word into a longer sentence, that word stays: the unrelated
+    sentences around two copies of a passage often end or begin alike by chance.
 
     A null id comes after all others, and between texts with the same id their hash decides.
     Repeated rows get the same result and remove nothing from each other. A null or empty text
@@ -69,17 +78,25 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     Only the first occurrence of each span is sent back to its document, which then cuts its other
     spans. So a passage is shuffled once per task, however many documents hold it.
     """
+    keyed = documents.keyed(docs)
     fields = "number int, high long, low long"
-    spans = expand_texts(documents.keyed(docs), lambda texts: _hashed(texts, rule), fields)
-    place = F.struct(F.col("doc_id").isNull(), *documents.KEY, "number")
-    firsts = spans.groupBy("high", "low").agg(F.min(place).alias("place")).select("place.*")
-    numbers = free_name()
-    with overriding(docs.sparkSession, RELEASE_SHUFFLES):
-        own = materialize(firsts.groupBy(*documents.KEY).agg(F.array_agg("number").alias(numbers)))
-    inputs = documents.text().cast("binary"), F.col(numbers)
+    spans = expand_texts(keyed, lambda texts: _hashed(texts, rule), fields)
+    firsts = first_occurrences(spans, "number").groupBy(*documents.KEY)
+    numbers, windows = free_name(), free_name()
+    with Workspace(docs.sparkSession) as work:
+        new_windows = first_windows(work, keyed, rule.passage_words)
+        new_spans = firsts.agg(F.array_agg("number").alias("numbers"))
+        both = new_spans.unionByName(new_windows, allowMissingColumns=True)
+        own = materialize(
+            both.groupBy(*documents.KEY).agg(
+                F.first("numbers", ignorenulls=True).alias(numbers),
+                F.first("windows", ignorenulls=True).alias(windows),
+            )
+        )
+    inputs = documents.text().cast("binary"), F.col(numbers), F.col(windows)
     cut = with_computed(documents.attach(docs, own), partial(_cut, rule), CUT_FIELDS, *inputs)
     kept_text = F.col("kept_bytes").cast("string")
-    return cut.withColumn("kept_text", kept_text).drop("kept_bytes", numbers)
+    return cut.withColumn("kept_text", kept_text).drop("kept_bytes", numbers, windows)
 
 
 def _spans(texts: Texts, rule: SpanRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -96,21 +113,20 @@ def _hashed(column: pa.Array, rule: SpanRule) -> tuple[np.ndarray, Columns]:
     """Each span's ``number`` within its text, and its 128-bit hash."""
     texts = Texts.of(column)
     sources, first, stop = _spans(texts, rule)
-    words = texts.word_hashes.tobytes()
-    pieces = zip((8 * first).tolist(), (8 * stop).tolist())
-    digests = b"".join([xxh3_128_digest(words[start:end]) for start, end in pieces])
-    high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
     numbers = np.arange(len(sources)) - np.searchsorted(sources, sources)
-    return sources, {"number": numbers, "high": high, "low": low}
+    return sources, {"number": numbers} | range_hashes(texts, first, stop)
 
 
-def _cut(rule: SpanRule, column: pa.Array, firsts: pa.Array) -> Columns:
-    """Cut all spans from each text but those whose numbers are among its ``firsts``."""
+def _cut(rule: SpanRule, column: pa.Array, firsts: pa.Array, windows: pa.Array) -> Columns:
+    """Cut all spans and windows from each text but its ``firsts`` and its new ``windows``."""
     texts = Texts.of(column)
     spans = np.stack(_spans(texts, rule))
     holders = firsts.value_parent_indices().to_numpy()
     spared = np.searchsorted(spans[0], holders) + firsts.flatten().to_numpy()
-    sources, first, stop = np.delete(spans, spared, axis=1)
+    _, first, stop = np.delete(spans, spared, axis=1)
+    repeats = repeated_windows(texts, windows, rule.passage_words)
+    first, stop = np.append(first, repeats), np.append(stop, repeats + rule.passage_words)
+    sources, first, stop = _passages(texts, first, stop)
 
     word_starts = np.append(texts.words.starts, len(texts.data))
     starts = word_starts[first] - texts.bounds[sources]
@@ -119,6 +135,23 @@ def _cut(rule: SpanRule, column: pa.Array, firsts: pa.Array) -> Columns:
     return cut_block(column, to_lists(ranges, np.searchsorted(sources, np.arange(len(texts) + 1))))
 
 
+def _passages(
+    texts: Texts, first: np.ndarray, stop: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Merge ranges of words within each text, leaving out lone words of the sentences around."""
+    size, sources = len(texts.words.starts) + 1, texts.words.owners
+    covered = np.cumsum(np.bincount(first, minlength=size) - np.bincount(stop, minlength=size)) > 0
+    bounds = run_bounds(sources, covered[:-1])
+    cut = covered[bounds[:-1]]
+    first, stop = bounds[:-1][cut], bounds[1:][cut]
+    opens = np.zeros(size, bool)
+    opens[_sentence_bounds(texts)] = True
+    first = first + (opens[first + 1] & ~opens[first])
+    stop = stop - (opens[stop - 1] & ~opens[stop])
+    filled = first < stop
+    return sources[first[filled]], first[filled], stop[filled]
+
+
 def _sentence_bounds(texts: Texts) -> np.ndarray:
     """The first word of each sentence, and then the number of words."""
     ends = texts.words.ends
