@@ -18,9 +18,9 @@ STRONG = [
 ]
 
 
-def strong_parts(text: str | None) -> list[tuple]:
+def strong_parts(text: str | None, group: int = 1) -> list[tuple]:
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span(group))
         for kind, pattern, length in STRONG
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= length

@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import tuples, values
-from tests.llm.test_credentials import strong_parts
+from tests.llm.corpora import numbered
+from tests.llm.test_credentials import ACCESS, HEX, strong_parts
 from tests.llm.test_line_quality import COUNTS, plain_counts
 from tests.llm.test_near_duplicates import plain_groups
 from tests.llm.test_packing import plain_pieces
@@ -24,13 +25,27 @@ def texts(sample_dir):
 
 def test_linked_secrets(spark, sample_dir, texts):
     expected = []
-    for number, parts in enumerate(map(strong_parts, texts)):
+    for number, parts in enumerate(strong_parts(text, group=0) for text in texts):
         counts = [sum(part[0] == kind for part in parts) for kind in ("assign", "access", "hex")]
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in parts)
         expected.append((number, *counts, sha256(listed.encode()).hexdigest()))
     assert [row[:5] for row in tuples(queries.linked_secrets(spark, sample_dir))] == expected
 
 
+def test_the_span_of_an_assignment_is_its_whole_match(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = {
+        f'😀 Token" = "{HEX}"': "assign:2:44,hex:12:44",
+        f"{ACCESS}TOKEN=abcdef": "access:0:25,assign:20:32",
+        "secret=abc passwd:  abcdef": "assign:11:26",
+        None: "",
+    }
+    numbered(spark, list(cases)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = tuples(queries.linked_secrets(spark, str(tmp_path)), "doc_id", "spans", "base_sha256")
+    expected = [(spans, sha256(spans.encode()).hexdigest()) for spans in cases.values()]
+    assert [row[1:] for row in found] == expected
+
+
 def test_line_verdicts(spark, sample_dir, texts):
     rows = tuples(queries.line_verdicts(spark, sample_dir), "doc_id", *COUNTS, "kept")
     assert [row[1:-1] for row in rows] == list(map(plain_counts, texts))

@@ -98,7 +98,8 @@ def find_secrets(
     A part has ``start`` and an exclusive ``end`` in code points, ``kind``, ``role`` and
     ``linked_to``: the start of the nearest linked part, the earlier one at a tie. Parts are linked
     if they lie in one scope with at most ``max_gap`` characters between them. A weak part is left
-    out if an earlier detector found the same characters.
+    out if an earlier detector found the same characters. ``match_start`` is where the part's whole
+    match begins: at the name, if it is a value assigned to one.
 
     Each row is scanned on its own, so null and repeated ids change nothing. A null or empty text
     has no secrets. Only rows that may hold a secret or a strong part are shuffled.
@@ -112,7 +113,7 @@ def find_secrets(
     key = F.struct(documents.doc_id(), F.xxhash64(documents.text())).alias("key")
     candidates = suspects.select(key, name).select("key", F.inline(name))
     reported = _linked(candidates.distinct(), max_gap)
-    part = F.struct("start", "rank", "end", "kind", "role", "linked_to")
+    part = F.struct("start", "rank", "end", "kind", "role", "linked_to", "match_start")
     listed = F.transform(F.sort_array(F.collect_list(part)), lambda found: found.dropFields("rank"))
     findings = reported.groupBy("key").agg(listed.alias("secrets")).select("key.*", "secrets")
 
@@ -146,19 +147,25 @@ def redacted(text: Column, secrets: Column, marker: str = "[REDACTED]") -> Colum
 
 def _matches(text: Column, detector: Detector, rank: int) -> Column:
     """A detector's parts. A match takes in all since the one before, so lengths add up to ends."""
-    pattern = F.lit(rf"\G(?s:.*?){detector.lead}({detector.value})")
-    steps = F.transform(F.regexp_extract_all(text, pattern, 0), lambda match: F.length(match))
+    pattern = F.lit(rf"\G(?s:.*?)({detector.lead})({detector.value})")
 
-    def part(end: Column, value: Column) -> Column:
+    def lengths(group: int) -> Column:
+        return F.transform(F.regexp_extract_all(text, pattern, group), lambda it: F.length(it))
+
+    def part(end: Column, length: Column) -> Column:
         return F.struct(
-            (end - F.length(value)).alias("start"),
+            (end - length).alias("start"),
             end.alias("end"),
             F.lit(rank).alias("rank"),
             *(F.lit(getattr(detector, name)).alias(name) for name in ("kind", "role", "weak")),
         )
 
-    ends = running(steps, lambda a, b: a + b)
-    parts = F.zip_with(ends, F.regexp_extract_all(text, pattern, 1), part)
+    def with_lead(found: Column, length: Column) -> Column:
+        return found.withField("match_start", found.start - F.coalesce(length, F.lit(0)))
+
+    ends = running(lengths(0), lambda a, b: a + b)
+    leads = lengths(1) if detector.lead else F.array()
+    parts = F.zip_with(F.zip_with(ends, lengths(2), part), leads, with_lead)
     long_enough = F.filter(parts, lambda found: found.end - found.start >= detector.min_length)
     return F.when(detector.may_match(text), long_enough).otherwise(F.array())
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from turnwise.llm import documents
 from turnwise.llm.chat_snapshots import render_maximal_conversations
-from turnwise.llm.credentials import STRONG, find_secrets
+from turnwise.llm.credentials import DETECTORS, STRONG, find_secrets
 from turnwise.llm.inputs import CLEAN, piece_model, read_corpus_table, read_ratings, word_vocabulary
 from turnwise.llm.line_quality import fit_line_model, judge_lines
 from turnwise.llm.merge_dropout import encode_with_dropout
@@ -18,13 +18,23 @@ from turnwise.llm.sentence_spans import remove_repeated_spans
 
 
 def linked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's credential parts, with counts and a digest of the strong ones."""
+    """Each document's credential parts, with counts and a digest of the strong ones.
+
+    The span of a strong part is its whole match, so that of an assignment includes the name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda part: part.kind.isin(*kinds))
 
+    def span(part: Column) -> Column:
+        start = F.when(part.kind.isin(kinds), part.match_start).otherwise(part.start)
+        rank = F.array_position(F.lit([detector.kind for detector in DETECTORS]), part.kind)
+        fields = {"start": start, "rank": rank, "end": part.end, "kind": part.kind}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
     def listed(parts: Column) -> Column:
-        written = F.transform(parts, lambda part: F.concat_ws(":", part.kind, part.start, part.end))
+        spans = F.sort_array(F.transform(parts, span))
+        written = F.transform(spans, lambda part: F.concat_ws(":", part.kind, part.start, part.end))
         return F.concat_ws(",", written)
 
     kinds = [detector.kind for detector in STRONG]
