@@ -17,7 +17,7 @@ from tests.inputs import (
     page,
     source_of,
 )
-from turnwise.plans.ingest import api
+from turnwise.plans.ingest import api, inferred_tables
 from turnwise.plans.ingest.api import INPUTS, SchemaOptions, ingest_api
 from turnwise.plans.ingest.backfill import backfill_conversations
 from turnwise.plans.ingest.checks import (
@@ -183,6 +183,26 @@ def test_a_typed_list_survives_a_change_of_kind_and_a_reload(spark, warehouse):
     assert values(warehouse.read(REJECTS_TABLE), "raw_text") == ["<html>"]
 
 
+def test_each_run_of_typed_items_is_read_from_files_of_its_own(spark, warehouse, monkeypatch):
+    read, infer = [], inferred_tables.infer_types
+
+    def note_files(rows, *variants):
+        read.append({name for (name,) in rows.select(F.input_file_name()).collect()})
+        return infer(rows, *variants)
+
+    monkeypatch.setattr(inferred_tables, "infer_types", note_files)
+    rows = [
+        page(0, {"content": [{"conversationStartedAt": f"2024-{day}"}, None]}, run=run)
+        for day, run in [("02-10", FIRST_RUN), ("02-11", SECOND_RUN)]
+    ]
+    rows += [page(1, {"content": []}), page(2, "{}"), page(3, None)]
+    load_typed_items(frame(spark, "conversation_pages", rows).coalesce(1), warehouse)
+    first, second = read
+    assert first and second and first.isdisjoint(second)
+    assert values(warehouse.read(ITEM_TABLE), "date") == [on("02-10"), on("02-11")]
+    assert values(warehouse.read(REJECTS_TABLE), "reason") == ["no_content", "unreadable"]
+
+
 def test_the_first_run_with_documents_can_give_the_conversation_table_its_schema(spark, warehouse):
     first = {"userID": 1, "userId": "a", "never": None, "messages": [{"score": 0.5}]}
     later = {**TALK, "userID": 2, "never": 3, "new": True}

@@ -16,6 +16,10 @@ from turnwise.functions.columns import ColumnOrName, constant
 
 VALUES_PER_WRITER = 50_000_000
 
+# With these settings a task keeps a file open for each partition that it writes, instead of sorting
+# all its rows first. One that meets this many partitions sorts the rows that are left.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 def spread_dates(
     rows: DataFrame, column: str, sizes: Mapping[date, int], key: ColumnOrName

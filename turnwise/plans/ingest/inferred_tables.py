@@ -19,8 +19,14 @@ from turnwise.plans.ingest.new_fields import (
     settle_types,
     stored_fields,
 )
-from turnwise.plans.ingest.runs import DatedTable, Run, apply_runs, landed_runs, of_runs
-from turnwise.session import cached
+from turnwise.plans.ingest.runs import (
+    DatedTable,
+    Run,
+    apply_runs,
+    landed_runs,
+    materialize_runs,
+    of_runs,
+)
 from turnwise.sources.schemas import TEXT, page_of
 from turnwise.sources.tables import ParquetSource, read_table
 from turnwise.storage.journal import Journal
@@ -46,25 +52,38 @@ def load_typed_items(
     the reject table.
     """
     chosen = [run for run in landed_runs([pages]) if runs is None or run.at in runs]
-    with cached(with_document(of_runs(pages, chosen), page_of(TEXT))) as parsed:
-        checks.store_findings(warehouse, [checks.unreadable_list_pages(parsed)], chosen)
-        started = F.get_json_object("item", "$.conversationStartedAt")
-        items = parsed.select("run_at", "listing_id", F.explode("doc.content").alias("item"))
-        items = items.withColumn("date", text_date(started)).dropna(subset="date")
-
-        def expand(rows: DataFrame, run: Run) -> DataFrame:
-            (found,) = infer_types(of_runs(items, [run]), F.try_parse_json("item"))
-            fields = {f.name: f.dataType for f in found} if isinstance(found, StructType) else {}
-            types = settle_types(warehouse, ITEM_TABLE, fields, {"date"})
-            schema = StructType([StructField(*field) for field in types.items()])
-            names = name_columns(types, warehouse.schema(ITEM_TABLE), {"date"})
-            typed = with_document(rows, schema, "item")
-            return typed.select(*field_columns(F.col("doc"), schema, names), "date")
-
-        size, key = F.octet_length("item"), F.struct(F.spark_partition_id(), "listing_id", "item")
-        if filled := landed_runs([items]):
-            table = DatedTable(ITEM_TABLE, items, expand, size, key)
-            apply_runs(warehouse, Journal(), table, filled)
+    # Files are read in splits of bounded size. A cached partition would be as large as a whole
+    # split of the source once that is unpacked, and every run would read all of it.
+    unpacked = materialize_runs(_unpack(of_runs(pages, chosen)))
+    faulty = unpacked.where(F.col("faulty").isNotNull()).select("run_at", "listing_id", "faulty.*")
+    checks.store_findings(warehouse, [checks.unreadable_list_pages(faulty)], chosen)
+    items = unpacked.drop("faulty").dropna(subset="date")
+
+    def expand(rows: DataFrame, run: Run) -> DataFrame:
+        (found,) = infer_types(of_runs(items, [run]), F.try_parse_json("item"))
+        fields = {f.name: f.dataType for f in found} if isinstance(found, StructType) else {}
+        types = settle_types(warehouse, ITEM_TABLE, fields, {"date"})
+        schema = StructType([StructField(*field) for field in types.items()])
+        names = name_columns(types, warehouse.schema(ITEM_TABLE), {"date"})
+        typed = with_document(rows, schema, "item")
+        return typed.select(*field_columns(F.col("doc"), schema, names), "date")
+
+    size, key = F.octet_length("item"), F.struct(F.spark_partition_id(), "listing_id", "item")
+    if filled := landed_runs([items]):
+        table = DatedTable(ITEM_TABLE, items, expand, size, key)
+        apply_runs(warehouse, Journal(), table, filled)
+
+
+def _unpack(pages: DataFrame) -> DataFrame:
+    """A row for each ``item`` with its ``date``. A page without content is kept as ``faulty``."""
+    parsed = with_document(pages, page_of(TEXT))
+    faulty = F.when(F.col("doc.content").isNull(), F.struct("doc", "body"))
+    return (
+        parsed.select("run_at", "listing_id", faulty.alias("faulty"), "doc.content")
+        .withColumn("item", F.explode_outer("content"))
+        .withColumn("date", text_date(F.get_json_object("item", "$.conversationStartedAt")))
+        .drop("content")
+    )
 
 
 def profile_conversations(stored: DataFrame) -> DataFrame:

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from turnwise.functions.columns import constant
 from turnwise.functions.times import LOCAL_ZONE, local_date, text_date
-from turnwise.operators.writers import spread_dates
+from turnwise.operators.writers import UNSORTED_WRITES, spread_dates
+from turnwise.session import overriding
 from turnwise.sources.tables import read_table
 from turnwise.storage.journal import Journal, Step
+from turnwise.storage.scratch import materialize
 from turnwise.storage.warehouse import Warehouse
 
 LOOKBACK_DAYS = 30
@@ -62,6 +64,13 @@ def of_runs(rows: DataFrame, runs: Iterable[Run]) -> DataFrame:
     return rows.where(F.col("run_at").isin([run.at for run in runs]))
 
 
+def materialize_runs(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, with a folder for each run, so that ``of_runs`` reads no others."""
+    with overriding(rows.sparkSession, UNSORTED_WRITES):
+        stored = materialize(rows.withColumn("run_at", F.unix_micros("run_at")), "run_at")
+    return stored.withColumn("run_at", F.timestamp_micros("run_at"))
+
+
 def dated_items(items: DataFrame) -> DataFrame:
     """The conversation list items whose start has a ``date``."""
     dated = items.withColumn("date", text_date("conversation_started_at"))
