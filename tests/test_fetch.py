@@ -1,16 +1,19 @@
 """Fetching a run from the reporting API."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.comparing import tuples, values
 from tests.fake_api import CREDENTIALS, FakeApi
 from tests.inputs import FIRST_RUN, frame, page
 from turnwise.plans.ingest.api import ingest_api
 from turnwise.plans.ingest.fetch import IncompleteListing, LiveApi, fetch_run, list_items
-from turnwise.plans.ingest.responses import describe_fetch, made_requests
+from turnwise.plans.ingest.responses import describe_fetch, fetch_responses, made_requests, replies
 from turnwise.sources.api import SignInFailed
-from turnwise.sources.requests import request_document, walk_listing
+from turnwise.sources.requests import Reply, request_document, walk_listing
 from turnwise.sources.schemas import API_TABLES
 from turnwise.sources.tables import ParquetSource
 
@@ -109,3 +112,19 @@ def test_a_page_too_large_for_distinct_item_ids_is_an_error(spark):
     pages = frame(spark, "conversation_pages", [page(0, {"content": [{}] * 1_001})])
     with pytest.raises(PySparkException, match="would clash"):
         list_items(pages).collect()
+
+
+def test_long_responses_reach_python_a_few_at_a_time(spark, tmp_path):
+    def tell_place_in_batch(rows):
+        return [Reply(0, row.Index + 1, row.body) for row in rows]
+
+    def perform(table, tasks, attempts):
+        recorded = tasks.coalesce(1).withColumn("body", F.repeat(F.lit("x"), 200_000))
+        return replies(table, recorded, tell_place_in_batch)
+
+    pages = frame(spark, "message_pages", [page(0, None, listing) for listing in range(100)])
+    api = SimpleNamespace(tasks=lambda *_: pages.select("run_at", "listing_id"), perform=perform)
+    fetch_responses(api, str(tmp_path), [FIRST_RUN], tables=["message_pages"])
+    made = made_requests(spark, str(tmp_path), "message_pages")
+    assert tuples(made.select("listing_id", F.length("body"))) == [(n, 200_000) for n in range(100)]
+    assert max(values(made, "attempts")) <= 10

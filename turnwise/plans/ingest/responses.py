@@ -9,7 +9,7 @@ from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
-from itertools import groupby, islice
+from itertools import groupby
 from typing import Protocol
 
 import pandas as pd
@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from turnwise.operators.documents import with_document
 from turnwise.plans.ingest.runs import landed_runs
-from turnwise.session import expose_library, in_parallel
+from turnwise.session import expose_library, in_parallel, overriding
 from turnwise.sources import requests
 from turnwise.sources.requests import ATTEMPTS, Attempts, Reply
 from turnwise.sources.schemas import INT, TABLES, TEXT, page_of, record
@@ -36,6 +36,9 @@ TASK_KEYS = {
 
 _REPLY = record(page_no=INT, attempts=INT, body=TEXT)
 _REPLIES_PER_BATCH = 500
+# A Python worker holds several copies of a batch, so batches of long bodies are cut by their size.
+_BYTES_PER_BATCH = 2**20
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BYTES_PER_BATCH)}
 
 
 class Api(Protocol):
@@ -65,7 +68,8 @@ def fetch_responses(
         spark = tasks.sparkSession
         create_if_missing(spark, path, _request_schema(table))
         due = tasks.join(landed_bodies(spark, folder, table), keys, "left_anti")
-        answered = materialize(api.perform(table, due, attempts))
+        with overriding(spark, _SMALL_BATCHES):
+            answered = materialize(api.perform(table, due, attempts))
         failed = answered.where(F.col("body").isNull()).selectExpr(*keys, "page_no AS stopped_at")
         kept = F.when(F.col("stopped_at").isNull(), F.col("body"))
         judged = answered.join(failed, keys, "left").withColumn("body", kept)
@@ -92,7 +96,7 @@ def replies(
         in_turn = (row for batch in batches for row in batch.itertuples())
         tasks = groupby(in_turn, lambda row: (row.run_at, getattr(row, key)))
         made = ((*task, *reply) for task, own in tasks for reply in perform(own))
-        while some := list(islice(made, _REPLIES_PER_BATCH)):
+        while some := _next_batch(made):
             yield pd.DataFrame(some)
 
     expose_library(rows.sparkSession)
@@ -101,6 +105,17 @@ def replies(
     return made.withColumn("run_at", F.timestamp_micros("run_at"))
 
 
+def _next_batch(made: Iterator[tuple]) -> list[tuple]:
+    """The next replies, each of which ends in its body, until their number or size is reached."""
+    some, size = [], 0
+    for reply in made:
+        some.append(reply)
+        size += len(reply[-1] or "")
+        if len(some) == _REPLIES_PER_BATCH or size >= _BYTES_PER_BATCH:
+            break
+    return some
+
+
 def _keys(table: str) -> list[str]:
     return ["run_at", TASK_KEYS[table]]
 
