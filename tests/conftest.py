@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.inputs import write_tables
 from tests.odd_rows import odd_tables
@@ -53,6 +54,24 @@ def small_slices(monkeypatch):
     monkeypatch.setattr(skew, "SAMPLES_PER_SLICE", 5)
 
 
+@pytest.fixture
+def sorted_writes(monkeypatch):
+    """By the name of each table that is written, whether any plan to write it had a sort."""
+    sorts, insert = {}, DataFrameWriter.insertInto
+
+    def note_plan(writer, name, overwrite):
+        rows, table = writer._df, name.split("`")[-2]
+        explain = f"EXPLAIN INSERT OVERWRITE {name} SELECT * FROM {{rows}}"
+        numbered = rows.toDF(*[f"column{number}" for number in range(len(rows.columns))])
+        (plan,) = rows.sparkSession.sql(explain, rows=numbered).first()
+        assert "WriteFiles" in plan
+        sorts[table] = sorts.get(table, False) or "Sort [" in plan
+        insert(writer, name, overwrite)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", note_plan)
+    return sorts
+
+
 def _sample(size: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail(f"set TEST_DATA_DIR to the folder that holds {size}", pytrace=False)

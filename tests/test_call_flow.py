@@ -3,11 +3,11 @@
 import pytest
 
 from tests.comparing import tuples
-from tests.inputs import frame, item, on
+from tests.inputs import frame, item, on, write_tables
 from turnwise.functions.tags import OutcomeTags
-from turnwise.plans.call_flow.report import call_flow_report
+from turnwise.plans.call_flow.report import call_flow_daily_report, call_flow_report
 from turnwise.plans.ingest.runs import dated_items
-from turnwise.plans.ingest.tags import tag_rows
+from turnwise.plans.ingest.tags import TAGS_TABLE, tag_rows
 
 AGENT, RESOLVED, REQUESTED = "#connect_to_agent", "#issue_resolved", "#connect_to_agent_requested"
 
@@ -52,3 +52,10 @@ def test_the_first_date_and_the_tag_names_can_be_chosen(report):
     assert tuples(report(*items), *figures) == [(on("02-06"), None, 0)]
     own = report(*items, first_date=on("02-01"), tags=OutcomeTags("#human", by_design=("#closed",)))
     assert tuples(own, *figures) == [(on("02-05"), 1, 0), (on("02-06"), 1, 1)]
+
+
+def test_the_flattened_tags_are_stored_without_a_sort(spark, tmp_path, sorted_writes):
+    items = [item("a", "02-10", AGENT, REQUESTED), item("b", "02-11", RESOLVED)]
+    stored = call_flow_daily_report(spark, write_tables(tmp_path, conversation_list=items))
+    assert tuples(stored, "record_date", "caller_requested") == [(on("02-10"), 1), (on("02-11"), 0)]
+    assert not sorted_writes[TAGS_TABLE]

@@ -150,3 +150,9 @@ def test_overridden_settings_are_put_back_after_a_failure(spark):
         assert spark.conf.getAll == before | settings
         raise KeyError
     assert spark.conf.getAll == before
+
+
+def test_a_task_with_more_partitions_than_open_files_writes_every_row(spark, warehouse):
+    rows = spark.range(400, numPartitions=1).selectExpr("id", "id % 40 AS part")
+    warehouse.replace_partitions("many", rows, ["part"])
+    assert tuples(warehouse.read("many")) == [(number, number % 40) for number in range(400)]

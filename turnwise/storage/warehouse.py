@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from turnwise.operators.writers import spread_dates
+from turnwise.operators.writers import UNSORTED_WRITES, spread_dates
 from turnwise.session import cached, overriding
 from turnwise.storage.scratch import scratch_folder
 
@@ -120,7 +120,7 @@ class Warehouse:
         aligned = rows.selectExpr(
             *[_identifier(column) if column.lower() in given else "NULL" for column in stored.names]
         )
-        with overriding(rows.sparkSession, _DYNAMIC_OVERWRITE):
+        with overriding(rows.sparkSession, _DYNAMIC_OVERWRITE | UNSORTED_WRITES):
             aligned.write.insertInto(self.full_name(table), overwrite=True)
         self.spark.catalog.refreshTable(self.full_name(table))
 
