@@ -56,7 +56,7 @@ def small_slices(monkeypatch):
 
 @pytest.fixture
 def sorted_writes(monkeypatch):
-    """By the name of each table that is written, whether any plan to write it had a sort."""
+    """By the name of each table that is written, whether any of its writing stages had a sort."""
     sorts, insert = {}, DataFrameWriter.insertInto
 
     def note_plan(writer, name, overwrite):
@@ -65,7 +65,7 @@ def sorted_writes(monkeypatch):
         numbered = rows.toDF(*[f"column{number}" for number in range(len(rows.columns))])
         (plan,) = rows.sparkSession.sql(explain, rows=numbered).first()
         assert "WriteFiles" in plan
-        sorts[table] = sorts.get(table, False) or "Sort [" in plan
+        sorts[table] = sorts.get(table, False) or "Sort [" in plan.split("Exchange")[0]
         insert(writer, name, overwrite)
 
     monkeypatch.setattr(DataFrameWriter, "insertInto", note_plan)

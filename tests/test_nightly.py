@@ -76,3 +76,10 @@ def test_a_step_is_redone_when_its_input_was_written_after_it(warehouse):
     for _ in range(2):
         Journal(warehouse).perform(report, lambda: done.append("report"), after=[load])
     assert done == ["early", "load", "report"]
+
+
+def test_a_restart_stores_the_flattened_tags_without_a_sort(source, warehouse, sorted_writes):
+    with pytest.raises(Stopped):
+        run_nightly(source, source, warehouse, "monday", lambda step: step.target == "tags")
+    run_nightly(source, source, warehouse, "monday")
+    assert not sorted_writes["tags"]
