@@ -16,6 +16,7 @@ from tests.odd_rows import odd_tables
 from turnwise.jobs import STREAMS
 from turnwise.specs import spec_sql
 from turnwise.storage.warehouse import Warehouse
+from turnwise.streaming import tags
 from turnwise.streaming.budgets import budget_alerts, live_budgets
 from turnwise.streaming.ingest import live_conversations
 from turnwise.streaming.replay import DELIVERIES, replay
@@ -140,6 +141,28 @@ def test_the_tag_join_crosses_midnight_and_reads_no_distant_dates(warehouse, tmp
     assert values(warehouse.read("live_tag_context"), "offset_seconds") == [-60, 60]
 
 
+def test_the_tag_join_takes_an_old_message_only_for_a_new_use(warehouse, tmp_path, monkeypatch):
+    def deliver(messages, uses):
+        said = [interaction("s", "03-01 10:00", interaction_id=number) for number in messages]
+        used = [{"tag_use_id": number, "interaction_id": number} for number in uses]
+        land(tmp_path, "user_interaction", said)
+        land(tmp_path, "tag_use", [{**use, "create_date": at("03-01 10:00")} for use in used])
+        catch_up("tag-context", tmp_path, warehouse)
+
+    joined, pairs = [], tags._pairs
+
+    def note_messages(uses, messages, **options):
+        joined.extend(values(messages, "interaction_id"))
+        return pairs(uses, messages, **options)
+
+    land(tmp_path, "tag_catalog", [])
+    deliver(range(50), [1, 50])
+    monkeypatch.setattr(tags, "_pairs", note_messages)
+    deliver([50, 51], [7, 51])
+    assert sorted(joined) == [7, 50, 51]
+    assert values(warehouse.read("live_tag_context"), "tag_use_id") == [1, 7, 50, 51]
+
+
 def test_a_table_of_many_files_feeds_every_start(spark, tmp_path):
     rows, sizes = odd_tables(seed=3)["user_interaction"], []
     for part in range(7):

@@ -21,6 +21,7 @@ from turnwise.streaming.runner import StreamTarget
 TAG_CONTEXT_TABLE = "live_tag_context"
 SEEN_USES_TABLE = "live_tag_context_use"
 SEEN_MESSAGES_TABLE = "live_tag_context_message"
+WANTED_IDS_TABLE = "live_tag_context_wanted"
 
 
 def live_tag_counts(warehouse: Warehouse) -> MergeTable:
@@ -59,7 +60,8 @@ def start_tag_context(
     """Pair each tag use with the interaction that set it, whichever of them arrives first.
 
     Both sides are stored by date. A pair is made in the batch that brings the later of the two,
-    which reads only those dates of the other side that lie within reach of its own rows.
+    which reads only those dates of the other side that lie within reach of its own rows. Of
+    earlier messages, only those that a new use names are joined with their texts.
     """
     sides = {
         SEEN_USES_TABLE: uses.select("interaction_id", "create_date", "tag_use_id", "tag_id"),
@@ -79,14 +81,20 @@ def start_tag_context(
         stored = target.warehouse.read(table).where(F.col("batch") == number)
         return stored, _within_reach(sizes, within_seconds)
 
+    def named_by(new_uses: DataFrame, messages: DataFrame) -> DataFrame:
+        """The messages of these uses. Their ids are stored, so that Spark sees how few they are."""
+        ids = messages.select("interaction_id").join(new_uses, "interaction_id", "left_semi")
+        target.warehouse.replace_partitions(WANTED_IDS_TABLE, ids, [])
+        return messages.join(target.warehouse.read(WANTED_IDS_TABLE), "interaction_id", "left_semi")
+
     def handle(batch: DataFrame, number: int) -> None:
         with cached(batch):
             new_uses, near_uses = store(batch, SEEN_USES_TABLE, number)
             new_messages, near_messages = store(batch, SEEN_MESSAGES_TABLE, number)
-        messages = target.batches_before(SEEN_MESSAGES_TABLE, number + 1).where(near_uses)
-        waiting = target.batches_before(SEEN_USES_TABLE, number).where(near_messages)
+        all_uses = target.batches_before(SEEN_USES_TABLE, number + 1).where(near_messages)
+        earlier = target.batches_before(SEEN_MESSAGES_TABLE, number).where(near_uses)
         pair = partial(_pairs, catalog=catalog, within_seconds=within_seconds)
-        pairs = pair(new_uses, messages).union(pair(waiting, new_messages))
+        pairs = pair(all_uses, new_messages).union(pair(new_uses, named_by(new_uses, earlier)))
         target.store_batch(TAG_CONTEXT_TABLE, pairs, number)
 
     return target.for_each_batch(both.withColumn("date", utc_date("create_date")), handle)
