@@ -285,3 +285,14 @@ def test_an_archive_has_a_folder_per_run_and_is_never_overwritten(spark, tmp_pat
     assert values(read_archive(spark, str(folder)), "tags.name") == [[], ["#a"]]
     with pytest.raises(AnalysisException, match="already exists"):
         archive_runs(items, str(folder))
+
+
+def test_no_api_table_is_sorted_after_it_is_flattened(spark, warehouse, sorted_writes):
+    source = source_of(
+        spark,
+        conversation_list=[item("s", "02-10", "#one", "#two")],
+        conversation_details=[fetch("s", TALK)],
+        message_pages=[page(0, {"content": [{"deliveredAt": "2024-02-10"}], "last": True})],
+    )
+    ingest_api(source, warehouse)
+    assert [table for table in INPUTS if sorted_writes[table]] == []
