@@ -83,6 +83,8 @@ def _cluster(points: DataFrame, first_id: int, topics: int) -> DataFrame:
     if topics < 2:
         return points.withColumn("topic_id", F.lit(first_id))
     means = KMeans(k=topics, predictionCol="topic_id", weightCol="inputs", maxIter=15, seed=0)
+    # The block solver fails if there are fewer distinct points than topics.
+    means.setSolver("row")
     return means.fit(points).transform(points).withColumn("topic_id", F.col("topic_id") + first_id)
 
 

@@ -73,7 +73,7 @@ class Warehouse:
         self.finish_replacement(table)
         successor = _successor(table)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name(successor)}")
-        self.replace_partitions(successor, rows, partition_by)
+        self._write(successor, rows, partition_by)
         self.set_properties(successor, {_IS_WHOLE: "true"})
         self._swap(table)
 
@@ -115,6 +115,9 @@ class Warehouse:
 
         New columns join the stored schema, and stored columns that ``rows`` lack are null.
         """
+        self._write(table, rows, partition_by)
+
+    def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         stored = self.prepare(table, rows.schema, partition_by)
         given = {column.lower() for column in rows.columns}
         aligned = rows.selectExpr(
