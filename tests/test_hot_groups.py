@@ -9,13 +9,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_spec, assert_same_rows, tuples
-from tests.inputs import frame, frame_of, item, on
+from tests.inputs import fetch, frame, frame_of, item, on
 from turnwise.jobs import folder_jobs
 from turnwise.operators import skew, writers
 from turnwise.operators.id_ranges import id_ranges
 from turnwise.operators.latest import latest_per_key, top_per_group
 from turnwise.operators.ordered import with_earlier_max, with_next_row, with_position
 from turnwise.operators.percentiles import exact_percentiles
+from turnwise.plans.ingest.conversations import parse_fetches
 from turnwise.plans.ingest.runs import dated_items
 from turnwise.plans.ingest.tags import tag_rows, tags_table
 from turnwise.session import overriding
@@ -162,3 +163,12 @@ def test_a_huge_list_item_is_cut_into_pieces_that_give_the_same_rows(spark):
     table = tags_table(items)
     assert tuples(table.records.groupBy("session_code").count()) == [("huge", 100), ("plain", 1)]
     assert_same_rows(table.expand(table.records, None).drop("tags"), tag_rows(items).drop("tags"))
+
+
+def test_fetches_without_a_date_or_a_body_are_kept_and_shared_out(spark, monkeypatch):
+    monkeypatch.setattr(writers, "VALUES_PER_WRITER", 50)
+    rows = [fetch(code, body) for code in ("s", "stray", None) for body in [None, "", "{}"] * 100]
+    items = frame(spark, "conversation_list", [item("s", "03-01")])
+    fetches = parse_fetches(frame(spark, "conversation_details", rows), items)
+    assert tuples(fetches.groupBy("date").count()) == [(None, 600), (on("03-01"), 300)]
+    assert largest_share(fetches) < 0.15

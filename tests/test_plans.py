@@ -1,10 +1,12 @@
 """Properties of the physical plans that matter on large tables."""
 
+import random
 import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tests.inputs import FIRST_RUN, SECOND_RUN, fetch, item, write_tables
 from turnwise.plans.billing.activity import billing_inputs
 from turnwise.plans.billing.report import billing_report
 from turnwise.plans.call_flow.outcomes import review_sample_by_outcome, session_outcomes
@@ -12,10 +14,15 @@ from turnwise.plans.call_flow.report import call_flow_daily_report
 from turnwise.plans.dialogue.answers import answer_loops, intent_response_matrix, top_answers_daily
 from turnwise.plans.dialogue.not_understood import not_expected_rate_daily
 from turnwise.plans.ingest.answers import parse_whole_pages
+from turnwise.plans.ingest.api import load_into_scratch
+from turnwise.plans.ingest.conversations import parse_fetches
 from turnwise.plans.ingest.field_discovery import detail_schema_inference
 from turnwise.plans.routes.flows import top_flow_paths
+from turnwise.session import overriding
 from turnwise.sources.tables import read_table
 
+TOO_LARGE_TO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @pytest.fixture
 def plan(capsys):
@@ -52,6 +59,13 @@ def steps(plan: str, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) \w*{name}", plan, re.MULTILINE))
 
 
+def shuffled_bytes(spark) -> int:
+    """All that the session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
 def test_billing_reads_each_table_once_without_its_texts_and_joins_nothing(spark, odd_dir, plan):
     billing = plan(billing_report(*billing_inputs(spark, odd_dir)))
     assert [steps(billing, name) for name in ("Scan", "Join", "Python")] == [2, 0, 0]
@@ -96,3 +110,28 @@ def test_top_answers_parse_once_and_neither_join_nor_expand(spark, odd_dir, plan
 
 def test_field_discovery_needs_no_python(spark, odd_dir, plan, written):
     assert steps(plan(detail_schema_inference(spark, odd_dir)) + "".join(written), "Python") == 0
+
+
+def test_a_body_is_shuffled_once_for_its_date_and_once_for_both_tables(spark, tmp_path):
+    # The messages are made up for the test, of random digits that a shuffle cannot compress.
+    draw, items, details = random.Random(0), [], []
+    for number in range(40):
+        run, day = (FIRST_RUN, "02-10") if number % 2 else (SECOND_RUN, "02-11")
+        talk = {"messages": [{"type": "TEXT", "content": draw.randbytes(25_000).hex()}]}
+        items.append(item(f"s{number}", day, run=run))
+        details.append(fetch(f"s{number}", talk, run))
+    folder = write_tables(tmp_path, conversation_list=items, conversation_details=details)
+    before = shuffled_bytes(spark)
+    with overriding(spark, TOO_LARGE_TO_BROADCAST):
+        warehouse = load_into_scratch(spark, folder, "conversation", "message")
+    moves = (shuffled_bytes(spark) - before) / sum(len(row["body"]) for row in details)
+    assert 0.5 < moves < 2.5
+    assert [warehouse.read(table).count() for table in ("conversation", "message")] == [40, 40]
+
+
+def test_bodies_are_not_sorted_to_find_their_dates(spark, odd_dir, plan):
+    details = read_table(spark, odd_dir, "conversation_details")
+    with overriding(spark, TOO_LARGE_TO_BROADCAST):
+        fetches = plan(parse_fetches(details, read_table(spark, odd_dir, "conversation_list")))
+    assert [steps(fetches, name) for name in ("Join", "SortMergeJoin")] == [1, 0]
+    assert parses(fetches, "messages") == 1

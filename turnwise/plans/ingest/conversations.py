@@ -10,7 +10,7 @@ from turnwise.operators.documents import with_document
 from turnwise.operators.json_types import infer_types, nulls_as_text, storable
 from turnwise.operators.skew import lookup_join
 from turnwise.plans.ingest.new_fields import field_columns, name_columns, stored_fields
-from turnwise.plans.ingest.runs import DatedTable
+from turnwise.plans.ingest.runs import DatedTable, spread_runs
 from turnwise.sources.schemas import DETAIL_DOCUMENT, record
 
 CONVERSATION_TABLE = "conversation"
@@ -60,6 +60,9 @@ def parse_fetches(details: DataFrame, items: DataFrame) -> DataFrame:
     """Every fetch with its parsed ``doc``, whether it is ``listed``, and its start and ``date``.
 
     A document holds no time, so the start comes from the same run's last list item of the session.
+
+    The bodies are most of what an ingest moves. They are shared out by date while still text, and
+    parsed where the conversation and message tables will both be written from them.
     """
     starts = (
         items.dropna(subset="session_code")
@@ -67,8 +70,13 @@ def parse_fetches(details: DataFrame, items: DataFrame) -> DataFrame:
         .agg(F.max_by("conversation_started_at", "item_id").alias("conversation_started_at"))
         .withColumns({"listed": F.lit(True), "date": text_date("conversation_started_at")})
     )
-    timed = lookup_join(details, starts, ["run_at", "original_session_code"], "fetch_id")
-    return with_document(timed.fillna({"listed": False}), DETAIL_DOCUMENT)
+    # Measured ahead of the join, so that adding up the sizes moves no bodies.
+    size = F.greatest(F.ceil(F.octet_length("body") / _BYTES_PER_VALUE), F.lit(1))
+    sized, keys = details.withColumn("size", size), ["run_at", "original_session_code"]
+    # A merge join would sort the bodies, and spill them once they outgrow a task's memory.
+    timed = lookup_join(sized, starts.hint("shuffle_hash"), keys, "fetch_id")
+    placed = spread_runs(timed.fillna({"listed": False}), F.col("size"), F.col("fetch_id"))
+    return with_document(placed, DETAIL_DOCUMENT)
 
 
 def detail_tables(fetches: DataFrame, stored: StructType, infer: bool) -> list[DatedTable]:
@@ -78,7 +86,6 @@ def detail_tables(fetches: DataFrame, stored: StructType, infer: bool) -> list[D
     then waits for a run that has something to infer from.
     """
     usable = fetches.where(F.col("doc").isNotNull() & F.col("date").isNotNull())
-    records = usable.withColumn("size", F.ceil(F.octet_length("body") / _BYTES_PER_VALUE))
     infer = infer and not stored.names
     if "raw_api_response" in stored.names:
         schema = pinned_schema(stored)
@@ -91,8 +98,7 @@ def detail_tables(fetches: DataFrame, stored: StructType, infer: bool) -> list[D
     shapes = {MESSAGE_TABLE: lambda rows, _: message_rows(rows)}
     if not (infer and usable.isEmpty()):
         shapes[CONVERSATION_TABLE] = lambda rows, _: conversation_rows(rows, schema, stored)
-    size, key = F.col("size"), F.col("fetch_id")
-    return [DatedTable(name, records, expand, size, key) for name, expand in shapes.items()]
+    return [DatedTable(name, usable, expand, F.col("size")) for name, expand in shapes.items()]
 
 
 def conversation_rows(fetches: DataFrame, schema: StructType, stored: StructType) -> DataFrame:

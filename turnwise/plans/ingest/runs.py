@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from turnwise.functions.columns import constant
 from turnwise.functions.times import LOCAL_ZONE, local_date, text_date
-from turnwise.operators.writers import UNSORTED_WRITES, spread_dates
+from turnwise.operators.writers import UNSORTED_WRITES, spread_dates, spread_parts
 from turnwise.session import overriding
 from turnwise.sources.tables import read_table
 from turnwise.storage.journal import Journal, Step
@@ -35,14 +35,15 @@ class DatedTable(NamedTuple):
 
     ``expand`` makes stored rows of one run's records. It comes after the shuffle, so that only the
     compact records are moved. To share them out, ``size`` tells about how many stored values a
-    record becomes and ``key`` tells records apart.
+    record becomes and ``key`` tells records apart. Records that come from ``spread_runs`` need no
+    ``key`` and are written where they are.
     """
 
     name: str
     records: DataFrame
     expand: Callable[[DataFrame, Run], DataFrame]
     size: Column
-    key: Column
+    key: Column | None = None
 
 
 def run_label() -> Column:
@@ -99,6 +100,19 @@ def date_sizes(dated: DataFrame, size: Column) -> defaultdict[str, dict[date, in
     return sizes
 
 
+def spread_runs(records: DataFrame, size: Column, key: Column) -> DataFrame:
+    """Share out the records of several runs by run and ``date``, once for all tables made of them.
+
+    Those without a date are spread like the others. ``records`` is read twice, first for the
+    ``size`` of each, which must be positive.
+    """
+    run = F.unix_micros("run_at").cast("string")
+    part = F.concat_ws("/", run, F.col("date").cast("string"))
+    found = records.groupBy(run.alias("run"), part.alias("part")).agg(F.sum(size)).collect()
+    sizes = {name: total for _, name, total in found}
+    return spread_parts(records, part, sizes, key, writes=len({row.run for row in found}))
+
+
 def apply_runs(
     warehouse: Warehouse, journal: Journal, table: DatedTable, runs: Sequence[Run]
 ) -> None:
@@ -110,7 +124,9 @@ def apply_runs(
     sizes = date_sizes(of_runs(records, runs), size)
 
     def write(run: Run) -> None:
-        rows = spread_dates(of_runs(records, [run]), "date", sizes[run.label], key)
+        rows = of_runs(records, [run])
+        if key is not None:
+            rows = spread_dates(rows, "date", sizes[run.label], key)
         warehouse.replace_date_range(name, expand(rows, run), "date", sizes[run.label])
 
     for run in runs:
