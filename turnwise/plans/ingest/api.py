@@ -93,8 +93,7 @@ def ingest_api(
     for start in range(0, max(len(needed), 1), RUNS_AT_ONCE):
         portion = needed[start : start + RUNS_AT_ONCE]
         due = {table: sorted({*left} & {*portion}) for table, left in zip(tables, unwritten)}
-        fresh = {name: of_runs(rows, portion) for name, rows in landed.items()}
-        _load(fresh, warehouse, journal, due, _unchecked(journal, tables, portion), options)
+        _load(landed, warehouse, journal, due, _unchecked(journal, tables, portion), options)
     return chosen
 
 
@@ -113,14 +112,21 @@ def _load(
     options: SchemaOptions,
 ) -> None:
     """Apply to each table the runs ``due`` for it, and store the findings of the ``unchecked``."""
+
+    def needed_for(*tables: str) -> _Landed:
+        runs = sorted({*unchecked, *(run for table in tables for run in due.get(table, []))})
+        return {name: of_runs(rows, runs) for name, rows in landed.items()}
+
     with repeated_keys_allowed(warehouse.spark), ExitStack() as caches:
         parsers = []
         if CONVERSATION_TABLE in due or MESSAGE_TABLE in due:
-            parsers.append(partial(_from_details, landed, warehouse, caches, options))
+            details = needed_for(CONVERSATION_TABLE, MESSAGE_TABLE)
+            parsers.append(partial(_from_details, details, warehouse, caches, options))
         if TAGS_TABLE in due:
-            parsers.append(partial(_from_items, landed))
+            parsers.append(partial(_from_items, needed_for(TAGS_TABLE)))
         if ANSWER_TABLE in due:
-            parsers.append(partial(_from_pages, landed, warehouse, caches, options))
+            pages = needed_for(ANSWER_TABLE)
+            parsers.append(partial(_from_pages, pages, warehouse, caches, options))
         outputs = in_parallel(warehouse.spark, parsers)
 
         tables = [table for output in outputs for table in output.tables if table.name in due]
