@@ -156,6 +156,17 @@ def test_a_heavy_date_is_shared_by_writers_and_light_dates_stay_together(spark,
     assert spread.select(F.spark_partition_id(), "date").distinct().count() <= 11 + 11
 
 
+@pytest.mark.parametrize("light_rows", [1, 7])
+def test_no_writer_gets_so_many_light_dates_that_it_has_to_sort(spark, light_rows):
+    day = F.date_add(F.lit(on("03-01")), F.least(F.col("id") / light_rows, F.lit(60)).cast("int"))
+    rows = spark.range(100_000).withColumn("date", day)
+    spread = writers.spread_dates(rows, "date", dict(rows.groupBy("date").count().collect()), "id")
+    tasks = spread.select(F.spark_partition_id().alias("task"), "date").distinct()
+    open_files = int(writers.UNSORTED_WRITES["spark.sql.maxConcurrentOutputFileWriters"])
+    assert max(Counter(row.task for row in tasks.collect()).values()) < open_files
+    assert spread.count() == 100_000
+
+
 def test_a_huge_list_item_is_cut_into_pieces_that_give_the_same_rows(spark):
     names = [f"name{number}" for number in range(100)]
     rows = [item("huge", "03-01", *names, flows_travelled_names=names), item("plain", "03-01")]

@@ -6,7 +6,8 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.inputs import FIRST_RUN, SECOND_RUN, fetch, item, write_tables
+from tests.comparing import values
+from tests.inputs import FIRST_RUN, SECOND_RUN, fetch, item, page, source_of, write_tables
 from turnwise.plans.billing.activity import billing_inputs
 from turnwise.plans.billing.report import billing_report
 from turnwise.plans.call_flow.outcomes import review_sample_by_outcome, session_outcomes
@@ -14,12 +15,14 @@ from turnwise.plans.call_flow.report import call_flow_daily_report
 from turnwise.plans.dialogue.answers import answer_loops, intent_response_matrix, top_answers_daily
 from turnwise.plans.dialogue.not_understood import not_expected_rate_daily
 from turnwise.plans.ingest.answers import parse_whole_pages
-from turnwise.plans.ingest.api import load_into_scratch
+from turnwise.plans.ingest.api import ingest_api, load_into_scratch
+from turnwise.plans.ingest.checks import REJECTS_TABLE
 from turnwise.plans.ingest.conversations import parse_fetches
 from turnwise.plans.ingest.field_discovery import detail_schema_inference
 from turnwise.plans.routes.flows import top_flow_paths
 from turnwise.session import overriding
 from turnwise.sources.tables import read_table
+from turnwise.storage.journal import Journal
 
 TOO_LARGE_TO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -66,6 +69,21 @@ def shuffled_bytes(spark) -> int:
     return context.statusStore().executorList(True).head().totalShuffleWrite()
 
 
+def cached_bytes(source, warehouse, table: str) -> int:
+    """The most that the executors keep in their cache while the ingest loads a table."""
+    context, sizes = warehouse.spark.sparkContext._jsc.sc(), []
+    earlier = context.newRddId()
+
+    def note_size(_):
+        context.listenerBus().waitUntilEmpty()
+        own = [rows for rows in context.getRDDStorageInfo() if rows.id() > earlier]
+        sizes.append(sum(rows.memSize() + rows.diskSize() for rows in own))
+        return False
+
+    ingest_api(source, warehouse, tables=[table], journal=Journal(should_stop=note_size))
+    return max(sizes)
+
+
 def test_billing_reads_each_table_once_without_its_texts_and_joins_nothing(spark, odd_dir, plan):
     billing = plan(billing_report(*billing_inputs(spark, odd_dir)))
     assert [steps(billing, name) for name in ("Scan", "Join", "Python")] == [2, 0, 0]
@@ -135,3 +153,26 @@ def test_bodies_are_not_sorted_to_find_their_dates(spark, odd_dir, plan):
         fetches = plan(parse_fetches(details, read_table(spark, odd_dir, "conversation_list")))
     assert [steps(fetches, name) for name in ("Join", "SortMergeJoin")] == [1, 0]
     assert parses(fetches, "messages") == 1
+
+
+def test_parsed_details_are_kept_in_less_room_than_their_text(spark, warehouse):
+    # The messages are made up for the test.
+    talk = {"messages": [{"type": "TEXT", "content": f"Try step {step}"} for step in range(200)]}
+    items = [item(f"s{number}", "02-10") for number in range(50)]
+    details = [fetch(row["session_code"], talk) for row in items]
+    source = source_of(spark, conversation_list=items, conversation_details=details)
+    kept = cached_bytes(source, warehouse, "message")
+    assert 0 < kept < 0.5 * sum(len(row["body"]) for row in details)
+    assert warehouse.read("message").count() == 50 * 200
+
+
+def test_only_a_faulty_page_is_kept_with_its_text(spark, warehouse):
+    # The pages are made up for the test: one cut off, the rest with ids that cannot be compressed.
+    draw, pages = random.Random(0), [page(0, '{"content": [')]
+    for number in range(10):
+        message = {"messageId": draw.randbytes(50_000).hex(), "deliveredAt": "2024-02-10"}
+        pages.append(page(number, {"content": [message]}))
+    kept = cached_bytes(source_of(spark, message_pages=pages), warehouse, "answer")
+    assert 0.4 < kept / sum(len(row["body"]) for row in pages) < 1.5
+    assert warehouse.read("answer").count() == 10
+    assert values(warehouse.read(REJECTS_TABLE), "raw_text") == ['{"content": [']

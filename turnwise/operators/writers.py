@@ -16,9 +16,11 @@ from turnwise.functions.columns import ColumnOrName, constant
 
 VALUES_PER_WRITER = 50_000_000
 
+_OPEN_FILES = 16
+
 # With these settings a task keeps a file open for each partition that it writes, instead of sorting
 # all its rows first. One that meets this many partitions sorts the rows that are left.
-UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES)}
 
 
 def spread_dates(
@@ -38,13 +40,27 @@ def spread_parts(
     as its size, and that line is cut evenly. The hash of its ``key`` places a row within its part.
     Opening a file takes time, so even a few rows are written by one task per part or core. If the
     line is stored in several ``writes``, one after another, there are tasks for each of them.
+
+    Beside a busy part, so many light ones can fall to one task that it would sort and spill its
+    rows. They are then lengthened, and tasks are added for them.
     """
-    parts = sorted(sizes)
-    *starts, total = accumulate((sizes[name] for name in parts), initial=0)
+    parts, values = sorted(sizes), max(sum(sizes.values()), 1)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    writers = max(math.ceil(total / VALUES_PER_WRITER), min(len(parts), cores * writes), 1)
-    stretches = {name: [start, sizes[name]] for name, start in zip(parts, starts)}
+    shares = max(math.ceil(values / VALUES_PER_WRITER), min(len(parts), cores * writes))
+    lengths = _uncrowded([sizes[name] for name in parts], values / shares)
+    *starts, total = accumulate(lengths, initial=0)
+    writers = max(math.ceil(shares * total / values), 1)
+    stretches = {name: [start, length] for name, start, length in zip(parts, starts, lengths)}
     stretch = constant(stretches, "map<string, array<bigint>>")[part]
     place = stretch[0] + F.pmod(F.xxhash64(key), stretch[1])
     assigned = rows.withColumn("_writer", (place / max(total, 1) * writers).cast("int"))
     return assigned.repartitionById(writers, "_writer").drop("_writer")
+
+
+def _uncrowded(sizes: list[int], share: float) -> list[int]:
+    """Lengths for parts of these sizes, so that a task's ``share`` meets too few to need a sort."""
+    # Besides its whole parts, a task may get a piece of one at either end.
+    whole = _OPEN_FILES - 2
+    if all(sum(sizes[first : first + whole]) >= share for first in range(1, len(sizes) - whole)):
+        return sizes
+    return [max(size, math.ceil(share / whole)) for size in sizes]

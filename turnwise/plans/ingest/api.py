@@ -11,6 +11,7 @@ from functools import partial, reduce
 from itertools import chain
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -156,7 +157,8 @@ def _from_items(landed: _Landed) -> _Outputs:
 def _from_pages(
     landed: _Landed, warehouse: Warehouse, caches: ExitStack, options: SchemaOptions
 ) -> _Outputs:
-    pages = _shared(answers.parse_whole_pages(landed["message_pages"]), caches)
+    parsed = answers.parse_whole_pages(landed["message_pages"])
+    pages = _shared(checks.without_good_bodies(parsed), caches)
     new_fields = answers.new_item_fields(pages)
     incomplete = checks.audit_listings(pages).where(~F.col("complete"))
     audit = Findings(checks.LISTING_AUDIT_TABLE, "sequence", incomplete)
@@ -166,8 +168,12 @@ def _from_pages(
 
 
 def _shared(parsed: DataFrame, caches: ExitStack) -> DataFrame:
-    """Cache rows now. Writes that start together on an empty cache would each compute them."""
-    caches.enter_context(cached(parsed)).count()
+    """Cache rows now. Writes that start together on an empty cache would each compute them.
+
+    Long texts and nested values take their full size in the usual cache. So they are serialized,
+    and ``spark.rdd.compress``, which PySpark turns on by default, applies to them.
+    """
+    caches.enter_context(cached(parsed.persist(StorageLevel.MEMORY_AND_DISK))).count()
     return parsed
 
 

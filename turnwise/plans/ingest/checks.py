@@ -128,6 +128,11 @@ def rejected_pages(parsed_pages: DataFrame) -> Findings:
     return Findings(REJECTS_TABLE, "pages", _rejects(faults, "message_pages", reason, "fault"))
 
 
+def without_good_bodies(parsed_pages: DataFrame) -> DataFrame:
+    """Keep the raw ``body`` only of the pages without content, which ``rejected_pages`` stores."""
+    return parsed_pages.withColumn("body", F.when(F.col("doc.content").isNull(), F.col("body")))
+
+
 def _rejects(rows: DataFrame, source: str, reason: Column, raw_text: str) -> DataFrame:
     return rows.select(
         F.lit(source).alias("source"),

@@ -68,8 +68,12 @@ def _with_job_properties(spark: SparkSession, action: Callable[[], object]) -> C
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors within the block; lost parts are recomputed."""
-    rows.persist()
+    """Keep ``rows`` on the executors within the block; lost parts are recomputed.
+
+    Rows that the caller has already persisted keep their storage level.
+    """
+    if not rows.is_cached:
+        rows.persist()
     try:
         yield rows
     finally:
